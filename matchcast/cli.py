@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from matchcast.catalog import JOBS, Job
+from matchcast.errors import InputError
 from matchcast.models.boosted import TreeSettings
 from matchcast.models.network_training import NetworkSettings
 from matchcast.session import build_session
 from matchcast.settings import DEFAULT_AS_OF
 from matchcast.sources import files, schemas
-from matchcast.sources.inputs import InputError, Source
+from matchcast.sources.inputs import Source
 from matchcast.sources.outputs import Outputs
 from matchcast.streaming.runner import Pace
 

@@ -29,7 +29,8 @@ def text_lines(body: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """A line's fields, still quoted, or null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
 
 
 def unquote(field: Column) -> Column:

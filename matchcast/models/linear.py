@@ -9,6 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.errors import InputError
 from matchcast.functions.statistics import varies
 from matchcast.operators.features import LABELS, NETWORK_INPUTS
 from matchcast.session import map_concurrently
@@ -23,7 +24,7 @@ def fit_goal_rates(training: DataFrame) -> dict[str, Column]:
     """Per side, the expected goals of a maximum-likelihood Poisson model of the network inputs."""
     stored = materialize(training.select(*NETWORK_INPUTS, *LABELS))
     if stored.isEmpty():
-        raise ValueError("there are no matches to fit goal rates on")
+        raise InputError("there are no matches to fit goal rates on")
     examples = VectorAssembler(inputCols=NETWORK_INPUTS, outputCol="features").transform(stored)
 
     def fit(side: str) -> Column:

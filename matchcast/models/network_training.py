@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.errors import InputError
 from matchcast.models.networks import NetworkPair
 from matchcast.models.perceptron import Network, adam_step, random_network
 from matchcast.operators.features import LABELS, NETWORK_INPUTS
@@ -33,7 +34,8 @@ _MAX_SHARD_ROWS = 1_000_000
 _SINGLE_SHARD_ROWS = 4_000
 
 # Small shards run several epochs per pass, so that a pass does enough steps to repay its start.
-_STEPS_PER_PASS = 500
+_STEPS_PER_PASS = 400
+_MAX_EPOCHS_PER_PASS = 10
 
 # Decimal sums are exact, so an average does not depend on the order in which tasks finish.
 _EXACT = "decimal(38, 18)"
@@ -44,7 +46,8 @@ class NetworkSettings:
     """How to train.
 
     A side stops once `patience` epochs in a row have not lowered its loss, half the mean squared
-    error, by `tolerance` each. `epochs_per_pass` defaults to what suits the size of a shard.
+    error, by `tolerance` each. The loss is measured exactly on all rows, so little patience is
+    needed. `epochs_per_pass` defaults to what suits the size of a shard.
     """
 
     units: int = 100
@@ -53,7 +56,7 @@ class NetworkSettings:
     penalty: float = 1e-4
     batch_rows: int = 200
     tolerance: float = 1e-4
-    patience: int = 10
+    patience: int = 3
     epochs_per_pass: int | None = None
     seed: int = SEED
 
@@ -83,11 +86,12 @@ class SideProgress:
         """Note the current weights' mean squared error and decide whether to go on."""
         epochs = self.epoch - self.errors[-1][0] if self.errors else 0
         gain = (self.best_error - error) / 2
-        self.stalled_epochs = 0 if gain > settings.tolerance * epochs else self.stalled_epochs + epochs
+        stalled = 0 if gain > settings.tolerance * epochs else self.stalled_epochs + epochs
         if gain > 0:
             self.best = self.state[0]
         self.errors.append((self.epoch, error))
-        self.finished = self.epoch >= settings.max_epochs or self.stalled_epochs >= settings.patience
+        self.stalled_epochs = stalled
+        self.finished = self.epoch >= settings.max_epochs or stalled >= settings.patience
 
 
 @dataclass(frozen=True)
@@ -111,7 +115,7 @@ class Profile:
             F.array(*[F.sum((value * value).cast("decimal(38, 0)")) for value in wide]),
         ).first()
         if not rows:
-            raise ValueError("there are no matches to train the networks on")
+            raise InputError("there are no matches to train the networks on")
         means, variances = {}, {}
         for name, total, square in zip(columns, sums, squares, strict=True):
             means[name] = total / rows
@@ -213,7 +217,7 @@ def _untrained(
 
 def _epochs_per_pass(profile: Profile, settings: NetworkSettings) -> int:
     steps_per_epoch = profile.rows / profile.shards / settings.batch_rows
-    suited = min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), settings.patience)
+    suited = min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), _MAX_EPOCHS_PER_PASS)
     return settings.epochs_per_pass or suited
 
 

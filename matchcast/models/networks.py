@@ -8,17 +8,18 @@ from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.errors import InputError
 from matchcast.functions.rows import one_row_each
 from matchcast.models.perceptron import INPUTS, Network
 from matchcast.operators.features import NETWORK_INPUTS
 from matchcast.operators.predictions import with_predicted_scores
+from matchcast.operators.summaries import small_table
 from matchcast.settings import SIDES
 from matchcast.sources import files
-from matchcast.sources.inputs import InputError, read_parquet
+from matchcast.sources.inputs import read_parquet
 from matchcast.sources.schemas import SAVED_NETWORKS
 
 NetworkPair = Mapping[str, Network]
@@ -89,12 +90,8 @@ def save_networks(spark: SparkSession, networks: NetworkPair, location: str) ->
         highest = stored.agg(F.max("model_version"), F.max("unit_id")).first()
         version, unit_id = ((value or 0) + 1 for value in highest)
     units = [(side, unit) for side in SIDES for unit in _to_units(networks[side]).tolist()]
-    rows = [
-        dict(zip(SAVED_NETWORKS.columns, (number, version, side, *unit), strict=True))
-        for number, (side, unit) in enumerate(units, unit_id)
-    ]
-    table = spark.createDataFrame(pa.Table.from_pylist(rows), SAVED_NETWORKS.ddl)
-    table.coalesce(1).write.parquet(location, mode="append")
+    rows = [(number, version, side, *unit) for number, (side, unit) in enumerate(units, unit_id)]
+    small_table(spark, rows, SAVED_NETWORKS.ddl).coalesce(1).write.parquet(location, mode="append")
     return version
 
 

@@ -5,15 +5,16 @@ often two teams met. The ratings stay in a distributed table throughout.
 """
 
 import logging
+import math
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.matches import goal_difference, home_advantage, match_year, time_weight
 from matchcast.functions.rows import one_row_each
-from matchcast.operators.graph import opponent_join
+from matchcast.operators.graph import TeamGraph
 from matchcast.operators.joins import Lookup
 from matchcast.operators.team_stats import appearances, drew, won
 from matchcast.sources.scratch import materialize, materialize_measured
@@ -44,9 +45,10 @@ def margin_ratings(played: DataFrame, as_of: date) -> DataFrame:
     This is weighted ridge regression, with a unit penalty on the home edge and on each rating's
     distance from 100.
     """
-    solution = _solve(materialize(_normal_equations(played, as_of)))
-    return solution.where(F.col("team").startswith(_TEAM_PREFIX)).select(
-        F.substr("team", F.lit(len(_TEAM_PREFIX) + 1)).alias("team"),
+    with TeamGraph(_normal_equations(played, as_of)) as system:
+        solution = _solve(system)
+    return solution.where(F.col("name").startswith(_TEAM_PREFIX)).select(
+        F.substr("name", F.lit(len(_TEAM_PREFIX) + 1)).alias("team"),
         "matches",
         (AVERAGE_RATING + F.col("value")).alias("rating"),
     )
@@ -56,29 +58,25 @@ def attack_and_defence(played: DataFrame, sweeps: int = STRENGTH_SWEEPS) -> Data
     """Multiplicative strengths, found by updating all attacks and then all defences in turn."""
     totals = [F.sum(name).alias(name) for name in ("matches", "goals_for", "goals_against")]
     sides = appearances(played, F.lit(1).alias("matches"))
-    edges = materialize(sides.groupBy("team", "opponent").agg(*totals))
-    teams = Lookup.of(edges.groupBy("team").agg(*totals))
-    mean_goals = teams.table.agg(F.sum("goals_for") / F.sum("matches")).first()[0] or 0.0
-
-    with opponent_join(edges, teams) as with_opponents:
-
-        def strengths(goals: str, opposing: DataFrame) -> DataFrame:
-            expected = mean_goals * F.sum(F.col("matches") * F.col("strength"))
-            strength = ((1 + F.sum(goals)) / (1 + expected)).alias("strength")
-            return with_opponents(opposing).groupBy("team").agg(strength)
-
-        attack = defence = teams.table.select("team", F.lit(1.0).alias("strength"))
+    with TeamGraph(sides.groupBy("team", "opponent").agg(*totals)) as graph:
+        mean_goals = graph.teams.agg(F.sum("goals_for") / F.sum("matches")).first()[0] or 0.0
+        expected = mean_goals * F.sum(F.col("matches") * F.col("strength"))
+        new_attack, new_defence = (
+            ((1 + F.sum(goals)) / (1 + expected)).alias("strength")
+            for goals in ("goals_for", "goals_against")
+        )
+        attack = defence = graph.teams.select("team", F.lit(1.0).alias("strength"))
         for sweep in range(1, sweeps + 1):
-            attack = strengths("goals_for", defence)
+            attack = graph.gather(defence, new_attack)
             if sweep % _SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
                 attack = materialize(attack)
-            defence = strengths("goals_against", attack)
+            defence = graph.gather(attack, new_defence)
         defence = materialize(defence)
 
     return (
-        teams.table.select("team", "matches")
-        .join(attack.withColumnRenamed("strength", "attack"), "team")
+        graph.teams.join(attack.withColumnRenamed("strength", "attack"), "team")
         .join(defence.withColumnRenamed("strength", "defence"), "team")
+        .select(F.col("name").alias("team"), "matches", "attack", "defence")
     )
 
 
@@ -93,7 +91,7 @@ def elo_by_year(played: DataFrame) -> DataFrame:
         appearances(played, match_year())
         .groupBy("year", "team", "opponent")
         .agg(F.count("*").alias("matches"), F.sum(points).alias("points"))
-        .hint("rebalance", "year"),
+        .repartitionByRange("year", "team", "opponent"),
         partition_by="year",
     )
     nothing = pairings.limit(0).select("team", "year", "matches", F.lit(ELO_START).alias("rating"))
@@ -108,7 +106,7 @@ def elo_by_year(played: DataFrame) -> DataFrame:
 
 def _elo_step(ratings: Lookup, pairings: DataFrame) -> DataFrame:
     """All teams' ratings after one year. `matches` is null for a team that was idle."""
-    before = Lookup(ratings.table.select("team", "rating"), ratings.fits_broadcast)
+    before = ratings.select("team", "rating")
     rated = before.attach(pairings, {"team": "team"}, "opponent")
     rated = before.renamed({"rating": "opposing"}).attach(rated, {"team": "opponent"}, "team")
     rated = rated.fillna(ELO_START, ["rating", "opposing"])
@@ -161,61 +159,42 @@ def _normal_equations(played: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _solve(entries: DataFrame) -> DataFrame:
+def _solve(system: TeamGraph) -> DataFrame:
     """Conjugate gradients with diagonal preconditioning, giving each unknown's `value`.
 
     In the form of Chronopoulos and Gear (1989) a step needs one product with the matrix and takes
     all its inner products in the same job. The penalty keeps every eigenvalue at or above 1, so
     the length of the residual bounds the error of every value.
     """
-    unknowns = Lookup.of(
-        entries.groupBy("team").agg(
-            F.sum("matches").alias("matches"),
-            (1 + F.sum("diagonal")).alias("diagonal"),
-            F.sum("target").alias("residual"),
-        )
-    )
-    zero, residual = F.lit(0.0), F.col("residual")
-    guess = residual / F.col("diagonal")
-    state = unknowns.table.withColumns({"value": zero, "direction": zero, "effect": zero})
-    last_fit = last_step = None
-
-    with opponent_join(entries.select("team", "opponent", "coupling"), unknowns) as with_opponents:
-        for _ in range(MAX_SOLVER_STEPS):
-            pulls = (
-                with_opponents(state.select("team", guess.alias("guess")))
-                .groupBy("team")
-                .agg(F.sum(F.col("coupling") * F.col("guess")).alias("pull"))
-            )
-            guess_effect = residual + F.col("pull")
-            state, sums = materialize_measured(
-                state.join(pulls, "team"),
-                error=F.sqrt(F.sum(residual * residual)),
-                fit=F.sum(guess * residual),
-                curvature=F.sum(guess * guess_effect),
-            )
-            logger.info("ratings are within %s of their optimum", sums["error"])
-            if (sums["error"] or 0.0) <= RATING_ACCURACY:
-                return state
-            fit = sums["fit"]
-            carry = fit / last_fit if last_fit else 0.0
-            step = fit / (sums["curvature"] - (carry * fit / last_step if carry else 0.0))
-            state = _advance(state, guess, guess_effect, carry, step).drop("pull")
-            last_fit, last_step = fit, step
-    raise RuntimeError(f"the ratings did not settle within {MAX_SOLVER_STEPS} steps")
-
-
-def _advance(
-    state: DataFrame, guess: Column, guess_effect: Column, carry: float, step: float
-) -> DataFrame:
-    """Turn the search direction and move along it. `effect` is the matrix times the direction."""
-    direction = guess + carry * F.col("direction")
-    effect = guess_effect + carry * F.col("effect")
-    return state.withColumns(
-        {
+    residual = F.col("residual")
+    guess = residual / (F.col("diagonal") + 1)
+    # An effect is the matrix times a vector. For the guess, the diagonal's part is the residual.
+    guess_effect = residual + F.col("pull")
+    pull = F.sum(F.col("coupling") * F.col("guess")).alias("pull")
+    products = {
+        "error": F.sqrt(F.zeroifnull(F.sum(residual * residual))),
+        "fit": F.sum(guess * residual),
+        "curvature": F.sum(guess * guess_effect),
+    }
+
+    at_rest = dict.fromkeys(["value", "direction", "effect"], F.lit(0.0))
+    state = system.teams.withColumnRenamed("target", "residual").withColumns(at_rest)
+    fit, step = math.inf, 1.0
+    for _ in range(MAX_SOLVER_STEPS):
+        pulls = system.gather(state.select("team", guess.alias("guess")), pull)
+        state, sums = materialize_measured(state.join(pulls, "team"), **products)
+        logger.info("ratings are within %.6f of their optimum", sums["error"])
+        if sums["error"] <= RATING_ACCURACY:
+            return state
+        carry, fit = sums["fit"] / fit, sums["fit"]
+        step = fit / (sums["curvature"] - carry * fit / step)
+        direction = guess + carry * F.col("direction")
+        effect = guess_effect + carry * F.col("effect")
+        moved = {
             "direction": direction,
             "effect": effect,
             "value": F.col("value") + step * direction,
-            "residual": F.col("residual") - step * effect,
+            "residual": residual - step * effect,
         }
-    )
+        state = state.withColumns(moved).drop("pull")
+    raise RuntimeError(f"the ratings did not settle within {MAX_SOLVER_STEPS} steps")

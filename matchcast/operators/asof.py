@@ -1,37 +1,33 @@
 """The backward as-of join: give each row the values that were in force on its date.
 
-Each event becomes a period that lasts until its key's next event, filed under every calendar year
-it touches. A row then finds its period with an equi-join on key and year. The rows are never
-sorted per key, a hot key is split by year before any salting, and a row is compared with at most
-one year of its key's events.
+Each key's events are packed into one row of arrays sorted by date. A row then meets exactly one
+partner in an ordinary lookup and finds its event by binary search. The rows are never sorted or
+windowed per key, so a hot key costs no more than any other.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.functions.rows import one_row_each
 from matchcast.operators.joins import Lookup
 
-# Dates outside these years are filed under the nearest of them. They are still joined exactly, and
-# an open or mistyped period cannot multiply into thousands of rows.
-FIRST_YEAR = 1850
-LAST_YEAR = 2050
-
 
 class AsOfLookup:
-    """Prepared `events`, which must have one row per non-null `key` and `date`."""
+    """Prepared `events`, which must have one row per non-null `key` and `date`.
+
+    With one event per day at most, the calendar bounds the size of a key's arrays.
+    """
 
     def __init__(self, events: DataFrame, key: str, date: str):
-        # One row per day at most, so the calendar bounds the size of a key's window.
-        next_date = F.lead(date).over(Window.partitionBy(key).orderBy(date))
-        last_year = F.when(F.col("_until").isNull(), LAST_YEAR).otherwise(
-            _filing_year(F.date_sub("_until", 1))
-        )
-        years = F.explode(F.sequence(_filing_year(date), last_year))
-        self._periods = Lookup.of(events.withColumn("_until", next_date).withColumn("_year", years))
         self._key = key
-        self._date = date
+        self._columns = [date, *events.drop(key, date).columns]
+        timeline = F.sort_array(F.collect_list(F.struct(*self._columns)))
+        arrays = [timeline[name].alias(_array_of(name)) for name in self._columns]
+        packed = events.repartition(key).groupBy(key).agg(*arrays)
+        self._timelines, measured = Lookup.measured(packed, longest=F.max(F.size(_array_of(date))))
+        self._search_steps = (measured["longest"] or 0).bit_length()
 
     def attach(
         self, rows: DataFrame, key: str, date: str, row_id: str, names: Mapping[str, str]
@@ -40,18 +36,18 @@ class AsOfLookup:
 
         `names` renames the added columns. A null key or date matches nothing.
         """
-        day, start, until = F.col(date), F.col(names.get(self._date, self._date)), F.col("_until")
-        return (
-            self._periods.renamed(names)
-            .attach(
-                rows,
-                on={self._key: key, "_year": _filing_year(date)},
-                row_id=row_id,
-                where=(start <= day) & (until.isNull() | (day < until)),
-            )
-            .drop("_until")
-        )
-
-
-def _filing_year(day: Column | str) -> Column:
-    return F.least(F.greatest(F.year(day), F.lit(FIRST_YEAR)), F.lit(LAST_YEAR))
+        dates, found = F.col(_array_of(self._columns[0])), F.col("_found")
+        searched = self._timelines.attach(rows, {self._key: key}, row_id)
+        searched = searched.withColumn("_found", F.lit(-1))
+        # One projection per step keeps the search in generated code, which a lambda would leave.
+        for stride in (2**step for step in reversed(range(self._search_steps))):
+            still_in_time = F.get(dates, found + stride) <= F.col(date)
+            move = F.when(still_in_time, stride).otherwise(0)
+            searched = searched.withColumn("_found", found + move)
+        event = {names.get(name, name): F.get(_array_of(name), found) for name in self._columns}
+        # A generator keeps later filters on the result from being rewritten into the search.
+        return searched.select(*rows.columns, one_row_each([event]))
+
+
+def _array_of(column: str) -> str:
+    return f"_every_{column}"

@@ -1,5 +1,7 @@
 """Recent form and head-to-head records."""
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,10 @@ def form_before_matches(played: DataFrame, last: int = FORM_MATCHES) -> DataFram
 
 
 def head_to_head(fixtures: DataFrame, played: DataFrame) -> DataFrame:
-    """Per fixture, the totals of its two teams' meetings from the view of its home team."""
+    """Per fixture, the totals of its two teams' meetings from the view of its home team.
+
+    Each pair is totalled once, from the view of the name that sorts first.
+    """
     totals = {
         "meetings": F.count("*"),
         "wins": F.count_if(won()),
@@ -52,12 +57,21 @@ def head_to_head(fixtures: DataFrame, played: DataFrame) -> DataFrame:
     }
     records = (
         appearances(played, "date")
+        .where(F.col("team") < F.col("opponent"))
         .groupBy("team", "opponent")
         .agg(
             *[total.alias(name) for name, total in totals.items()],
             F.max("date").alias("last_meeting"),
         )
     )
-    on = {"team": "home_team", "opponent": "away_team"}
-    joined = salted_join(fixtures, records, on, "fixture_id")
+    # With a null team both ends of the key are the same name, which no record has.
+    teams = ["home_team", "away_team"]
+    pair = {"team": F.least(*teams), "opponent": F.greatest(*teams)}
+    visitor_first = F.col("away_team") < F.col("home_team")
+    turned = {
+        name: F.when(visitor_first, F.col(opposite)).otherwise(F.col(name))
+        for both in (("wins", "losses"), ("goals_for", "goals_against"))
+        for name, opposite in permutations(both)
+    }
+    joined = salted_join(fixtures, records, pair, "fixture_id").withColumns(turned)
     return joined.select("fixture_id", *totals, "last_meeting").fillna(0, list(totals))

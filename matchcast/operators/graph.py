@@ -1,47 +1,69 @@
 """The graph of who played whom, for computations that pass values along it many times."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.joins import SALT, Lookup, Salting
 from matchcast.sources.scratch import materialize, materialize_measured
 
+_BY_TEAM = {"team": "team"}
 _BY_OPPONENT = {"team": "opponent"}
 
 
-@contextmanager
-def opponent_join(edges: DataFrame, teams: Lookup) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Cache `edges` and yield a function that adds a per-team table's columns for each opponent.
+class TeamGraph:
+    """Edges that are partitioned once, cached for a `with` block, and never moved again.
 
-    `edges` has one row per `team` and `opponent`. `teams` has one row per team and is at least as
-    wide as the tables to be added. The edges are partitioned once and never move again. If teams
-    are few, values are broadcast and the edges lie together by team, so summing them needs no
-    shuffle. Otherwise they lie together by salted opponent and only values and sums are shuffled.
+    `edges` has one row per `team` and `opponent`, in both directions, and otherwise numbers. Names
+    are replaced by integers, which are much cheaper to join on. `teams` has each `team` with its
+    `name` and the sums over its edges.
+
+    If teams are few, their values are broadcast and the edges lie together by team, so summing
+    needs no shuffle. Otherwise the edges lie together by salted opponent, and only the values and
+    the partial sums are shuffled.
     """
-    if teams.fits_broadcast:
-        cached = edges.repartition("team").persist()
 
-        def join(values: DataFrame) -> DataFrame:
-            return Lookup(values, fits_broadcast=True).attach(cached, _BY_OPPONENT, "team")
+    def __init__(self, edges: DataFrame):
+        edges = materialize(edges)
+        numbers = edges.drop("team", "opponent").columns
+        sums = edges.groupBy(F.col("team").alias("name")).agg(
+            *[F.sum(name).alias(name) for name in numbers]
+        )
+        teams = Lookup.of(sums.withColumn("team", F.monotonically_increasing_id()))
+        for end, other in (("team", "opponent"), ("opponent", "team")):
+            ids = teams.select("name", F.col("team").alias(f"{end}_id"))
+            edges = ids.attach(edges, {"name": end}, other)
+        edges = edges.select("team_id", "opponent_id", *numbers).toDF("team", "opponent", *numbers)
+
+        self.teams = teams.table
+        if teams.fits_broadcast:
+            self._salting = None
+            self._edges = edges.repartition("team")
+        else:
+            edges = materialize(edges)
+            self._salting = Salting(edges, _BY_OPPONENT, "team")
+            salted = self._salting.salt(edges).repartition("opponent", SALT)
+            self._edges = salted.sortWithinPartitions("opponent", SALT)
+
+    def __enter__(self) -> "TeamGraph":
+        # Plans can rely on the partitioning only after the cache has been filled.
+        self._edges.persist().count()
+        return self
 
-    else:
-        salting = Salting(edges, _BY_OPPONENT)
-        salted = salting.salt(edges, "team").repartition("opponent", SALT)
-        cached = salted.sortWithinPartitions("opponent", SALT).persist()
+    def __exit__(self, *error) -> None:
+        self._edges.unpersist()
 
-        def join(values: DataFrame) -> DataFrame:
-            return salting.join(cached, values, "left")
+    def gather(self, values: DataFrame, aggregate: Column) -> DataFrame:
+        """Per team, an aggregate over its edges beside the opponents' rows of `values`.
 
-    try:
-        # Plans can rely on the partitioning only after the cache has been filled.
-        cached.count()
-        yield join
-    finally:
-        cached.unpersist()
+        `values` has a `team` and one number for every team.
+        """
+        if self._salting:
+            joined = self._salting.join(self._edges, values.hint("merge"), "left")
+        else:
+            joined = Lookup(values, fits_broadcast=True).attach(self._edges, _BY_OPPONENT, "team")
+        return joined.groupBy("team").agg(aggregate)
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -69,7 +91,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, step: int) -> DataFrame:
-    def drawn(node: str):
+    def drawn(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(step)).alias("draw"), F.col(node).alias("node"))
 
     smallest = F.min(F.least(drawn("team"), drawn("opponent")))
@@ -77,7 +99,7 @@ def _representatives(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, merge: Lookup) -> DataFrame:
-    edges = merge.renamed({"group": "from"}).attach(edges, {"team": "team"}, "opponent")
+    edges = merge.renamed({"group": "from"}).attach(edges, _BY_TEAM, "opponent")
     edges = merge.renamed({"group": "to"}).attach(edges, _BY_OPPONENT, "team")
     between_groups = edges.where(F.col("from") != F.col("to"))
     return between_groups.select(

@@ -2,14 +2,18 @@
 
 A `Lookup` is measured and broadcast only if it is small. Otherwise, and in `salted_join`, the rows
 of hot keys are dealt out over several salts and only those keys are copied on the other side.
+
+Throughout, `row_id` names a column that tells apart the rows of one key.
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DateType, IntegerType, StringType
 
 from matchcast.sources.scratch import materialize_measured
 
@@ -25,9 +29,8 @@ MAX_SALTS = 65_536
 
 SALT = "_salt"
 
-_SAMPLE_SHARE = 0.01
-_ROW_OVERHEAD_BYTES = 24
-_FIELD_BYTES = 8
+_SAMPLE_ONE_IN = 100
+_ROW_OVERHEAD_BYTES = 32
 
 # The key columns of the joined table, each with the matching column or expression on the rows.
 JoinKeys = Mapping[str, Column | str]
@@ -35,34 +38,39 @@ JoinKeys = Mapping[str, Column | str]
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table to look values up in, with the verdict on whether it may be broadcast."""
+    """A table with one row per key, and the verdict on whether it may be broadcast."""
 
     table: DataFrame
     fits_broadcast: bool
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Compute a table of flat columns once and measure its size in memory."""
+        """Compute a table once and measure its size in memory."""
+        return cls.measured(table)[0]
+
+    @classmethod
+    def measured(cls, table: DataFrame, **measures: Column) -> tuple["Lookup", dict[str, Any]]:
+        """Like `of`, and take further whole-table aggregates in the same pass."""
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        stored, measured = materialize_measured(table, size=F.sum(_row_bytes(table)))
-        return cls(stored, (measured["size"] or 0) <= limit)
+        fields = [_bytes_of(F.col(field.name), field.dataType) for field in table.schema]
+        size = F.sum(sum(fields, F.lit(_ROW_OVERHEAD_BYTES)))
+        stored, values = materialize_measured(table, _bytes=size, **measures)
+        return cls(stored, (values.pop("_bytes") or 0) <= limit), values
 
     def renamed(self, names: Mapping[str, str]) -> "Lookup":
         """The same table with other column names."""
         return Lookup(self.table.withColumnsRenamed(dict(names)), self.fits_broadcast)
 
-    def attach(
-        self,
-        rows: DataFrame,
-        on: JoinKeys,
-        row_id: str,
-        how: str = "left",
-        where: Column | None = None,
-    ) -> DataFrame:
-        """Add the table's other columns to `rows`. `where` is a further join condition."""
+    def select(self, *columns: Column | str) -> "Lookup":
+        """Some of the table's columns."""
+        return Lookup(self.table.select(*columns), self.fits_broadcast)
+
+    def attach(self, rows: DataFrame, on: JoinKeys, row_id: str, how: str = "left") -> DataFrame:
+        """Add the table's other columns to `rows`."""
         if self.fits_broadcast:
-            return _join(rows, F.broadcast(self.table), on, how, where)
-        return salted_join(rows, self.table, on, row_id, how, where)
+            return _join(rows, F.broadcast(self.table), on, how)
+        # Without the hint Spark would go by the compressed size and might still broadcast.
+        return salted_join(rows, self.table.hint("merge"), on, row_id, how)
 
 
 class Salting:
@@ -71,32 +79,29 @@ class Salting:
     The sample only decides how the work is spread. Every row is joined whatever it shows.
     """
 
-    def __init__(self, rows: DataFrame, on: JoinKeys):
+    def __init__(self, rows: DataFrame, on: JoinKeys, row_id: str):
         conf = rows.sparkSession.conf
         rows_per_salt = int(conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-        sampled_per_salt = rows_per_salt * _SAMPLE_SHARE
+        # A filter on a hash sinks to the scan, and a distinct count lets the optimizer skip left
+        # joins, so earlier joins in `rows` are not run in full for the sake of the sample.
+        sample = rows.where(F.xxhash64(row_id) % _SAMPLE_ONE_IN == 0)
         hottest = (
-            rows.select(F.xxhash64(*on.values()).alias("key"))
-            .sample(_SAMPLE_SHARE, seed=0)
-            .groupBy("key")
-            .count()
-            .where(F.col("count") > sampled_per_salt)
-            .orderBy(F.desc("count"))
+            sample.groupBy(F.xxhash64(*on.values()))
+            .agg((F.count_distinct(row_id) * _SAMPLE_ONE_IN).alias("rows"))
+            .where(F.col("rows") > rows_per_salt)
+            .orderBy(F.desc("rows"))
             .take(MAX_HOT_KEYS)
         )
         self._on = on
-        self._salts = {
-            key: min(math.ceil(count / sampled_per_salt), MAX_SALTS) for key, count in hottest
-        }
+        self._row_id = row_id
+        self._salts = {key: min(math.ceil(n / rows_per_salt), MAX_SALTS) for key, n in hottest}
 
-    def salt(self, rows: DataFrame, row_id: str) -> DataFrame:
-        """Give each row a salt. It follows from `row_id`, so a retried task deals the same way."""
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Give each row a salt. It follows from the row id, so a retried task deals alike."""
         salts = self._salts_of(F.xxhash64(*self._on.values()))
-        return rows.withColumn(SALT, F.pmod(F.hash(row_id), salts))
+        return rows.withColumn(SALT, F.pmod(F.hash(self._row_id), salts))
 
-    def join(
-        self, salted: DataFrame, table: DataFrame, how: str, where: Column | None = None
-    ) -> DataFrame:
+    def join(self, salted: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Join salted rows to `table`, whose hot keys are copied once per salt."""
         # Equal keys hash alike only if their types agree.
         keys = salted.select(*self._on.values()).schema
@@ -105,7 +110,12 @@ class Salting:
         )
         every_salt = F.explode(F.sequence(F.lit(0), self._salts_of(key_hash) - 1))
         copies = table.withColumn(SALT, every_salt)
-        return _join(salted, copies, {**self._on, SALT: SALT}, how, where).drop(SALT)
+        return _join(salted, copies, {**self._on, SALT: SALT}, how).drop(SALT)
+
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether any key needs more than one salt."""
+        return bool(self._salts)
 
     def _salts_of(self, key_hash: Column) -> Column:
         if not self._salts:
@@ -115,31 +125,32 @@ class Salting:
 
 
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: JoinKeys,
-    row_id: str,
-    how: str = "left",
-    where: Column | None = None,
+    rows: DataFrame, table: DataFrame, on: JoinKeys, row_id: str, how: str = "left"
 ) -> DataFrame:
     """An inner or left join of `rows`, whose keys may be hot, to a large `table` where none is."""
-    salting = Salting(rows, on)
-    return salting.join(salting.salt(rows, row_id), table, how, where)
+    salting = Salting(rows, on, row_id)
+    if not salting.has_hot_keys:
+        return _join(rows, table, on, how)
+    return salting.join(salting.salt(rows), table, how)
 
 
-def _join(
-    rows: DataFrame, table: DataFrame, on: JoinKeys, how: str, where: Column | None
-) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str) -> DataFrame:
     hidden = {name: f"_joined_{name}" for name in on}
     conditions = [
         (F.col(key) if isinstance(key, str) else key) == F.col(hidden[name])
         for name, key in on.items()
     ]
-    if where is not None:
-        conditions.append(where)
     return rows.join(table.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    return sum(texts, F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("long"))
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a plain value, a text or an array of these takes up in a row."""
+    if isinstance(kind, StringType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    if not isinstance(kind, ArrayType):
+        return F.lit(8)
+    element = kind.elementType
+    content = F.array_size(value) * (4 if isinstance(element, IntegerType | DateType) else 8)
+    if isinstance(element, StringType):
+        content += F.octet_length(F.array_join(value, ""))
+    return 24 + F.zeroifnull(content)

@@ -1,9 +1,11 @@
-"""Several summary rows from one pass over a table."""
+"""Short tables of figures."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchcast.functions.rows import struct_array
 
@@ -14,3 +16,10 @@ def summarize(rows: DataFrame, summaries: Iterable[Mapping[str, Column]]) -> Dat
     The summaries are there even if `rows` is empty.
     """
     return rows.agg(struct_array(summaries).alias("summaries")).select(F.inline("summaries"))
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+    """A table of a few figures. Passing them as Arrow spares every read a Python task."""
+    schema = StructType.fromDDL(ddl)
+    columns = [pa.array(values) for values in zip(*rows, strict=True)]
+    return spark.createDataFrame(pa.table(columns, names=schema.names), schema)

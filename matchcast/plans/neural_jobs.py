@@ -17,6 +17,7 @@ from matchcast.operators.features import LABELS
 from matchcast.operators.predictions import PREDICTED_SCORES, RAW_GOALS, errors_against_baseline
 from matchcast.operators.ranks import DAY_RANKS
 from matchcast.operators.splits import Split, split_holdout
+from matchcast.operators.summaries import small_table
 from matchcast.plans import datasets
 from matchcast.plans.serving import forecast_report
 from matchcast.settings import DEFAULT_AS_OF, NEURAL_SINCE, SAVED_NETWORKS_SINCE, SIDES
@@ -68,7 +69,7 @@ def fit_neural(
     """Fit the networks and show each side's training error at every epoch where it was measured."""
     training = fit_networks(_split(Inputs(spark, source), as_of, NEURAL_SINCE).training, network)
     curves = [(side, *point) for side in SIDES for point in training.sides[side].errors]
-    return spark.createDataFrame(curves, "side string, epoch int, train_mse double")
+    return small_table(spark, curves, "side string, epoch int, train_mse double")
 
 
 def train_and_save(
@@ -91,7 +92,8 @@ def train_and_save(
         (side, usable_rows, profile.rows, run.epoch, run.best_error, profile.variances[label])
         for (side, run), label in zip(training.sides.items(), LABELS, strict=True)
     ]
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         summary,
         "side string, usable_rows long, train_rows long, epochs int, "
         "train_mse double, constant_mse double",
@@ -146,7 +148,8 @@ def resume_neural_training(
             unbroken.sides[side].errors, resumed.sides[side].errors, strict=True
         )
     ]
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         comparison,
         "side string, epoch int, train_rows long, after_restart boolean, "
         "unbroken_mse double, resumed_mse double",
@@ -178,7 +181,8 @@ def refit_saved_networks(
         (side, version, training.profile.rows, run.first_error, run.best_error)
         for side, run in training.sides.items()
     ]
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         summary,
         "side string, new_version int, train_rows long, mse_before double, mse_after double",
     )

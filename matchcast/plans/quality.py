@@ -12,6 +12,7 @@ from matchcast.operators.renames import rename_links
 from matchcast.settings import DEFAULT_AS_OF
 from matchcast.sources.inputs import Inputs, Source
 from matchcast.sources.outputs import Outputs
+from matchcast.sources.schemas import MATCH_RESULTS
 from matchcast.sources.scratch import materialize
 
 
@@ -36,7 +37,8 @@ def validate_results(
     found = [F.when(failed, problem) for problem, failed in checks.items()]
     is_clean = F.coalesce(*found).isNull()
 
-    matches, outputs = Inputs(spark, source).matches(), Outputs(spark, output_dir)
+    matches = Inputs(spark, source).table(MATCH_RESULTS.whole())
+    outputs = Outputs(spark, output_dir)
     outputs.write("clean_matches", matches.where(is_clean))
     bad = matches.where(~is_clean).withColumn("problems", F.array_compact(F.array(*found)))
     quarantined = outputs.write("quarantined_matches", bad)

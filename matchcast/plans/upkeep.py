@@ -29,27 +29,25 @@ def merge_result_feed(
 ) -> DataFrame:
     """Apply new, corrected and withdrawn results to the stored `match_history` and return it.
 
-    A match's newest message replaces all its values but the tournament. `change` tells whether a
-    match was 'kept', 'updated' or 'inserted' since the history was copied.
+    A match's newest message replaces its date, teams, scores and venue flag, and other columns such
+    as the tournament stay. `change` tells whether a match was 'kept', 'updated' or 'inserted'
+    since the history was copied.
     """
     inputs = Inputs(spark, source)
     history = KeyedTable(Outputs(spark, output_dir), "match_history", ["match_id"])
-    messages = materialize(deciding_messages(inputs.table(schemas.RESULT_FEED)))
+    schema = schemas.MATCH_RESULTS.extended(tournament="string")
+    messages = materialize(
+        deciding_messages(inputs.table(schemas.RESULT_FEED)).select(
+            "match_id", *schemas.RESULT_COLUMNS, F.col("withdrawn").alias(DELETED)
+        )
+    )
     if not history.exists():
-        history.merge(inputs.matches(tournament="string").withColumn("change", F.lit("kept")))
+        history.merge(inputs.table(schema.whole()).withColumn("change", F.lit("kept")))
 
-    stored = history.matching(messages).select("match_id", "tournament", "change")
+    lasting = history.matching(messages).drop(*schemas.RESULT_COLUMNS)
     change = F.when(F.col("change").isin("kept", "updated"), "updated").otherwise("inserted")
-    history.merge(
-        messages.join(stored, "match_id", "left").select(
-            "match_id",
-            *schemas.RESULT_COLUMNS,
-            "tournament",
-            change.alias("change"),
-            F.col("withdrawn").alias(DELETED),
-        )
-    )
-    return history.read()
+    history.merge(messages.join(lasting, "match_id", "left").withColumn("change", change))
+    return history.read().select(*schema.columns, "change")
 
 
 def merge_rank_snapshot(

@@ -69,18 +69,18 @@ def parse_lines(deliveries: DataFrame, kind: str) -> DataFrame:
         }
     )
     typed = texts.withColumns(
-        {name: try_parse(F.col(f"{name}_text"), kind) for name, kind in columns.items()}
+        {name: try_parse(F.col(f"{name}_text"), columns[name]) for name in columns}
     )
     invalid_values = [
         F.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), f"invalid_{name}")
         for name in columns
     ]
-    reason = F.coalesce(
-        "file_problem",
+    line_problem = F.coalesce(
         F.when(F.col("fields").isNull(), "broken_quoting"),
         F.when(F.size("fields") != F.col("width"), "field_count"),
         *invalid_values,
     )
+    reason = F.coalesce("file_problem", F.when(F.col("index") > 0, line_problem))
     line_no = (F.col("index") + 1).alias("line_no")
     return typed.select("file_id", line_no, *columns, reason.alias("reason"), "line")
 

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.errors import InputError
 from matchcast.functions.csv_text import parse_or_fail
 from matchcast.operators.ordering import number_rows
 from matchcast.sources import files, schemas
@@ -16,10 +17,6 @@ from matchcast.sources.scratch import materialize
 Source = str | Mapping[str, str]
 
 
-class InputError(ValueError):
-    """An input is absent or lacks something that the job needs."""
-
-
 class Inputs:
     """The input tables of a job. Keyword arguments ask for extra columns by name and SQL type."""
 
@@ -101,7 +98,8 @@ def read_parquet(spark: SparkSession, location: str, schema: TableSchema) -> Dat
             raise
         stored = spark.read.schema(schema.ddl).parquet(location)
     _require_columns(stored, schema.columns, location)
-    return stored.select([F.col(name).cast(kind) for name, kind in schema.columns.items()])
+    typed = [F.col(name).cast(kind) for name, kind in schema.columns.items()]
+    return stored.select(*typed, *_undeclared(stored, schema))
 
 
 def read_csv(spark: SparkSession, location: str, schema: TableSchema) -> DataFrame:
@@ -117,20 +115,21 @@ def read_csv(spark: SparkSession, location: str, schema: TableSchema) -> DataFra
         for name, kind in schema.columns.items()
         if name in text.columns
     ]
+    others = _undeclared(text, schema)
     if len(typed) == len(schema.columns):
-        return text.select(typed)
+        return text.select(*typed, *others)
     place = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    placed = materialize(text.select(*typed, place.alias("place")))
-    return number_rows(placed, ["place"], schema.position_id).select(*schema.columns)
+    placed = materialize(text.select(*typed, *others, place.alias("_place")))
+    return number_rows(placed, ["_place"], schema.position_id).select(*schema.columns, *others)
 
 
 def read_raw_deliveries(spark: SparkSession, folders: list[str]) -> DataFrame:
     """Raw CSV files as a table of texts. A file's kind is the name of its folder.
 
     Files are numbered in order of arrival, so they keep their ids as long as later deliveries are
-    only added.
+    only added. Spark does not list files of zero bytes.
     """
     raw = spark.read.format("binaryFile").load(folders)
     arrivals = number_rows(
@@ -145,6 +144,11 @@ def read_raw_deliveries(spark: SparkSession, folders: list[str]) -> DataFrame:
     )
 
 
+def _undeclared(table: DataFrame, schema: TableSchema) -> list[str]:
+    others = table.drop(*schema.columns).columns if schema.keeps_other_columns else []
+    return ["`" + name.replace("`", "``") + "`" for name in others]
+
+
 def _require_columns(table: DataFrame, needed: Iterable[str], location: str) -> None:
     if missing := [name for name in needed if name not in table.columns]:
         raise InputError(f"{location} lacks the column(s) {', '.join(missing)}")

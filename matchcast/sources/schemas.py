@@ -14,6 +14,7 @@ class TableSchema:
     name: str
     columns: dict[str, str]
     position_id: str | None = None
+    keeps_other_columns: bool = False
 
     @property
     def data_columns(self) -> dict[str, str]:
@@ -29,6 +30,10 @@ class TableSchema:
         """The schema with further columns that only some jobs need."""
         return replace(self, columns=self.columns | columns)
 
+    def whole(self) -> "TableSchema":
+        """The schema for jobs that copy rows, which must not drop the undeclared columns."""
+        return replace(self, keeps_other_columns=True)
+
 
 RESULT_COLUMNS = {
     "date": "date",
