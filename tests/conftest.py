@@ -8,6 +8,7 @@ import pytest
 from matchcast.operators.joins import BROADCAST_SETTING, ROWS_PER_SALT_SETTING
 from matchcast.session import build_session
 from tests.awkward import awkward_tables
+from tests.league import league_tables
 from tests.support import session_settings, write_tables
 
 
@@ -32,17 +33,25 @@ def sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture(scope="session")
-def small_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
-
-
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     """A folder of small tables full of nulls, ties, repeats and hot keys."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def league(tmp_path_factory) -> str:
+    """A folder of small tables whose scores follow the ranks."""
+    return write_tables(tmp_path_factory.mktemp("league"), **league_tables())
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_route(request):
+    """Run a test once as it is and once `as_on_a_cluster`."""
+    if request.param == "shuffled":
+        request.getfixturevalue("as_on_a_cluster")
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Make small tables take the routes of large ones: no broadcasts, salts, many partitions."""
