@@ -15,7 +15,7 @@ from matchcast.errors import InputError
 from matchcast.functions.rows import one_row_each
 from matchcast.models.perceptron import INPUTS, Network
 from matchcast.operators.features import NETWORK_INPUTS
-from matchcast.operators.predictions import with_predicted_scores
+from matchcast.operators.predictions import RAW_GOALS, with_predicted_scores
 from matchcast.operators.summaries import small_table
 from matchcast.settings import SIDES
 from matchcast.sources import files
@@ -31,12 +31,16 @@ _UNIT_COLUMNS = ["w_home_rank", "w_away_rank", "w_days_since", "w_home_advantage
 
 
 def raw_goals(networks: NetworkPair) -> Column:
-    """A struct of `raw_home` and `raw_away` for a row with all four network inputs."""
+    """A struct of `raw_home` and `raw_away` for a row with all four network inputs.
+
+    A side without a network gives null.
+    """
 
     @F.pandas_udf("raw_home double, raw_away double")
     def network_goals(inputs: pd.DataFrame) -> pd.DataFrame:
         matrix = inputs.to_numpy(dtype=np.float64)
-        return pd.DataFrame({f"raw_{side}": networks[side].predict(matrix) for side in SIDES})
+        goals = {f"raw_{side}": network.predict(matrix) for side, network in networks.items()}
+        return pd.DataFrame(goals, index=inputs.index).reindex(columns=RAW_GOALS)
 
     return network_goals(F.struct(*NETWORK_INPUTS))
 
@@ -50,7 +54,7 @@ def score_networks(networks: NetworkPair, rows: DataFrame) -> DataFrame:
 def score_all_versions(units: DataFrame, rows: DataFrame) -> DataFrame:
     """Each row once per `model_version` of a model table, scored in a single pass over `rows`."""
     versions = [
-        {"model_version": F.lit(version), "_goals": raw_goals(load_networks(units, version))}
+        {"model_version": F.lit(version), "_goals": raw_goals(_networks_of(units, version))}
         for version in saved_versions(units)
     ]
     scored = rows.select("*", one_row_each(versions))
@@ -69,14 +73,10 @@ def load_networks(units: DataFrame, version: int | None = None) -> NetworkPair:
     """Both networks of one version of a model table, by default of the current one."""
     if version is None:
         version = saved_versions(units)[-1]
-    wanted = units.where(F.col("model_version") == version).orderBy("unit_id")
-    rows = wanted.select("side", *_UNIT_COLUMNS).take(MAX_UNITS + 1)
-    if len(rows) > MAX_UNITS:
-        raise InputError(f"model version {version} has more than {MAX_UNITS} units")
-    by_side = {side: [row[1:] for row in rows if row.side == side] for side in SIDES}
-    if missing := [side for side in SIDES if not by_side[side]]:
+    networks = _networks_of(units, version)
+    if missing := [side for side in SIDES if side not in networks]:
         raise InputError(f"model version {version} has no {' or '.join(missing)} network")
-    return {side: _from_units(np.array(by_side[side])) for side in SIDES}
+    return networks
 
 
 def save_networks(spark: SparkSession, networks: NetworkPair, location: str) -> int:
@@ -104,6 +104,15 @@ def copy_missing_versions(units: DataFrame, location: str) -> None:
     units.coalesce(1).write.parquet(location, mode="append")
 
 
+def _networks_of(units: DataFrame, version: int) -> NetworkPair:
+    wanted = units.where(F.col("model_version") == version).orderBy("unit_id")
+    rows = wanted.select("side", *_UNIT_COLUMNS).take(MAX_UNITS + 1)
+    if len(rows) > MAX_UNITS:
+        raise InputError(f"model version {version} has more than {MAX_UNITS} units")
+    by_side = {side: [row[1:] for row in rows if row.side == side] for side in SIDES}
+    return {side: _from_units(np.array(found)) for side, found in by_side.items() if found}
+
+
 def _from_units(units: np.ndarray) -> Network:
     weights, biases, outputs = units[:, :INPUTS], units[:, INPUTS], units[:, INPUTS + 1]
     live = weights.any(axis=1)

@@ -1,5 +1,9 @@
 """The result feed, in which messages report, correct and withdraw matches."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +22,18 @@ def deciding_messages(feed: DataFrame) -> DataFrame:
         .agg(newest.alias("newest"), F.count("*").alias("messages"))
         .select("match_id", "newest.*", "messages")
     )
+
+
+def without_redeliveries(feed: DataFrame) -> DataFrame:
+    """Each message of a stream once, when it first arrives.
+
+    On a stream, `dropDuplicates` shuffles every copy of a message to one task. Thinning the copies
+    where they are read keeps a storm of redeliveries from stalling that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["message_id"], return_index=True)
+            yield batch.take(first_copies)
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["message_id"])

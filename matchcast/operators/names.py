@@ -1,25 +1,30 @@
 """The nearest known spelling of a name, within two edits, without comparing all pairs.
 
 Both sides emit keys such that any two names within two edits share one. Only names that share a key
-are compared, and the result equals that of comparing all pairs.
+are compared, every key has a bounded number of partners, and the result is exact.
 
 * Short names emit every variant with up to two characters deleted (Bocek, Hunt and Stiller, "Fast
   similarity search in large dictionaries", 2007). Common words such as "North" do not make these
   keys collide.
-* Long names would have too many variants, so they are cut into thirds, of which two edits leave
-  one intact (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+* Long names have very many variants, so they are cut into thirds, of which two edits leave one
+  intact (Li, Deng, Wang and Feng, "Pass-Join", 2011). Only where many names share a third do those
+  names emit their variants as well.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.matches import team_key
+from matchcast.operators.joins import Lookup
+from matchcast.operators.ordering import top_per_key
 from matchcast.session import shuffle_tasks
 
 MAX_EDITS = 2
-LONGEST_SHORT_NAME = 80
+LONGEST_SHORT_NAME = 40
+CROWDED_PIECE = 16
 
 _PIECES = MAX_EDITS + 1
+_PIECE_KEY = ["size", "piece_no", "piece"]
 
 
 def nearest_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
@@ -28,18 +33,19 @@ def nearest_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
     Names are compared in lower case without outer spaces. Ties go to the first spelling in code
     point order, and `suggestion` and `distance` are null if nothing lies within two edits.
     """
-    # The keys far outnumber the names, so spread the names before they multiply.
-    tasks = shuffle_tasks(unknown.sparkSession)
-    wanted = unknown.select("team", _comparable("team").alias("text")).repartition(tasks, "team")
-    offered = (
-        known.groupBy(_comparable("suggestion").alias("text"))
-        .agg(F.min("suggestion").alias("suggestion"))
-        .repartition(tasks, "suggestion")
+    wanted = unknown.withColumn("text", _comparable("team"))
+    offered = known.withColumn("text", _comparable("suggestion"))
+    wanted_pieces, offered_pieces = _pieces_with_holders(wanted, offered)
+
+    by_piece = wanted_pieces.select("team", F.explode("holders").alias("suggestion"))
+    by_variant = _sharing_a_variant(
+        _short_or_crowded(wanted, wanted_pieces, LONGEST_SHORT_NAME + MAX_EDITS),
+        _short_or_crowded(offered, offered_pieces, LONGEST_SHORT_NAME),
     )
-    candidates = _short_candidates(wanted, offered).unionByName(_long_candidates(wanted, offered))
     distance = F.levenshtein(_comparable("team"), _comparable("suggestion"), MAX_EDITS)
     best = (
-        candidates.withColumn("distance", distance)
+        by_piece.unionByName(by_variant)
+        .withColumn("distance", distance)
         .where(F.col("distance") >= 0)
         .groupBy("team")
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
@@ -51,21 +57,56 @@ def _comparable(name: str) -> Column:
     return F.trim(team_key(name))
 
 
-def _short_candidates(wanted: DataFrame, offered: DataFrame) -> DataFrame:
-    size = F.length("text")
+def _pieces_with_holders(wanted: DataFrame, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides' thirds with the known names that hold them. A full list marks a crowded third."""
+    length = F.length("text")
+    held = _pieces(offered.withColumns({"size": length, "shift": F.lit(0)}))
+    holders = Lookup.of(
+        top_per_key(held, _PIECE_KEY, ["suggestion"], CROWDED_PIECE)
+        .groupBy(_PIECE_KEY)
+        .agg(F.collect_list("suggestion").alias("holders"))
+    )
+    # A wanted name tries each length that a match can have and each way that edits move a third.
+    sizes = _each_of(length - MAX_EDITS, length + MAX_EDITS)
+    shifts = _each_of(-MAX_EDITS, MAX_EDITS)
+    sought = _pieces(wanted.withColumn("size", sizes).withColumn("shift", shifts))
+    on = {name: name for name in _PIECE_KEY}
+    return holders.attach(sought, on, "team"), holders.attach(held, on, "suggestion")
+
+
+def _pieces(names: DataFrame) -> DataFrame:
+    """The thirds of each text, cut as for a long name of length `size` and moved by `shift`."""
+    width = F.floor(F.col("size") / _PIECES).cast("int")
+    start = F.greatest(F.col("piece_no") * width + F.col("shift"), F.lit(0)) + 1
+    return (
+        names.where(F.col("size") > LONGEST_SHORT_NAME)
+        .withColumn("piece_no", _each_of(0, _PIECES - 1))
+        .withColumn("piece", F.substr("text", start, width))
+    )
+
+
+def _short_or_crowded(names: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
+    crowded = pieces.where(F.size("holders") == CROWDED_PIECE).select(names.columns)
+    chosen = names.where(F.length("text") <= longest).union(crowded)
+    # The variants far outnumber the names, so spread the names before they multiply.
+    return chosen.repartition(shuffle_tasks(names.sparkSession), *names.columns).distinct()
+
+
+def _sharing_a_variant(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     # Names that differ only at the deleted places are equally far from whatever meets them through
-    # that variant. Keeping the first of them bounds a key's matches by the length of a name.
+    # that variant. Keeping the first of them bounds a key's partners by the length of a name.
     index = (
-        _deletion_variants(offered.where(size <= LONGEST_SHORT_NAME))
+        _deletion_variants(offered)
         .groupBy("variant", "first_cut", "second_cut")
         .agg(F.min("suggestion").alias("suggestion"))
     )
-    probes = _deletion_variants(wanted.where(size <= LONGEST_SHORT_NAME + MAX_EDITS))
-    return probes.join(index, "variant").select("team", "suggestion")
+    # Spark's size estimate does not see how the rows multiply, so rule out a broadcast.
+    pairs = _deletion_variants(wanted).join(index.hint("merge"), "variant")
+    return pairs.select("team", "suggestion").distinct()
 
 
 def _deletion_variants(names: DataFrame) -> DataFrame:
-    """Each text without the characters at two places counted from 1, where place 0 is no cut."""
+    """A hash of each text without its characters at two places, where place 0 is no cut."""
     text, first, second = F.col("text"), F.col("first_cut"), F.col("second_cut")
     variant = F.concat(
         F.substr(text, F.lit(1), first - 1),
@@ -75,27 +116,7 @@ def _deletion_variants(names: DataFrame) -> DataFrame:
     return (
         names.withColumn("second_cut", _each_of(0, F.length(text)))
         .withColumn("first_cut", _each_of(0, F.greatest(second - 1, F.lit(0))))
-        .withColumn("variant", variant)
-    )
-
-
-def _long_candidates(wanted: DataFrame, offered: DataFrame) -> DataFrame:
-    index = _pieces(offered.withColumns({"size": F.length("text"), "shift": F.lit(0)}))
-    # A probe tries each length that a match can have and each way that edits can move a piece.
-    sizes = _each_of(F.length("text") - MAX_EDITS, F.length("text") + MAX_EDITS)
-    shifts = _each_of(-MAX_EDITS, MAX_EDITS)
-    probes = _pieces(wanted.withColumn("size", sizes).withColumn("shift", shifts))
-    return probes.join(index, ["size", "piece_no", "piece"]).select("team", "suggestion")
-
-
-def _pieces(names: DataFrame) -> DataFrame:
-    """The thirds of each text, cut as for a name of length `size` and moved by `shift`."""
-    width = F.floor(F.col("size") / _PIECES).cast("int")
-    start = F.greatest(F.col("piece_no") * width + F.col("shift"), F.lit(0)) + 1
-    return (
-        names.where(F.col("size") > LONGEST_SHORT_NAME)
-        .withColumn("piece_no", _each_of(0, _PIECES - 1))
-        .withColumn("piece", F.substr("text", start, width))
+        .withColumn("variant", F.xxhash64(variant))
     )
 
 

@@ -30,7 +30,7 @@ def with_predicted_scores(scored: DataFrame) -> DataFrame:
 
 
 def errors_per_side(scored: DataFrame, *groups: str, count_as: str) -> DataFrame:
-    """Per group and `side`: the rows, `raw_mse`, and `rounded_mse` and `rounded_mae`."""
+    """Per group and `side`: the scored rows, `raw_mse`, `rounded_mse` and `rounded_mae`."""
     views = [
         {"side": F.lit(side), "actual": F.col(f"{side}_score"), "raw": F.col(f"raw_{side}")}
         for side in SIDES
@@ -38,6 +38,7 @@ def errors_per_side(scored: DataFrame, *groups: str, count_as: str) -> DataFrame
     errors = {count_as: F.count("*"), **_errors(F.col("actual"), F.col("raw"))}
     return (
         scored.select(*groups, one_row_each(views))
+        .where(F.col("raw").isNotNull())
         .groupBy(*groups, "side")
         .agg(*[error.alias(name) for name, error in errors.items()])
     )

@@ -75,17 +75,18 @@ def fit_neural(
 def train_and_save(
     spark: SparkSession,
     source: Source,
-    model_dir: str | None = None,
+    output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     network: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
     """Train the networks on the history since 1900 and save them as the current pair.
 
-    They become the next version of `saved_networks` in `model_dir`. A stopped run leaves the
-    earlier pair in use, and starting it again continues from its `training_progress`.
+    They become the next version of `saved_networks` in the output folder, which prediction jobs
+    take as their `model_dir`. A stopped run leaves the earlier pair in use, and starting it again
+    continues from its `training_progress`.
     """
     split = _split(Inputs(spark, source), as_of, SAVED_NETWORKS_SINCE)
-    training = _train_into(Outputs(spark, model_dir), split.training, network)
+    training = _train_into(Outputs(spark, output_dir), split.training, network)
     profile = training.profile
     usable_rows = profile.rows + split.holdout.count()
     summary = [
@@ -124,16 +125,16 @@ def train_then_predict(
 def resume_neural_training(
     spark: SparkSession,
     source: Source,
-    model_dir: str | None = None,
+    output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     epochs: int = 10,
     stop_after: int = 5,
 ) -> DataFrame:
     """A restart drill: compare an unbroken training, epoch by epoch, with one stopped and resumed.
 
-    The resumed run knows only its `training_progress`; its networks are saved in `model_dir`.
+    The resumed run knows only its `training_progress`; its networks go to `saved_networks`.
     """
-    models = Outputs(spark, model_dir)
+    models = Outputs(spark, output_dir)
     rows = _split(Inputs(spark, source), as_of, SAVED_NETWORKS_SINCE).training
     settings = NetworkSettings(max_epochs=epochs, epochs_per_pass=1, patience=epochs)
 

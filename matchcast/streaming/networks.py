@@ -9,7 +9,7 @@ from matchcast.functions.matches import dated_since, has_scores
 from matchcast.functions.statistics import squared_error
 from matchcast.models.networks import load_networks, saved_versions, score_networks
 from matchcast.operators import features, ranks
-from matchcast.operators.feed import deciding_messages
+from matchcast.operators.feed import deciding_messages, without_redeliveries
 from matchcast.operators.predictions import PREDICTED_SCORES, RAW_GOALS
 from matchcast.plans.datasets import FIXTURE_COLUMNS, rank_history
 from matchcast.settings import DEFAULT_AS_OF, NEURAL_SINCE, SIDES
@@ -116,6 +116,6 @@ def stream_error_monitor(
         )
         table.merge(table.added_to(weeks, before=version).withColumns(means), version)
 
-    reports = feed.where(~F.col("withdrawn") & has_scores()).dropDuplicates(["message_id"])
+    reports = without_redeliveries(feed.where(~F.col("withdrawn") & has_scores()))
     run_stream(table.name, reports, apply_batch, outputs, pace)
     return table.read().select("week_start", "messages", *means)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.functions.matches import dated_since
-from matchcast.operators.feed import deciding_messages
+from matchcast.operators.feed import deciding_messages, without_redeliveries
 from matchcast.operators.team_stats import STAT_COLUMNS, team_totals, with_stats
 from matchcast.plans.datasets import recent_matches
 from matchcast.settings import RECORDS_SINCE
@@ -44,7 +44,7 @@ def stream_current_results(
     outputs = Outputs(spark, output_dir)
     table = KeyedTable(outputs, "current_results", ["match_id"])
     feed = Inputs(spark, source).stream(schemas.RESULT_FEED, pace.files_per_batch)
-    changes = deciding_messages(feed.dropDuplicates(["message_id"])).select(
+    changes = deciding_messages(without_redeliveries(feed)).select(
         "match_id",
         "message_id",
         *schemas.RESULT_COLUMNS,

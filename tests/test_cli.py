@@ -23,9 +23,10 @@ def test_a_report_is_written_under_its_name(spark, awkward, tmp_path):
 def test_train_then_predict_a_csv_of_fixtures(spark, league, tmp_path, capsys):
     games = tmp_path / "next games.csv"
     games.write_text("home_team,away_team\nTeam 1,Team 38\nTeam 1,Stranger\n")
-    shared = ["--input", league, "--models", str(tmp_path / "models")]
-    main(["train_and_save", *shared, "--max-epochs", "10"])
-    main(["load_and_predict", *shared, "--table", f"fixtures={games}", "--output", str(tmp_path)])
+    models = str(tmp_path / "models")
+    main(["train_and_save", "--input", league, "--output", models, "--max-epochs", "10"])
+    inputs = ["--input", league, "--table", f"fixtures={games}", "--models", models]
+    main(["load_and_predict", *inputs, "--output", str(tmp_path)])
     (row,) = spark.read.parquet(str(tmp_path / "report")).collect()
     assert row.predicted_home_score > row.predicted_away_score
     assert row.line in capsys.readouterr().out

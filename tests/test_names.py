@@ -3,7 +3,7 @@
 import random
 from datetime import date, timedelta
 
-from matchcast.operators.names import LONGEST_SHORT_NAME
+from matchcast.operators.names import CROWDED_PIECE, LONGEST_SHORT_NAME
 from matchcast.plans.quality import renamed_team_links, team_name_suggestions
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
@@ -37,10 +37,13 @@ def misspell(rng, name):
     return name
 
 
-def test_suggestions_equal_a_comparison_of_all_pairs(spark, tmp_path):
+def test_suggestions_equal_a_comparison_of_all_pairs(spark, tmp_path, either_route):
     rng = random.Random(3)
     lengths = [*range(12)] * 4 + [*range(LONGEST_SHORT_NAME - 3, LONGEST_SHORT_NAME + 6), 301]
-    known = sorted({"".join(rng.choices(LETTERS, k=length)) for length in lengths})
+    unrelated = {"".join(rng.choices(LETTERS, k=length)) for length in lengths}
+    stems = ("".join(rng.choices(LETTERS, k=4)) for _ in range(3 * CROWDED_PIECE))
+    alike = {f"United Free Provinces of {stem} and the Outer Isles" for stem in stems}
+    known = sorted(unrelated | alike)
     used = [misspell(rng, name) for name in known for _ in range(8)]
     folder = write_tables(
         tmp_path,

@@ -11,6 +11,7 @@ from matchcast.models.network_training import NetworkSettings, fit_networks
 from matchcast.models.networks import load_networks, save_networks
 from matchcast.models.perceptron import Network, adam_step, random_network
 from matchcast.plans import datasets, datasets_sql, neural_jobs, serving
+from matchcast.plans.evaluation import saved_network_backtest
 from matchcast.plans.steps import mse
 from matchcast.settings import DEFAULT_AS_OF, SIDES
 from matchcast.sources.inputs import Inputs
@@ -90,6 +91,12 @@ def test_a_missing_network_fails_clearly(spark, kept, complaint):
         load_networks(frame(spark, "saved_networks", league_tables()["saved_networks"][:kept]))
 
 
+def test_backtest_covers_the_sides_that_a_version_has(spark, league, tmp_path):
+    models = write_tables(tmp_path, saved_networks=league_tables()["saved_networks"][:21])
+    backtest = saved_network_backtest(spark, league, model_dir=models)
+    assert {row[:2] for row in backtest.collect()} == {(1, "home"), (1, "away"), (2, "home")}
+
+
 def test_training_depends_on_the_seed_but_not_on_the_layout(training_rows):
     training = fit_networks(training_rows, BRIEF)
     assert training.profile.shards > 1
