@@ -16,6 +16,7 @@ from matchcast.functions.matches import (
 from matchcast.operators import ranks, team_stats
 from matchcast.operators.asof import AsOfLookup
 from matchcast.operators.joins import Lookup
+from matchcast.session import concurrently
 from matchcast.settings import RECORDS_SINCE
 
 LABELS = ["home_score", "away_score"]
@@ -72,8 +73,12 @@ class BoostedInputs:
     ) -> "BoostedInputs":
         """Prepare the inputs from the matches dated `since` or later."""
         history = matches.where(dated_since(since))
-        stats = Lookup.of(team_stats.team_stats(history))
-        return cls(history, stats, Lookup.of(ranks.latest_ranks(rankings)))
+        stats, latest_ranks = concurrently(
+            matches.sparkSession,
+            lambda: Lookup.of(team_stats.team_stats(history)),
+            lambda: Lookup.of(ranks.latest_ranks(rankings)),
+        )
+        return cls(history, stats, latest_ranks)
 
     def attach(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add the ten features. The statistics are null if the home team is not in the history."""

@@ -86,8 +86,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     groups = merges.pop()
     for merge in reversed(merges):
         final = groups.renamed({"group": "final"}).attach(merge.table, {"team": "group"}, "team")
-        groups = Lookup.of(final.select("team", F.coalesce("final", "group").alias("group")))
-    return groups.table
+        resolved = final.select("team", F.coalesce("final", "group").alias("group"))
+        groups = Lookup(resolved, merge.fits_broadcast)
+    return materialize(groups.table)
 
 
 def _representatives(edges: DataFrame, step: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding teams that went on under an unrelated name.
 
 Spelling says nothing about such a change, but behaviour does: one name stops playing, another
-starts soon after in the same home city, and takes over its place in the ranking.
+starts soon after in one of its home cities, and takes over its place in the ranking.
 """
 
 from dataclasses import dataclass
@@ -25,6 +25,8 @@ class RenameRules:
 
     # An unranked name with fewer matches is more likely a typing error than a team.
     min_matches: int = 8
+    # A city is a team's home if it stages this share of the team's home matches.
+    min_city_share: float = 0.25
     # The longest pause between the last match under one name and the first under the next.
     max_pause_days: int = 3 * 365
     # How far the ranking points may move across the change, as a share of the former points.
@@ -40,10 +42,14 @@ def rename_links(
 
     `matches` needs a `city`; `rankings` needs a `confederation` and `total_points`.
     """
-    names = materialize(_established_names(matches, rankings, rules))
-    handovers = _handovers(names).where(_is_plausible(rules))
-    earliest = [-F.unix_date("first_match"), F.col("matches"), F.col("team")]
-    links = last_per_key(handovers, ["former_team"], earliest).select(
+    dated = matches.where(F.col("date").isNotNull())
+    careers = _playing_spans(dated).join(_ranking_ends(rankings), "team", "left")
+    established = (F.col("matches") >= rules.min_matches) | F.col("first_rank_date").isNotNull()
+    residents = materialize(_in_home_cities(careers.where(established), dated, rules))
+    handovers = _handovers(residents).where(_is_plausible(rules))
+    earliest_start = [-F.unix_date("first_match"), "matches", "team", "city"]
+    one_successor = last_per_key(handovers, ["former_team"], earliest_start)
+    links = last_per_key(one_successor, ["team"], ["former_last_match", "former_team"]).select(
         F.col("former_team").alias("former_name"),
         F.col("team").alias("new_name"),
         "city",
@@ -56,39 +62,37 @@ def rename_links(
     return _with_current_name(materialize(links))
 
 
-def _established_names(matches: DataFrame, rankings: DataFrame, rules: RenameRules) -> DataFrame:
-    """Per name: its usual home city, its span of matches and both ends of its ranking history."""
-    dated = matches.where(F.col("date").isNotNull())
-    spans = (
-        appearances(dated, "date")
+def _playing_spans(matches: DataFrame) -> DataFrame:
+    return (
+        appearances(matches, "date", _at_a_known_home().alias("at_home"))
         .groupBy("team")
         .agg(
             F.count("*").alias("matches"),
+            F.count_if(F.col("at_home") & (F.col("side") == "home")).alias("home_matches"),
             F.min("date").alias("first_match"),
             F.max("date").alias("last_match"),
         )
     )
-    hosted = (
-        dated.where((home_advantage() == 1) & F.col("city").isNotNull())
-        .groupBy(F.col("home_team").alias("team"), "city")
-        .count()
-    )
-    cities = last_per_key(hosted, ["team"], ["count", "city"]).drop("count")
-    listing = F.struct("rank_date", "ranking_id", "rank", "total_points", "confederation")
-    ends = {"first": F.min(listing), "last": F.max(listing)}
-    listed = (
-        dated_listings(rankings)
-        .groupBy(F.col("country_full").alias("team"))
-        .agg(
-            *[
-                end[field].alias(f"{which}_{field}")
-                for which, end in ends.items()
-                for field in ("rank_date", "rank", "total_points", "confederation")
-            ]
-        )
-    )
-    established = (F.col("matches") >= rules.min_matches) | F.col("first_rank_date").isNotNull()
-    return spans.join(cities, "team").join(listed, "team", "left").where(established)
+
+
+def _ranking_ends(rankings: DataFrame) -> DataFrame:
+    """Each name's first and last listing."""
+    fields = ["rank_date", "rank", "total_points", "confederation"]
+    ends = {"first": F.min(F.struct(*fields)), "last": F.max(F.struct(*fields))}
+    columns = [ends[end][field].alias(f"{end}_{field}") for end in ends for field in fields]
+    return dated_listings(rankings).groupBy(F.col("country_full").alias("team")).agg(*columns)
+
+
+def _in_home_cities(careers: DataFrame, matches: DataFrame, rules: RenameRules) -> DataFrame:
+    """Each career once for every home city of its team."""
+    hosted = matches.where(_at_a_known_home()).groupBy(F.col("home_team").alias("team"), "city")
+    per_city = Lookup.of(careers).attach(hosted.count(), {"team": "team"}, "city", "inner")
+    regular = F.col("count") >= rules.min_city_share * F.col("home_matches")
+    return per_city.where(regular).drop("count", "home_matches")
+
+
+def _at_a_known_home() -> Column:
+    return (home_advantage() == 1) & F.col("city").isNotNull()
 
 
 def _handovers(names: DataFrame) -> DataFrame:

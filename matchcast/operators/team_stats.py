@@ -104,8 +104,9 @@ def with_pre_match_stats(matches: DataFrame) -> DataFrame:
 
 def with_role_stats(fixtures: DataFrame, history: DataFrame) -> DataFrame:
     """Add the host's home record and the visitor's away record over all of `history`."""
+    stats = Lookup.of(team_stats(history))
     for side in SIDES:
-        records = Lookup.of(role_stats(history, side))
+        records = stats.select("team", *[name for name in STAT_COLUMNS if name.startswith(side)])
         fixtures = records.attach(fixtures, {"team": f"{side}_team"}, "fixture_id")
     return fixtures.fillna(0, STAT_COLUMNS)
 

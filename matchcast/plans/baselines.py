@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.functions.matches import has_scores, has_valid_scores, other_side
 from matchcast.models.linear import fit_goal_rates, outcome_chances
-from matchcast.operators.joins import Lookup
 from matchcast.operators.predictions import score_means
-from matchcast.operators.team_stats import role_stats
+from matchcast.operators.team_stats import with_role_stats
 from matchcast.plans import datasets
+from matchcast.session import concurrently
 from matchcast.settings import DEFAULT_AS_OF, NEURAL_SINCE, SIDES
 from matchcast.sources.inputs import Inputs, Source
 
@@ -23,20 +23,19 @@ def team_mean_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     history = datasets.recent_matches(inputs).where(has_scores())
-    fixtures = inputs.fixtures()
-    for side in SIDES:
-        records = Lookup.of(role_stats(history, side))
-        fixtures = records.attach(fixtures, {"team": f"{side}_team"}, "fixture_id")
-
-    overall = score_means(history)
-    expected = []
-    for side in SIDES:
-        average = F.lit(overall[side]).cast("double")
-        scored = F.coalesce(f"{side}_goals_for", average)
-        conceded = F.coalesce(f"{other_side(side)}_goals_against", average)
-        expected.append(((scored + conceded) / 2).alias(f"expected_{side}"))
-    fallbacks = sum(F.col(f"{side}_matches_played").isNull().cast("int") for side in SIDES)
-    return fixtures.select("fixture_id", *expected, fallbacks.alias("fallbacks"))
+    fixtures, overall = concurrently(
+        spark, lambda: with_role_stats(inputs.fixtures(), history), lambda: score_means(history)
+    )
+    unseen = {side: F.col(f"{side}_matches_played") == 0 for side in SIDES}
+
+    def expected_goals(side: str) -> Column:
+        average, other = F.lit(overall[side]), other_side(side)
+        scored = F.when(unseen[side], average).otherwise(F.col(f"{side}_goals_for"))
+        conceded = F.when(unseen[other], average).otherwise(F.col(f"{other}_goals_against"))
+        return ((scored + conceded) / 2).alias(f"expected_{side}")
+
+    fallbacks = sum(unseen[side].cast("int") for side in SIDES)
+    return fixtures.select("fixture_id", *map(expected_goals, SIDES), fallbacks.alias("fallbacks"))
 
 
 def outcome_probabilities(

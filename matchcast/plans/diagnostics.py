@@ -12,6 +12,7 @@ from matchcast.operators.features import LABELS, NETWORK_INPUTS
 from matchcast.operators.joins import Lookup
 from matchcast.operators.summaries import summarize
 from matchcast.plans import datasets
+from matchcast.session import concurrently
 from matchcast.settings import DEFAULT_AS_OF, NEURAL_SINCE, SIDES
 from matchcast.sources.inputs import Inputs, Source
 
@@ -127,8 +128,12 @@ def approx_feature_quantiles(
 
 
 def _with_both_kinds_of_rank(matches: DataFrame, inputs: Inputs) -> DataFrame:
-    on_the_day = ranks.with_match_day_ranks(matches, datasets.rank_history(inputs))
-    return ranks.with_latest_ranks(on_the_day, Lookup.of(ranks.latest_ranks(inputs.rankings())))
+    history, latest = concurrently(
+        matches.sparkSession,
+        lambda: datasets.rank_history(inputs),
+        lambda: Lookup.of(ranks.latest_ranks(inputs.rankings())),
+    )
+    return ranks.with_latest_ranks(ranks.with_match_day_ranks(matches, history), latest)
 
 
 def _count_present(columns: list[str]) -> Column:

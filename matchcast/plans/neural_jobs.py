@@ -20,6 +20,7 @@ from matchcast.operators.splits import Split, split_holdout
 from matchcast.operators.summaries import small_table
 from matchcast.plans import datasets
 from matchcast.plans.serving import forecast_report
+from matchcast.session import concurrently
 from matchcast.settings import DEFAULT_AS_OF, NEURAL_SINCE, SAVED_NETWORKS_SINCE, SIDES
 from matchcast.sources.inputs import Inputs, Source
 from matchcast.sources.outputs import Outputs
@@ -138,10 +139,14 @@ def resume_neural_training(
     rows = _split(Inputs(spark, source), as_of, SAVED_NETWORKS_SINCE).training
     settings = NetworkSettings(max_epochs=epochs, epochs_per_pass=1, patience=epochs)
 
-    unbroken = fit_networks(rows, settings)
-    fit_networks(rows, settings, progress_dir=models.path(_PROGRESS), pause_at_epoch=stop_after)
-    resumed = _train_into(models, rows, settings)
+    def stop_and_resume() -> Training:
+        fit_networks(rows, settings, progress_dir=models.path(_PROGRESS), pause_at_epoch=stop_after)
+        return _train_into(models, rows, settings)
 
+    # Each run caches its rows, and Spark would share one cache between equal plans.
+    unbroken, resumed = concurrently(
+        spark, lambda: fit_networks(materialize(rows), settings), stop_and_resume
+    )
     comparison = [
         (side, epoch, resumed.profile.rows, epoch > stop_after, unbroken_mse, resumed_mse)
         for side in SIDES

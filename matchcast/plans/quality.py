@@ -118,15 +118,17 @@ def team_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     return nearest_names(unknown, known.withColumnRenamed("team", "suggestion"))
 
 
-def renamed_team_links(spark: SparkSession, source: Source) -> DataFrame:
+def renamed_team_links(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Link teams that took an unrelated name to their former one, so that history carries over.
 
     A link needs one name to stop and the other to start in the same home city, with nothing in the
-    rankings against it. Map `former_name` to `current_name` to join a team's histories.
+    rankings up to `as_of` against it. Map `former_name` to `current_name` to join the histories.
     """
     inputs = Inputs(spark, source)
     rankings = inputs.rankings(confederation="string", total_points="double")
-    return rename_links(inputs.matches(city="string"), rankings)
+    return rename_links(inputs.matches(city="string"), ranks.published_until(rankings, as_of))
 
 
 def _ranked_names(inputs: Inputs) -> DataFrame:

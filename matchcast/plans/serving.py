@@ -20,6 +20,7 @@ from matchcast.operators.ordering import rank_rows, top_per_key
 from matchcast.operators.predictions import PREDICTED_SCORES, RAW_GOALS, paginate
 from matchcast.operators.team_stats import appearances, drew, won
 from matchcast.plans.datasets import FIXTURE_COLUMNS, scorable_fixtures
+from matchcast.session import concurrently
 from matchcast.settings import DEFAULT_AS_OF, SIDES
 from matchcast.sources.deliveries import DeliveryStore
 from matchcast.sources.inputs import Inputs, Source
@@ -63,8 +64,11 @@ def predict_from_files(
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     networks = load_networks(inputs.networks(model_dir))
     deliveries = inputs.deliveries()
-    listings = DeliveryStore(outputs, "rankings").load(deliveries).rows()
-    fixtures = DeliveryStore(outputs, "fixtures").load(deliveries).rows()
+    listings, fixtures = concurrently(
+        spark,
+        lambda: DeliveryStore(outputs, "rankings").load(deliveries).rows(),
+        lambda: DeliveryStore(outputs, "fixtures").load(deliveries).rows(),
+    )
 
     day_ranks = ranks.ranks_on(listings, as_of, first_by=["file_id", "line_no"])
     placed = fixtures.withColumn("place", F.struct("file_id", "line_no"))

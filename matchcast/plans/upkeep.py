@@ -31,7 +31,7 @@ def merge_result_feed(
 
     A match's newest message replaces its date, teams, scores and venue flag, and other columns such
     as the tournament stay. `change` tells whether a match was 'kept', 'updated' or 'inserted'
-    since the history was copied.
+    since the history was copied. Each run must see the whole feed, not only its new messages.
     """
     inputs = Inputs(spark, source)
     history = KeyedTable(Outputs(spark, output_dir), "match_history", ["match_id"])

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,12 +37,19 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
+    """Run independent Spark work at once, so that many short stages can fill the cluster."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+        return [future.result() for future in futures]
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
 ) -> dict[T, R]:
-    """Run independent Spark work at once, so that many short stages can fill the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
-        }
-        return {item: future.result() for item, future in futures.items()}
+    """Apply `action` to all items `concurrently`."""
+    actions = {item: partial(action, item) for item in items}
+    return dict(zip(actions, concurrently(spark, *actions.values()), strict=True))

@@ -70,6 +70,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return midnight + timedelta(microseconds=pick([-1, 0, 0, 1]))
 
     matches = [(i, *result(), pick(["Cup", "Cup", "Friendly", f"T{i}", None])) for i in ids(900)]
+    matches.append((8_000, date(2023, 7, 9), "Only Host", "Only Visitor", 2, 1, False, "Cup"))
     rankings = [
         (i, name, pick(DAYS), pick(RANKS), pick(["North", "North", "South", None]))
         for i in ids(400)

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from matchcast.operators.joins import BROADCAST_SETTING, ROWS_PER_SALT_SETTING
 from matchcast.session import build_session
 from tests.awkward import awkward_tables
 from tests.league import league_tables
-from tests.support import session_settings, write_tables
+from tests.support import CLUSTER_SETTINGS, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,13 +53,5 @@ def either_route(request):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small tables take the routes of large ones: no broadcasts, salts, many partitions."""
-    settings = {
-        BROADCAST_SETTING: "-1",
-        ROWS_PER_SALT_SETTING: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_SETTINGS):
         yield

@@ -31,7 +31,8 @@ def league_tables(seed: int = 1) -> dict[str, list[tuple]]:
     ]
     matches += [(MATCHES + i, *match) for i, match in enumerate(odd_matches * 2)]
     listings = [(name, date(1950, 1, 1), 5 * place + 1) for place, name in enumerate(names)]
-    listings += [("Team 0", date(1950, 1, 1), 150), (None, date(2000, 1, 1), 3), ("Team 1", None, 9)]
+    listings += [("Team 0", date(1950, 1, 1), 150), ("Team 1", None, 9)]
+    listings += [(None, date(2000, 1, 1), 3)]
     pairs = [tuple(rng.choice(names, 2).tolist()) for _ in range(150)]
     pairs += [*pairs[:5], (None, "Team 1"), ("Team 1", None), ("Bygone", "Team 2")]
     pairs += [("Unranked", "Team 2"), ("Team 1", "Stranger"), ("team 1", "Team 2")]

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from matchcast.operators.joins import BROADCAST_SETTING, ROWS_PER_SALT_SETTING
 from matchcast.sources import schemas
 
 ARROW_TYPES = {
@@ -27,13 +28,23 @@ SCHEMAS = schemas.TABLES | {
     "team_rankings": schemas.TEAM_RANKINGS.extended(confederation="string", total_points="double"),
 }
 
+# These make small tables take the routes of large ones: no broadcasts, salts, several partitions.
+CLUSTER_SETTINGS = {
+    BROADCAST_SETTING: "-1",
+    ROWS_PER_SALT_SETTING: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 day = date.fromisoformat
 
 
 def arrow_table(name, rows):
     """Tuples in the column order of a table. Columns left off at the end are null."""
     schema = pa.schema({col: ARROW_TYPES[kind] for col, kind in SCHEMAS[name].columns.items()})
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def write_tables(folder, **tables) -> str:
@@ -75,9 +86,11 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 
 def assert_agrees_with_sql(table, folder, sql):
-    expected = run_sql(folder, sql)
+    """Compare columns and rows with the result of `sql`, and return the rows."""
+    expected, rows = run_sql(folder, sql), table.collect()
     assert table.columns == list(expected.columns)
-    assert_same_rows(table.collect(), expected.fetchall())
+    assert_same_rows(rows, expected.fetchall())
+    return rows
 
 
 def plan_of(table, capsys) -> str:

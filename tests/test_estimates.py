@@ -127,6 +127,7 @@ def test_missing_ranks_follow_the_least_squares_fit(spark, tmp_path):
 @pytest.mark.parametrize("ranked_teams", [0, 1, 4])
 def test_missing_ranks_are_null_if_the_fit_is_not_unique(spark, tmp_path, ranked_teams):
     tables = league_tables()
-    folder = write_tables(tmp_path, **tables | {"team_rankings": tables["team_rankings"][:ranked_teams]})
+    del tables["team_rankings"][ranked_teams:]
+    folder = write_tables(tmp_path, **tables)
     estimates = [row.estimated_rank for row in estimate_missing_ranks(spark, folder).collect()]
     assert estimates == [None] * (40 - ranked_teams)

@@ -31,7 +31,7 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, as_on_a_cluster,
     settings = {ROWS_PER_SALT_SETTING: "1000", "spark.sql.shuffle.partitions": "16"}
     with session_settings(spark, settings):
         joined = salted_join(rows, table, {"key": "key"}, "id")
-        per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 200_000
     assert max(per_task) < 200_000 / 8
     assert joined.exceptAll(rows.join(table, "key", "left").select(joined.columns)).isEmpty()
@@ -50,7 +50,7 @@ def test_as_of_join_equals_a_scan_of_all_events(spark, either_route, most_events
     probes = [(key, wanted) for key in [*keys, None] for wanted in [*days, date.max, None]]
 
     def newest(key, wanted):
-        earlier = [event[1:] for event in events if event[0] == key and wanted and event[1] <= wanted]
+        earlier = [(since, v) for k, since, v in events if k == key and wanted and since <= wanted]
         return max(earlier, default=(None, None), key=lambda event: event[0])
 
     lookup = AsOfLookup(spark.createDataFrame(events, "k string, since date, v int"), "k", "since")

@@ -60,7 +60,8 @@ def test_suggestions_on_realistic_names(spark, sample):
     listed = run_sql(sample, "SELECT DISTINCT country_full FROM team_rankings").fetchall()
     known = [name for (name,) in listed if name is not None]
     suggestions = team_name_suggestions(spark, sample).collect()
-    assert_same_rows(suggestions, [nearest_by_comparing_all(row.team, known) for row in suggestions])
+    expected = [nearest_by_comparing_all(row.team, known) for row in suggestions]
+    assert_same_rows(suggestions, expected)
 
 
 def test_renames_are_told_from_coincidences(spark, tmp_path, either_route):
@@ -91,6 +92,8 @@ def test_renames_are_told_from_coincidences(spark, tmp_path, either_route):
             if confederation:
                 listings.append((name, date(year, 6, 1), 50, confederation, points))
     matches.append((date(2008, 1, 2), "Typo", "Guest", 1, 0, False, "Cup", "Port"))
+    matches += [(date(2020, 1, 1), "Sunward", "Guest", 1, 0, False, "Cup", "Second Ground")] * 50
+    listings.append(("Oldmark", date(2042, 6, 1), 50, "North", 1000.0))
     folder = write_tables(
         tmp_path,
         match_results=[(i, *match) for i, match in enumerate(matches)],

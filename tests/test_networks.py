@@ -48,10 +48,11 @@ def test_gradient_matches_finite_differences(example):
     def loss(values):
         weights, _, outputs, _ = Network(values).parts
         errors = Network(values).predict(inputs) - labels
-        return (errors @ errors + 0.3 * (np.sum(weights**2) + outputs @ outputs)) / (2 * len(labels))
+        penalty = 0.3 * (np.sum(weights**2) + outputs @ outputs)
+        return (errors @ errors + penalty) / (2 * len(labels))
 
     nudges = 1e-6 * np.eye(len(network.values))
-    slopes = [(loss(network.values + nudge) - loss(network.values - nudge)) / 2e-6 for nudge in nudges]
+    slopes = [(loss(network.values + by) - loss(network.values - by)) / 2e-6 for by in nudges]
     assert network.gradient(inputs, labels, 0.3) == pytest.approx(slopes, abs=1e-7)
 
 
@@ -100,7 +101,8 @@ def test_backtest_covers_the_sides_that_a_version_has(spark, league, tmp_path):
 def test_training_depends_on_the_seed_but_not_on_the_layout(training_rows):
     training = fit_networks(training_rows, BRIEF)
     assert training.profile.shards > 1
-    assert same_networks(training.networks, fit_networks(training_rows.repartition(7), BRIEF).networks)
+    rearranged = fit_networks(training_rows.repartition(7), BRIEF)
+    assert same_networks(training.networks, rearranged.networks)
     reseeded = fit_networks(training_rows, NetworkSettings(max_epochs=4, seed=7))
     assert not same_networks(training.networks, reseeded.networks)
 

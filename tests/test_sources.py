@@ -51,7 +51,7 @@ def test_csv_order_survives_being_read_in_many_pieces(spark, tmp_path, as_on_a_c
     (tmp_path / "fixtures.csv").write_text("\n".join(["home_team,away_team", *lines]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         fixtures = Inputs(spark, str(tmp_path)).fixtures()
-        assert rows_of(fixtures, "fixture_id", "away_team") == [(n, str(n)) for n in range(1, 3_001)]
+    assert rows_of(fixtures, "fixture_id", "away_team") == [(n, str(n)) for n in range(1, 3_001)]
 
 
 def test_a_job_gives_the_same_from_csv_as_from_parquet(spark, sample, tmp_path):
@@ -120,7 +120,10 @@ def test_a_file_is_loaded_once_despite_repeats_and_a_crash(spark, tmp_path, monk
 def test_raw_files_are_numbered_in_order_of_arrival(spark, tmp_path):
     folder = tmp_path / "csv_files" / "fixtures"
     folder.mkdir(parents=True)
-    bodies = {"z [1].csv": "away_team,home_team\nFen,Gorm\n", "a+b.csv": "home_team,away_team\nÅs,Fen"}
+    bodies = {
+        "z [1].csv": "away_team,home_team\nFen,Gorm\n",
+        "a+b.csv": "home_team,away_team\nÅs,Fen",
+    }
     for arrival, (name, body) in enumerate(bodies.items(), 1_000):
         (folder / name).write_text(body)
         os.utime(folder / name, (arrival, arrival))

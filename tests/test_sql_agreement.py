@@ -1,42 +1,52 @@
 """Every job with a plain SQL definition returns what that SQL returns."""
 
-import importlib
-import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from matchcast.catalog import JOBS
+from matchcast.sources.schemas import TABLES
 from matchcast.streaming import final_tables_sql
 from tests.awkward import awkward_tables
-from tests.support import assert_agrees_with_sql, write_tables
+from tests.support import CLUSTER_SETTINGS, assert_agrees_with_sql, write_tables
 
 
 def sql_of(name):
     beside = f"{JOBS[name].__module__}_sql"
-    found = importlib.util.find_spec(beside)
-    return getattr(importlib.import_module(beside) if found else final_tables_sql, name.upper(), None)
+    module = import_module(beside) if find_spec(beside) else final_tables_sql
+    return getattr(module, name.upper(), None)
 
 
 DEFINED = [name for name in JOBS if sql_of(name)]
 
 
 @pytest.fixture(scope="module")
-def no_rows(tmp_path_factory):
-    tables = awkward_tables()
-    only_models = {name: rows if name == "saved_networks" else [] for name, rows in tables.items()}
-    return write_tables(tmp_path_factory.mktemp("empty"), **only_models)
+def comparisons(request, spark, sample, awkward, tmp_path_factory):
+    """Start all selected comparisons at once, since a single small job leaves most cores idle."""
+    like_a_cluster = spark.newSession()
+    for key, value in CLUSTER_SETTINGS.items():
+        like_a_cluster.conf.set(key, value)
+    only_models = dict.fromkeys(TABLES, []) | {"saved_networks": awkward_tables()["saved_networks"]}
+    setups = {
+        "realistic": (spark, sample),
+        "awkward": (like_a_cluster, awkward),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), **only_models)),
+    }
+
+    def compare(name, tables):
+        session, folder = setups[tables]
+        rows = assert_agrees_with_sql(JOBS[name](session, folder), folder, sql_of(name))
+        assert rows or tables == "empty"
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_tables(spark, sample, name):
-    assert_agrees_with_sql(JOBS[name](spark, sample), sample, sql_of(name))
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_without_broadcasts(spark, awkward, as_on_a_cluster, name):
-    assert_agrees_with_sql(JOBS[name](spark, awkward), awkward, sql_of(name))
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, no_rows, name):
-    assert_agrees_with_sql(JOBS[name](spark, no_rows), no_rows, sql_of(name))
+@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
+def test_job_agrees_with_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.name].result()

@@ -1,18 +1,22 @@
-"""A stream's final table does not depend on arrival order, batch boundaries, restarts or crashes."""
+"""A stream's final table does not depend on arrival order, batching, restarts or crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchcast.catalog import JOBS
 from matchcast.sources import deliveries, keyed_table
-from matchcast.sources.outputs import write_table
+from matchcast.sources.keyed_table import KeyedTable
+from matchcast.sources.outputs import Outputs, write_table
 from matchcast.streaming import final_tables_sql, runner
 from matchcast.streaming.networks import stream_fixture_scoring
+from matchcast.streaming.rankings import stream_latest_rank
 from matchcast.streaming.runner import Pace
 from tests.awkward import awkward_tables
-from tests.support import assert_agrees_with_sql, assert_same_rows, write_tables
+from tests.support import assert_agrees_with_sql, assert_same_rows, day, rows_of, write_tables
 
 STREAMED_TABLES = {
     "stream_result_files": ["csv_files"],
@@ -44,7 +48,7 @@ def test_shuffled_arrivals_with_restarts_and_a_crash(spark, tmp_path, monkeypatc
         write_tables(source, **{table: rows[part::3] for table, rows in arriving.items()})
 
     def run():
-        return JOBS[name](spark, str(source), str(tmp_path / "output"), pace=Pace(files_per_batch=1))
+        return JOBS[name](spark, str(source), str(tmp_path / "out"), pace=Pace(files_per_batch=1))
 
     def check(table):
         assert_agrees_with_sql(table, source, getattr(final_tables_sql, name.upper()))
@@ -65,3 +69,20 @@ def test_every_fixture_is_either_scored_or_set_aside(spark, awkward, tmp_path):
     scored = stream_fixture_scoring(spark, awkward, str(tmp_path)).collect()
     set_aside = spark.read.parquet(str(tmp_path / "unscorable_fixtures")).collect()
     assert_same_rows([row[:3] for row in scored + set_aside], awkward_tables()["fixtures"])
+
+
+def test_a_running_stream_picks_up_later_files(spark, tmp_path):
+    source = write_tables(tmp_path / "input", team_rankings=[(1, "Fen", day("2024-01-01"), 9)])
+    output = str(tmp_path / "out")
+    table = KeyedTable(Outputs(spark, output), "latest_ranks", ["team"])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_latest_rank, spark, source, output, Pace(interval="1 second"))
+        while not table.exists() and not job.done():
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        try:
+            write_tables(source, team_rankings=[(2, "FEN", day("2024-02-01"), 4)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result(), "team", "rank", "places_gained") == [("fen", 4, 5)]

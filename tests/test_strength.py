@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -13,9 +14,10 @@ from matchcast.settings import DEFAULT_AS_OF
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, write_tables
 
+MATCHES = awkward_tables()["match_results"]
 PLAYED = [
     (played, home, away, home_score, away_score, neutral)
-    for _, played, home, away, home_score, away_score, neutral, _ in awkward_tables()["match_results"]
+    for _, played, home, away, home_score, away_score, neutral, _ in MATCHES
     if None not in (played, home, away, home_score, away_score)
     and home != away
     and played.year >= 2000
@@ -86,7 +88,7 @@ def test_groups_follow_chains_of_any_length(spark, tmp_path, either_route):
     names = [f"Team {number}" for number in range(300)]
     random.Random(5).shuffle(names)
     chain, star, pair = names[:200], names[200:298], names[298:]
-    links = [*zip(chain, chain[1:], strict=False), *[(star[0], ray) for ray in star[1:]], pair, pair]
+    links = [*pairwise(chain), *[(star[0], ray) for ray in star[1:]], pair, pair]
     matches = [(date(2010, 1, 1), *link, 1, 1) for link in links] + [
         (date(1999, 12, 31), chain[0], star[0], 1, 1),
         (date(2010, 1, 1), chain[0], pair[0], None, 1),
