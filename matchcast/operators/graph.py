@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.joins import SALT, Lookup, Salting
+from matchcast.session import iteration_tasks
 from matchcast.sources.scratch import materialize, materialize_measured
 
 _BY_TEAM = {"team": "team"}
@@ -25,25 +26,17 @@ class TeamGraph:
     """
 
     def __init__(self, edges: DataFrame):
-        edges = materialize(edges)
-        numbers = edges.drop("team", "opponent").columns
-        sums = edges.groupBy(F.col("team").alias("name")).agg(
-            *[F.sum(name).alias(name) for name in numbers]
-        )
-        teams = Lookup.of(sums.withColumn("team", F.monotonically_increasing_id()))
-        for end, other in (("team", "opponent"), ("opponent", "team")):
-            ids = teams.select("name", F.col("team").alias(f"{end}_id"))
-            edges = ids.attach(edges, {"name": end}, other)
-        edges = edges.select("team_id", "opponent_id", *numbers).toDF("team", "opponent", *numbers)
-
+        edges, measured = materialize_measured(edges, rows=F.count("*"))
+        tasks = iteration_tasks(edges.sparkSession, measured["rows"])
+        teams, edges = _with_integer_ids(edges)
         self.teams = teams.table
         if teams.fits_broadcast:
             self._salting = None
-            self._edges = edges.repartition("team")
+            self._edges = edges.repartition(tasks, "team")
         else:
             edges = materialize(edges)
             self._salting = Salting(edges, _BY_OPPONENT, "team")
-            salted = self._salting.salt(edges).repartition("opponent", SALT)
+            salted = self._salting.salt(edges).repartition(tasks, "opponent", SALT)
             self._edges = salted.sortWithinPartitions("opponent", SALT)
 
     def __enter__(self) -> "TeamGraph":
@@ -91,6 +84,19 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return materialize(groups.table)
 
 
+def _with_integer_ids(edges: DataFrame) -> tuple[Lookup, DataFrame]:
+    """The teams with their ids and sums, and the edges between those ids."""
+    numbers = edges.drop("team", "opponent").columns
+    sums = [F.sum(name).alias(name) for name in numbers]
+    named = edges.groupBy(F.col("team").alias("name")).agg(*sums)
+    teams = Lookup.of(named.withColumn("team", F.monotonically_increasing_id()))
+    for end, other in (("team", "opponent"), ("opponent", "team")):
+        ids = teams.select("name", F.col("team").alias(f"{end}_id"))
+        edges = ids.attach(edges, {"name": end}, other)
+    by_id = edges.select("team_id", "opponent_id", *numbers)
+    return teams, by_id.toDF("team", "opponent", *numbers)
+
+
 def _representatives(edges: DataFrame, step: int) -> DataFrame:
     def drawn(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(step)).alias("draw"), F.col(node).alias("node"))

@@ -19,7 +19,7 @@ from matchcast.operators.ranks import DAY_RANKS
 from matchcast.operators.splits import Split, split_holdout
 from matchcast.operators.summaries import small_table
 from matchcast.plans import datasets
-from matchcast.plans.serving import forecast_report
+from matchcast.plans.serving import REPORT, forecast_report, load_and_predict
 from matchcast.session import concurrently
 from matchcast.settings import DEFAULT_AS_OF, NEURAL_SINCE, SAVED_NETWORKS_SINCE, SIDES
 from matchcast.sources.inputs import Inputs, Source
@@ -109,17 +109,15 @@ def train_then_predict(
     as_of: date = DEFAULT_AS_OF,
     network: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
-    """Run `train_and_save`, then predict from the saved files alone as `load_and_predict` does.
+    """Run `train_and_save` and then `load_and_predict`, which never reads the match history.
 
     The halves share only the folder `models`. Returns each scored fixture's ranks and goals.
     """
     outputs = Outputs(spark, output_dir)
     model_dir = outputs.path("models")
     train_and_save(spark, source, model_dir, as_of, network)
-
-    inputs = Inputs(spark, source)
-    networks = load_networks(inputs.networks(model_dir))
-    report = forecast_report(networks, datasets.scorable_fixtures(inputs, as_of), outputs)
+    load_and_predict(spark, source, outputs.folder, as_of, model_dir)
+    report = spark.read.parquet(outputs.path(REPORT))
     return report.select("fixture_id", *DAY_RANKS, *RAW_GOALS, *PREDICTED_SCORES)
 
 

@@ -28,6 +28,8 @@ from matchcast.sources.keyed_table import KeyedTable
 from matchcast.sources.outputs import Outputs
 from matchcast.sources.scratch import materialize
 
+REPORT = "report"
+
 TOURNAMENT_TEAMS = 24
 POINTS_PER_WIN = 3
 
@@ -184,4 +186,4 @@ def forecast_report(networks: NetworkPair, fixtures: DataFrame, outputs: Outputs
     scored = score_networks(networks, fixtures).select(
         *FIXTURE_COLUMNS, *ranks.DAY_RANKS, *RAW_GOALS, *PREDICTED_SCORES
     )
-    return outputs.write("report", paginate(scored))
+    return outputs.write(REPORT, paginate(scored))

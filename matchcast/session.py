@@ -1,5 +1,6 @@
-"""The Spark session that the command line starts, and side-by-side use of a session."""
+"""Starting a session, and spreading work over its cluster."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 12
 
+_MIN_ROWS_PER_TASK = 30_000
+_MAX_ROWS_PER_TASK = 2_000_000
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -37,6 +41,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def iteration_tasks(spark: SparkSession, rows: int, cluster_share: float = 1.0) -> int:
+    """Partitions for rows that are read over and over, where every idle task is paid for each time.
+
+    They fill the given share of the cores if they can be kept busy, and always fit in memory.
+    """
+    cores = spark.sparkContext.defaultParallelism * cluster_share
+    return math.ceil(max(1, min(rows / _MIN_ROWS_PER_TASK, cores), rows / _MAX_ROWS_PER_TASK))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
     """Run independent Spark work at once, so that many short stages can fill the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -107,7 +107,7 @@ class DeliveryStore:
             new = new.join(self.file_log(), "file_id", "left_anti")
             if new.isEmpty():
                 return self
-        load = f"load-{len(loads):010d}"
+        load = f"{max(map(int, loads), default=0) + 1:010d}"
         with scratch_scope(self._spark):
             rejected = F.col("reason").isNotNull()
             lines = parse_lines(new, self._kind)

@@ -108,7 +108,13 @@ def read_csv(spark: SparkSession, location: str, schema: TableSchema) -> DataFra
     All files under one location must share a header. Use the ingest jobs for deliveries that
     differ in layout or whose bad lines should be set aside instead.
     """
-    text = spark.read.csv(location, header=True, escape='"', enforceSchema=False)
+    text = spark.read.csv(
+        location,
+        header=True,
+        escape='"',
+        enforceSchema=False,
+        multiLine=_has_line_breaks_in_fields(spark, location),
+    )
     _require_columns(text, schema.data_columns, location)
     typed = [
         parse_or_fail(name, kind).alias(name)
@@ -144,6 +150,12 @@ def read_raw_deliveries(spark: SparkSession, folders: list[str]) -> DataFrame:
     )
 
 
+def _has_line_breaks_in_fields(spark: SparkSession, location: str) -> bool:
+    """Such files cannot be split between tasks, so it pays to find out that there are none."""
+    leaves_a_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(location).where(leaves_a_quote_open).isEmpty()
+
+
 def _undeclared(table: DataFrame, schema: TableSchema) -> list[str]:
     others = table.drop(*schema.columns).columns if schema.keeps_other_columns else []
     return ["`" + name.replace("`", "``") + "`" for name in others]

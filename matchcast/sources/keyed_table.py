@@ -6,7 +6,6 @@ not as much as the table.
 """
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +43,12 @@ class KeyedTable:
         rows = self._scan(whole)
         if not change_sets:
             return rows
-        changes = [
-            self._scan(name).withColumn("_order", F.lit(order))
-            for order, name in enumerate(change_sets)
-        ]
-        newest = reduce(DataFrame.unionByName, changes)
-        if len(changes) > 1:
-            newest = last_per_key(newest, self._key, ["_order"])
-        return self._apply(rows, newest.drop("_order"))
+        changes = self._scan(*change_sets)
+        if len(change_sets) > 1:
+            # Folder names sort in the order of their versions.
+            with_path = changes.withColumn("_path", F.col("_metadata.file_path"))
+            changes = last_per_key(with_path, self._key, ["_path"]).drop("_path")
+        return self._apply(rows, changes)
 
     def matching(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
         """The part of `read` whose keys occur in `rows`."""
@@ -104,8 +101,8 @@ class KeyedTable:
             raise FileNotFoundError(f"no complete version of {self._folder}")
         return live
 
-    def _scan(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(files.child(self._folder, name))
+    def _scan(self, *names: str) -> DataFrame:
+        return self._spark.read.parquet(*[files.child(self._folder, name) for name in names])
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         write_table(rows, files.child(self._folder, f"{version:010d}-{kind}"))

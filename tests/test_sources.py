@@ -34,10 +34,11 @@ DELIVERIES = [
 ]
 
 
-def test_csv_columns_bind_by_name_and_lines_give_the_ids(spark, tmp_path):
+@pytest.mark.parametrize("city", ["Port", '"Port\nof Fen"'])
+def test_csv_columns_bind_by_name_and_lines_give_the_ids(spark, tmp_path, city):
     (tmp_path / "match_results.csv").write_text(
         "\ufeffneutral,city,away_score,home_score,away_team,home_team,date\n"
-        'TRUE,Port,2.0,1,"Cor, ""Free"" State", Fen,2020-02-29\n'
+        f'TRUE,{city},2.0,1,"Cor, ""Free"" State", Fen,2020-02-29\n'
         "False,,NA,NaN,Gorm,,1888-03-10\n"
     )
     assert rows_of(Inputs(spark, str(tmp_path)).matches()) == [
