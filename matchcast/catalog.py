@@ -20,6 +20,7 @@ from matchcast.plans import (
     serving,
     steps,
     strength,
+    team_names,
     training_tables,
     trends,
     upkeep,
@@ -40,6 +41,7 @@ JOB_MODULES = (
     ingestion,
     upkeep,
     quality,
+    team_names,
     records,
     rankings,
     training_tables,

@@ -10,6 +10,7 @@ from matchcast.catalog import JOBS, Job
 from matchcast.errors import InputError
 from matchcast.models.boosted import TreeSettings
 from matchcast.models.network_training import NetworkSettings
+from matchcast.operators.features import BOOSTED_FEATURES, BOTH_TEAMS_FEATURES
 from matchcast.session import build_session
 from matchcast.settings import DEFAULT_AS_OF
 from matchcast.sources import files, schemas
@@ -17,6 +18,17 @@ from matchcast.sources.inputs import Source
 from matchcast.sources.outputs import Outputs
 from matchcast.streaming.runner import Pace
 
+# How each job parameter follows from the command line.
+_OPTIONS = {
+    "output_dir": lambda args: args.output,
+    "model_dir": lambda args: args.models,
+    "as_of": lambda args: args.as_of,
+    "trees": lambda args: TreeSettings(trees=args.trees, depth=args.depth),
+    "feature_names": lambda args: BOTH_TEAMS_FEATURES if args.both_teams else BOOSTED_FEATURES,
+    "network": lambda args: NetworkSettings(max_epochs=args.max_epochs),
+    "pace": lambda args: Pace(args.files_per_batch, args.every),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
@@ -38,17 +50,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(args.show, truncate=40)
 
 
-# How each job parameter follows from the command line.
-_OPTIONS = {
-    "output_dir": lambda args: args.output,
-    "model_dir": lambda args: args.models,
-    "as_of": lambda args: args.as_of,
-    "trees": lambda args: TreeSettings(trees=args.trees, depth=args.depth),
-    "network": lambda args: NetworkSettings(max_epochs=args.max_epochs),
-    "pace": lambda args: Pace(args.files_per_batch, args.every),
-}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="matchcast", description="Football match analytics and score forecasting on Spark."
@@ -78,10 +79,12 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     if "as_of" in parameters:
         add("--as-of", type=_day, default=DEFAULT_AS_OF, help="YYYY-MM-DD or 'today' (%(default)s)")
     if "model_dir" in parameters:
-        add("--models", metavar="FOLDER", help="where models are saved and loaded")
+        add("--models", metavar="FOLDER", help="the output folder of a training job")
     if "trees" in parameters:
         add("--trees", type=int, default=TreeSettings.trees, help="trees per side (%(default)s)")
         add("--depth", type=int, default=TreeSettings.depth, help="tree depth (%(default)s)")
+    if "feature_names" in parameters:
+        add("--both-teams", action="store_true", help="also use the visitor's scoring record")
     if "network" in parameters:
         epochs = NetworkSettings.max_epochs
         add("--max-epochs", type=int, default=epochs, help="training limit (%(default)s)")

@@ -26,6 +26,10 @@ NETWORK_INPUTS = [*ranks.DAY_RANKS, "days_since", "home_advantage"]
 # All eight statistics describe the home team; the visitor enters only through its rank.
 BOOSTED_FEATURES = [*team_stats.STAT_COLUMNS, *ranks.LATEST_RANKS]
 
+# An alternative that adds the visitor's eight statistics.
+VISITOR_STATS = [f"{name}_away" for name in team_stats.STAT_COLUMNS]
+BOTH_TEAMS_FEATURES = [*BOOSTED_FEATURES, *VISITOR_STATS]
+
 # Here the `home_` statistics are the host's and the `away_` statistics are the visitor's.
 LEAK_FREE_FEATURES = [*team_stats.STAT_COLUMNS, *ranks.DAY_RANKS]
 
@@ -66,32 +70,39 @@ class BoostedInputs:
     history: DataFrame
     stats: Lookup
     latest_ranks: Lookup
+    features: list[str]
 
     @classmethod
     def of(
-        cls, matches: DataFrame, rankings: DataFrame, since: date = RECORDS_SINCE
+        cls,
+        matches: DataFrame,
+        rankings: DataFrame,
+        features: list[str] = BOOSTED_FEATURES,
+        since: date = RECORDS_SINCE,
     ) -> "BoostedInputs":
-        """Prepare the inputs from the matches dated `since` or later."""
+        """Prepare any of `BOTH_TEAMS_FEATURES` from the matches dated `since` or later."""
         history = matches.where(dated_since(since))
         stats, latest_ranks = concurrently(
             matches.sparkSession,
             lambda: Lookup.of(team_stats.team_stats(history)),
             lambda: Lookup.of(ranks.latest_ranks(rankings)),
         )
-        return cls(history, stats, latest_ranks)
+        return cls(history, stats, latest_ranks, features)
 
     def attach(self, rows: DataFrame, row_id: str) -> DataFrame:
-        """Add the ten features. The statistics are null if the home team is not in the history."""
+        """Add the features. The statistics of a team that is not in the history are null."""
         rows = team_stats.with_team_stats(rows, self.stats, "home_team", row_id)
+        if set(self.features) & set(VISITOR_STATS):
+            rows = team_stats.with_team_stats(rows, self.stats, "away_team", row_id, "_away")
         rows = ranks.with_latest_ranks(rows, self.latest_ranks, row_id)
         return ranks.with_default_ranks(rows, ranks.LATEST_RANKS)
 
     def training_rows(self, as_of: date) -> DataFrame:
-        """The history's matches with a home team and both scores, with features and weights."""
-        usable = self.history.where(F.col("home_team").isNotNull() & has_scores())
-        return self.attach(usable, "match_id").select(
+        """The history's matches with both scores and all features, with their weights."""
+        described = self.attach(self.history.where(has_scores()), "match_id")
+        return described.dropna(subset=self.features).select(
             "match_id",
-            *BOOSTED_FEATURES,
+            *self.features,
             days_since(as_of).alias("days_since"),
             time_weight(as_of).alias("weight"),
             *LABELS,

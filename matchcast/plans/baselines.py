@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.functions.matches import has_scores, has_valid_scores, other_side
+from matchcast.functions.rows import one_row_each
+from matchcast.functions.scores import outcome
 from matchcast.models.linear import fit_goal_rates, outcome_chances
 from matchcast.operators.predictions import score_means
+from matchcast.operators.splits import split_holdout
 from matchcast.operators.team_stats import with_role_stats
 from matchcast.plans import datasets
 from matchcast.session import concurrently
@@ -48,10 +51,43 @@ def outcome_probabilities(
     """
     inputs = Inputs(spark, source)
     fixtures = datasets.scorable_fixtures(inputs, as_of)
-    history = datasets.network_matches(inputs, as_of, NEURAL_SINCE).where(has_valid_scores())
-    rates = fit_goal_rates(history)
+    rates = fit_goal_rates(_countable_goals(inputs, as_of))
+    return _with_chances(fixtures, rates).select(
+        "fixture_id", "expected_home", "expected_away", "chances.*"
+    )
+
+
+def outcome_calibration(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Whether the chances of `outcome_probabilities` come true as often as they claim.
+
+    The models are fitted without a random fifth of the matches. Per outcome and band of ten
+    percent, that fifth gives the `mean_chance` that was stated and the `observed_share`.
+    """
+    split = split_holdout(_countable_goals(Inputs(spark, source), as_of))
+    actual = outcome(F.col("home_score"), F.col("away_score"))
+    claims = one_row_each(
+        {"outcome": F.lit(name), "chance": F.col(f"chances.p_{name}"), "came_true": actual == name}
+        for name in ("home", "draw", "away")
+    )
+    band = F.least(F.floor(F.col("chance") * 10), F.lit(9)).cast("int") * 10
     return (
-        fixtures.withColumns({f"expected_{side}": rate for side, rate in rates.items()})
-        .withColumn("chances", outcome_chances("expected_home", "expected_away"))
-        .select("fixture_id", "expected_home", "expected_away", "chances.*")
+        _with_chances(split.holdout, fit_goal_rates(split.training))
+        .select(claims)
+        .groupBy("outcome", band.alias("percent_from"))
+        .agg(
+            F.count("*").alias("matches"),
+            F.avg("chance").alias("mean_chance"),
+            F.avg(F.col("came_true").cast("int")).alias("observed_share"),
+        )
     )
+
+
+def _countable_goals(inputs: Inputs, as_of: date) -> DataFrame:
+    return datasets.network_matches(inputs, as_of, NEURAL_SINCE).where(has_valid_scores())
+
+
+def _with_chances(rows: DataFrame, rates: dict[str, Column]) -> DataFrame:
+    expected = rows.withColumns({f"expected_{side}": rate for side, rate in rates.items()})
+    return expected.withColumn("chances", outcome_chances("expected_home", "expected_away"))

@@ -48,6 +48,8 @@ def scorable_fixtures(inputs: Inputs, as_of: date) -> DataFrame:
     return network_fixtures(inputs, as_of).where("scorable").drop("scorable")
 
 
-def boosted_inputs(inputs: Inputs) -> features.BoostedInputs:
+def boosted_inputs(
+    inputs: Inputs, feature_names: list[str] = features.BOOSTED_FEATURES
+) -> features.BoostedInputs:
     """Team records since 2000 and latest ranks, for the boosted models."""
-    return features.BoostedInputs.of(inputs.matches(), inputs.rankings())
+    return features.BoostedInputs.of(inputs.matches(), inputs.rankings(), feature_names)

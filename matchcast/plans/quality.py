@@ -5,15 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.functions.matches import has_scores, has_two_teams, team_key
+from matchcast.functions.matches import has_scores, has_two_teams
 from matchcast.operators import ranks
-from matchcast.operators.names import nearest_names
-from matchcast.operators.renames import rename_links
+from matchcast.session import concurrently
 from matchcast.settings import DEFAULT_AS_OF
 from matchcast.sources.inputs import Inputs, Source
 from matchcast.sources.outputs import Outputs
 from matchcast.sources.schemas import MATCH_RESULTS
-from matchcast.sources.scratch import materialize
 
 
 def validate_results(
@@ -39,9 +37,12 @@ def validate_results(
 
     matches = Inputs(spark, source).table(MATCH_RESULTS.whole())
     outputs = Outputs(spark, output_dir)
-    outputs.write("clean_matches", matches.where(is_clean))
     bad = matches.where(~is_clean).withColumn("problems", F.array_compact(F.array(*found)))
-    quarantined = outputs.write("quarantined_matches", bad)
+    quarantined, _ = concurrently(
+        spark,
+        lambda: outputs.write("quarantined_matches", bad),
+        lambda: outputs.write("clean_matches", matches.where(is_clean)),
+    )
     problems = quarantined.select("match_id", F.explode("problems").alias("problem"))
     outputs.report("problem_counts", problems.groupBy("problem").agg(F.count("*").alias("matches")))
     return problems
@@ -91,60 +92,3 @@ def ranking_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where(F.col("listings") > 1)
     )
-
-
-def unmatched_team_names(spark: SparkSession, source: Source) -> DataFrame:
-    """Names in matches and fixtures that no ranking spells that way, and how often each is used."""
-    inputs = Inputs(spark, source)
-    known = _ranked_names(inputs)
-    keys = known.select(team_key("team").alias("key")).distinct()
-    return (
-        _name_uses(inputs)
-        .join(known, "team", "left_anti")
-        .join(keys, team_key("team") == F.col("key"), "left")
-        .withColumn("found_in_lower_case", F.col("key").isNotNull())
-        .drop("key")
-    )
-
-
-def team_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
-    """The closest ranking name, within two edits, for each name that finds no ranking.
-
-    Correcting these names wins back matches that the networks would drop.
-    """
-    inputs = Inputs(spark, source)
-    known = materialize(_ranked_names(inputs))
-    unknown = materialize(_name_uses(inputs).select("team").join(known, "team", "left_anti"))
-    return nearest_names(unknown, known.withColumnRenamed("team", "suggestion"))
-
-
-def renamed_team_links(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Link teams that took an unrelated name to their former one, so that history carries over.
-
-    A link needs one name to stop and the other to start in the same home city, with nothing in the
-    rankings up to `as_of` against it. Map `former_name` to `current_name` to join the histories.
-    """
-    inputs = Inputs(spark, source)
-    rankings = inputs.rankings(confederation="string", total_points="double")
-    return rename_links(inputs.matches(city="string"), ranks.published_until(rankings, as_of))
-
-
-def _ranked_names(inputs: Inputs) -> DataFrame:
-    return inputs.rankings().select(F.col("country_full").alias("team")).dropna().distinct()
-
-
-def _name_uses(inputs: Inputs) -> DataFrame:
-    team = F.explode(F.array("home_team", "away_team")).alias("team")
-    in_matches = inputs.matches().select(team, F.lit(True).alias("in_match"))
-    in_fixtures = inputs.fixtures().select(team, F.lit(False).alias("in_match"))
-    return (
-        in_matches.unionByName(in_fixtures)
-        .dropna()
-        .groupBy("team")
-        .agg(
-            F.count_if("in_match").alias("match_uses"),
-            F.count_if(~F.col("in_match")).alias("fixture_uses"),
-        )
-    )

@@ -15,6 +15,7 @@ from matchcast.functions.csv_text import (
     try_parse,
     unquote,
 )
+from matchcast.session import concurrently
 from matchcast.sources import files
 from matchcast.sources.outputs import Outputs, write_table
 from matchcast.sources.schemas import DELIVERY_COLUMNS
@@ -114,8 +115,11 @@ class DeliveryStore:
             lines = materialize(lines.withColumn("line", F.when(rejected, F.col("line"))))
             accepted = lines.where(_is_data() & ~rejected).drop("reason", "line")
             set_aside = lines.where(rejected).select("file_id", "line_no", "reason", "line")
-            write_table(accepted, files.child(self._rows, load))
-            write_table(set_aside, files.child(self._quarantine, load))
+            concurrently(
+                self._spark,
+                lambda: write_table(accepted, files.child(self._rows, load)),
+                lambda: write_table(set_aside, files.child(self._quarantine, load)),
+            )
             write_table(self._summary(lines), files.child(self._log, load))
         return self
 

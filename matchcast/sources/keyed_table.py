@@ -66,13 +66,14 @@ class KeyedTable:
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Upsert rows, at most one per key, and remove the keys whose `deleted` column is true.
 
-        The first merge creates the table. A merge whose `version` is already stored does nothing,
-        so a stream can safely repeat a batch.
+        The first merge creates the table. A merge whose `version` has already been reached does
+        nothing, so a stream can safely repeat a batch.
         """
         stored = self._versions()
+        next_version = max(stored, default=-1) + 1
         if version is None:
-            version = max(stored, default=-1) + 1
-        if version in stored:
+            version = next_version
+        if version < next_version:
             return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))

@@ -9,7 +9,7 @@ import pytest
 
 from matchcast.models.linear import outcome_chances
 from matchcast.plans import datasets_sql
-from matchcast.plans.baselines import outcome_probabilities
+from matchcast.plans.baselines import outcome_calibration, outcome_probabilities
 from matchcast.plans.diagnostics import approx_feature_quantiles
 from matchcast.plans.evaluation import error_confidence_intervals
 from matchcast.plans.rankings import estimate_missing_ranks
@@ -92,6 +92,17 @@ def test_goal_rates_maximise_the_poisson_likelihood(spark, folder):
     assert_same_rows(outcome_probabilities(spark, folder).collect(), expected, tolerance=1e-8)
 
 
+def test_chances_are_calibrated_when_goals_really_are_poisson(spark, league):
+    bands = outcome_calibration(spark, league).toPandas()
+    sql = f"SELECT * FROM ({NEURAL_FEATURES}) WHERE least(home_score, away_score) >= 0"
+    held_out = math.ceil(len(run_sql(league, sql).fetchall()) / 5)
+    assert bands.groupby("outcome").matches.sum().tolist() == [held_out] * 3
+    assert bands.matches @ bands.observed_share == pytest.approx(held_out)
+    assert (100 * bands.mean_chance - bands.percent_from).between(0, 10).all()
+    noise = np.sqrt(bands.mean_chance * (1 - bands.mean_chance) / bands.matches)
+    assert ((bands.observed_share - bands.mean_chance).abs() < 4 * noise).all()
+
+
 def test_outcome_chances_hold_for_extreme_means(spark):
     means = [(1e-9, 1e-9), (0.2, 150.0), (150.0, 0.2), (120.0, 125.0), (1.4, 1.4)]
     table = spark.createDataFrame(means, "home double, away double")

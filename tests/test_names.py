@@ -4,7 +4,8 @@ import random
 from datetime import date, timedelta
 
 from matchcast.operators.names import CROWDED_PIECE, LONGEST_SHORT_NAME
-from matchcast.plans.quality import renamed_team_links, team_name_suggestions
+from matchcast.plans.team_names import renamed_team_links, repair_team_names, team_name_suggestions
+from matchcast.sources.inputs import Inputs
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
 LETTERS = "abAB é😀"
@@ -105,3 +106,24 @@ def test_renames_are_told_from_coincidences(spark, tmp_path, either_route):
         ("Oldmark", "Brevia", "Kantuland", True),
         ("Quiet Isle", "Sunward", "Sunward", False),
     ]
+
+
+def test_repair_gives_each_team_one_name_and_wins_matches_back(spark, tmp_path, either_route):
+    hosts = {"Oldmark": 2010, "oldmarc ": 2010, "Brevia": 2011, "Brevland": 2011, None: 2011}
+    matches = [
+        (i, date(year, 5, 1), host, "Guest", 1, 0, False, "Cup", "Port")
+        for i, (host, year) in enumerate(hosts.items())
+    ]
+    listings = [("Oldmark", 2009), ("Brevia", 2012), ("Guest", 2009), (None, 2009)]
+    folder = write_tables(
+        tmp_path / "input",
+        match_results=matches,
+        team_rankings=[(i, name, date(year, 1, 1), 9) for i, (name, year) in enumerate(listings)],
+        fixtures=[(1, "GUEST", "Oldmark"), (2, "Ghost", None)],
+    )
+    won_back = repair_team_names(spark, folder, str(tmp_path))
+    assert rows_of(won_back) == [(2010, 2, 1, 2), (2011, 3, 0, 1)]
+    repaired = Inputs(spark, str(tmp_path / "repaired"))
+    assert rows_of(repaired.fixtures()) == [(1, "Guest", "Brevia"), (2, "Ghost", None)]
+    new_hosts = [row[2] for row in rows_of(repaired.matches(city="string"))]
+    assert new_hosts == ["Brevia", "Brevia", "Brevia", "Brevland", None]
