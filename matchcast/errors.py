@@ -2,4 +2,4 @@
 
 
 class InputError(ValueError):
-    """An input is absent or lacks something that the job needs."""
+    """An input or setting is absent, or lacks something that the job needs."""

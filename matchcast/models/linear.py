@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from matchcast.errors import InputError
 from matchcast.functions.statistics import varies
 from matchcast.operators.features import LABELS, NETWORK_INPUTS
-from matchcast.session import map_concurrently
+from matchcast.session import iteration_tasks, map_concurrently
 from matchcast.settings import SIDES
-from matchcast.sources.scratch import materialize
+from matchcast.sources.scratch import materialize_measured
 
 # Inputs whose correlation matrix has a smaller eigenvalue count as linearly dependent.
 _DEPENDENCE_TOLERANCE = 1e-11
@@ -22,10 +22,13 @@ _DEPENDENCE_TOLERANCE = 1e-11
 
 def fit_goal_rates(training: DataFrame) -> dict[str, Column]:
     """Per side, the expected goals of a maximum-likelihood Poisson model of the network inputs."""
-    stored = materialize(training.select(*NETWORK_INPUTS, *LABELS))
-    if stored.isEmpty():
+    spark = training.sparkSession
+    narrow = training.select(*NETWORK_INPUTS, *LABELS)
+    stored, measured = materialize_measured(narrow, rows=F.count("*"))
+    if not measured["rows"]:
         raise InputError("there are no matches to fit goal rates on")
-    examples = VectorAssembler(inputCols=NETWORK_INPUTS, outputCol="features").transform(stored)
+    spread = stored.repartition(iteration_tasks(spark, measured["rows"], 1 / len(SIDES)))
+    examples = VectorAssembler(inputCols=NETWORK_INPUTS, outputCol="features").transform(spread)
 
     def fit(side: str) -> Column:
         model = GeneralizedLinearRegression(
@@ -33,7 +36,7 @@ def fit_goal_rates(training: DataFrame) -> dict[str, Column]:
         ).fit(examples)
         return F.exp(_linear(model.intercept, model.coefficients.toArray(), NETWORK_INPUTS))
 
-    return map_concurrently(training.sparkSession, fit, SIDES)
+    return map_concurrently(spark, fit, SIDES)
 
 
 def outcome_chances(home_mean: str, away_mean: str) -> Column:

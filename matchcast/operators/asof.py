@@ -23,9 +23,9 @@ class AsOfLookup:
     def __init__(self, events: DataFrame, key: str, date: str):
         self._key = key
         self._columns = [date, *events.drop(key, date).columns]
-        timeline = F.sort_array(F.collect_list(F.struct(*self._columns)))
-        arrays = [timeline[name].alias(_array_of(name)) for name in self._columns]
-        packed = events.repartition(key).groupBy(key).agg(*arrays)
+        timeline = F.sort_array(F.collect_list(F.struct(*self._columns))).alias("timeline")
+        arrays = [F.col("timeline")[name].alias(_array_of(name)) for name in self._columns]
+        packed = events.repartition(key).groupBy(key).agg(timeline).select(key, *arrays)
         self._timelines, measured = Lookup.measured(packed, longest=F.max(F.size(_array_of(date))))
         self._search_steps = (measured["longest"] or 0).bit_length()
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, IntegerType, StringType
 
@@ -51,11 +51,11 @@ class Lookup:
     @classmethod
     def measured(cls, table: DataFrame, **measures: Column) -> tuple["Lookup", dict[str, Any]]:
         """Like `of`, and take further whole-table aggregates in the same pass."""
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         fields = [_bytes_of(F.col(field.name), field.dataType) for field in table.schema]
         size = F.sum(sum(fields, F.lit(_ROW_OVERHEAD_BYTES)))
         stored, values = materialize_measured(table, _bytes=size, **measures)
-        return cls(stored, (values.pop("_bytes") or 0) <= limit), values
+        fits = (values.pop("_bytes") or 0) <= _broadcast_limit(table.sparkSession)
+        return cls(stored, fits), values
 
     def renamed(self, names: Mapping[str, str]) -> "Lookup":
         """The same table with other column names."""
@@ -143,6 +143,13 @@ def _join(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str) -> DataFram
     return rows.join(table.withColumnsRenamed(hidden), conditions, how).drop(*hidden.values())
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The largest size to broadcast. Turning off Spark's own broadcasts turns these off too."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """About what a plain value, a text or an array of these takes up in a row."""
     if isinstance(kind, StringType):

@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from matchcast.errors import InputError
 from matchcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="matchcast-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)

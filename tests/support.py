@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from matchcast.operators.joins import BROADCAST_SETTING, ROWS_PER_SALT_SETTING
+from matchcast.operators.joins import ROWS_PER_SALT_SETTING
 from matchcast.sources import schemas
 
 ARROW_TYPES = {
@@ -30,7 +30,6 @@ SCHEMAS = schemas.TABLES | {
 
 # These make small tables take the routes of large ones: no broadcasts, salts, several partitions.
 CLUSTER_SETTINGS = {
-    BROADCAST_SETTING: "-1",
     ROWS_PER_SALT_SETTING: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

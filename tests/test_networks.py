@@ -107,6 +107,17 @@ def test_training_depends_on_the_seed_but_not_on_the_layout(training_rows):
     assert not same_networks(training.networks, reseeded.networks)
 
 
+def test_losing_the_cached_shards_changes_nothing(spark, training_rows, monkeypatch):
+    undisturbed, run_pass = fit_networks(training_rows, BRIEF), network_training._run_pass
+
+    def after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return run_pass(*arguments)
+
+    monkeypatch.setattr(network_training, "_run_pass", after_losing_the_cache)
+    assert same_networks(fit_networks(training_rows, BRIEF).networks, undisturbed.networks)
+
+
 def test_a_crashed_training_continues_without_redoing_epochs(training_rows, tmp_path, monkeypatch):
     unbroken = fit_networks(training_rows, BRIEF)
     run_pass, started = network_training._run_pass, []

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -177,3 +178,9 @@ def test_scratch_tables_go_to_the_checkpoint_folder_and_end_with_their_scope(spa
                 passing = stored_file(scratch.materialize(spark.range(1)))
     assert lasting.is_relative_to(tmp_path) and lasting.exists()
     assert passing.is_relative_to(tmp_path) and not passing.exists()
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(InputError, match="set spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
