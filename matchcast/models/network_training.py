@@ -37,6 +37,10 @@ _SINGLE_SHARD_ROWS = 4_000
 _STEPS_PER_PASS = 400
 _MAX_EPOCHS_PER_PASS = 10
 
+# Averaging shards cancels noise as a larger batch does, so steps may grow with the square root of
+# their number. The limit keeps each shard stable on its own.
+_MAX_RATE_FACTOR = 5.0
+
 # Decimal sums are exact, so an average does not depend on the order in which tasks finish.
 _EXACT = "decimal(38, 18)"
 
@@ -47,7 +51,8 @@ class NetworkSettings:
 
     A side stops once `patience` epochs in a row have not lowered its loss, half the mean squared
     error, by `tolerance` each. The loss is measured exactly on all rows, so little patience is
-    needed. `epochs_per_pass` defaults to what suits the size of a shard.
+    needed. `learning_rate` is that of a single shard, and `epochs_per_pass` defaults to what suits
+    the size of a shard.
     """
 
     units: int = 100
@@ -231,7 +236,8 @@ def _run_pass(
     """Per side, the mean squared error of its state and the averaged state after `epochs`."""
     centre, spread = profile.scaling
     all_rows, seed, batch_rows = profile.rows, settings.seed, settings.batch_rows
-    penalty, learning_rate = settings.penalty, settings.learning_rate
+    penalty = settings.penalty
+    learning_rate = settings.learning_rate * min(math.sqrt(profile.shards), _MAX_RATE_FACTOR)
 
     def train(state: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         state = state.copy()
