@@ -61,6 +61,16 @@ def rank_rows(
     return ranked.select(*rows.columns, position.alias(name))
 
 
+def running_total(
+    rows: DataFrame, value: str, order_by: Sequence[str], name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Sum `value` over each row and its group's earlier rows. `order_by` must leave no ties."""
+    ranged = _cut_into_ranges(rows, within, order_by)
+    local = F.sum(value).over(Window.partitionBy(_RANGE, _GROUP).orderBy(*order_by))
+    summed = _with_earlier_rows(ranged.withColumn(name, local), ranged, [_GROUP], "_earlier", value)
+    return summed.select(*rows.columns, (F.col(name) + F.col("_earlier")).alias(name))
+
+
 def _cut_into_ranges(
     rows: DataFrame, within: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:
@@ -71,14 +81,14 @@ def _cut_into_ranges(
 
 
 def _with_earlier_rows(
-    rows: DataFrame, ranged: DataFrame, keys: Sequence[str], name: str
+    rows: DataFrame, ranged: DataFrame, keys: Sequence[str], name: str, value: str | None = None
 ) -> DataFrame:
-    """Add how many rows with the same `keys` lie in earlier ranges."""
+    """Add the number, or the summed `value`, of rows with the same `keys` in earlier ranges."""
     earlier = Window.partitionBy("_keys").orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(_RANGE, F.struct(*keys).alias("_keys"))
-        .count()
-        .select(_RANGE, "_keys", F.sum("count").over(earlier).alias(name))
+        .agg(F.sum(value or F.lit(1)).alias("amount"))
+        .select(_RANGE, "_keys", F.sum("amount").over(earlier).alias(name))
         .where(F.col(name) > 0)
     )
     # Only a range's first key can have begun earlier, so `carried` has at most one row per range.

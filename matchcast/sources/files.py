@@ -16,6 +16,12 @@ def resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, which means the same on every machine."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     file_system, path = resolve(spark, location)
@@ -41,11 +47,16 @@ def committed_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file that appears complete or not at all."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that appears complete or not at all."""
     file_system, path = resolve(spark, location)
     unfinished = path.suffix(".unfinished")
     stream = file_system.create(unfinished, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(unfinished, path):

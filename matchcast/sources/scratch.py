@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused location that lasts until the enclosing scope or the application ends."""
-    return files.child(_scope_folder.get() or _run_folder(spark), uuid.uuid4().hex)
+    return files.child(_scope_folder.get() or run_folder(spark), uuid.uuid4().hex)
 
 
 @contextmanager
@@ -68,7 +68,8 @@ def materialize_measured(table: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(table.observe(observation, *aggregates)), observation.get
 
 
-def _run_folder(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
+    """This run's own folder on the shared storage, which goes when the application ends."""
     folder = files.child(shared_folder(spark), f"matchcast-scratch-{_RUN_ID}")
     file_system, path = files.resolve(spark, folder)
     if not file_system.exists(path):
