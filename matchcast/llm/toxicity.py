@@ -6,6 +6,7 @@ harmless words do not offset an insult.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from matchcast.llm.batches import (
     list_sizes,
     lists_of,
     map_batches,
+    offsets_of,
     text_chunks,
     text_or_empty,
 )
@@ -30,11 +32,16 @@ from matchcast.llm.sampling import bounded_sample
 from matchcast.session import concurrently
 from matchcast.sources.scratch import materialize_measured
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # The shortlist seeks features whose odds of lying in a toxic text are this many times the usual.
 _ODDS_RATIO = 50.0
 _MIN_TOXIC_EXAMPLES = 2
+
+# A feature's strength is damped by the fourth root of the text's length over this many words.
+_USUAL_WORDS = 300
+_LEAST_WORDS = 20
+
 _SWEEPS = 100
 _TOLERANCE = 1e-3
 
@@ -45,7 +52,7 @@ class ToxicitySettings:
 
     examples_per_class: int = 20_000
     max_features: int = 2_048
-    lasso: float = 0.5
+    lasso: float = 0.15
     ridge: float = 0.02
 
 
@@ -96,21 +103,21 @@ class ToxicityModel:
         encoded = annotate(
             examples,
             "text",
-            "present array<int>",
-            lambda texts: [_present(shared.value.restored_words(texts), len(texts), features)],
+            "present array<int>, strengths array<float>",
+            lambda texts: _encoded(shared.value.restored_words(texts), len(texts), features),
         )
-        matrix = encoded.select(F.xxhash64("text").alias("draw"), "toxic", "present")
+        matrix = encoded.select(F.xxhash64("text").alias("draw"), "toxic", "present", "strengths")
         matrix = matrix.orderBy("draw").limit(2 * settings.examples_per_class).toArrow()
-        weights, intercept = fit_logistic(
-            matrix["present"].combine_chunks(), matrix["toxic"].to_numpy(), len(features), settings
-        )
-        return cls(characters, features.filter(weights > 0), weights[weights > 0], intercept)
+        weights, intercept = fit_logistic(matrix, len(features), settings)
+        used = np.argsort(-weights, kind="stable")[: np.count_nonzero(weights)]
+        return cls(characters, features.take(used), weights[used], intercept)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add to every row the `score` from 0 to 1 of its whole text, and the `evidence` for it.
 
-        The evidence lists the restored words, and stems ending in `*`, that raised the score. A
-        null or empty text has none and gets the base score. Columns of these names are replaced.
+        The evidence lists the restored words, and stems ending in `*`, that raised the score,
+        weightiest first. A null or empty text has none and gets the base score. Columns of these
+        names are replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         return annotate(
@@ -129,41 +136,49 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> list[pa.Array]:
         """The score and evidence of each text."""
-        present = _present(self.characters.restored_words(texts), len(texts), self.features)
+        words = self.characters.restored_words(texts)
+        present, strengths = _encoded(words, len(texts), self.features)
         found, owners = present.flatten().to_numpy(), pc.list_parent_indices(present).to_numpy()
-        margins = self.intercept + np.bincount(owners, self.weights[found], len(texts))
+        terms = self.weights[found] * strengths.flatten().to_numpy()
+        margins = self.intercept + np.bincount(owners, terms, len(texts))
         evidence = lists_of(self.features.take(found), list_sizes(present))
         return [pa.array(_sigmoid(margins)), evidence]
 
 
 def fit_logistic(
-    present: pa.ListArray, labels: np.ndarray, features: int, settings: ToxicitySettings
+    examples: pa.Table, features: int, settings: ToxicitySettings
 ) -> tuple[np.ndarray, float]:
     """Non-negative elastic-net weights and an intercept, by coordinate-wise Newton steps.
 
-    `present` lists the features of each example. The L1 penalty leaves a feature at zero once
-    others explain its examples, so the ordinary words of an often copied toxic text stay harmless.
+    Each example has its label `toxic`, the features `present` and their `strengths`. The L1 penalty
+    leaves a feature at zero once others explain its examples, so the ordinary words of an often
+    copied toxic text stay harmless.
     """
+    labels, present = examples["toxic"].to_numpy(), examples["present"].combine_chunks()
     found = present.flatten().to_numpy()
-    by_feature = pc.list_parent_indices(present).to_numpy()[np.argsort(found, kind="stable")]
-    holders = np.split(by_feature, np.cumsum(np.bincount(found, minlength=features)))[:features]
+    order = np.argsort(found, kind="stable")
+    owners = pc.list_parent_indices(present).to_numpy()[order]
+    strengths = pc.list_flatten(examples["strengths"]).to_numpy()[order]
+    bounds = pairwise(offsets_of(np.bincount(found, minlength=features)))
+    columns = [(owners[start:stop], strengths[start:stop]) for start, stop in bounds]
     weights = np.zeros(features)
     intercept = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
     margins = np.full(len(labels), intercept)
 
-    def newton_step(rows, slope: float, curvature: float) -> float:
+    def newton_step(rows: np.ndarray | slice, values: np.ndarray, penalty: float) -> float:
         chances = _sigmoid(margins[rows])
-        slope += (chances - labels[rows]).sum()
-        return min(max(-slope / (curvature + chances @ (1 - chances)), -1.0), 1.0)
+        slope = penalty + (chances - labels[rows]) @ values
+        curvature = settings.ridge + (chances * (1 - chances)) @ values**2
+        return min(max(-slope / curvature, -1.0), 1.0)
 
     for _ in range(_SWEEPS):
         before = margins.copy()
-        for feature, rows in enumerate(holders):
+        for feature, (rows, values) in enumerate(columns):
             penalty = settings.lasso + settings.ridge * weights[feature]
-            step = max(newton_step(rows, penalty, settings.ridge), -weights[feature])
+            step = max(newton_step(rows, values, penalty), -weights[feature])
             weights[feature] += step
-            margins[rows] += step
-        step = newton_step(slice(None), settings.ridge * intercept, settings.ridge)
+            margins[rows] += step * values
+        step = newton_step(slice(None), np.ones(len(labels)), settings.ridge * intercept)
         intercept += step
         margins += step
         if np.abs(margins - before).max() < _TOLERANCE:
@@ -178,7 +193,7 @@ def _shortlist(examples: DataFrame, model: Broadcast, toxic_share: float, limit:
         for chunk, texts in text_chunks(batches, "text"):
             words = model.value.restored_words(texts)
             size = len(words.vocabulary)
-            owners, codes = _distinct_pairs(words.owners, words.codes, size)
+            owners, codes, _ = _counted_pairs(words.owners, words.codes, size)
             is_toxic = chunk["toxic"].to_numpy()[owners] == 1
             names, entries = _features_of(words.vocabulary)
             counts = {
@@ -213,8 +228,8 @@ def _features_of(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays(names), np.concatenate(sources)
 
 
-def _present(words: Words, texts: int, features: pa.Array) -> pa.ListArray:
-    """For each text, the positions in `features` of those that it has."""
+def _encoded(words: Words, texts: int, features: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+    """For each text, the positions in `features` of those that it has, and their strengths."""
     names, entries = _features_of(words.vocabulary)
     positions = pc.index_in(names, features).fill_null(-1).to_numpy()
     entries, positions = entries[positions >= 0], positions[positions >= 0]
@@ -222,15 +237,17 @@ def _present(words: Words, texts: int, features: pa.Array) -> pa.ListArray:
     telling = sizes[words.codes] > 0
     hits = lists_of(positions[np.argsort(entries)], sizes).take(words.codes[telling])
     owners = np.repeat(words.owners[telling], list_sizes(hits))
-    owners, found = _distinct_pairs(owners, hits.flatten().to_numpy(), len(features))
-    return lists_of(found.astype(np.int32), np.bincount(owners, minlength=texts))
+    owners, found, uses = _counted_pairs(owners, hits.flatten().to_numpy(), len(features))
+    lengths = np.maximum(np.bincount(words.owners, minlength=texts), _LEAST_WORDS)
+    strengths = np.log2(1 + uses) * (_USUAL_WORDS / lengths[owners]) ** 0.25
+    sizes = np.bincount(owners, minlength=texts)
+    return lists_of(found.astype(np.int32), sizes), lists_of(strengths.astype(np.float32), sizes)
 
 
-def _distinct_pairs(
-    owners: np.ndarray, values: np.ndarray, bound: int
-) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners * bound + values)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(bound, 1))
+def _counted_pairs(owners: np.ndarray, values: np.ndarray, bound: int) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of an owner and a value below `bound`, and how often each occurs."""
+    pairs, counts = np.unique(owners * bound + values, return_counts=True)
+    return *np.divmod(pairs, max(bound, 1)), counts
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

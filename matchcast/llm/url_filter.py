@@ -43,7 +43,7 @@ def path_of(url: Column) -> Column:
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
-    """A table of `verdict`, `host` and `path` from pairs such as `("block", "example.com/ads/")`."""
+    """A table of `verdict`, `host` and `path` from pairs like `("block", "example.com/ads/")`."""
     columns = {"verdict": [], "host": [], "path": []}
     for verdict, rule in rules:
         host, slash, path = rule.partition("/")

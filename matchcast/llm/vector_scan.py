@@ -108,7 +108,7 @@ def scan(queries: Pack, floors: np.ndarray, cell: Pack, shares: list[float], k:
     """Each query's best `k` vectors of the cell among those that score at least its floor."""
     step = max(1, _NUMBERS_PER_TILE // (_TILE_VECTORS * cell.vectors.shape[1]))
     parts = [slice(start, start + step) for start in range(0, len(floors), step)]
-    found = [_scan_tiles(queries.take(part), floors[part].copy(), cell, shares, k) for part in parts]
+    found = [_scan_tiles(queries.take(at), floors[at].copy(), cell, shares, k) for at in parts]
     return Hits(*map(np.concatenate, zip(*found, strict=True)))
 
 
