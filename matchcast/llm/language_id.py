@@ -33,6 +33,9 @@ UNDETERMINED = "und"
 # Parsing starts afresh after this many bytes, so that all stretches of a chunk advance together.
 STRETCH_BYTES = 256
 
+# A text that needs this many phrases per byte is as likely to be in none of the learned languages.
+_FOREIGN_PHRASE_RATE = 2 / 3
+
 _PASSAGE_CHARS = 128
 _SPACE = ord(" ")
 _FILLER = 0
@@ -137,9 +140,10 @@ class LanguageModel:
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add `lang_pred` and its `score` from 0 to 1 to every row, judging the whole text.
 
-        The score is the winner's share when each further phrase divides a language's odds by e.
-        Ties go to the first name. A text that is null or has no letter gets `und` and 0, as does
-        every text if nothing was learned. Columns of these two names are replaced.
+        The score is the winner's share when each further phrase divides a language's odds by e,
+        and is near 0 for a text that fits no reference. Ties go to the first name. A text that is
+        null or has no letter gets `und` and 0, as does every text if nothing was learned. Columns
+        of these two names are replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         return annotate(
@@ -162,8 +166,11 @@ class LanguageModel:
         if not self.references:
             return [pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))]
         weights = np.array([math.log(reference.size) for reference in self.references])
-        costs = self.phrase_counts(texts) * (weights / weights.max())
-        scores = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
+        contents = normalised(texts)
+        costs = self.phrase_counts(contents) * (weights / weights.max())
+        foreign = _FOREIGN_PHRASE_RATE * np.array([len(content) for content in contents])
+        all_odds = np.logaddexp.reduce(-np.column_stack([costs, foreign]), axis=1)
+        scores = np.exp(-costs.min(axis=1) - all_odds)
         names = pa.array([reference.language for reference in self.references])
         readable = pc.match_substring_regex(texts, r"\pL")
         return [
@@ -171,9 +178,8 @@ class LanguageModel:
             pc.if_else(readable, scores, 0.0),
         ]
 
-    def phrase_counts(self, texts: pa.Array) -> np.ndarray:
-        """The phrases that each text (row) needs under each reference (column)."""
-        contents = normalised(texts)
+    def phrase_counts(self, contents: list[bytes]) -> np.ndarray:
+        """The phrases that each normalised text (row) needs under each reference (column)."""
         counts = [math.ceil(len(content) / STRETCH_BYTES) for content in contents]
         filled = b"".join(
             content.ljust(count * STRETCH_BYTES, bytes([_FILLER]))
