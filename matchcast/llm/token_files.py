@@ -13,6 +13,7 @@ failed attempt or an earlier run are never read. Nor are they deleted.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -180,10 +181,15 @@ def _word_divider(parsed: dict) -> str | None:
     return added[0]["content"] if wordwise and added else None
 
 
+def _open_store(location: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a URI of Spark's. The two name S3 differently."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
+
+
 def _write_part(
     chunks: Iterator[tuple[pa.RecordBatch, pa.Array]], location: str, encoder: Encoder, end_id: int
 ) -> dict:
-    store, folder = fs.FileSystem.from_uri(location)
+    store, folder = _open_store(location)
     store.create_dir(folder)
     name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
     width = 2 if max(encoder.largest_id, end_id) < 2**16 else 4
@@ -209,7 +215,7 @@ def _write_part(
 
 
 def _read_part(location: str, entry: dict, packed: bool) -> Batches:
-    store, folder = fs.FileSystem.from_uri(location)
+    store, folder = _open_store(location)
     width, documents = entry["width"], entry["documents"]
 
     def opened(suffix: str, size: int) -> pa.NativeFile:
