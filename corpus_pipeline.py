@@ -5,6 +5,8 @@ but the last return rows of their input unchanged. The two filters learn from th
 documents, so what they decide about a text does not depend on the stages before them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,15 @@ from matchcast.llm.near_duplicates import drop_near_duplicates
 from matchcast.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS, TOXIC_FROM
 from matchcast.llm.tokenizer_files import read_definition
 from matchcast.llm.toxicity import ToxicityModel
+from matchcast.session import build_session
 from matchcast.sources.outputs import Outputs
 from matchcast.sources.scratch import scratch_path
 
-MIN_LANGUAGE_SCORE = 0.3
+MIN_LANGUAGE_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit no learned language better than the rest."""
+    """Drop texts that are null, have no letter, or fit none of the learned languages."""
     model = LanguageModel.fit(tables.read(spark, sf_dir, tables.DOCUMENTS))
     return model.keep_identified(docs, MIN_LANGUAGE_SCORE)
 
@@ -81,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = outputs.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="the folder that holds the tables documents and labels")
+    parser.add_argument("output", help="gets one table per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
