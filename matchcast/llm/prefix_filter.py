@@ -49,9 +49,9 @@ class PrefixIndex:
         # `rest` counts a member and all after it: the most that an overlap starting there can be.
         least_rest = F.expr(f"(size * {similarity.numerator} - 1) div {similarity.denominator} + 1")
         front = F.slice("shared", 1, F.greatest(F.size("shared") - least_rest + 1, F.lit(0)))
-        entries = ordered.select("node", "size", F.size("shared").alias("all"), F.posexplode(front))
+        entries = ordered.select("node", "size", F.size("shared").alias("n"), F.posexplode(front))
         self._entries = materialize(
-            entries.selectExpr("col AS member", "node", "size", "bigint(all - pos) AS rest")
+            entries.selectExpr("col AS member", "node", "size", "bigint(n - pos) AS rest")
         )
 
     def hub_pairs(self) -> DataFrame:
