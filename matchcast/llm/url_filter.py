@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from matchcast.errors import InputError
 from matchcast.llm.link_graph import SIGNALS, WalkSettings, propagate
 from matchcast.operators.joins import Lookup
-from matchcast.sources.scratch import materialize
 
 ALLOW = "allow"
 BLOCK = "block"
