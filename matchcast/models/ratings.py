@@ -17,7 +17,7 @@ from matchcast.functions.rows import one_row_each
 from matchcast.operators.graph import TeamGraph
 from matchcast.operators.joins import Lookup
 from matchcast.operators.team_stats import appearances, drew, won
-from matchcast.sources.scratch import materialize, materialize_measured
+from matchcast.sources.scratch import Iterates, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -179,10 +179,10 @@ def _solve(system: TeamGraph) -> DataFrame:
 
     at_rest = dict.fromkeys(["value", "direction", "effect"], F.lit(0.0))
     state = system.teams.withColumnRenamed("target", "residual").withColumns(at_rest)
-    fit, step = math.inf, 1.0
+    fit, step, states = math.inf, 1.0, Iterates()
     for _ in range(MAX_SOLVER_STEPS):
         pulls = system.gather(state.select("team", guess.alias("guess")), pull)
-        state, sums = materialize_measured(state.join(pulls, "team"), **products)
+        state, sums = states.store(state.join(pulls, "team"), **products)
         logger.info("ratings are within %.6f of their optimum", sums["error"])
         if sums["error"] <= RATING_ACCURACY:
             return state

@@ -5,7 +5,8 @@ partner in an ordinary lookup and finds its event by binary search. The rows are
 windowed per key, so a hot key costs no more than any other.
 """
 
-from collections.abc import Mapping
+import copy
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,14 @@ class AsOfLookup:
         self._timelines, measured = Lookup.measured(packed, longest=F.max(F.size(_array_of(date))))
         self._search_steps = (measured["longest"] or 0).bit_length()
 
+    def prepared(self, rows: DataFrame, keys: Sequence[str], row_id: str) -> "AsOfLookup":
+        """The events, ready to be attached to `rows` by each of several key columns."""
+        prepared = copy.copy(self)
+        prepared._timelines = self._timelines.prepared(
+            rows, [{self._key: key} for key in keys], row_id
+        )
+        return prepared
+
     def attach(
         self, rows: DataFrame, key: str, date: str, row_id: str, names: Mapping[str, str]
     ) -> DataFrame:

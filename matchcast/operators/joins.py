@@ -6,9 +6,10 @@ of hot keys are dealt out over several salts and only those keys are copied on t
 Throughout, `row_id` names a column that tells apart the rows of one key.
 """
 
+import copy
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,7 @@ class Lookup:
 
     table: DataFrame
     fits_broadcast: bool
+    salting: "Salting | None" = None
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
@@ -59,34 +61,47 @@ class Lookup:
 
     def renamed(self, names: Mapping[str, str]) -> "Lookup":
         """The same table with other column names."""
-        return Lookup(self.table.withColumnsRenamed(dict(names)), self.fits_broadcast)
+        return replace(self, table=self.table.withColumnsRenamed(dict(names)))
 
     def select(self, *columns: Column | str) -> "Lookup":
         """Some of the table's columns."""
-        return Lookup(self.table.select(*columns), self.fits_broadcast)
+        return replace(self, table=self.table.select(*columns))
+
+    def prepared(self, rows: DataFrame, keys: Sequence[JoinKeys], row_id: str) -> "Lookup":
+        """The table, ready to be attached to `rows` by each of several keys.
+
+        If it needs salts, one pass over the rows finds the hot values of all those keys.
+        """
+        if self.fits_broadcast:
+            return self
+        return replace(self, salting=Salting(rows, keys[0], row_id, keys[1:]))
 
     def attach(self, rows: DataFrame, on: JoinKeys, row_id: str, how: str = "left") -> DataFrame:
         """Add the table's other columns to `rows`."""
         if self.fits_broadcast:
             return _join(rows, F.broadcast(self.table), on, how)
+        salting = self.salting.by(on) if self.salting else Salting(rows, on, row_id)
         # Without the hint Spark would go by the compressed size and might still broadcast.
-        return salted_join(rows, self.table.hint("merge"), on, row_id, how)
+        return salting.attach(rows, self.table.hint("merge"), how)
 
 
 class Salting:
     """The number of salts that each hot key of `rows` needs, estimated from a sample.
 
-    The sample only decides how the work is spread. Every row is joined whatever it shows.
+    The sample only decides how the work is spread. Every row is joined whatever it shows. Values
+    of the keys in `also` are counted together with those of `on`, for use with `by`.
     """
 
-    def __init__(self, rows: DataFrame, on: JoinKeys, row_id: str):
+    def __init__(self, rows: DataFrame, on: JoinKeys, row_id: str, also: Sequence[JoinKeys] = ()):
         conf = rows.sparkSession.conf
         rows_per_salt = int(conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
         # A filter on a hash sinks to the scan, and a distinct count lets the optimizer skip left
         # joins, so earlier joins in `rows` are not run in full for the sake of the sample.
         sample = rows.where(F.xxhash64(row_id) % _SAMPLE_ONE_IN == 0)
+        hashes = [F.xxhash64(*keys.values()) for keys in (on, *also)]
         hottest = (
-            sample.groupBy(F.xxhash64(*on.values()))
+            sample.withColumn("_key", F.explode(F.array(*hashes)) if also else hashes[0])
+            .groupBy("_key")
             .agg((F.count_distinct(row_id) * _SAMPLE_ONE_IN).alias("rows"))
             .where(F.col("rows") > rows_per_salt)
             .orderBy(F.desc("rows"))
@@ -96,6 +111,18 @@ class Salting:
         self._row_id = row_id
         self._salts = {key: min(math.ceil(n / rows_per_salt), MAX_SALTS) for key, n in hottest}
 
+    def by(self, on: JoinKeys) -> "Salting":
+        """The same hot values, looked for in other columns."""
+        salting = copy.copy(self)
+        salting._on = on
+        return salting
+
+    def attach(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join `rows` to `table`, through salts if any key is hot."""
+        if not self.has_hot_keys:
+            return _join(rows, table, self._on, how)
+        return self.join(self.salt(rows), table, how)
+
     def salt(self, rows: DataFrame) -> DataFrame:
         """Give each row a salt. It follows from the row id, so a retried task deals alike."""
         salts = self._salts_of(F.xxhash64(*self._on.values()))
@@ -128,10 +155,7 @@ def salted_join(
     rows: DataFrame, table: DataFrame, on: JoinKeys, row_id: str, how: str = "left"
 ) -> DataFrame:
     """An inner or left join of `rows`, whose keys may be hot, to a large `table` where none is."""
-    salting = Salting(rows, on, row_id)
-    if not salting.has_hot_keys:
-        return _join(rows, table, on, how)
-    return salting.join(salting.salt(rows), table, how)
+    return Salting(rows, on, row_id).attach(rows, table, how)
 
 
 def _join(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions.matches import team_key
 from matchcast.operators.asof import AsOfLookup
-from matchcast.operators.joins import Lookup
+from matchcast.operators.joins import JoinKeys, Lookup
 from matchcast.operators.ordering import last_per_key
 from matchcast.settings import DEFAULT_RANK, SIDES
 
@@ -40,6 +40,17 @@ def publications(rankings: DataFrame, first_by: Column | str = "ranking_id") ->
     return dated_listings(rankings).groupBy(LISTING_KEY).agg(first_rank)
 
 
+def snapshot_publication(snapshot: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """An undated list's best rank per team as published on `day`, and its incomplete rows."""
+    reason = F.when(F.col("team").isNull(), "no_team").when(F.col("rank").isNull(), "no_rank")
+    published = (
+        snapshot.where(reason.isNull())
+        .groupBy(F.col("team").alias("country_full"), F.lit(day).alias("rank_date"))
+        .agg(F.min("rank").alias("rank"))
+    )
+    return published, snapshot.withColumn("reason", reason).dropna(subset=["reason"])
+
+
 def newest_listings(
     rankings: DataFrame, key: str = "country_full", first_by: Sequence[str] = _BY_ID
 ) -> DataFrame:
@@ -92,6 +103,7 @@ def with_match_day_ranks(
     matches: DataFrame, history: AsOfLookup, row_id: str = "match_id"
 ) -> DataFrame:
     """Add each side's rank on the match day and the date it was published, or nulls."""
+    history = history.prepared(matches, [f"{side}_team" for side in SIDES], row_id)
     for side in SIDES:
         names = {"rank": f"{side}_team_rank", "rank_date": f"{side}_rank_date"}
         matches = history.attach(matches, f"{side}_team", "date", row_id, names)
@@ -105,18 +117,14 @@ def ranks_on(rankings: DataFrame, day: date, first_by: Sequence[str] = _BY_ID) -
 
 def with_day_ranks(fixtures: DataFrame, ranks: Lookup, row_id: str = "fixture_id") -> DataFrame:
     """Add both sides' ranks from `ranks_on`, or nulls."""
-    for side in SIDES:
-        named = ranks.renamed({"rank": f"{side}_team_rank"})
-        fixtures = named.attach(fixtures, {"country_full": f"{side}_team"}, row_id)
-    return fixtures
+    keys = [{"country_full": f"{side}_team"} for side in SIDES]
+    return _with_both_ranks(fixtures, ranks, keys, DAY_RANKS, row_id)
 
 
 def with_latest_ranks(rows: DataFrame, latest: Lookup, row_id: str = "match_id") -> DataFrame:
     """Add both sides' ranks from a lookup of `latest_ranks`, or nulls."""
-    for side in SIDES:
-        named = latest.renamed({"rank": f"{side}_fifa_rank"})
-        rows = named.attach(rows, {"team": team_key(f"{side}_team")}, row_id)
-    return rows
+    keys = [{"team": team_key(f"{side}_team")} for side in SIDES]
+    return _with_both_ranks(rows, latest, keys, LATEST_RANKS, row_id)
 
 
 def with_default_ranks(rows: DataFrame, columns: list[str], rank: int = DEFAULT_RANK) -> DataFrame:
@@ -127,3 +135,12 @@ def with_default_ranks(rows: DataFrame, columns: list[str], rank: int = DEFAULT_
 def both_ranked() -> Column:
     """Both sides have a rank on the day."""
     return F.col("home_team_rank").isNotNull() & F.col("away_team_rank").isNotNull()
+
+
+def _with_both_ranks(
+    rows: DataFrame, ranks: Lookup, keys: Sequence[JoinKeys], names: Sequence[str], row_id: str
+) -> DataFrame:
+    ranks = ranks.prepared(rows, keys, row_id)
+    for on, name in zip(keys, names, strict=True):
+        rows = ranks.renamed({"rank": name}).attach(rows, on, row_id)
+    return rows

@@ -44,13 +44,11 @@ def scratch_path(spark: SparkSession) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate tables in a new folder, and remove that folder afterwards."""
     folder = scratch_path(spark)
-    token = _scope_folder.set(folder)
     try:
-        yield
+        with _writing_to(folder):
+            yield
     finally:
-        _scope_folder.reset(token)
-        file_system, path = files.resolve(spark, folder)
-        file_system.delete(path, True)
+        _remove(spark, folder)
 
 
 def materialize(table: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -68,6 +66,22 @@ def materialize_measured(table: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(table.observe(observation, *aggregates)), observation.get
 
 
+class Iterates:
+    """The successive states of a loop. Storing one removes the one before, which it replaces."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def store(self, table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `materialize_measured`. Earlier results of this method can no longer be read."""
+        superseded, self._folder = self._folder, scratch_path(table.sparkSession)
+        with _writing_to(self._folder):
+            stored = materialize_measured(table, **measures)
+        if superseded:
+            _remove(table.sparkSession, superseded)
+        return stored
+
+
 def run_folder(spark: SparkSession) -> str:
     """This run's own folder on the shared storage, which goes when the application ends."""
     folder = files.child(shared_folder(spark), f"matchcast-scratch-{_RUN_ID}")
@@ -76,3 +90,17 @@ def run_folder(spark: SparkSession) -> str:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def _writing_to(folder: str) -> Iterator[None]:
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+
+
+def _remove(spark: SparkSession, scratch_folder: str) -> None:
+    file_system, path = files.resolve(spark, scratch_folder)
+    file_system.delete(path, True)

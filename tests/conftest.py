@@ -29,7 +29,9 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A folder of realistic tables, large enough for the models to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return str(Path(folder, "sf0.01"))
 
 
 @pytest.fixture(scope="session")

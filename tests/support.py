@@ -97,6 +97,23 @@ def plan_of(table, capsys) -> str:
     return capsys.readouterr().out
 
 
+def count_jobs(spark, action) -> int:
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def read_text(folder) -> str:
+    """The content of a folder of text files, in order."""
+    return "".join(part.read_text() for part in sorted(Path(folder).glob("part-*")))
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

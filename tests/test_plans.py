@@ -5,7 +5,10 @@ import re
 import pytest
 
 from matchcast.catalog import JOBS
-from tests.support import plan_of
+from matchcast.operators import ranks
+from matchcast.plans import datasets
+from matchcast.sources.inputs import Inputs
+from tests.support import count_jobs, plan_of
 
 
 def test_date_filter_and_column_choice_reach_the_scan(spark, sample, capsys):
@@ -22,6 +25,14 @@ def test_matches_are_not_shuffled_when_the_rankings_fit_a_broadcast(spark, sampl
     assert not re.search(r"\) (Exchange|Window|Sort)\b", plan)
 
 
+def test_one_pass_finds_the_hot_teams_of_both_sides(spark, awkward, as_on_a_cluster):
+    inputs = Inputs(spark, awkward)
+    matches, history = inputs.matches(), datasets.rank_history(inputs)
+    host = count_jobs(spark, lambda: history.attach(matches, "home_team", "date", "match_id", {}))
+    both_sides = count_jobs(spark, lambda: ranks.with_match_day_ranks(matches, history))
+    assert 0 < both_sides == host <= 3
+
+
 @pytest.mark.parametrize("name", ["biggest_upsets", "recent_form", "possible_pairings_forecast"])
 def test_top_rows_are_cut_before_the_shuffle(spark, sample, capsys, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, sample), capsys))
