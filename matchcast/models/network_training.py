@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.errors import InputError
-from matchcast.models.networks import NetworkPair
+from matchcast.models.networks import NetworkPair, same_networks
 from matchcast.models.perceptron import Network, adam_step, random_network
 from matchcast.operators.features import LABELS, NETWORK_INPUTS
 from matchcast.settings import SEED, SIDES
@@ -30,16 +30,8 @@ from matchcast.sources import files
 
 logger = logging.getLogger(__name__)
 
-_MAX_SHARD_ROWS = 1_000_000
-_SINGLE_SHARD_ROWS = 4_000
-
-# Small shards run several epochs per pass, so that a pass does enough steps to repay its start.
-_STEPS_PER_PASS = 400
-_MAX_EPOCHS_PER_PASS = 10
-
-# Averaging shards cancels noise as a larger batch does, so steps may grow with the square root of
-# their number. The limit keeps each shard stable on its own.
-_MAX_RATE_FACTOR = 5.0
+# The subfolder of a job's output in which training saves its progress.
+PROGRESS = "training_progress"
 
 # Decimal sums are exact, so an average does not depend on the order in which tasks finish.
 _EXACT = "decimal(38, 18)"
@@ -50,9 +42,9 @@ class NetworkSettings:
     """How to train.
 
     A side stops once `patience` epochs in a row have not lowered its loss, half the mean squared
-    error, by `tolerance` each. The loss is measured exactly on all rows, so little patience is
-    needed. `learning_rate` is that of a single shard, and `epochs_per_pass` defaults to what suits
-    the size of a shard.
+    error, by `tolerance` each. One task trains on a shard of about `shard_rows` rows or fewer, and
+    the shards' weights are averaged and measured every `epochs_per_pass` epochs. Every setting
+    applies as given, whatever the number of rows or cores.
     """
 
     units: int = 100
@@ -61,8 +53,9 @@ class NetworkSettings:
     penalty: float = 1e-4
     batch_rows: int = 200
     tolerance: float = 1e-4
-    patience: int = 3
-    epochs_per_pass: int | None = None
+    patience: int = 10
+    epochs_per_pass: int = 5
+    shard_rows: int = 32_768
     seed: int = SEED
 
 
@@ -134,12 +127,6 @@ class Profile:
         spread = [math.sqrt(self.variances[name]) or 1.0 for name in NETWORK_INPUTS]
         return np.array(centre), np.array(spread)
 
-    @property
-    def shards(self) -> int:
-        """More rows give both more and longer shards, until shards reach their maximum size."""
-        balanced = math.sqrt(self.rows / _SINGLE_SHARD_ROWS)
-        return math.ceil(max(balanced, self.rows / _MAX_SHARD_ROWS))
-
 
 @dataclass(frozen=True)
 class Training:
@@ -175,13 +162,15 @@ def fit_networks(
     sides = _untrained(profile, settings, start_from)
     log = None
     if progress_dir:
-        log = _ProgressLog(training.sparkSession, progress_dir, [profile, settings, sides])
+        run = files.child(progress_dir, _digest([profile, settings]), _digest(sides))
+        log = _ProgressLog(training.sparkSession, run)
         sides = log.last_saved() or sides
 
-    shard = F.pmod(F.xxhash64("match_id"), F.lit(profile.shards)).cast("int")
+    shard_count = math.ceil(profile.rows / settings.shard_rows)
+    shard = F.pmod(F.xxhash64("match_id"), F.lit(shard_count)).cast("int")
     shards = (
         training.select("match_id", *NETWORK_INPUTS, *LABELS)
-        .repartitionById(profile.shards, shard)
+        .repartitionById(shard_count, shard)
         .sortWithinPartitions("match_id")
         .persist()
     )
@@ -190,7 +179,7 @@ def fit_networks(
             epoch = max(progress.epoch for progress in active.values())
             if epoch >= pause_at_epoch:
                 break
-            next_epoch = min(epoch + _epochs_per_pass(profile, settings), settings.max_epochs)
+            next_epoch = min(epoch + settings.epochs_per_pass, settings.max_epochs)
             states = {side: progress.state for side, progress in active.items()}
             results = _run_pass(shards, profile, settings, states, range(epoch, next_epoch))
             for side, (error, state) in results.items():
@@ -205,6 +194,21 @@ def fit_networks(
     return Training(profile, sides)
 
 
+def finished_training(
+    training: DataFrame, settings: NetworkSettings, outcome: NetworkPair, progress_dir: str
+) -> Training | None:
+    """The saved run on the same rows and settings that ended in exactly these networks, if any."""
+    spark, profile = training.sparkSession, Profile.of(training)
+    folder = files.child(progress_dir, _digest([profile, settings]))
+    for start in files.list_names(spark, folder):
+        sides = _ProgressLog(spark, files.child(folder, start)).last_saved()
+        if sides and all(progress.finished for progress in sides.values()):
+            run = Training(profile, sides)
+            if same_networks(run.networks, outcome):
+                return run
+    return None
+
+
 def _untrained(
     profile: Profile, settings: NetworkSettings, start_from: NetworkPair | None
 ) -> dict[str, SideProgress]:
@@ -220,12 +224,6 @@ def _untrained(
     return sides
 
 
-def _epochs_per_pass(profile: Profile, settings: NetworkSettings) -> int:
-    steps_per_epoch = profile.rows / profile.shards / settings.batch_rows
-    suited = min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), _MAX_EPOCHS_PER_PASS)
-    return settings.epochs_per_pass or suited
-
-
 def _run_pass(
     shards: DataFrame,
     profile: Profile,
@@ -236,8 +234,7 @@ def _run_pass(
     """Per side, the mean squared error of its state and the averaged state after `epochs`."""
     centre, spread = profile.scaling
     all_rows, seed, batch_rows = profile.rows, settings.seed, settings.batch_rows
-    penalty = settings.penalty
-    learning_rate = settings.learning_rate * min(math.sqrt(profile.shards), _MAX_RATE_FACTOR)
+    penalty, learning_rate = settings.penalty, settings.learning_rate
 
     def train(state: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         state = state.copy()
@@ -276,11 +273,11 @@ def _run_pass(
 
 
 class _ProgressLog:
-    """One small JSON file per pass, in a subfolder named after everything that shapes the run."""
+    """One small JSON file per pass, in a folder named after everything that shapes the run."""
 
-    def __init__(self, spark: SparkSession, folder: str, run: list):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = files.child(folder, hashlib.sha256(_to_json(run).encode()).hexdigest()[:16])
+        self._folder = folder
         names = files.list_names(spark, self._folder)
         self._saves = [name for name in names if name.endswith(".json")]
 
@@ -298,6 +295,10 @@ class _ProgressLog:
         self._saves.append(name)
 
 
+def _digest(value) -> str:
+    return hashlib.sha256(_to_json(value).encode()).hexdigest()[:16]
+
+
 def _to_json(value) -> str:
     def plain(item):
         return item.tolist() if isinstance(item, np.ndarray) else asdict(item)

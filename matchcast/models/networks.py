@@ -61,6 +61,13 @@ def score_all_versions(units: DataFrame, rows: DataFrame) -> DataFrame:
     return with_predicted_scores(scored.select(*rows.columns, "model_version", "_goals.*"))
 
 
+def same_networks(first: NetworkPair, second: NetworkPair) -> bool:
+    """Whether two pairs have the same sides with exactly the same weights."""
+    return first.keys() == second.keys() and all(
+        np.array_equal(first[side].values, second[side].values) for side in first
+    )
+
+
 def saved_versions(units: DataFrame) -> list[int]:
     """The versions in a model table, oldest first."""
     versions = sorted(version for (version,) in units.select("model_version").distinct().collect())
@@ -101,6 +108,8 @@ def copy_missing_versions(units: DataFrame, location: str) -> None:
     if files.exists(spark, location):
         stored = read_parquet(spark, location, SAVED_NETWORKS).select("model_version").distinct()
         units = units.join(stored, "model_version", "left_anti").select(units.columns)
+        if units.isEmpty():
+            return
     units.coalesce(1).write.parquet(location, mode="append")
 
 

@@ -5,12 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.models.network_training import NetworkSettings, Training, fit_networks
+from matchcast.models.network_training import (
+    PROGRESS,
+    NetworkSettings,
+    Training,
+    finished_training,
+    fit_networks,
+)
 from matchcast.models.networks import (
     NetworkPair,
     copy_missing_versions,
     load_networks,
     save_networks,
+    saved_versions,
     score_networks,
 )
 from matchcast.operators.features import LABELS
@@ -22,13 +29,11 @@ from matchcast.plans import datasets
 from matchcast.plans.serving import REPORT, forecast_report, load_and_predict
 from matchcast.session import concurrently
 from matchcast.settings import DEFAULT_AS_OF, NEURAL_SINCE, SAVED_NETWORKS_SINCE, SIDES
-from matchcast.sources.inputs import Inputs, Source
+from matchcast.sources.inputs import Inputs, Source, read_parquet
 from matchcast.sources.outputs import Outputs
 from matchcast.sources.schemas import SAVED_NETWORKS
 from matchcast.sources.scratch import materialize
 
-_PROGRESS = "training_progress"
-
 
 def neural_forecast(
     spark: SparkSession,
@@ -138,7 +143,7 @@ def resume_neural_training(
     settings = NetworkSettings(max_epochs=epochs, epochs_per_pass=1, patience=epochs)
 
     def stop_and_resume() -> Training:
-        fit_networks(rows, settings, progress_dir=models.path(_PROGRESS), pause_at_epoch=stop_after)
+        fit_networks(rows, settings, progress_dir=models.path(PROGRESS), pause_at_epoch=stop_after)
         return _train_into(models, rows, settings)
 
     # Each run caches its rows, and Spark would share one cache between equal plans.
@@ -166,21 +171,28 @@ def refit_saved_networks(
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     network: NetworkSettings = NetworkSettings(),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Train the current networks further on all ranked matches since 1900, as the next version.
 
-    `saved_networks` in the output folder gets the earlier versions, unchanged, and the new one.
+    `saved_networks` in the output folder first gets the versions that it lacks, from `model_dir` or
+    the input. Its highest version is then the start, and the new one is the next. If the highest is
+    itself the outcome of this very refit, nothing is added and its figures are given again.
     Training keeps its best weights, so a side can never come out worse than it went in.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    units = inputs.networks()
-    current = load_networks(units)
+    location = outputs.path(SAVED_NETWORKS.name)
+    copy_missing_versions(inputs.networks(model_dir), location)
+    units = read_parquet(spark, location, SAVED_NETWORKS)
+    version = saved_versions(units)[-1]
+    current = load_networks(units, version)
     rows = materialize(datasets.network_matches(inputs, as_of, SAVED_NETWORKS_SINCE))
-    training = fit_networks(rows, network, start_from=current, progress_dir=outputs.path(_PROGRESS))
+    progress_dir = outputs.path(PROGRESS)
 
-    location = outputs.path(SAVED_NETWORKS.name)
-    copy_missing_versions(units, location)
-    version = save_networks(spark, training.networks, location)
+    training = finished_training(rows, network, current, progress_dir)
+    if not training:
+        training = fit_networks(rows, network, start_from=current, progress_dir=progress_dir)
+        version = save_networks(spark, training.networks, location)
     summary = [
         (side, version, training.profile.rows, run.first_error, run.best_error)
         for side, run in training.sides.items()
@@ -197,7 +209,7 @@ def _split(inputs: Inputs, as_of: date, since: date) -> Split:
 
 
 def _train_into(models: Outputs, rows: DataFrame, settings: NetworkSettings) -> Training:
-    training = fit_networks(rows, settings, progress_dir=models.path(_PROGRESS))
+    training = fit_networks(rows, settings, progress_dir=models.path(PROGRESS))
     save_networks(models.spark, training.networks, models.path(SAVED_NETWORKS.name))
     return training
 
@@ -206,7 +218,7 @@ def _train_and_evaluate(
     inputs: Inputs, outputs: Outputs, as_of: date, settings: NetworkSettings
 ) -> tuple[NetworkPair, DataFrame]:
     split = _split(inputs, as_of, NEURAL_SINCE)
-    networks = fit_networks(split.training, settings, progress_dir=outputs.path(_PROGRESS)).networks
+    networks = fit_networks(split.training, settings, progress_dir=outputs.path(PROGRESS)).networks
     scored = outputs.write("holdout_predictions", score_networks(networks, split.holdout))
     errors = errors_against_baseline(scored, split.training).select(
         "side", "train_rows", "holdout_rows", F.col("raw_mse").alias("mse"), "baseline_mse"

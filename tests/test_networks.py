@@ -1,6 +1,7 @@
 """The networks: their arithmetic, distributed training, storage and jobs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from matchcast.errors import InputError
 from matchcast.models import network_training
 from matchcast.models.network_training import NetworkSettings, fit_networks
-from matchcast.models.networks import load_networks, save_networks
+from matchcast.models.networks import load_networks, same_networks, save_networks, saved_versions
 from matchcast.models.perceptron import Network, adam_step, random_network
 from matchcast.plans import datasets, datasets_sql, neural_jobs, serving
 from matchcast.plans.evaluation import saved_network_backtest
@@ -19,7 +20,7 @@ from matchcast.sources.scratch import materialize
 from tests.league import league_tables
 from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 
-BRIEF = NetworkSettings(max_epochs=4, epochs_per_pass=1)
+BRIEF = NetworkSettings(max_epochs=4, epochs_per_pass=1, shard_rows=3_000)
 
 
 @pytest.fixture(scope="module")
@@ -38,10 +39,6 @@ def ranked_count(folder, since):
     return run_sql(folder, sql).fetchall()[0][0]
 
 
-def same_networks(first, second):
-    return all(np.array_equal(first[side].values, second[side].values) for side in SIDES)
-
-
 def test_gradient_matches_finite_differences(example):
     network, inputs, labels = example
 
@@ -100,13 +97,30 @@ def test_backtest_covers_the_sides_that_a_version_has(spark, league, tmp_path):
 
 def test_training_depends_on_the_seed_but_not_on_the_layout(training_rows):
     training = fit_networks(training_rows, BRIEF)
-    assert training.profile.shards > 1
+    assert training.profile.rows > BRIEF.shard_rows
     rearranged = fit_networks(training_rows.repartition(7), BRIEF)
     assert same_networks(training.networks, rearranged.networks)
-    reseeded = fit_networks(training_rows, NetworkSettings(max_epochs=4, seed=7))
+    reseeded = fit_networks(training_rows, replace(BRIEF, seed=7))
     assert not same_networks(training.networks, reseeded.networks)
 
 
+@pytest.mark.parametrize("rows", [40, 4_000])
+def test_rate_and_epochs_per_pass_do_not_follow_the_size(spark, rows):
+    inputs = ["3 home_team_rank", "9 away_team_rank", "0 days_since", "1 home_advantage"]
+    same = spark.range(rows).selectExpr("id match_id", *inputs, "9 home_score", "9 away_score")
+    start = dict.fromkeys(SIDES, Network.of(np.ones((1, 4)), np.array([-99.0]), np.zeros(1), 0.0))
+    settings = NetworkSettings(max_epochs=10, batch_rows=rows, shard_rows=250)
+    training = fit_networks(same, settings, start_from=start)
+    # Under a steady gradient Adam moves the intercept by the learning rate in every step.
+    assert training.networks["home"].parts[-1] == pytest.approx(10 * 0.001, rel=0.01)
+    assert [epoch for epoch, _ in training.sides["home"].errors] == [0, 5, 10]
+
+
+def test_training_waits_ten_epochs_for_a_gain(training_rows):
+    standstill = fit_networks(training_rows, NetworkSettings(learning_rate=0.0))
+    assert [side.epoch for side in standstill.sides.values()] == [10, 10]
+
+
 def test_losing_the_cached_shards_changes_nothing(spark, training_rows, monkeypatch):
     undisturbed, run_pass = fit_networks(training_rows, BRIEF), network_training._run_pass
 
@@ -213,6 +227,18 @@ def test_refit_adds_a_better_version_and_keeps_the_earlier_ones(spark, league, t
         assert_same_rows(rows_of(refit, "side", "train_rows", reported), measured)
 
 
+def test_a_repeated_refit_adds_nothing_and_a_new_one_builds_on_it(spark, league, tmp_path):
+    def refit(**options):
+        return rows_of(neural_jobs.refit_saved_networks(spark, league, str(tmp_path), **options))
+
+    first = refit(network=BRIEF)
+    assert refit(network=BRIEF) == refit(network=BRIEF, model_dir=str(tmp_path)) == first
+    assert saved_versions(Inputs(spark, str(tmp_path)).networks()) == [1, 2, 3]
+    further = refit(network=replace(BRIEF, max_epochs=1))
+    assert [row[1] for row in further] == [4, 4]
+    assert [row[3] for row in further] == pytest.approx([row[4] for row in first])
+
+
 def test_refit_keeps_the_given_weights_if_training_only_harms(spark, league):
     reckless = NetworkSettings(learning_rate=50.0, max_epochs=1)
     for row in neural_jobs.refit_saved_networks(spark, league, network=reckless).collect():
