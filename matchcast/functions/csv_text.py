@@ -17,6 +17,7 @@ _VALUE_PATTERNS = {
 
 # Possessive quantifiers keep matching linear, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+(?:"|\z))++'
 _LINE_END = r"\r?\n"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
@@ -26,6 +27,11 @@ def text_lines(body: Column) -> Column:
     return F.split(F.regexp_replace(body, _BYTE_ORDER_MARK, ""), _LINE_END)
 
 
+def text_records(body: Column) -> Column:
+    """A file's non-empty records, which run on past line ends while a quote is open."""
+    return F.regexp_extract_all(F.regexp_replace(body, _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
+
+
 def split_fields(line: Column) -> Column:
     """A line's fields, still quoted, or null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

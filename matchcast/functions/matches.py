@@ -43,6 +43,22 @@ def is_played() -> Column:
     return F.col("date").isNotNull() & has_two_teams() & has_scores()
 
 
+def match_problems(as_of: date) -> Column:
+    """The names of all that is wrong with a match, as seen on `as_of`."""
+    home_team, away_team = F.col("home_team"), F.col("away_team")
+    lowest_score = F.least("home_score", "away_score")
+    checks = {
+        "no_date": F.col("date").isNull(),
+        "no_team": home_team.isNull() | away_team.isNull(),
+        "same_team": home_team == away_team,
+        "no_score": ~has_scores(),
+        "negative_score": lowest_score < 0,
+        "future_result": (F.col("date") > F.lit(as_of)) & lowest_score.isNotNull(),
+        "no_venue_flag": F.col("neutral").isNull(),
+    }
+    return F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
+
+
 def goal_difference() -> Column:
     """Home score minus away score, as a long so that no freak score can overflow it."""
     return F.col("home_score").cast("long") - F.col("away_score")

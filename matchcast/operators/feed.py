@@ -24,6 +24,26 @@ def deciding_messages(feed: DataFrame) -> DataFrame:
     )
 
 
+def apply_feed(matches: DataFrame, feed: DataFrame) -> DataFrame:
+    """The matches as their deciding messages leave them. Columns that the feed lacks stay.
+
+    `change` is 'kept' without a message, 'updated' for a known match and 'inserted' for a new one.
+    """
+    messages = deciding_messages(feed).select(
+        "match_id", F.struct("withdrawn", *RESULT_COLUMNS).alias("_message")
+    )
+    message = F.col("_message")
+    reported = {name: message[name] for name in RESULT_COLUMNS}
+    reported["change"] = F.when(F.col("change").isNull(), "inserted").otherwise("updated")
+    return (
+        matches.withColumn("change", F.lit("kept"))
+        .join(messages, "match_id", "full")
+        .where(~message["withdrawn"].eqNullSafe(True))
+        .withColumns({name: F.nvl2(message, new, F.col(name)) for name, new in reported.items()})
+        .drop("_message")
+    )
+
+
 def without_redeliveries(feed: DataFrame) -> DataFrame:
     """Each message of a stream once, when it first arrives.
 

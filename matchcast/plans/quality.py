@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.functions.matches import has_scores, has_two_teams
+from matchcast.functions.matches import has_scores, has_two_teams, match_problems
 from matchcast.operators import ranks
 from matchcast.session import concurrently
 from matchcast.settings import DEFAULT_AS_OF
@@ -21,23 +21,10 @@ def validate_results(
 
     A bad match is quarantined once, with all its problems; `problem_counts` sums them up.
     """
-    home_team, away_team = F.col("home_team"), F.col("away_team")
-    lowest_score = F.least("home_score", "away_score")
-    checks = {
-        "no_date": F.col("date").isNull(),
-        "no_team": home_team.isNull() | away_team.isNull(),
-        "same_team": home_team == away_team,
-        "no_score": ~has_scores(),
-        "negative_score": lowest_score < 0,
-        "future_result": (F.col("date") > F.lit(as_of)) & lowest_score.isNotNull(),
-        "no_venue_flag": F.col("neutral").isNull(),
-    }
-    found = [F.when(failed, problem) for problem, failed in checks.items()]
-    is_clean = F.coalesce(*found).isNull()
-
+    is_clean = F.size(match_problems(as_of)) == 0
     matches = Inputs(spark, source).table(MATCH_RESULTS.whole())
     outputs = Outputs(spark, output_dir)
-    bad = matches.where(~is_clean).withColumn("problems", F.array_compact(F.array(*found)))
+    bad = matches.where(~is_clean).withColumn("problems", match_problems(as_of))
     quarantined, _ = concurrently(
         spark,
         lambda: outputs.write("quarantined_matches", bad),

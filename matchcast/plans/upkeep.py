@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchcast.operators import ranks
 from matchcast.operators.asof import AsOfLookup
-from matchcast.operators.feed import deciding_messages
+from matchcast.operators.feed import apply_feed
 from matchcast.operators.joins import Lookup
 from matchcast.operators.team_stats import appearances
 from matchcast.plans import datasets
@@ -19,7 +19,7 @@ from matchcast.settings import DEFAULT_AS_OF
 from matchcast.sources import schemas
 from matchcast.sources.deliveries import DeliveryStore
 from matchcast.sources.inputs import Inputs, Source
-from matchcast.sources.keyed_table import DELETED, KeyedTable
+from matchcast.sources.keyed_table import KeyedTable
 from matchcast.sources.outputs import Outputs
 from matchcast.sources.scratch import materialize
 
@@ -30,23 +30,18 @@ def merge_result_feed(
     """Apply new, corrected and withdrawn results to the stored `match_history` and return it.
 
     A match's newest message replaces its date, teams, scores and venue flag, and other columns such
-    as the tournament stay. `change` tells whether a match was 'kept', 'updated' or 'inserted'
-    since the history was copied. Each run must see the whole feed, not only its new messages.
+    as the tournament stay. `change` tells whether a match was 'kept', 'updated' or 'inserted' with
+    respect to `match_results`. Each run must see the whole history and the whole feed, and what it
+    leaves follows from those alone.
     """
     inputs = Inputs(spark, source)
     history = KeyedTable(Outputs(spark, output_dir), "match_history", ["match_id"])
     schema = schemas.MATCH_RESULTS.extended(tournament="string")
-    messages = materialize(
-        deciding_messages(inputs.table(schemas.RESULT_FEED)).select(
-            "match_id", *schemas.RESULT_COLUMNS, F.col("withdrawn").alias(DELETED)
-        )
-    )
+    listed = inputs.table(schema.whole())
+    merged = apply_feed(listed, inputs.table(schemas.RESULT_FEED))
     if not history.exists():
-        history.merge(inputs.table(schema.whole()).withColumn("change", F.lit("kept")))
-
-    lasting = history.matching(messages).drop(*schemas.RESULT_COLUMNS)
-    change = F.when(F.col("change").isin("kept", "updated"), "updated").otherwise("inserted")
-    history.merge(messages.join(lasting, "match_id", "left").withColumn("change", change))
+        history.merge(listed.withColumn("change", F.lit("kept")))
+    history.make_equal(merged)
     return history.read().select(*schema.columns, "change")
 
 
@@ -57,20 +52,17 @@ def merge_rank_snapshot(
 
     A team listed twice gets its better rank. Rows without a team or rank go to
     `snapshot_quarantine`. `change` tells whether a rank was 'kept', 'updated' or 'inserted'.
+    Publications that have joined `team_rankings` since the last run are added too.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    reason = F.when(F.col("team").isNull(), "no_team").when(F.col("rank").isNull(), "no_rank")
-    snapshot = inputs.table(schemas.RANK_SNAPSHOT).withColumn("reason", reason)
+    published, incomplete = ranks.snapshot_publication(inputs.table(schemas.RANK_SNAPSHOT), as_of)
     history = KeyedTable(outputs, "rank_history", ranks.LISTING_KEY)
-    if not history.exists():
-        history.merge(ranks.publications(inputs.rankings()).withColumn("change", F.lit("kept")))
+    listed = ranks.publications(inputs.rankings()).withColumn("change", F.lit("kept"))
+    if history.exists():
+        listed = listed.join(history.read(), ranks.LISTING_KEY, "left_anti")
+    history.merge(listed)
 
-    outputs.write("snapshot_quarantine", snapshot.where(F.col("reason").isNotNull()))
-    published = (
-        snapshot.where(F.col("reason").isNull())
-        .groupBy(F.col("team").alias("country_full"), F.lit(as_of).alias("rank_date"))
-        .agg(F.min("rank").alias("rank"))
-    )
+    outputs.write("snapshot_quarantine", incomplete)
     same_day = history.read().where(F.col("rank_date") == F.lit(as_of))
     compared = published.join(
         same_day.withColumnRenamed("rank", "stored_rank"), ranks.LISTING_KEY, "left"
@@ -86,15 +78,18 @@ def backfill_match_ranks(
 ) -> DataFrame:
     """Correct the stored `match_ranks` from back-dated ranking files and list what changed.
 
-    A delivered rank beats a published one of the same name and date. Only the sides played by a
-    team that the files mention are looked up again.
+    A delivered rank beats a published one of the same name and date. The list, `rank_changes`,
+    compares the published ranks with those after all files loaded so far, so neither it nor the
+    stored ranks depend on earlier runs. Only teams that the files mention are looked up twice.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     delivered = DeliveryStore(outputs, "rankings").load(inputs.deliveries()).rows()
-    stored = KeyedTable(outputs, "match_ranks", ["match_id", "side"])
+    key = ["match_id", "side"]
+    stored = KeyedTable(outputs, "match_ranks", key)
+    sides = appearances(inputs.matches(), "match_id", "date")
+    as_published = materialize(_with_rank(sides, datasets.rank_history(inputs)))
     if not stored.exists():
-        sides = appearances(inputs.matches(), "match_id", "date")
-        stored.merge(_with_rank(sides, datasets.rank_history(inputs)))
+        stored.merge(as_published)
 
     mentioned = Lookup.of(delivered.select("country_full").distinct())
     published = mentioned.attach(
@@ -104,11 +99,17 @@ def backfill_match_ranks(
     delivered_first = F.struct(F.col("file_id").isNull(), "file_id", "line_no", "ranking_id")
     corrected = ranks.rank_history(ranks.publications(listings, delivered_first))
 
-    affected = mentioned.attach(stored.read(), {"country_full": "team"}, "match_id", "inner")
+    affected = mentioned.attach(as_published, {"country_full": "team"}, "match_id", "inner")
     reranked = _with_rank(affected.withColumnRenamed("rank", "old_rank"), corrected, "old_rank")
-    changes = materialize(reranked.where(~F.col("rank").eqNullSafe(F.col("old_rank"))))
-    stored.merge(changes.drop("old_rank"))
-    return changes.select("match_id", "side", "old_rank", F.col("rank").alias("new_rank"))
+    differing = reranked.where(~F.col("rank").eqNullSafe(F.col("old_rank")))
+    changes = outputs.write(
+        "rank_changes", differing.select(*key, "old_rank", F.col("rank").alias("new_rank"))
+    )
+    corrections = changes.select(*key, F.struct("new_rank").alias("correction"))
+    rank = F.nvl2("correction", F.col("correction.new_rank"), F.col("rank"))
+    current = as_published.join(corrections, key, "left").withColumn("rank", rank)
+    stored.make_equal(current.drop("correction"))
+    return changes
 
 
 def _with_rank(sides: DataFrame, history: AsOfLookup, *keep: str) -> DataFrame:

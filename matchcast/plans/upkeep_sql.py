@@ -1,4 +1,4 @@
-"""What the first run of each upkeep job returns, as plain SQL."""
+"""What each upkeep job returns, as plain SQL."""
 
 from matchcast.plans.datasets_sql import (
     AS_OF,

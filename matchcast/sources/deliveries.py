@@ -1,64 +1,56 @@
 """Delivered CSV files: checking their headers, typing their lines and loading each once.
 
-A delivery table has one row per file, with its `kind` and its whole text as `body`. Files differ in
-column order, so each file's header is turned into positions that its lines carry along. A record is
-one line; nothing is trimmed.
+Files differ in column order, so each file's header is turned into positions that its lines carry
+along.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.functions.csv_text import (
-    null_if_missing,
-    split_fields,
-    text_lines,
-    try_parse,
-    unquote,
-)
+from matchcast.functions.csv_text import null_if_missing, split_fields, try_parse, unquote
 from matchcast.session import concurrently
 from matchcast.sources import files
+from matchcast.sources.delivered_files import Deliveries
 from matchcast.sources.outputs import Outputs, write_table
 from matchcast.sources.schemas import DELIVERY_COLUMNS
 from matchcast.sources.scratch import materialize, scratch_scope
 
 
-def check_headers(deliveries: DataFrame) -> DataFrame:
+def check_headers(deliveries: Deliveries) -> DataFrame:
     """Per file: its `status`, the `missing_columns` for its kind and its count of `data_lines`."""
-    data_lines = F.size(F.filter("lines", lambda line, index: (index > 0) & (line != "")))
+    missing = F.array_join("missing", ",").alias("missing_columns")
+    data_lines = F.count_if((F.col("index") > 0) & (F.col("line") != "")).alias("data_lines")
     status = F.when(F.col("data_lines") == 0, "no_rows").otherwise("ok")
     return (
-        _with_headers(deliveries)
-        .withColumn("data_lines", data_lines.cast("long"))
-        .select(
-            "file_id",
-            "kind",
-            F.coalesce("file_problem", status).alias("status"),
-            F.array_join("missing", ",").alias("missing_columns"),
-            "data_lines",
-        )
+        deliveries.lines()
+        .groupBy("file_id", "kind", "file_problem", missing)
+        .agg(data_lines)
+        .withColumn("status", F.coalesce("file_problem", status))
+        .select("file_id", "kind", "status", "missing_columns", "data_lines")
     )
 
 
-def parse_lines(deliveries: DataFrame, kind: str) -> DataFrame:
-    """The header and the non-empty lines of the files of one kind, with their typed values.
+def parse_lines(deliveries: Deliveries, kind: str) -> DataFrame:
+    """A stored table of the header and the non-empty lines of one kind, with their typed values.
 
-    `reason` is null for a good line. All lines of a rejected file carry the file's reason, and its
-    line 1 is present even if the file is empty.
+    `reason` is null for a good line, and only bad ones keep their text. All lines of a rejected
+    file carry the file's reason. Line 1 has the `file_name` and is present even if it is empty.
     """
     columns = DELIVERY_COLUMNS[kind]
     places = [F.array_position("header", name).cast("int").alias(name) for name in columns]
     lines = (
-        _with_headers(deliveries.where(F.col("kind") == kind))
+        deliveries.of_kind(kind)
+        .lines()
+        .where((F.col("index") == 0) | (F.col("line") != ""))
         .select(
             "file_id",
+            F.when(F.col("index") == 0, F.col("file_name")).alias("file_name"),
             "file_problem",
             F.size("header").alias("width"),
             F.struct(*places).alias("places"),
-            "lines",
+            "index",
+            "line",
         )
-        .select("*", F.posexplode_outer("lines").alias("index", "line"))
-        .drop("lines")
-        .where((F.col("index") == 0) | (F.col("line") != ""))
         # One file may hold most lines, so spread them before the costly part.
         .repartition("file_id", "index")
         .withColumn("fields", split_fields(F.col("line")))
@@ -82,8 +74,19 @@ def parse_lines(deliveries: DataFrame, kind: str) -> DataFrame:
         *invalid_values,
     )
     reason = F.coalesce("file_problem", F.when(F.col("index") > 0, line_problem))
-    line_no = (F.col("index") + 1).alias("line_no")
-    return typed.select("file_id", line_no, *columns, reason.alias("reason"), "line")
+    judged = typed.withColumns({"line_no": F.col("index") + 1, "reason": reason})
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return materialize(judged.select("file_id", "line_no", *columns, "reason", line, "file_name"))
+
+
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """The good data lines, by `file_id` and `line_no`, with their typed values."""
+    return parsed.where(_is_data() & F.col("reason").isNull()).drop("reason", "line", "file_name")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The bad lines with their reason. Line 1 stands for a file rejected as a whole."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "line")
 
 
 class DeliveryStore:
@@ -100,25 +103,21 @@ class DeliveryStore:
         self._quarantine = outputs.path(f"{kind}_quarantine")
         self._log = outputs.path(f"{kind}_files")
 
-    def load(self, deliveries: DataFrame) -> "DeliveryStore":
-        """Load the files of this kind whose `file_id` is not in the log yet."""
+    def load(self, deliveries: Deliveries) -> "DeliveryStore":
+        """Load the files of this kind that are not in the log yet."""
         loads = self._loads()
-        new = deliveries.where(F.col("kind") == self._kind)
-        if loads:
-            new = new.join(self.file_log(), "file_id", "left_anti")
-            if new.isEmpty():
-                return self
+        new = deliveries.of_kind(self._kind)
         load = f"{max(map(int, loads), default=0) + 1:010d}"
         with scratch_scope(self._spark):
-            rejected = F.col("reason").isNotNull()
+            if loads:
+                new = new.without(self.file_log())
+                if new.files.isEmpty():
+                    return self
             lines = parse_lines(new, self._kind)
-            lines = materialize(lines.withColumn("line", F.when(rejected, F.col("line"))))
-            accepted = lines.where(_is_data() & ~rejected).drop("reason", "line")
-            set_aside = lines.where(rejected).select("file_id", "line_no", "reason", "line")
             concurrently(
                 self._spark,
-                lambda: write_table(accepted, files.child(self._rows, load)),
-                lambda: write_table(set_aside, files.child(self._quarantine, load)),
+                lambda: write_table(accepted_lines(lines), files.child(self._rows, load)),
+                lambda: write_table(rejected_lines(lines), files.child(self._quarantine, load)),
             )
             write_table(self._summary(lines), files.child(self._log, load))
         return self
@@ -132,7 +131,7 @@ class DeliveryStore:
         return self._read(self._quarantine)
 
     def file_log(self) -> DataFrame:
-        """Per loaded file, its accepted and rejected lines and the span of its accepted dates."""
+        """Per loaded file, its accepted and rejected lines, their span of dates and its name."""
         return self._read(self._log)
 
     def _summary(self, lines: DataFrame) -> DataFrame:
@@ -144,6 +143,7 @@ class DeliveryStore:
             F.count_if(_is_data() & ~accepted).alias("rejected_lines"),
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
+            F.max("file_name").alias("file_name"),
         )
 
     def _loads(self) -> list[str]:
@@ -155,23 +155,3 @@ class DeliveryStore:
 
 def _is_data() -> Column:
     return F.col("line_no") > 1
-
-
-def _with_headers(deliveries: DataFrame) -> DataFrame:
-    body = F.coalesce("body", F.lit(""))
-    no_names = F.array().cast("array<string>")
-    header = F.transform(split_fields(F.col("lines")[0]), unquote)
-    needed = F.coalesce(
-        *[
-            F.when(F.col("kind") == kind, F.lit(list(columns)))
-            for kind, columns in DELIVERY_COLUMNS.items()
-        ],
-        no_names,
-    )
-    problem = F.when(body == "", "empty").when(F.size("missing") > 0, "missing_columns")
-    return (
-        deliveries.withColumn("lines", text_lines(body))
-        .withColumn("header", F.coalesce(header, no_names))
-        .withColumn("missing", F.array_except(needed, "header"))
-        .withColumn("file_problem", problem)
-    )

@@ -1,9 +1,13 @@
 """Small file operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
 
+_GLOB_SIGNS = re.compile(r"[*?\[\]{}]")
+
 
 def child(folder: str, *names: str) -> str:
     """The location of `names` inside `folder`, which may be a path or a URI."""
@@ -39,12 +43,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.getName() for path in _glob(spark, folder, "*"))
 
 
-def committed_names(spark: SparkSession, folder: str) -> list[str]:
+def committed_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names of the subfolders whose Spark write ran to its end."""
-    markers = _glob(spark, folder, f"*/{COMMIT_MARKER}")
+    markers = _glob(spark, folder, f"{pattern}/{COMMIT_MARKER}")
     return sorted(marker.getParent().getName() for marker in markers)
 
 
+def nested_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """What matches a pattern inside any subfolder, sorted and written as `subfolder/name`."""
+    paths = _glob(spark, folder, f"*/{pattern}")
+    return sorted("/".join(path.toString().split("/")[-2:]) for path in paths)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file that appears complete or not at all."""
     write_bytes(spark, location, text.encode())
@@ -69,5 +79,5 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str) -> list:
-    file_system, path = resolve(spark, child(folder, pattern))
+    file_system, path = resolve(spark, child(_GLOB_SIGNS.sub(r"\\\g<0>", str(folder)), pattern))
     return [status.getPath() for status in file_system.globStatus(path) or []]

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.errors import InputError
-from matchcast.functions.csv_text import parse_or_fail
+from matchcast.functions.csv_text import parse_or_fail, unquote
 from matchcast.operators.ordering import number_rows
 from matchcast.sources import files, schemas
+from matchcast.sources.csv_tables import read_fields
+from matchcast.sources.delivered_files import Deliveries, DeliveryFolders, DeliveryTable
+from matchcast.sources.keyed_table import KeyedTable
 from matchcast.sources.schemas import TableSchema
 from matchcast.sources.scratch import materialize
 
@@ -45,13 +48,13 @@ class Inputs:
         holder = self if model_dir is None else Inputs(self._spark, model_dir)
         return holder.table(schemas.SAVED_NETWORKS)
 
-    def deliveries(self) -> DataFrame:
-        """One row per delivered CSV file, from a table of texts or from a folder of raw files."""
+    def deliveries(self) -> Deliveries:
+        """The delivered CSV files, from a table of texts or from a folder of raw files."""
         location = self.locate(schemas.CSV_FILES)
         folders = [files.child(location, kind) for kind in schemas.DELIVERY_COLUMNS]
         if raw := [folder for folder in folders if files.exists(self._spark, folder)]:
-            return read_raw_deliveries(self._spark, raw)
-        return read_table(self._spark, location, schemas.CSV_FILES)
+            return DeliveryFolders.listed(self._spark, raw)
+        return DeliveryTable(read_table(self._spark, location, schemas.CSV_FILES))
 
     def table(self, schema: TableSchema) -> DataFrame:
         """Any input table, by its schema."""
@@ -84,9 +87,12 @@ class Inputs:
 
 
 def read_table(spark: SparkSession, location: str, schema: TableSchema) -> DataFrame:
-    """Read a location ending in `.csv` as headed CSV and any other as Parquet."""
-    reader = read_csv if location.lower().rstrip("/").endswith(".csv") else read_parquet
-    return reader(spark, location, schema)
+    """Read headed CSV if the location ends in `.csv`, and else Parquet, plain or in versions."""
+    if location.lower().rstrip("/").endswith(".csv"):
+        return read_csv(spark, location, schema)
+    if schema.position_id and (versioned := KeyedTable.at(spark, location, [schema.position_id])):
+        return _declared(versioned.read(), schema, location)
+    return read_parquet(spark, location, schema)
 
 
 def read_parquet(spark: SparkSession, location: str, schema: TableSchema) -> DataFrame:
@@ -97,63 +103,38 @@ def read_parquet(spark: SparkSession, location: str, schema: TableSchema) -> Dat
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         stored = spark.read.schema(schema.ddl).parquet(location)
-    _require_columns(stored, schema.columns, location)
-    typed = [F.col(name).cast(kind) for name, kind in schema.columns.items()]
-    return stored.select(*typed, *_undeclared(stored, schema))
+    return _declared(stored, schema, location)
 
 
 def read_csv(spark: SparkSession, location: str, schema: TableSchema) -> DataFrame:
-    """The declared columns of headed CSV files, bound by name. A malformed value fails the job.
+    """The declared columns of headed CSV files, bound by name. Anything malformed fails the job.
 
-    All files under one location must share a header. Use the ingest jobs for deliveries that
-    differ in layout or whose bad lines should be set aside instead.
+    Fields left off the end of a line are null. All files under one location must share a header.
+    Use the ingest jobs for deliveries that differ in layout or whose bad lines should be set aside.
     """
-    text = spark.read.csv(
-        location,
-        header=True,
-        escape='"',
-        enforceSchema=False,
-        multiLine=_has_line_breaks_in_fields(spark, location),
-    )
+    names, records = read_fields(spark, location)
+    contents = [
+        F.nullif(unquote(F.get("fields", names.index(name))), F.lit("")).alias(name)
+        for name in dict.fromkeys(names)
+    ]
+    text = records.select(*contents, F.col("place").alias("_place"))
     _require_columns(text, schema.data_columns, location)
     typed = [
         parse_or_fail(name, kind).alias(name)
         for name, kind in schema.columns.items()
-        if name in text.columns
+        if name in names
     ]
-    others = _undeclared(text, schema)
+    others = _undeclared(text.drop("_place"), schema)
     if len(typed) == len(schema.columns):
         return text.select(*typed, *others)
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    placed = materialize(text.select(*typed, *others, place.alias("_place")))
+    placed = materialize(text.select(*typed, *others, "_place"))
     return number_rows(placed, ["_place"], schema.position_id).select(*schema.columns, *others)
 
 
-def read_raw_deliveries(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Raw CSV files as a table of texts. A file's kind is the name of its folder.
-
-    Files are numbered in order of arrival, so they keep their ids as long as later deliveries are
-    only added. Spark does not list files of zero bytes.
-    """
-    raw = spark.read.format("binaryFile").load(folders)
-    arrivals = number_rows(
-        raw.select("path", "modificationTime"), ["modificationTime", "path"], "file_id"
-    )
-    steps = F.split("path", "/")
-    return raw.join(arrivals.select("path", "file_id"), "path").select(
-        "file_id",
-        F.element_at(steps, -1).alias("file_name"),
-        F.element_at(steps, -2).alias("kind"),
-        F.col("content").cast("string").alias("body"),
-    )
-
-
-def _has_line_breaks_in_fields(spark: SparkSession, location: str) -> bool:
-    """Such files cannot be split between tasks, so it pays to find out that there are none."""
-    leaves_a_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(location).where(leaves_a_quote_open).isEmpty()
+def _declared(stored: DataFrame, schema: TableSchema, location: str) -> DataFrame:
+    _require_columns(stored, schema.columns, location)
+    typed = [F.col(name).cast(kind) for name, kind in schema.columns.items()]
+    return stored.select(*typed, *_undeclared(stored, schema))
 
 
 def _undeclared(table: DataFrame, schema: TableSchema) -> list[str]:

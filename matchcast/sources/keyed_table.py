@@ -5,10 +5,13 @@ stopped run therefore leaves the earlier table readable, and a merge costs as mu
 not as much as the table.
 """
 
+import json
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchcast.operators.ordering import last_per_key
 from matchcast.sources import files
@@ -17,42 +20,75 @@ from matchcast.sources.scratch import materialize
 
 DELETED = "deleted"
 
-# After this many merges the table is written out whole again, which keeps reads short.
+# After this many merges a partition is written out whole again, which keeps reads short.
 MAX_CHANGE_SETS = 50
 
 _WHOLE = "whole"
 _CHANGES = "changes"
+_RANGE = "range"
+_LAYOUT = "layout.json"
+
+# JSON would otherwise round times to milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """Partitions of `width` consecutive values of an id `column` that a key never changes."""
+
+    column: str
+    width: int
+
+    @property
+    def number(self) -> Column:
+        """The partition of a row."""
+        return F.expr(f"coalesce({self.column} div {self.width}, 0)")
 
 
 class KeyedTable:
-    """A stored table with one row per `key`, for one writer at a time."""
+    """A stored table with one row per `key`, for one writer at a time.
+
+    A table created with `ranges` keeps them for good. Lookups and merges then read and rewrite only
+    the partitions that their rows fall into.
+    """
 
-    def __init__(self, outputs: Outputs, name: str, key: list[str]):
+    def __init__(self, outputs: Outputs, name: str, key: list[str], ranges: Ranges | None = None):
         self.name = name
         self._spark = outputs.spark
         self._folder = outputs.path(name)
         self._key = key
+        self._ranges, self._schema = None if self.exists() else ranges, None
+        if files.exists(self._spark, files.child(self._folder, _LAYOUT)):
+            layout = json.loads(files.read_text(self._spark, files.child(self._folder, _LAYOUT)))
+            self._schema = StructType.fromJson(layout.pop("schema"))
+            self._ranges = Ranges(**layout)
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str, key: list[str]) -> "KeyedTable | None":
+        """The table stored at a location, or none if that holds something else."""
+        if not files.committed_names(spark, location, f"*-{_WHOLE}"):
+            return None
+        folder, slash, name = location.rstrip("/").rpartition("/")
+        return cls(Outputs(spark, folder if slash else "."), name, key)
 
     def exists(self, before: float = math.inf) -> bool:
         """Whether any version, or any before the given one, has been completely written."""
         return any(version < before for version in self._versions())
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or the rows as they stood before the given version."""
-        whole, *change_sets = self._live_folders(before)
-        rows = self._scan(whole)
-        if not change_sets:
-            return rows
-        changes = self._scan(*change_sets)
-        if len(change_sets) > 1:
-            # Folder names sort in the order of their versions.
-            with_path = changes.withColumn("_path", F.col("_metadata.file_path"))
-            changes = last_per_key(with_path, self._key, ["_path"]).drop("_path")
-        return self._apply(rows, changes)
+    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the given version.
+
+        With `near`, partitions that hold none of its ids are left out.
+        """
+        return self._combined(self._live_folders(before, near))
 
     def matching(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
         """The part of `read` whose keys occur in `rows`."""
-        return self.read(before).join(rows.select(self._key).distinct(), self._key, "left_semi")
+        keys = rows.select(self._key).distinct()
+        return self.read(before, near=rows).join(keys, self._key, "left_semi")
 
     def added_to(self, amounts: DataFrame, before: float = math.inf) -> DataFrame:
         """`amounts`, one row per key, plus the same columns of the stored rows with those keys."""
@@ -78,36 +114,96 @@ class KeyedTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not stored:
-            self._write(_surviving(changes), version, _WHOLE)
-        elif len(self._live_folders()) > MAX_CHANGE_SETS:
-            self._write(self._apply(self.read(), changes), version, _WHOLE)
-        else:
-            self._write(changes, version, _CHANGES)
+            self._write(changes, version, _WHOLE)
+            return
+        if len(stored) > MAX_CHANGE_SETS:
+            changes = materialize(changes)
+            touched = self._live_folders(near=changes)
+            if any(len(folders) > MAX_CHANGE_SETS for folders in touched):
+                untouched = self._untouched(self._combined(touched), changes)
+                merged = untouched.withColumn(DELETED, F.lit(False)).unionByName(changes)
+                self._write(merged, version, _WHOLE)
+                return
+        self._write(changes, version, _CHANGES)
+
+    def make_equal(self, wanted: DataFrame) -> None:
+        """Insert, update and delete just the rows in which the table differs from `wanted`.
+
+        If their columns differ, `wanted` is written whole.
+        """
+        if not self.exists() or (stored := self.read()).dtypes != wanted.dtypes:
+            version = max(self._versions(), default=-1) + 1
+            self._write(wanted.withColumn(DELETED, F.lit(False)), version, _WHOLE)
+            return
+        digest = F.md5(F.to_json(F.struct("*"), _EXACT_TIMES))
+        before = stored.select(*self._key, digest.alias("_before"))
+        compared = wanted.withColumn("_after", digest).join(before, self._key, "full")
+        differing = compared.where(~F.col("_before").eqNullSafe(F.col("_after")))
+        self.merge(differing.withColumn(DELETED, F.isnull("_after")).drop("_before", "_after"))
+
+    def _combined(self, partitions: list[list[str]]) -> DataFrame:
+        """The rows of some partitions: their whole copies, overridden by their change sets."""
+        wholes, change_sets = (
+            [name for names in partitions for name in names if kind in name]
+            for kind in (_WHOLE, _CHANGES)
+        )
+        rows = _surviving(self._scan(wholes))
+        if not change_sets:
+            return rows
+        changes = self._scan(change_sets)
+        if len({name.partition("/")[0] for name in change_sets}) > 1:
+            # Folder names sort in the order of their versions.
+            with_path = changes.withColumn("_path", F.col("_metadata.file_path"))
+            changes = last_per_key(with_path, self._key, ["_path"]).drop("_path")
+        return self._untouched(rows, changes).unionByName(_surviving(changes))
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(self._key), self._key, "left_anti")
-        return untouched.unionByName(_surviving(changes)).select(rows.columns)
+    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = changes.select(*[F.col(name).alias(f"_changed_{name}") for name in self._key])
+        same_key = [F.col(name) == F.col(f"_changed_{name}") for name in self._key]
+        return rows.join(changed, same_key, "left_anti")
 
     def _versions(self) -> dict[int, str]:
         names = files.committed_names(self._spark, self._folder)
         return {int(name.partition("-")[0]): name for name in names}
 
-    def _live_folders(self, before: float = math.inf) -> list[str]:
-        """The newest whole copy followed by the change sets written after it."""
-        live: list[str] = []
-        for version, name in self._versions().items():
-            if version < before:
-                live = [name] if name.endswith(_WHOLE) else [*live, name]
-        if not live:
+    def _live_folders(
+        self, before: float = math.inf, near: DataFrame | None = None
+    ) -> list[list[str]]:
+        """Per partition, its newest whole copy followed by the change sets written after it."""
+        versions = {name for version, name in self._versions().items() if version < before}
+        if not versions:
             raise FileNotFoundError(f"no complete version of {self._folder}")
-        return live
-
-    def _scan(self, *names: str) -> DataFrame:
-        return self._spark.read.parquet(*[files.child(self._folder, name) for name in names])
+        folders = sorted(versions)
+        if self._ranges:
+            numbers = "*"
+            if near is not None:
+                touched = near.select(self._ranges.number).distinct().collect()
+                numbers = "{" + ",".join(str(number) for (number,) in touched) + "}"
+            folders = files.nested_names(self._spark, self._folder, f"{_RANGE}={numbers}")
+        live: dict[str, list[str]] = {}
+        for folder in folders:
+            version, _, partition = folder.partition("/")
+            if version in versions:
+                earlier = [] if version.endswith(_WHOLE) else live.get(partition, [])
+                live[partition] = [*earlier, folder]
+        return list(live.values())
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        return reader.parquet(*[files.child(self._folder, name) for name in names])
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        write_table(rows, files.child(self._folder, f"{version:010d}-{kind}"))
+        location = files.child(self._folder, f"{version:010d}-{kind}")
+        if not self._ranges:
+            write_table(rows, location)
+            return
+        if not self._schema:
+            layout = json.dumps(vars(self._ranges) | {"schema": rows.schema.jsonValue()})
+            files.write_text(self._spark, files.child(self._folder, _LAYOUT), layout)
+            self._schema = rows.schema
+        placed = rows.withColumn(_RANGE, self._ranges.number)
+        write_table(placed.hint("rebalance", _RANGE), location, _RANGE)
 
 
-def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED)
+def _surviving(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows

@@ -9,6 +9,7 @@ from matchcast.operators.team_stats import STAT_COLUMNS, team_totals, with_stats
 from matchcast.plans.datasets import recent_matches
 from matchcast.settings import RECORDS_SINCE
 from matchcast.sources import schemas
+from matchcast.sources.delivered_files import DeliveryTable
 from matchcast.sources.deliveries import DeliveryStore
 from matchcast.sources.inputs import Inputs, Source
 from matchcast.sources.keyed_table import DELETED, KeyedTable
@@ -29,8 +30,12 @@ def stream_result_files(
     store = DeliveryStore(outputs, "results")
     deliveries = Inputs(spark, source).stream(schemas.CSV_FILES, pace.files_per_batch)
     results = deliveries.where(F.col("kind") == "results")
-    run_stream("results_files", results, lambda batch, _: store.load(batch), outputs, pace)
-    return store.file_log()
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        store.load(DeliveryTable(batch))
+
+    run_stream("results_files", results, apply_batch, outputs, pace)
+    return store.file_log().drop("file_name")
 
 
 def stream_current_results(
@@ -42,7 +47,7 @@ def stream_current_results(
     a redelivery is not counted in `messages`.
     """
     outputs = Outputs(spark, output_dir)
-    table = KeyedTable(outputs, "current_results", ["match_id"])
+    table = KeyedTable(outputs, "current_results", ["match_id"], pace.by_match)
     feed = Inputs(spark, source).stream(schemas.RESULT_FEED, pace.files_per_batch)
     changes = deciding_messages(without_redeliveries(feed)).select(
         "match_id",
@@ -65,7 +70,7 @@ def stream_team_stats(
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     feed = inputs.stream(schemas.RESULT_FEED, pace.files_per_batch)
-    counted = KeyedTable(outputs, "counted_matches", ["match_id"])
+    counted = KeyedTable(outputs, "counted_matches", ["match_id"], pace.by_match)
     stats = KeyedTable(outputs, "team_stats", ["team"])
     counted.merge(recent_matches(inputs).select(_COUNTED_COLUMNS), version=0)
     stats.merge(with_stats(team_totals(counted.read())), version=0)

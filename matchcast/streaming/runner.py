@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.sources import files
+from matchcast.sources.keyed_table import Ranges
 from matchcast.sources.outputs import Outputs, write_table
 from matchcast.sources.scratch import scratch_path, scratch_scope
 
@@ -35,11 +36,18 @@ class Pace:
     """How a stream takes in its files.
 
     With an `interval` such as '30 seconds' it runs until stopped. Without one it works through the
-    files that are there and returns.
+    files that are there and returns. Tables kept per match are created with partitions of
+    `matches_per_partition` consecutive ids, and a batch reads only those that it touches.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    matches_per_partition: int = 250_000
+
+    @property
+    def by_match(self) -> Ranges:
+        """The partitions of a table kept per match."""
+        return Ranges("match_id", self.matches_per_partition)
 
 
 class BatchTable:

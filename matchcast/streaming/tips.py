@@ -11,7 +11,7 @@ from matchcast.sources import schemas
 from matchcast.sources.inputs import Inputs, Source
 from matchcast.sources.keyed_table import DELETED, KeyedTable
 from matchcast.sources.outputs import Outputs
-from matchcast.streaming.runner import BatchTable, Pace, run_stream
+from matchcast.streaming.runner import Pace, run_stream
 
 _TIP_COLUMNS = ["tip_id", "match_id", "submitted_at", "home_goals", "away_goals"]
 _RESULT_COLUMNS = ["match_id", "message_id", "withdrawn", "date", *LABELS]
@@ -24,7 +24,8 @@ def stream_tip_settlement(
 
     A join of two streams cannot take a row back, so both sides are stored. A batch settles its new
     tips against all known results, and earlier tips again if their result has just changed. A tip
-    whose result is withdrawn or incomplete loses its verdict.
+    whose result is withdrawn or incomplete loses its verdict. All three tables are partitioned by
+    ranges of match ids, and a batch reads only the ranges of its own matches.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     handed_in = tips.complete_tips(inputs.stream(schemas.LEAGUE_TIPS, pace.files_per_batch))
@@ -32,19 +33,21 @@ def stream_tip_settlement(
     events = handed_in.select(_TIP_COLUMNS).unionByName(
         decided.select(_RESULT_COLUMNS), allowMissingColumns=True
     )
-    all_tips = BatchTable(outputs, "received_tips")
-    results = KeyedTable(outputs, "deciding_results", ["match_id"])
-    settled = KeyedTable(outputs, "settled_tips", ["tip_id"])
+    all_tips = KeyedTable(outputs, "received_tips", ["tip_id"], pace.by_match)
+    results = KeyedTable(outputs, "deciding_results", ["match_id"], pace.by_match)
+    settled = KeyedTable(outputs, "settled_tips", ["tip_id"], pace.by_match)
+    all_tips.merge(spark.createDataFrame([], events.select(_TIP_COLUMNS).schema), version=0)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         is_tip = F.col("tip_id").isNotNull()
         new_tips = batch.where(is_tip).select(_TIP_COLUMNS)
         changed_results = batch.where(~is_tip).select(_RESULT_COLUMNS)
-        all_tips.append(new_tips, version)
+        all_tips.merge(new_tips, version)
         results.merge(changed_results, version)
 
-        first_time = tips.with_results(new_tips, results.read())
-        once_more = tips.with_results(all_tips.read(before=version), changed_results)
+        first_time = tips.with_results(new_tips, results.read(near=new_tips))
+        earlier_tips = all_tips.read(before=version, near=changed_results)
+        once_more = tips.with_results(earlier_tips, changed_results)
         stands = ~F.col("withdrawn") & F.col("date").isNotNull() & has_scores()
         verdicts = first_time.unionByName(once_more).withColumns(
             {"verdict": tips.verdict(), DELETED: ~stands}

@@ -7,15 +7,26 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from matchcast.errors import InputError
 from matchcast.plans import ingestion, serving, steps
 from matchcast.sources import deliveries, keyed_table, schemas, scratch
+from matchcast.sources.csv_tables import LINE_BREAKS_SETTING
+from matchcast.sources.delivered_files import DeliveryTable
 from matchcast.sources.deliveries import DeliveryStore
 from matchcast.sources.inputs import Inputs
-from matchcast.sources.keyed_table import KeyedTable
+from matchcast.sources.keyed_table import KeyedTable, Ranges
 from matchcast.sources.outputs import Outputs
-from tests.support import day, frame, rows_of, session_settings
+from tests.support import (
+    count_jobs,
+    day,
+    frame,
+    read_text,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 
 RANKING_FILE = (
     "\ufeffrank,extra,country_full,rank_date,rank\r\n"
@@ -35,6 +46,13 @@ DELIVERIES = [
 ]
 
 
+def deliver(source, kind, name, body, arrival):
+    folder = source / "csv_files" / kind
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(body.encode())
+    os.utime(folder / name, (arrival, arrival))
+
+
 @pytest.mark.parametrize("city", ["Port", '"Port\nof Fen"'])
 def test_csv_columns_bind_by_name_and_lines_give_the_ids(spark, tmp_path, city):
     (tmp_path / "match_results.csv").write_text(
@@ -42,7 +60,9 @@ def test_csv_columns_bind_by_name_and_lines_give_the_ids(spark, tmp_path, city):
         f'TRUE,{city},2.0,1,"Cor, ""Free"" State", Fen,2020-02-29\n'
         "False,,NA,NaN,Gorm,,1888-03-10\n"
     )
-    assert rows_of(Inputs(spark, str(tmp_path)).matches()) == [
+    with session_settings(spark, {LINE_BREAKS_SETTING: str("\n" in city)}):
+        matches = Inputs(spark, str(tmp_path)).matches()
+    assert rows_of(matches) == [
         (1, day("2020-02-29"), " Fen", 'Cor, "Free" State', 1, 2, True),
         (2, day("1888-03-10"), None, "Gorm", None, None, False),
     ]
@@ -56,6 +76,55 @@ def test_csv_order_survives_being_read_in_many_pieces(spark, tmp_path, as_on_a_c
     assert rows_of(fixtures, "fixture_id", "away_team") == [(n, str(n)) for n in range(1, 3_001)]
 
 
+@pytest.mark.parametrize("line_breaks", ["false", "true"])
+@pytest.mark.parametrize(
+    ("line", "problem"), [('T10,"U10', "broken quoting"), ("T10,U10,V10", "surplus fields")]
+)
+def test_one_bad_line_fails_and_names_its_file(spark, tmp_path, line_breaks, line, problem):
+    lines = [line if number == 10 else f"T{number},U{number}" for number in range(1_000)]
+    (tmp_path / "fixtures.csv").write_text("\n".join(["home_team,away_team", *lines]))
+    with (
+        session_settings(spark, {LINE_BREAKS_SETTING: line_breaks}),
+        pytest.raises(PySparkException, match=f"{problem}.* in .*fixtures.csv: {line}"),
+    ):
+        Inputs(spark, str(tmp_path)).fixtures().count()
+
+
+def test_a_line_break_in_a_field_fails_unless_it_is_allowed(spark, tmp_path):
+    (tmp_path / "rank_snapshot.csv").write_text('team,rank\n"Port\nof Fen",3\n')
+    with pytest.raises(PySparkException, match=f"needs {LINE_BREAKS_SETTING}"):
+        Inputs(spark, str(tmp_path)).table(schemas.RANK_SNAPSHOT).count()
+
+
+@pytest.mark.parametrize("line_breaks", ["false", "true"])
+def test_files_with_different_headers_fail(spark, tmp_path, line_breaks):
+    folder = tmp_path / "fixtures.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("home_team,away_team\nFen,Gorm\n")
+    (folder / "b.csv").write_text("away_team,home_team\nFen,Gorm\n")
+    with (
+        session_settings(spark, {LINE_BREAKS_SETTING: line_breaks}),
+        pytest.raises(Exception, match="header"),
+    ):
+        Inputs(spark, str(tmp_path)).fixtures().collect()
+
+
+def test_a_clean_csv_is_read_once_by_several_tasks(spark, tmp_path):
+    lines = [f'"Team ""{number}""",{number}' for number in range(3_000)]
+    (tmp_path / "rank_snapshot.csv").write_text("\r\n".join(["team,rank", *lines, "", "Short"]))
+    found = {}
+
+    def read():
+        table = Inputs(spark, str(tmp_path)).table(schemas.RANK_SNAPSHOT)
+        rows = table.selectExpr("*", "spark_partition_id()").collect()
+        found.update({row[:2]: row[2] for row in rows})
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        header_and_rows = count_jobs(spark, read)
+    assert header_and_rows == 2 and len(set(found.values())) > 4
+    assert found.keys() == {(f'Team "{n}"', n) for n in range(3_000)} | {("Short", None)}
+
+
 def test_a_job_gives_the_same_from_csv_as_from_parquet(spark, sample, tmp_path):
     inputs, as_csv = Inputs(spark, sample), Outputs(spark, str(tmp_path))
     for schema in (schemas.FIXTURES, schemas.TEAM_RANKINGS, schemas.SAVED_NETWORKS):
@@ -82,7 +151,7 @@ def test_a_missing_column_or_table_fails_clearly(spark, tmp_path, write):
 
 def test_bad_files_and_lines_are_quarantined_with_a_reason(spark, tmp_path):
     store = DeliveryStore(Outputs(spark, str(tmp_path)), "rankings")
-    store.load(frame(spark, "csv_files", DELIVERIES))
+    store.load(DeliveryTable(frame(spark, "csv_files", DELIVERIES)))
     assert rows_of(store.rows()) == [
         (1, 2, 'Cor, "Free" State', day("2022-01-31"), 5),
         (1, 4, " Fen", None, None),
@@ -102,8 +171,9 @@ def test_bad_files_and_lines_are_quarantined_with_a_reason(spark, tmp_path):
 
 def test_a_file_is_loaded_once_despite_repeats_and_a_crash(spark, tmp_path, monkeypatch):
     store = DeliveryStore(Outputs(spark, str(tmp_path)), "rankings")
-    store.load(frame(spark, "csv_files", DELIVERIES))
-    more = frame(spark, "csv_files", [*DELIVERIES, (5, "sent again.csv", "rankings", RANKING_FILE)])
+    store.load(DeliveryTable(frame(spark, "csv_files", DELIVERIES)))
+    again = (5, "sent again.csv", "rankings", RANKING_FILE)
+    more = DeliveryTable(frame(spark, "csv_files", [*DELIVERIES, again]))
     write_table = deliveries.write_table
 
     def fail_at_the_log(table, location):
@@ -130,22 +200,60 @@ def test_raw_files_are_numbered_in_order_of_arrival(spark, tmp_path):
         (folder / name).write_text(body)
         os.utime(folder / name, (arrival, arrival))
     delivered = Inputs(spark, str(tmp_path)).deliveries()
-    assert rows_of(delivered, "file_id", "file_name") == list(enumerate(bodies, 1))
+    assert rows_of(delivered.files, "file_id", "file_name") == list(enumerate(bodies, 1))
     fixtures = ingestion.ingest_fixture_files(spark, str(tmp_path))
     assert rows_of(fixtures) == [(1, 2, 1, "Gorm", "Fen"), (2, 2, 2, "Ås", "Fen")]
 
 
+def test_raw_files_load_once_whatever_their_times_and_neighbours(spark, tmp_path):
+    files = {"a.csv": ("A,B", 2_000), "b.csv": ("C,D", 1_000), "c.csv": ("E,F", 1_500)}
+
+    def run_with(*names):
+        source = tmp_path / "+".join(names)
+        for name in names:
+            line, arrival = files[name]
+            deliver(source, "fixtures", name, f"home_team,away_team\n{line}\n", arrival)
+        loaded = ingestion.ingest_fixture_files(spark, str(source), str(tmp_path / "out"))
+        return rows_of(loaded, "file_id", "home_team")
+
+    assert run_with("a.csv") == [(1, "A")]
+    assert run_with("a.csv", "b.csv") == [(1, "A"), (2, "C")]
+    assert run_with("b.csv") == [(1, "A"), (2, "C")]
+    assert run_with("b.csv", "c.csv") == [(1, "A"), (2, "C"), (3, "E")]
+
+
+def test_raw_files_read_in_pieces_give_what_their_table_gives(spark, tmp_path, either_route):
+    many = "".join(f"\r\n{number},x,Team {number},2022-01-31," for number in range(2_000))
+    rows = [(1, "long.csv", "rankings", RANKING_FILE + many), DELIVERIES[1]]
+    rows += [(3, "blank.csv", "rankings", "\n\n"), DELIVERIES[3]]
+    for file_id, name, kind, body in rows:
+        deliver(tmp_path / "raw", kind, name, body, 1_000 + file_id)
+    write_tables(tmp_path / "table", csv_files=rows)
+
+    def outcome(form):
+        source = str(tmp_path / form)
+        store = DeliveryStore(Outputs(spark, source), "rankings")
+        store.load(Inputs(spark, source).deliveries())
+        checked = ingestion.check_file_headers(spark, source)
+        return list(map(rows_of, (store.rows(), store.quarantine(), store.file_log(), checked)))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
+        from_files = outcome("raw")
+    assert len(from_files[0]) == 2_002 and from_files == outcome("table")
+
+
 def test_printed_report_has_a_title_and_full_pages(spark, league, tmp_path):
     lines = rows_of(steps.write_report(spark, league, str(tmp_path)))
-    text = "".join(part.read_text() for part in sorted((tmp_path / "report_text").glob("part-*")))
+    text = read_text(tmp_path / "report_text")
     pages = [page.splitlines() for page in text.split("\f")]
     assert [line for page in pages for line in page][2:] == [line for _, _, line in lines]
     assert {len(page) for page in pages[:-1]} == {37}
 
 
-def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("ranges", [None, Ranges("key", 3)])
+def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, monkeypatch, ranges):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
-    table, expected = KeyedTable(Outputs(spark, str(tmp_path)), "table", ["key"]), [{}]
+    table, expected = KeyedTable(Outputs(spark, str(tmp_path)), "table", ["key"], ranges), [{}]
     for version in range(6):
         changes = [(key, version, (key + version) % 3 == 0) for key in range(version, 9, 2)]
         table.merge(spark.createDataFrame(changes, "key int, value int, deleted boolean"))
@@ -156,6 +264,38 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, m
     assert len(list(tmp_path.glob("table/*-whole"))) == 2
 
 
+def test_compaction_rewrites_only_the_partitions_that_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 1)
+    outputs = Outputs(spark, str(tmp_path))
+    table = KeyedTable(outputs, "table", ["id"], Ranges("id", 2))
+    table.merge(spark.range(6))
+    for gone in (2, 3):
+        table.merge(spark.range(gone, gone + 1).selectExpr("id", "true AS deleted"))
+    rewritten = Path(outputs.path("table"), "0000000002-whole").glob("range=*")
+    assert [folder.name for folder in rewritten] == ["range=1"]
+    assert rows_of(KeyedTable(outputs, "table", ["id"]).read()) == [(0,), (1,), (4,), (5,)]
+
+
+def test_making_a_table_equal_writes_only_the_differences(spark, tmp_path):
+    table = KeyedTable(Outputs(spark, str(tmp_path)), "table", ["id"])
+    states = [[(1, {"a": 1}), (2, None), (3, {})], [(1, {"a": 1}), (2, {}), (4, None)]]
+    for rows in states:
+        table.make_equal(spark.createDataFrame(rows, "id int, tags map<string, int>"))
+        assert sorted(map(tuple, table.read().collect())) == rows
+    written = spark.read.parquet(str(tmp_path / "table" / "0000000001-changes"))
+    assert rows_of(written, "id", "deleted") == [(2, False), (3, True), (4, False)]
+    table.make_equal(spark.range(1))
+    assert rows_of(table.read()) == [(0,)]
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    states = scratch.Iterates()
+    first, _ = states.store(spark.range(3), rows=F.count("*"))
+    stored = Path(urlparse(first.inputFiles()[0]).path)
+    second, measured = states.store(first.where("id > 0"), rows=F.count("*"))
+    assert not stored.exists() and second.count() == measured["rows"] == 2
+
+
 def test_keyed_table_ignores_failed_and_repeated_merges(spark, tmp_path):
     table = KeyedTable(Outputs(spark, str(tmp_path)), "table", ["id"])
     table.merge(spark.range(3))

@@ -3,6 +3,8 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -65,6 +67,34 @@ def test_shuffled_arrivals_with_restarts_and_a_crash(spark, tmp_path, monkeypatc
     check(run())
 
 
+@pytest.mark.parametrize("name", ["stream_team_stats", "stream_tip_settlement"])
+def test_a_batch_of_one_message_reads_only_its_partition(spark, tmp_path, monkeypatch, name):
+    def message(number, match_id, home_score):
+        match = (day("2024-03-01"), "Fen", "Gorm", home_score, 0, False)
+        return (number, match_id, datetime(2024, 3, 2), False, *match)
+
+    source = write_tables(
+        tmp_path,
+        match_results=[(n, day("2024-03-01"), "Fen", "Gorm", 0, 0) for n in range(50)],
+        league_tips=[(n, 1, 1, n, datetime(2024, 1, 1), 2.0, 0.0) for n in range(50)],
+        result_feed=[message(n, n, 1) for n in range(50)],
+    )
+    run = partial(JOBS[name], spark, source, f"{source}/out", Pace(matches_per_partition=10))
+    run()
+    write_tables(source, result_feed=[message(50, 23, 2)])
+    scan, scanned = KeyedTable._scan, set()
+
+    def watched(table, folders):
+        rows = scan(table, folders)
+        if spark.streams.active and table.name != "team_stats":
+            scanned.update(location.split("/")[-2] for location in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_scan", watched)
+    assert_agrees_with_sql(run(), source, getattr(final_tables_sql, name.upper()))
+    assert scanned == {"range=2"}
+
+
 def test_every_fixture_is_either_scored_or_set_aside(spark, awkward, tmp_path):
     scored = stream_fixture_scoring(spark, awkward, str(tmp_path)).collect()
     set_aside = spark.read.parquet(str(tmp_path / "unscorable_fixtures")).collect()
