@@ -21,9 +21,11 @@ from matchcast.plans import (
     steps,
     strength,
     team_names,
+    tournaments,
     training_tables,
     trends,
     upkeep,
+    workflows,
 )
 from matchcast.streaming import networks as network_streams
 from matchcast.streaming import rankings as ranking_streams
@@ -36,6 +38,8 @@ JOB_MODULES = (
     boosted_jobs,
     neural_jobs,
     serving,
+    workflows,
+    tournaments,
     baselines,
     evaluation,
     ingestion,

@@ -9,13 +9,14 @@ from matchcast.functions.rows import one_row_each
 from matchcast.functions.scores import round_score, score_line
 from matchcast.functions.statistics import mae, mse
 from matchcast.operators.ordering import number_rows
-from matchcast.operators.summaries import summarize
+from matchcast.operators.summaries import small_table, summarize
 from matchcast.settings import SIDES
 
 RAW_GOALS = ["raw_home", "raw_away"]
 PREDICTED_SCORES = ["predicted_home_score", "predicted_away_score"]
 
-REPORT_TITLE = "Predicted scores of upcoming matches"
+# The report's title, Norwegian for "predicted results of upcoming matches", and the rule under it.
+REPORT_HEADING = ["Predikerte resultater for kommende kamper", "-" * 80]
 
 # Lines that fit on a report page. The first page leaves room for the title.
 FIRST_PAGE_LINES = 35
@@ -86,11 +87,25 @@ def paginate(
     )
 
 
+def page_texts(report: DataFrame) -> DataFrame:
+    """Each `page` with its number of `score_lines` and its `text`. Page 1 is always there."""
+    heading = [(1, place - len(REPORT_HEADING), line) for place, line in enumerate(REPORT_HEADING)]
+    lines = small_table(report.sparkSession, heading, "page int, line_no int, line string")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    return (
+        lines.union(report.select(lines.columns))
+        .groupBy("page")
+        .agg(
+            F.count_if(F.col("line_no") > 0).cast("int").alias("score_lines"),
+            F.array_join(in_order, "\n").alias("text"),
+        )
+    )
+
+
 def printable(report: DataFrame) -> DataFrame:
-    """A paged report as sorted lines of text, with a title and a form feed before each new page."""
-    opening = F.when(F.col("page") == 1, f"{REPORT_TITLE}\n{'-' * len(REPORT_TITLE)}\n")
-    prefix = F.when(F.col("line_no") == 1, opening.otherwise("\f")).otherwise("")
-    return report.orderBy("page", "line_no").select(F.concat(prefix, "line").alias("text"))
+    """A paged report as text in order, with a form feed before each page after the first."""
+    form_feed = F.when(F.col("page") > 1, "\f").otherwise("")
+    return page_texts(report).orderBy("page").select(F.concat(form_feed, "text").alias("text"))
 
 
 def _errors(actual: Column, raw: Column) -> dict[str, Column]:

@@ -15,23 +15,22 @@ from matchcast.models.networks import (
     score_all_versions,
     score_networks,
 )
+from matchcast.models.tournament import POINTS_PER_WIN
 from matchcast.operators import features, ranks
-from matchcast.operators.ordering import rank_rows, top_per_key
-from matchcast.operators.predictions import PREDICTED_SCORES, RAW_GOALS, paginate
+from matchcast.operators.ordering import rank_rows
+from matchcast.operators.predictions import PREDICTED_SCORES, RAW_GOALS, paginate, printable
 from matchcast.operators.team_stats import appearances, drew, won
 from matchcast.plans.datasets import FIXTURE_COLUMNS, scorable_fixtures
-from matchcast.session import concurrently
+from matchcast.session import map_concurrently
 from matchcast.settings import DEFAULT_AS_OF, SIDES
-from matchcast.sources.deliveries import DeliveryStore
+from matchcast.sources.deliveries import accepted_lines, parse_lines, rejected_lines
 from matchcast.sources.inputs import Inputs, Source
 from matchcast.sources.keyed_table import KeyedTable
 from matchcast.sources.outputs import Outputs
 from matchcast.sources.scratch import materialize
 
 REPORT = "report"
-
-TOURNAMENT_TEAMS = 24
-POINTS_PER_WIN = 3
+REPORT_TEXT = "report_text"
 
 
 def load_and_predict(
@@ -43,7 +42,8 @@ def load_and_predict(
 ) -> DataFrame:
     """Score the fixtures with the current networks and write the paged `report`.
 
-    Fixtures with a team that is unranked on `as_of` are left out before paging.
+    `report_text` has the same pages as titled, printable text. Fixtures with a team that is
+    unranked on `as_of` are left out before paging.
     """
     inputs = Inputs(spark, source)
     networks = load_networks(inputs.networks(model_dir))
@@ -60,18 +60,22 @@ def predict_from_files(
 ) -> DataFrame:
     """From raw CSV to `reports`: one paged report per delivered fixture file, in its own folder.
 
-    Ranks come from the delivered ranking files. Bad files and lines are quarantined as in the
-    ingest jobs.
+    Ranks come from the delivered ranking files, and `report_files` names each report's file. Bad
+    files and lines go to `report_<kind>_quarantine`. A run reads the files as they are now and
+    replaces all these outputs.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     networks = load_networks(inputs.networks(model_dir))
     deliveries = inputs.deliveries()
-    listings, fixtures = concurrently(
-        spark,
-        lambda: DeliveryStore(outputs, "rankings").load(deliveries).rows(),
-        lambda: DeliveryStore(outputs, "fixtures").load(deliveries).rows(),
-    )
+    fixture_files = deliveries.of_kind("fixtures").files
+    outputs.write("report_files", fixture_files.select("file_id", "file_name"))
 
+    def accept(kind: str) -> DataFrame:
+        lines = parse_lines(deliveries, kind)
+        outputs.write(f"report_{kind}_quarantine", rejected_lines(lines))
+        return accepted_lines(lines)
+
+    listings, fixtures = map_concurrently(spark, accept, ["rankings", "fixtures"]).values()
     day_ranks = ranks.ranks_on(listings, as_of, first_by=["file_id", "line_no"])
     placed = fixtures.withColumn("place", F.struct("file_id", "line_no"))
     scorable = features.network_fixture_rows(placed, day_ranks, "place").where("scorable")
@@ -127,31 +131,6 @@ def model_version_changes(
     return compared.where(F.array(*old) != F.array(*new))
 
 
-def possible_pairings_forecast(
-    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, model_dir: str | None = None
-) -> DataFrame:
-    """Predict every pairing among each confederation's 24 best teams, ahead of a knock-out draw.
-
-    The field is cut to 24 before teams are paired, so a confederation gives at most 552 rows.
-    """
-    inputs = Inputs(spark, source)
-    networks = load_networks(inputs.networks(model_dir))
-    rankings = inputs.rankings(confederation="string")
-    ranked = ranks.listings_in_force(rankings, as_of).dropna(subset=["rank", "confederation"])
-    fields = (
-        top_per_key(ranked, ["confederation"], ["rank", "ranking_id"], TOURNAMENT_TEAMS)
-        .groupBy("confederation")
-        .agg(F.map_from_entries(F.collect_list(F.struct("country_full", "rank"))).alias("field"))
-    )
-    pairings = (
-        fields.select("*", F.explode("field").alias("home_team", "home_team_rank"))
-        .select("*", F.explode("field").alias("away_team", "away_team_rank"))
-        .where(F.col("home_team") != F.col("away_team"))
-    )
-    scored = score_networks(networks, features.with_fixture_inputs(pairings))
-    return scored.select("confederation", "home_team", "away_team", *RAW_GOALS, *PREDICTED_SCORES)
-
-
 def predicted_standings(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, model_dir: str | None = None
 ) -> DataFrame:
@@ -182,8 +161,10 @@ def predicted_standings(
 
 
 def forecast_report(networks: NetworkPair, fixtures: DataFrame, outputs: Outputs) -> DataFrame:
-    """Score fixtures that have their network inputs and write them as the paged `report`."""
+    """Score fixtures that have their network inputs and write `report` and `report_text`."""
     scored = score_networks(networks, fixtures).select(
         *FIXTURE_COLUMNS, *ranks.DAY_RANKS, *RAW_GOALS, *PREDICTED_SCORES
     )
-    return outputs.write(REPORT, paginate(scored))
+    report = outputs.write(REPORT, paginate(scored))
+    outputs.write_text(REPORT_TEXT, printable(report))
+    return report

@@ -2,7 +2,6 @@
 
 from matchcast.plans.datasets_sql import (
     AS_OF,
-    LISTINGS_IN_FORCE,
     SCORABLE_FIXTURES,
     SCORED_FIXTURES,
     appearances,
@@ -10,7 +9,7 @@ from matchcast.plans.datasets_sql import (
 )
 from matchcast.plans.ingestion_sql import INGEST_FIXTURE_FILES, INGEST_RANKING_FILES
 
-_REPORT_LINE_N = """
+REPORT_LINE_N = """
     if(n <= 35, 1, 2 + (n - 36) // 37)::INT AS page,
     if(n <= 35, n, 1 + (n - 36) % 37)::INT AS line_no,
     home_team || ' vs ' || away_team || ' - '
@@ -19,7 +18,7 @@ _REPORT_LINE_N = """
 
 LOAD_AND_PREDICT = f"""
 SELECT fixture_id, home_team, away_team, predicted_home_score, predicted_away_score,
-       {_REPORT_LINE_N}
+       {REPORT_LINE_N}
 FROM (SELECT *, row_number() OVER (ORDER BY fixture_id) AS n FROM {SCORED_FIXTURES})
 """
 
@@ -35,7 +34,7 @@ WITH ranks AS (
     JOIN ranks h ON h.country_full = home_team AND h.rank IS NOT NULL
     JOIN ranks a ON a.country_full = away_team AND a.rank IS NOT NULL
 )
-SELECT file_id, source_line, {_REPORT_LINE_N}
+SELECT file_id, source_line, {REPORT_LINE_N}
 FROM (
     SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY source_line) AS n
     FROM {scored_by_networks("scorable")}
@@ -59,20 +58,6 @@ WHERE o.age = 2 AND n.age = 1
   AND (old_home_score <> new_home_score OR old_away_score <> new_away_score)
 """
 
-POSSIBLE_PAIRINGS_FORECAST = f"""
-WITH entered AS (
-    SELECT * FROM {LISTINGS_IN_FORCE} WHERE rank IS NOT NULL AND confederation IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY confederation ORDER BY rank, ranking_id) <= 24
-), pairings AS (
-    SELECT confederation, h.country_full AS home_team, a.country_full AS away_team,
-           h.rank AS home_team_rank, a.rank AS away_team_rank, 0 AS days_since, 1 AS home_advantage
-    FROM entered h JOIN entered a USING (confederation) WHERE h.country_full <> a.country_full
-)
-SELECT confederation, home_team, away_team, raw_home, raw_away,
-       predicted_home_score, predicted_away_score
-FROM {scored_by_networks("pairings")}
-"""
-
 PREDICTED_STANDINGS = f"""
 WITH results AS (
     SELECT home_team, away_team,

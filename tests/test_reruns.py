@@ -1,14 +1,25 @@
 """Jobs that write: what they store, and that running them again changes nothing."""
 
+import csv
+from datetime import datetime
+
 import pytest
 
-from matchcast.plans import ingestion, quality, rankings, serving, training_tables, upkeep
-from matchcast.plans.steps import attach_predictions
+from matchcast.plans import (
+    ingestion,
+    quality,
+    rankings,
+    serving,
+    training_tables,
+    upkeep,
+    workflows,
+)
+from matchcast.plans.steps import attach_predictions, write_predictions
 from matchcast.sources.inputs import Inputs
 from matchcast.sources.keyed_table import KeyedTable
 from matchcast.sources.outputs import Outputs
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, day, rows_of, write_tables
 
 
 def stored(spark, folder, name, key):
@@ -53,7 +64,9 @@ def test_incomplete_snapshot_rows_are_quarantined(spark, awkward, tmp_path):
 
 def test_backfill_updates_the_stored_ranks_once(spark, awkward, tmp_path):
     changes = upkeep.backfill_match_ranks(spark, awkward, str(tmp_path)).collect()
-    assert changes and upkeep.backfill_match_ranks(spark, awkward, str(tmp_path)).isEmpty()
+    assert_same_rows(upkeep.backfill_match_ranks(spark, awkward, str(tmp_path)).collect(), changes)
+    merged = sorted((tmp_path / "match_ranks").glob("*-changes"))
+    assert changes and [spark.read.parquet(str(m)).count() for m in merged] == [len(changes), 0]
     expected = {
         (match.match_id, side): match[f"{side}_team_rank"]
         for match in rankings.asof_rank(spark, awkward).collect()
@@ -86,3 +99,63 @@ def test_each_fixture_file_gets_its_own_report(spark, awkward, tmp_path):
     assert rows_of(written, *reports.columns) == rows_of(reports) != []
     folders = list((tmp_path / "reports").glob("file_id=*"))
     assert len(folders) == reports.select("file_id").distinct().count()
+
+
+def test_reports_follow_corrected_and_removed_files(spark, tmp_path):
+    listings = "country_full,rank_date,rank\nA,2024-01-01,1\nB,2024-01-01,9"
+    ranks = (1, "ranks.csv", "rankings", listings)
+    networks, output = awkward_tables()["saved_networks"], tmp_path / "out"
+
+    def run(name, *bodies):
+        files = [(n, f"{n}.csv", "fixtures", f"home_team,away_team\n{b}") for n, b in bodies]
+        source = write_tables(tmp_path / name, csv_files=[ranks, *files], saved_networks=networks)
+        reports = rows_of(serving.predict_from_files(spark, source, str(output)), "file_id", "line")
+        rejected = spark.read.parquet(str(output / "report_fixtures_quarantine")).count()
+        return [(file_id, line[:6]) for file_id, line in reports], rejected
+
+    assert run("first", (2, "A,B\nA"), (3, "A,A")) == ([(2, "A vs B"), (3, "A vs A")], 1)
+    assert run("second", (2, "B,A")) == ([(2, "B vs A")], 0)
+    assert [folder.name for folder in (output / "reports").glob("file_id=*")] == ["file_id=2"]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "key"),
+    [
+        (upkeep.merge_result_feed, "match_history", ["match_id"]),
+        (upkeep.backfill_match_ranks, "match_ranks", ["match_id", "side"]),
+        (workflows.consolidate_match_history, "match_results", ["match_id"]),
+    ],
+)
+def test_a_run_after_each_slice_of_input_ends_like_one_run(spark, tmp_path, job, table, key):
+    for part in range(3):
+        slices = {name: rows[part::3] for name, rows in awkward_tables().items()}
+        source = write_tables(tmp_path / "input", **slices)
+        stepwise = rows_of(job(spark, source, str(tmp_path / "stepwise")))
+    assert stepwise == rows_of(job(spark, source, str(tmp_path / "at once"))) != []
+    tables = [rows_of(stored(spark, tmp_path / run, table, key)) for run in ("stepwise", "at once")]
+    assert tables[0] == tables[1]
+
+
+def test_a_match_reported_after_its_withdrawal_is_still_the_known_one(spark, tmp_path):
+    match = (day("2024-01-01"), "Fen", "Gorm", 1, 0, False)
+
+    def run_after(**arrivals):
+        source = write_tables(tmp_path, **arrivals)
+        history = upkeep.merge_result_feed(spark, source, str(tmp_path / "out"))
+        return rows_of(history, "match_id", "tournament", "change")
+
+    withdrawal, report = (1, 7, datetime(2024, 1, 2), True), (2, 7, datetime(2024, 1, 3), False)
+    assert run_after(match_results=[(7, *match, "Cup")], result_feed=[withdrawal]) == []
+    assert run_after(match_results=[(8, *match, "League")], result_feed=[(*report, *match)]) == [
+        (7, "Cup", "updated"),
+        (8, "League", "kept"),
+    ]
+
+
+def test_predictions_written_as_csv_read_back_unchanged(spark, sample, tmp_path):
+    predictions, records = write_predictions(spark, sample, str(tmp_path)), []
+    for part in sorted((tmp_path / "predictions.csv").glob("part-*")):
+        header, *rows = csv.reader(part.read_text().splitlines())
+        assert header == predictions.columns
+        records += rows
+    assert records == [list(map(str, row)) for row in rows_of(predictions)] != []
