@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from matchcast.catalog import JOBS, Job
@@ -12,8 +12,8 @@ from matchcast.models.boosted import TreeSettings
 from matchcast.models.network_training import NetworkSettings
 from matchcast.operators.features import BOOSTED_FEATURES, BOTH_TEAMS_FEATURES
 from matchcast.session import build_session
-from matchcast.settings import DEFAULT_AS_OF
 from matchcast.sources import files, schemas
+from matchcast.sources.csv_tables import LINE_BREAKS_SETTING
 from matchcast.sources.inputs import Source
 from matchcast.sources.outputs import Outputs
 from matchcast.streaming.runner import Pace
@@ -30,17 +30,18 @@ _OPTIONS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job and show the first rows of its result."""
-    parser = _parser()
+    parser = _parser(jobs)
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("matchcast").setLevel(logging.INFO)
-    job = JOBS[args.job]
+    job = jobs[args.job]
     parameters = inspect.signature(job).parameters
     options = {name: build(args) for name, build in _OPTIONS.items() if name in parameters}
 
-    spark = build_session(args.master)
+    settings = {LINE_BREAKS_SETTING: "true"} if args.csv_line_breaks else {}
+    spark = build_session(args.master, settings)
     try:
         result = job(spark, _source(args), **options)
     except InputError as error:
@@ -50,12 +51,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(args.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="matchcast", description="Football match analytics and score forecasting on Spark."
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
@@ -74,10 +75,11 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         help="read one table from elsewhere; may be repeated",
     )
     add("--output", metavar="FOLDER", help="gets one subfolder per written table")
+    add("--csv-line-breaks", action="store_true", help="let quoted CSV fields span lines")
     add("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     add("--master", help="Spark master URL, unless spark-submit sets it")
     if "as_of" in parameters:
-        add("--as-of", type=_day, default=DEFAULT_AS_OF, help="YYYY-MM-DD or 'today' (%(default)s)")
+        add("--as-of", type=_day, default="today", help="the day to treat as today, as YYYY-MM-DD")
     if "model_dir" in parameters:
         add("--models", metavar="FOLDER", help="the output folder of a training job")
     if "trees" in parameters:

@@ -4,7 +4,8 @@ from datetime import date
 
 SIDES = ("home", "away")
 
-# The day that jobs treat as today unless told otherwise. It is fixed so that runs repeat.
+# The day that jobs treat as today unless told otherwise. It is fixed so that runs repeat. The
+# command line passes the real date instead.
 DEFAULT_AS_OF = date(2024, 6, 1)
 
 # First match day, inclusive, of the history behind each kind of model.

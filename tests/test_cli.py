@@ -1,11 +1,14 @@
 """The command line."""
 
+from datetime import date, timedelta
+
 import pytest
 
 from matchcast.catalog import JOBS
 from matchcast.cli import main
+from matchcast.operators.predictions import REPORT_HEADING
 from matchcast.plans.rankings import rank_on_date
-from tests.support import day, rows_of
+from tests.support import day, read_text, rows_of, write_tables
 
 
 def test_help_lists_every_job(capsys):
@@ -32,6 +35,21 @@ def test_train_then_predict_a_csv_of_fixtures(spark, league, tmp_path, capsys):
     assert row.line in capsys.readouterr().out
 
 
+def test_the_day_is_today_unless_it_is_given(spark, tmp_path):
+    source = write_tables(tmp_path, match_results=[(1, date.today() - timedelta(days=3))])
+    main(["days_since", "--input", source, "--output", source])
+    assert rows_of(spark.read.parquet(f"{source}/days_since")) == [(1, 3)]
+
+
+@pytest.mark.parametrize("job", ["load_and_predict", "neural_forecast", "train_then_predict"])
+def test_prediction_jobs_write_a_titled_text_report(spark, league, tmp_path, job):
+    briefly = [] if job == "load_and_predict" else ["--max-epochs", "1"]
+    main([job, "--input", league, "--output", str(tmp_path), *briefly])
+    lines = rows_of(spark.read.parquet(str(tmp_path / "report")), "fixture_id", "line")
+    text = read_text(tmp_path / "report_text").replace("\f", "")
+    assert len(lines) > 100 and text.splitlines() == REPORT_HEADING + [line for _, line in lines]
+
+
 def test_a_missing_input_ends_with_a_short_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["team_stats", "--input", str(tmp_path)])
