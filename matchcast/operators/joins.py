@@ -28,7 +28,7 @@ DEFAULT_ROWS_PER_SALT = 20_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 65_536
 
-SALT = "_salt"
+SALT = "_matchcast_salt"
 
 _SAMPLE_ONE_IN = 100
 _ROW_OVERHEAD_BYTES = 32
