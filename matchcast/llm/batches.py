@@ -88,6 +88,20 @@ def text_chunks(batches: Batches, column: int | str) -> Iterator[tuple[pa.Record
             yield chunk, chunk.column(column).cast(pa.string()).fill_null("")
 
 
+def regrouped(batches: Batches, rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of the given size, and a shorter last one."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch)
+        while count >= rows:
+            table = pa.Table.from_batches(waiting)
+            yield table[:rows]
+            waiting, count = table[rows:].to_batches(), count - rows
+    if count:
+        yield pa.Table.from_batches(waiting)
+
+
 def spans(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
     """Cut items into consecutive runs that exceed `limit` by at most their last item."""
     windows = offsets_of(sizes)[:-1] // limit

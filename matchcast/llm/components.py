@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.llm.batches import map_groups, scramble
+from matchcast.llm.batches import Batches, map_batches, regrouped, scramble
 from matchcast.operators.joins import salted_join
 from matchcast.sources.scratch import materialize, materialize_measured
 
@@ -18,7 +18,7 @@ LINKS_PER_PART = 500_000
 def connected_components(links: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """Give every `node` among the ends `a` and `b` a `group`, shared by all that it can reach.
 
-    Links are dealt into parts by hash, so a hub is spread like any other node. Each part reduces
+    Links are cut into parts as they lie, so a hub is spread like any other node. Each part reduces
     its own components to one root, drawn anew in every step. Roots that share a node are linked,
     and that smaller graph is treated alike until no link is left.
     """
@@ -26,8 +26,7 @@ def connected_components(links: DataFrame, links_per_part: int = LINKS_PER_PART)
     for step in count():
         links, measured = materialize_measured(links.select("a", "b"), rows=F.count("*"))
         parts = max(1, math.ceil(measured["rows"] / links_per_part))
-        dealt = links.withColumn("part", F.pmod(F.xxhash64("a", "b", F.lit(step)), F.lit(parts)))
-        stars = materialize(_stars(dealt, step))
+        stars = materialize(_stars(links.coalesce(parts), links_per_part, step))
         if parts == 1:
             break
         chosen = materialize(stars.groupBy("node").agg(F.min_by("group", "draw").alias("chosen")))
@@ -54,15 +53,16 @@ def smallest_reachable(first: np.ndarray, second: np.ndarray, nodes: int) -> np.
     return roots
 
 
-def _stars(dealt: DataFrame, step: int) -> DataFrame:
+def _stars(links: DataFrame, links_per_part: int, step: int) -> DataFrame:
     """Each `node` of each part with its root there, the `group` with the smallest `draw`."""
 
-    def contract(links: pa.Table) -> pa.Table:
-        ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
-        drawn = scramble(scramble(ends.view(np.uint64)) + step).view(np.int64)
-        draws, first_seen, places = np.unique(drawn, return_index=True, return_inverse=True)
-        roots = smallest_reachable(*np.split(places, 2), len(draws))
-        nodes = ends[first_seen]
-        return pa.table({"node": nodes, "group": nodes[roots], "draw": draws[roots]})
+    def contract(batches: Batches) -> Batches:
+        for part in regrouped(batches, links_per_part):
+            ends = np.concatenate([part["a"].to_numpy(), part["b"].to_numpy()])
+            drawn = scramble(scramble(ends.view(np.uint64)) + step).view(np.int64)
+            draws, first_seen, places = np.unique(drawn, return_index=True, return_inverse=True)
+            roots = smallest_reachable(*np.split(places, 2), len(draws))
+            nodes = ends[first_seen]
+            yield pa.record_batch({"node": nodes, "group": nodes[roots], "draw": draws[roots]})
 
-    return map_groups(dealt, "part", contract, "node long, group long, draw long")
+    return map_batches(links, contract, "node long, group long, draw long")

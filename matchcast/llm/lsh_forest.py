@@ -9,14 +9,13 @@ A label is kept as two numbers: `root`, a hash of the tree and the first `ROOT_D
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.llm.batches import Batches, map_batches, scramble
+from matchcast.llm.batches import Batches, map_batches, regrouped, scramble
 from matchcast.llm.shingles import min_hashes
 from matchcast.sources.scratch import materialize
 
@@ -58,7 +57,7 @@ def search_forest(nodes: DataFrame, leaf_size: int) -> tuple[DataFrame, DataFram
     ordered = entries.toDF("node", "root", "tail").orderBy("root", "tail", "node")
 
     def walk(batches: Batches) -> Batches:
-        for rows in _regrouped(batches):
+        for rows in regrouped(batches, _ROWS_PER_PASS):
             yield from _neighbours(*(column.to_numpy() for column in rows.columns), leaf_size)
 
     found = materialize(map_batches(ordered, walk, "node long, other long, depth long"))
@@ -97,15 +96,3 @@ def _neighbours(nodes: np.ndarray, roots: np.ndarray, tails: np.ndarray, leaf_si
         rows = np.flatnonzero(leaves[:-gap] == leaves[gap:] if gap else depths > ROOT_DEPTH)
         pairs = {"node": nodes[rows], "other": nodes[rows + gap], "depth": depths[rows]}
         yield pa.record_batch(pairs)
-
-
-def _regrouped(batches: Batches) -> Iterator[pa.Table]:
-    waiting, rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        rows += len(batch)
-        if rows >= _ROWS_PER_PASS:
-            yield pa.Table.from_batches(waiting)
-            waiting, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(waiting)

@@ -9,7 +9,6 @@ import uuid
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,9 +117,11 @@ def _with_keepers(docs: DataFrame, settings: DuplicateSettings, key: str, text:
         )
     )
     firsts = grouped.groupBy("group").agg(F.min("first").alias("keeper"))
-    by_digest = salted_join(grouped, firsts, {"group": "group"}, "digest").selectExpr(
-        "hex(digest) AS set", "keeper.doc_id AS keeper_id", "keeper.identity AS keeper_identity"
+    keepers = Lookup.of(
+        firsts.selectExpr("group", "keeper.doc_id keeper_id", "keeper.identity keeper_identity")
     )
+    by_digest = keepers.attach(grouped, {"group": "group"}, "digest")
+    by_digest = by_digest.select(F.hex("digest").alias("set"), "keeper_id", "keeper_identity")
     placed = Lookup.of(by_digest).attach(sketches, {"set": F.hex("digest")}, "identity")
     found = F.struct(F.col("keeper_id").alias("doc_id"), F.col("keeper_identity").alias("identity"))
     keeper = F.when(F.isnull("keeper_identity"), F.struct("doc_id", "identity")).otherwise(found)

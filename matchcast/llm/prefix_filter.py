@@ -11,12 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.operators.joins import salted_join
+from matchcast.operators.joins import Lookup
 from matchcast.sources.scratch import materialize
 
 BITMAP_WORDS = 16
 
 _ENTRIES_PER_SALT = 1_000
+_BY_MEMBER = {"member": "member"}
 
 
 def parity_bitmap(members: np.ndarray) -> np.ndarray:
@@ -42,7 +43,7 @@ class PrefixIndex:
         size = F.size("members").cast("long").alias("size")
         members = sets.select("node", size, F.explode("members").alias("member"))
         shared = members.groupBy("member").agg(F.count("*").alias("holders")).where("holders > 1")
-        ranked = salted_join(members, shared, {"member": "member"}, "node", "inner")
+        ranked = Lookup.of(shared).attach(members, _BY_MEMBER, "node", "inner")
         rarest_first = F.sort_array(F.collect_list(F.struct("holders", "member")))["member"]
         ordered = ranked.groupBy("node", "size").agg(rarest_first.alias("shared"))
 
@@ -63,7 +64,7 @@ class PrefixIndex:
         hubs = self._entries.groupBy("member").agg(
             F.count("*").alias("held"), plainest.alias("hub")
         )
-        offers = salted_join(self._entries, hubs, {"member": "member"}, "node", "inner")
+        offers = Lookup.of(hubs.where("held > 1")).attach(self._entries, _BY_MEMBER, "node")
         best = F.max(F.struct("held", "hub"))["hub"]
         chosen = offers.where("hub != node").groupBy("node").agg(best.alias("hub"))
         return chosen.selectExpr("least(node, hub) AS a", "greatest(node, hub) AS b")
@@ -86,9 +87,9 @@ class PrefixIndex:
             F.min("smallest").alias("smallest"),
             F.ceil(F.sum("held") / _ENTRIES_PER_SALT).alias("salts"),
         )
-        entries = salted_join(
-            entries, contested.where("groups > 1"), {"member": "member"}, "node", "inner"
-        ).where(is_enough(F.col("rest"), F.col("size") + F.col("smallest"), self._similarity))
+        entries = Lookup.of(contested.where("groups > 1")).attach(entries, _BY_MEMBER, "node")
+        has_a_chance = is_enough(F.col("rest"), F.col("size") + F.col("smallest"), self._similarity)
+        entries = entries.where(has_a_chance)
 
         held = entries.withColumn("salt", F.pmod(F.xxhash64("node"), "salts")).alias("held")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
