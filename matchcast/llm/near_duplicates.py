@@ -79,12 +79,15 @@ def drop_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each group of `find_near_duplicates`, with all its columns unchanged."""
+    """Exactly one row of each group of `find_near_duplicates`, with all its columns unchanged.
+
+    Rows that agree in key and text are interchangeable, and any one of them may be the one to stay.
+    """
     hidden = f"_identity_{uuid.uuid4().hex[:8]}"
     keepers = _with_keepers(docs, settings, key, text).where("identity = keeper.identity")
-    rows = docs.withColumn(hidden, _identity(key, text))
-    kept = rows.join(keepers.select(F.col("identity").alias(hidden)).distinct(), hidden, "semi")
-    return kept.dropDuplicates([hidden]).drop(hidden)
+    rows = docs.withColumn(hidden, _identity(key, text)).dropDuplicates([hidden])
+    kept = keepers.select(F.col("identity").alias(hidden)).distinct()
+    return rows.join(kept, hidden, "semi").drop(hidden)
 
 
 def _identity(key: str, text: str) -> Column:
