@@ -1,17 +1,19 @@
 """Approximate nearest neighbours by inner product, in an inverted file of rotated vectors.
 
-Every vector joins the list of its nearest centroid, and lists are cut into cells of bounded size.
-Queries travel in packs to the cells of the lists that they probe, where `vector_scan` abandons most
-candidates after a part of their dimensions. The number of probes is set by brute force on a sample
-of the queries, so recall holds whatever the shape of the data.
+Every vector joins the list of its nearest centroid, and the lists, laid end to end, are cut into
+cells of equal size. A query travels once to each cell with a list that it probes, where
+`vector_scan` abandons most candidates after a part of their dimensions. The number of probes is set
+by brute force on a sample of the queries, so recall holds whatever the shape of the data.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ logger = logging.getLogger(__name__)
 
 _HIT_FIELDS = "query_id long, vec_id long, score double"
 _RESULT_FIELDS = "query_id long, rank int, vec_id long, score double, sample_recall double"
+_VISIT_FIELDS = (
+    "cell long, first long, query_ids binary, query_vectors binary, query_blocks binary, "
+    "floors binary, probed binary"
+)
 _NUMBERS_PER_CHUNK = 2_000_000
 _KMEANS_STEPS = 10
 _FIRST_WAVE_SHARE = 1 / 32
@@ -38,7 +44,7 @@ class IndexSettings:
 
     sample_rows: int = 32_768
     max_lists: int = 4_096
-    cell_rows: int = 2_048
+    cell_rows: int = 4_096
     block_dims: int = 16
     seed: int = SEED
 
@@ -57,11 +63,12 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored table of `cells`, where list `i` has those from `first_cells[i]` to the next's."""
+    """A stored table of `cells`, each with `cell_rows` places. List `i` begins at `starts[i]`."""
 
     cells: DataFrame
     centroids: np.ndarray
-    first_cells: np.ndarray
+    starts: np.ndarray
+    cell_rows: int
     rotation: Rotation
 
     @classmethod
@@ -95,20 +102,20 @@ class VectorIndex:
 
         fields = "id long, vector array<double>, list long"
         listed = materialize(map_batches(vectors, assign, fields))
-        parts = np.zeros(len(centroids), np.int64)
+        sizes = np.zeros(len(centroids), np.int64)
         for number, members in listed.groupBy("list").count().collect():
-            parts[number] = math.ceil(members / settings.cell_rows)
-        first_cells = offsets_of(parts)
+            sizes[number] = members
+        starts = offsets_of(sizes)
 
         def pack(members: pa.Table) -> pa.Table:
-            members = members.sort_by("id")
+            members = members.sort_by([("list", "ascending"), ("id", "ascending")])
             packed = rotation.pack(members["id"].to_numpy(), _matrix(members["vector"], dims))
-            place = members.select(["cell", "list"]).slice(0, 1).to_pylist()[0]
+            place = {"cell": members["cell"][0].as_py(), "lists": members["list"].to_numpy()}
             return pa.Table.from_pylist([place | packed.to_row()])
 
-        placed = listed.withColumn("cell", _cell_of(first_cells))
-        cells = map_groups(placed, "cell", pack, f"cell long, list long, {PACK_FIELDS}")
-        return cls(materialize(cells), centroids, first_cells, rotation)
+        placed = listed.withColumn("cell", _cell_of(starts, settings.cell_rows))
+        cells = map_groups(placed, "cell", pack, f"cell long, lists array<long>, {PACK_FIELDS}")
+        return cls(materialize(cells), centroids, starts, settings.cell_rows, rotation)
 
     def search(
         self,
@@ -167,14 +174,15 @@ class VectorIndex:
 
         def compare(batches: Batches) -> Batches:
             for row in _single_rows(batches):
-                cell = rotation.unpack(row)
+                cell, lists = rotation.unpack(row), row["lists"].flatten()
                 step = max(1, _NUMBERS_PER_CHUNK // cell.vectors.size)
                 for start in range(0, len(queries.ids), step):
                     hits = brute_force(queries.take(slice(start, start + step)), cell, k).to_batch()
-                    yield hits.append_column("list", pa.repeat(row["list"][0], len(hits)))
+                    places = pc.index_in(hits["vec_id"], pa.array(cell.ids))
+                    yield hits.append_column("list", lists.take(places))
 
         truth = _best(map_batches(self.cells, compare, f"{_HIT_FIELDS}, list long"), k).toArrow()
-        probe_of = _probe_order(matrix, self.centroids, self.first_cells).argsort(axis=1)
+        probe_of = _probe_order(matrix, self.centroids, self.starts).argsort(axis=1)
         asked = np.searchsorted(queries.ids, truth["query_id"].to_numpy())
         return truth.append_column("probe", pa.array(probe_of[asked, truth["list"].to_numpy()]))
 
@@ -182,32 +190,36 @@ class VectorIndex:
         self, queries: DataFrame, probes: slice, k: int, settings: SearchSettings
     ) -> DataFrame:
         """The hits of each query in a range of its nearest lists."""
-        spark, rotation = queries.sparkSession, self.rotation
+        spark, rotation, cell_rows = queries.sparkSession, self.rotation, self.cell_rows
         shares = rotation.critical_shares(settings.significance)
-        shared = spark.sparkContext.broadcast((self.centroids, self.first_cells))
+        shared = spark.sparkContext.broadcast((self.centroids, self.starts))
 
         def route(batches: Batches) -> Batches:
-            centroids, first_cells = shared.value
+            centroids, starts = shared.value
             for chunk, matrix in _vector_chunks(batches, centroids.shape):
                 packed = rotation.pack(chunk["id"].to_numpy(), matrix)
                 floors = chunk["floor"].fill_null(-np.inf).to_numpy()
                 probed = np.zeros((len(matrix), len(centroids)), bool)
-                chosen = _probe_order(matrix, centroids, first_cells)[:, probes]
+                chosen = _probe_order(matrix, centroids, starts)[:, probes]
                 np.put_along_axis(probed, chosen, True, axis=1)
-                for number in np.flatnonzero(probed.any(axis=0)):
-                    visitors = probed[:, number]
-                    row = _as_visitors(packed.take(visitors), floors[visitors])
-                    for cell in range(first_cells[number], first_cells[number + 1]):
-                        yield pa.RecordBatch.from_pylist([{"cell": cell, **row}])
+                for cell, first, columns in _cells_with_columns(probed, starts, cell_rows):
+                    if (going := columns.any(axis=1)).any():
+                        row = _as_visitors(packed.take(going), floors[going], columns[going])
+                        yield pa.RecordBatch.from_pylist([{"cell": cell, "first": first, **row}])
 
         def visit(batches: Batches) -> Batches:
             for row in _single_rows(batches):
                 visitors, cell = rotation.unpack(row, "query_"), rotation.unpack(row)
                 floors = np.frombuffer(row["floors"][0].as_buffer())
-                yield scan(visitors, floors, cell, shares, k).to_batch()
-
-        fields = ", ".join(f"query_{name} binary" for name in Pack._fields)
-        visits = map_batches(queries, route, f"cell long, {fields}, floors binary")
+                probed = np.frombuffer(row["probed"][0].as_buffer(), bool).reshape(len(floors), -1)
+                columns = row["lists"].flatten().to_numpy() - row["first"][0].as_py()
+                lists = (
+                    (np.flatnonzero(probed[:, column]), cell.take(columns == column))
+                    for column in np.unique(columns)
+                )
+                yield scan(visitors, floors, lists, shares, k).to_batch()
+
+        visits = map_batches(queries, route, _VISIT_FIELDS)
         # Scans cost far more than their bytes suggest, so the full width is asked for outright.
         visits = visits.repartition(shuffle_tasks(spark), "cell")
         return map_batches(visits.join(self.cells.hint("merge"), "cell"), visit, _HIT_FIELDS)
@@ -228,16 +240,28 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _cell_of(first_cells: np.ndarray) -> Column:
-    """Deal a list's rows over its cells by their place in storage, so that copies spread too."""
-    bounds = F.lit(first_cells)
+def _cell_of(starts: np.ndarray, cell_rows: int) -> Column:
+    """Deal a list's rows over its places by where they are stored, so that copies spread too."""
+    bounds = F.lit(starts)
     first, following = F.get(bounds, F.col("list")), F.get(bounds, F.col("list") + 1)
-    return first + F.pmod(F.xxhash64("id", "_metadata.row_index"), following - first)
+    place = first + F.pmod(F.xxhash64("id", "_metadata.row_index"), following - first)
+    return F.floor(place / cell_rows)
+
+
+def _cells_with_columns(
+    per_list: np.ndarray, starts: np.ndarray, cell_rows: int
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each cell with its first list, and the columns of `per_list` for all the lists in it."""
+    places = np.arange(0, starts[-1], cell_rows)
+    firsts = np.searchsorted(starts, places, side="right") - 1
+    ends = np.searchsorted(starts, places + cell_rows)
+    for cell, (first, end) in enumerate(zip(firsts.tolist(), ends.tolist(), strict=True)):
+        yield cell, first, per_list[:, first:end]
 
 
-def _probe_order(matrix: np.ndarray, centroids: np.ndarray, first_cells: np.ndarray) -> np.ndarray:
+def _probe_order(matrix: np.ndarray, centroids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each query, the lists from the most promising to the least, empty ones last."""
-    promise = np.where(np.diff(first_cells) > 0, matrix @ centroids.T, -np.inf)
+    promise = np.where(np.diff(starts) > 0, matrix @ centroids.T, -np.inf)
     return np.argsort(-promise, axis=1, kind="stable")
 
 
@@ -262,7 +286,9 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
     return matrix
 
 
-def _vector_chunks(batches: Batches, centroid_shape: tuple[int, int]):
+def _vector_chunks(
+    batches: Batches, centroid_shape: tuple[int, int]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     step = max(1, _NUMBERS_PER_CHUNK // max(centroid_shape))
     for batch in batches:
         for start in range(0, len(batch), step):
@@ -274,6 +300,6 @@ def _single_rows(batches: Batches) -> Batches:
     return (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
 
 
-def _as_visitors(queries: Pack, floors: np.ndarray) -> dict[str, bytes]:
+def _as_visitors(queries: Pack, floors: np.ndarray, probed: np.ndarray) -> dict[str, bytes]:
     cells = {f"query_{name}": content for name, content in queries.to_row().items()}
-    return cells | {"floors": floors.tobytes()}
+    return cells | {"floors": floors.tobytes(), "probed": probed.tobytes()}

@@ -7,6 +7,7 @@ approximate nearest neighbor search: with reliable and efficient distance compar
 2023).
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -104,12 +105,29 @@ class Rotation:
         return [*shares, 1.0]
 
 
-def scan(queries: Pack, floors: np.ndarray, cell: Pack, shares: list[float], k: int) -> Hits:
-    """Each query's best `k` vectors of the cell among those that score at least its floor."""
-    step = max(1, _NUMBERS_PER_TILE // (_TILE_VECTORS * cell.vectors.shape[1]))
-    parts = [slice(start, start + step) for start in range(0, len(floors), step)]
-    found = [_scan_tiles(queries.take(at), floors[at].copy(), cell, shares, k) for at in parts]
-    return Hits(*map(np.concatenate, zip(*found, strict=True)))
+def scan(
+    queries: Pack,
+    floors: np.ndarray,
+    lists: Iterable[tuple[np.ndarray, Pack]],
+    shares: list[float],
+    k: int,
+) -> Hits:
+    """Each query's best `k` vectors among those that score at least its floor.
+
+    `lists` has, for each list, the rows of the queries that probe it and its vectors.
+    """
+    floors, best = floors.copy(), Hits.none()
+    for asking, members in lists:
+        for visitors, tile in _tiles(asking, members):
+            rows, columns = survivors(queries.take(visitors), floors[visitors], tile, shares)
+            rows = visitors[rows]
+            scores = inner_products(queries.vectors[rows], tile.vectors[columns])
+            good = (scores >= floors[rows]) & (queries.ids[rows] != tile.ids[columns])
+            best = best.merged(Hits(rows[good], tile.ids[columns[good]], scores[good]), k)
+            # With k hits a query raises its floor, which sharpens the tests that follow.
+            last = places_in_runs(best.query_id) == k - 1
+            floors[best.query_id[last]] = best.score[last]
+    return best._replace(query_id=queries.ids[best.query_id])
 
 
 def survivors(
@@ -158,15 +176,9 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / norms(vectors)[:, None]
 
 
-def _scan_tiles(queries: Pack, floors: np.ndarray, cell: Pack, shares: list[float], k: int) -> Hits:
-    best = Hits.none()
-    for start in range(0, len(cell.ids), _TILE_VECTORS):
-        tile = cell.take(slice(start, start + _TILE_VECTORS))
-        rows, columns = survivors(queries, floors, tile, shares)
-        scores = inner_products(queries.vectors[rows], tile.vectors[columns])
-        good = (scores >= floors[rows]) & (queries.ids[rows] != tile.ids[columns])
-        best = best.merged(Hits(rows[good], tile.ids[columns[good]], scores[good]), k)
-        # A full list raises its query's floor, which sharpens the tests on the following tiles.
-        last = places_in_runs(best.query_id) == k - 1
-        floors[best.query_id[last]] = best.score[last]
-    return best._replace(query_id=queries.ids[best.query_id])
+def _tiles(asking: np.ndarray, members: Pack) -> Iterator[tuple[np.ndarray, Pack]]:
+    """Some queries and some vectors at a time, so few that all their pairs could be scored."""
+    step = max(1, _NUMBERS_PER_TILE // (_TILE_VECTORS * members.vectors.shape[1]))
+    for start in range(0, len(members.ids), _TILE_VECTORS):
+        for first in range(0, len(asking), step):
+            yield asking[first : first + step], members.take(slice(start, start + _TILE_VECTORS))
