@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from matchcast.llm.shipping import ship_package
 
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 2 * 1024 * 1024
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -86,6 +86,8 @@ def text_chunks(batches: Batches, column: int | str) -> Iterator[tuple[pa.Record
         for start, stop in spans(sizes, CHUNK_BYTES):
             chunk = batch.slice(start, stop - start)
             yield chunk, chunk.column(column).cast(pa.string()).fill_null("")
+            # Arrow would otherwise hold on to the largest working set that it ever had.
+            pa.default_memory_pool().release_unused()
 
 
 def regrouped(batches: Batches, rows: int) -> Iterator[pa.Table]:

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of columns, with the ids of the `tokenizers` library."""
 
 import json
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from matchcast.errors import InputError
 from matchcast.llm.batches import Words, annotate, bytes_of, list_sizes, lists_of
 from matchcast.llm.merge_table import MergeTable
-from matchcast.llm.shipping import ship_package
+from matchcast.llm.shipping import per_worker
 from matchcast.llm.word_cache import WordCache
 
 # How byte-level tokenizers split text into the pieces that merges stay within.
@@ -27,6 +27,9 @@ _FIRST_UNSETTLED = chr(0x530)
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_STAND_IN = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 256))
 
+# The merge table and its automaton take about twice as much again.
+_CACHE_BYTES = 32 * 1024 * 1024
+
 _MAY_END_WHITE_SPACE = np.isin(
     np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
 )
@@ -45,10 +48,8 @@ class BytePairCodec:
 
     def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add `ids` for the whole text, in place of a column of that name. Null has no ids."""
-        shared = docs.sparkSession.sparkContext.broadcast(self._definition)
-        return annotate(
-            docs, text, "ids array<int>", lambda texts: [coder_for(shared.value).encode(texts)]
-        )
+        coder = per_worker(docs.sparkSession, Coder, self._definition)
+        return annotate(docs, text, "ids array<int>", lambda texts: [coder().encode(texts)])
 
     def decode(self, rows: DataFrame, ids: str = "ids") -> DataFrame:
         """Add `decoded`, the text of each list of ids, in place of a column of that name.
@@ -56,23 +57,21 @@ class BytePairCodec:
         Null and unknown ids are skipped, a null list gives the empty text, and bytes that are not
         UTF-8 become U+FFFD.
         """
-        ship_package(rows.sparkSession)
-        shared = rows.sparkSession.sparkContext.broadcast(self._definition)
+        coder = per_worker(rows.sparkSession, Coder, self._definition)
 
         @F.arrow_udf("string")
         def decoded(lists: pa.Array) -> pa.Array:
-            return coder_for(shared.value).decode(lists)
+            return coder().decode(lists)
 
         return rows.withColumn("decoded", decoded(F.coalesce(F.array_compact(ids), F.array())))
 
     def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """`encode` and then `decode` in one visit to Python, adding both `ids` and `decoded`."""
-        shared = docs.sparkSession.sparkContext.broadcast(self._definition)
+        coder = per_worker(docs.sparkSession, Coder, self._definition)
 
         def both_ways(texts: pa.Array) -> list[pa.Array]:
-            coder = coder_for(shared.value)
-            ids = coder.encode(texts)
-            return [ids, coder.decode(ids)]
+            ids = coder().encode(texts)
+            return [ids, coder().decode(ids)]
 
         return annotate(docs, text, "ids array<int>, decoded string", both_ways)
 
@@ -89,7 +88,8 @@ class Coder:
         self._around_special = regex.compile(f"({alternatives})")
         self._library_split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._cache = WordCache(
-            lambda words: pa.array(map(self._encode_word, words), pa.list_(pa.int32()))
+            lambda words: pa.array(map(self._encode_word, words), pa.list_(pa.int32())),
+            _CACHE_BYTES,
         )
         contents = {token_id: _raw(name) for name, token_id in parsed["model"]["vocab"].items()}
         contents |= {token_id: name.encode() for name, token_id in self._special.items()}
@@ -128,12 +128,6 @@ class Coder:
         return ids
 
 
-@lru_cache(1)
-def coder_for(definition: str) -> Coder:
-    """The worker's coder for a definition, built on first use."""
-    return Coder(definition)
-
-
 def _split_before_spaces(texts: pa.Array) -> Words:
     """Cut where a space or line break follows something visible, which no piece reaches across."""
     content, offsets = bytes_of(texts)

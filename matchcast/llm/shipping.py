@@ -1,9 +1,12 @@
-"""Making this package importable in tasks on clusters where it is not installed."""
+"""Getting this package, and objects that are costly to build, to the Python workers."""
 
 import io
 import threading
 import zipfile
+from collections.abc import Callable
+from functools import cached_property, partial
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +18,8 @@ _ARCHIVE = "matchcast-sources.zip"
 _lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
+T = TypeVar("T")
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send the sources to the executors, once per application, unless they came as an archive."""
@@ -29,6 +34,26 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
+    """A function for tasks that gives their worker's own `build(*arguments)`.
+
+    The object lives in a broadcast value, so a worker keeps it from task to task, and lets it go
+    with the first task that has no use for it.
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(_Lazy(partial(build, *arguments)))
+    return lambda: shared.value.built
+
+
+class _Lazy:
+    def __init__(self, build: Callable):
+        self._build = build
+
+    @cached_property
+    def built(self):
+        return self._build()
+
+
 def _archive() -> bytes:
     package, content = Path(matchcast.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -16,7 +16,6 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -39,6 +38,7 @@ from matchcast.llm.batches import (
     text_chunks,
     text_or_empty,
 )
+from matchcast.llm.shipping import per_worker
 from matchcast.llm.word_cache import WordCache
 from matchcast.session import shuffle_tasks
 from matchcast.sources import files
@@ -84,12 +84,12 @@ def write_token_files(
         raise InputError(f"the end id must be from 0 to {2**31 - 1}, not {end_id}")
     spark = docs.sparkSession
     location = files.qualified(spark, files.child(folder, PARTS))
-    shared = spark.sparkContext.broadcast(definition)
+    encoder = per_worker(spark, Encoder, definition)
 
     def write_part(batches: Batches) -> Batches:
         chunks = text_chunks(batches, "text")
         if first := next(chunks, None):
-            entry = _write_part(chain([first], chunks), location, encoder_for(shared.value), end_id)
+            entry = _write_part(chain([first], chunks), location, encoder(), end_id)
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), **entry}])
 
     rows = docs.select(F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text"))
@@ -158,12 +158,6 @@ class Encoder:
         return lists_of(ids[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1)
 
 
-@lru_cache(1)
-def encoder_for(definition: str) -> Encoder:
-    """The worker's encoder for a definition, built on first use."""
-    return Encoder(definition)
-
-
 def _word_divider(parsed: dict) -> str | None:
     """A special token to put between words, if the tokenizer is known to treat each word alone."""
     normalizer, splitter = parsed.get("normalizer"), parsed.get("pre_tokenizer") or {}

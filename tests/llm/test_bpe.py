@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from matchcast.errors import InputError
 from matchcast.llm.batches import split_words
-from matchcast.llm.bpe import BytePairCodec, coder_for
+from matchcast.llm.bpe import BytePairCodec, Coder
 from matchcast.llm.merge_table import MergeTable
 from matchcast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from matchcast.llm.tokenizer_files import read_definition
@@ -31,6 +31,11 @@ def library(definition):
     return Tokenizer.from_str(definition)
 
 
+@pytest.fixture(scope="module")
+def coder(definition):
+    return Coder(definition)
+
+
 def merged_plainly(piece, merges):
     parts = [bytes([byte]) for byte in piece]
     while ranked := [(merges.index(p), at) for at, p in enumerate(pairwise(parts)) if p in merges]:
@@ -56,18 +61,18 @@ def test_prefix_tables_equal_plain_merging_for_random_vocabularies(seed):
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=10).map("".join))
-def test_any_text_gets_the_librarys_ids_and_comes_back(definition, library, text):
-    coder, texts = coder_for(definition), ["start", text, "", text]
+def test_any_text_gets_the_librarys_ids_and_comes_back(coder, library, text):
+    texts = ["start", text, "", text]
     ids = coder.encode(pa.array(texts)[1:])
     assert ids.to_pylist() == [library.encode(text).ids for text in texts[1:]]
     assert coder.decode(ids).to_pylist() == texts[1:]
 
 
-def test_every_character_splits_as_in_the_library(definition, library):
+def test_every_character_splits_as_in_the_library(coder, library):
     points = [*range(0x3100), *range(0xA700, 0xAC00), *range(0x10000, 0x12000)]
     texts = [f"a{chr(point)}'s {chr(point)} \n1{chr(point)}." for point in points]
     expected = [encoding.ids for encoding in library.encode_batch(texts)]
-    assert coder_for(definition).encode(pa.array(texts)).to_pylist() == expected
+    assert coder.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_columns_of_odd_long_and_repeated_texts(spark, definition, library):
