@@ -30,10 +30,11 @@ logger = logging.getLogger(__name__)
 _HIT_FIELDS = "query_id long, vec_id long, score double"
 _RESULT_FIELDS = "query_id long, rank int, vec_id long, score double, sample_recall double"
 _VISIT_FIELDS = (
-    "cell long, first long, query_ids binary, query_vectors binary, query_blocks binary, "
+    "cell int, first long, query_ids binary, query_vectors binary, query_blocks binary, "
     "floors binary, probed binary"
 )
 _NUMBERS_PER_CHUNK = 2_000_000
+_ROWS_PER_CHUNK = 1_024
 _KMEANS_STEPS = 10
 _FIRST_WAVE_SHARE = 1 / 32
 
@@ -110,11 +111,11 @@ class VectorIndex:
         def pack(members: pa.Table) -> pa.Table:
             members = members.sort_by([("list", "ascending"), ("id", "ascending")])
             packed = rotation.pack(members["id"].to_numpy(), _matrix(members["vector"], dims))
-            place = {"cell": members["cell"][0].as_py(), "lists": members["list"].to_numpy()}
+            place = {"cell": members["cell"][0], "lists": members["list"].to_numpy()}
             return pa.Table.from_pylist([place | packed.to_row()])
 
         placed = listed.withColumn("cell", _cell_of(starts, settings.cell_rows))
-        cells = map_groups(placed, "cell", pack, f"cell long, lists array<long>, {PACK_FIELDS}")
+        cells = map_groups(placed, "cell", pack, f"cell int, lists array<long>, {PACK_FIELDS}")
         return cls(materialize(cells), centroids, starts, settings.cell_rows, rotation)
 
     def search(
@@ -205,7 +206,8 @@ class VectorIndex:
                 for cell, first, columns in _cells_with_columns(probed, starts, cell_rows):
                     if (going := columns.any(axis=1)).any():
                         row = _as_visitors(packed.take(going), floors[going], columns[going])
-                        yield pa.RecordBatch.from_pylist([{"cell": cell, "first": first, **row}])
+                        row = {"cell": np.int32(cell), "first": first, **row}
+                        yield pa.RecordBatch.from_pylist([row])
 
         def visit(batches: Batches) -> Batches:
             for row in _single_rows(batches):
@@ -220,9 +222,11 @@ class VectorIndex:
                 yield scan(visitors, floors, lists, shares, k).to_batch()
 
         visits = map_batches(queries, route, _VISIT_FIELDS)
-        # Scans cost far more than their bytes suggest, so the full width is asked for outright.
-        visits = visits.repartition(shuffle_tasks(spark), "cell")
-        return map_batches(visits.join(self.cells.hint("merge"), "cell"), visit, _HIT_FIELDS)
+        # Scans cost far more than their bytes suggest, so cells are dealt in turn to all tasks.
+        visits, cells = (
+            side.repartitionById(shuffle_tasks(spark), "cell") for side in (visits, self.cells)
+        )
+        return map_batches(visits.join(cells.hint("merge"), "cell"), visit, _HIT_FIELDS)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -245,7 +249,7 @@ def _cell_of(starts: np.ndarray, cell_rows: int) -> Column:
     bounds = F.lit(starts)
     first, following = F.get(bounds, F.col("list")), F.get(bounds, F.col("list") + 1)
     place = first + F.pmod(F.xxhash64("id", "_metadata.row_index"), following - first)
-    return F.floor(place / cell_rows)
+    return F.floor(place / cell_rows).cast("int")
 
 
 def _cells_with_columns(
@@ -289,7 +293,7 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
 def _vector_chunks(
     batches: Batches, centroid_shape: tuple[int, int]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    step = max(1, _NUMBERS_PER_CHUNK // max(centroid_shape))
+    step = min(max(1, _NUMBERS_PER_CHUNK // max(centroid_shape)), _ROWS_PER_CHUNK)
     for batch in batches:
         for start in range(0, len(batch), step):
             chunk = batch.slice(start, step)

@@ -20,7 +20,8 @@ PACK_FIELDS = "ids binary, vectors binary, blocks binary"
 
 # Squared distances of unit vectors are summed in single precision. This margin keeps ties alive.
 _ROUNDING_MARGIN = 1e-4
-_TILE_VECTORS = 64
+_TILE_VECTORS = 128
+_SPARSE_SHARE = 0.25
 _NUMBERS_PER_TILE = 2_000_000
 
 
@@ -52,12 +53,14 @@ class Hits(NamedTuple):
         """No pairs."""
         return cls(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
 
-    def merged(self, others: "Hits", k: int) -> "Hits":
-        """Each query's best `k` of both, in order. Ties go to the smaller id."""
-        both = Hits(*map(np.concatenate, zip(self, others, strict=True)))
-        order = np.lexsort((both.vec_id, -both.score, both.query_id))
-        best = order[places_in_runs(both.query_id[order]) < k]
-        return Hits(*(part[best] for part in both))
+    def take(self, rows: np.ndarray) -> "Hits":
+        """Some of the pairs."""
+        return Hits(*(part[rows] for part in self))
+
+    def best(self, k: int) -> "Hits":
+        """Each query's best `k`, in order. Ties go to the smaller id."""
+        order = np.lexsort((self.vec_id, -self.score, self.query_id))
+        return self.take(order[places_in_runs(self.query_id[order]) < k])
 
     def to_batch(self) -> pa.RecordBatch:
         """The pairs as rows."""
@@ -116,18 +119,23 @@ def scan(
 
     `lists` has, for each list, the rows of the queries that probe it and its vectors.
     """
-    floors, best = floors.copy(), Hits.none()
+    # Each query's k best scores so far. The least comes first and is the floor for the next tests.
+    leading = np.repeat(floors[:, None], k, axis=1)
+    found = []
     for asking, members in lists:
         for visitors, tile in _tiles(asking, members):
-            rows, columns = survivors(queries.take(visitors), floors[visitors], tile, shares)
-            rows = visitors[rows]
-            scores = inner_products(queries.vectors[rows], tile.vectors[columns])
-            good = (scores >= floors[rows]) & (queries.ids[rows] != tile.ids[columns])
-            best = best.merged(Hits(rows[good], tile.ids[columns[good]], scores[good]), k)
-            # With k hits a query raises its floor, which sharpens the tests that follow.
-            last = places_in_runs(best.query_id) == k - 1
-            floors[best.query_id[last]] = best.score[last]
-    return best._replace(query_id=queries.ids[best.query_id])
+            pack, floor = queries.take(visitors), leading[visitors, 0]
+            rows, columns = survivors(pack, floor, tile, shares)
+            scores = inner_products(pack.vectors[rows], tile.vectors[columns])
+            good = (scores >= floor[rows]) & (pack.ids[rows] != tile.ids[columns])
+            rows, columns, scores = rows[good], columns[good], scores[good]
+            found.append(Hits(visitors[rows], tile.ids[columns], scores))
+            pooled = np.full((len(visitors), len(tile.ids) + k), -np.inf)
+            pooled[rows, columns], pooled[:, -k:] = scores, leading[visitors]
+            leading[visitors] = np.sort(pooled)[:, -k:]
+    hits = Hits(*map(np.concatenate, zip(Hits.none(), *found, strict=True)))
+    hits = hits.take(hits.score >= leading[hits.query_id, 0])
+    return hits._replace(query_id=queries.ids[hits.query_id]).best(k)
 
 
 def survivors(
@@ -137,11 +145,17 @@ def survivors(
     # An inner product reaches the floor exactly if the two directions are at most this far apart.
     cosines = floors[:, None] / norms(queries.vectors)[:, None] / norms(tile.vectors)
     reach = (2 - 2 * cosines.clip(-1e6, 1e6) + _ROUNDING_MARGIN).astype(np.float32)
-    left, right = queries.blocks[0], tile.blocks[0]
-    partial = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-    rows, columns = np.nonzero(partial <= shares[0] * reach)
+    blocks = zip(queries.blocks, tile.blocks, shares, strict=True)
+    partial, alive = np.zeros_like(reach), np.ones(reach.shape, bool)
+    # While many pairs are left, one product of matrices is cheaper than picking them out.
+    for left, right, share in blocks:
+        partial += (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
+        alive &= partial <= share * reach
+        if np.count_nonzero(alive) <= _SPARSE_SHARE * alive.size:
+            break
+    rows, columns = np.nonzero(alive)
     partial, reach = partial[rows, columns], reach[rows, columns]
-    for left, right, share in zip(queries.blocks[1:], tile.blocks[1:], shares[1:], strict=True):
+    for left, right, share in blocks:
         gaps = left.take(rows, axis=0) - right.take(columns, axis=0)
         partial += np.einsum("ij,ij->i", gaps, gaps)
         alive = np.flatnonzero(partial <= share * reach)
@@ -157,7 +171,7 @@ def brute_force(queries: Pack, cell: Pack, k: int) -> Hits:
     margins = 1e-12 * np.outer(norms(queries.vectors), norms(cell.vectors))
     rows, columns = np.nonzero(others & (products + margins >= floors))
     scores = inner_products(queries.vectors[rows], cell.vectors[columns])
-    return Hits.none().merged(Hits(queries.ids[rows], cell.ids[columns], scores), k)
+    return Hits(queries.ids[rows], cell.ids[columns], scores).best(k)
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
