@@ -32,8 +32,8 @@ STREAMED_TABLES = {
 }
 
 
-def crash_after_writing(table, location):
-    write_table(table, location)
+def crash_after_writing(table, location, partition_by=None):
+    write_table(table, location, partition_by)
     raise ConnectionError("lost the cluster")
 
 
