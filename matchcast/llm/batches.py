@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from matchcast.llm.shipping import ship_package
 
 CHUNK_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -35,8 +36,15 @@ def text_or_empty(name: str) -> Column:
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """Apply a function of this package to the batches of each partition."""
-    ship_package(rows.sparkSession)
+    """Apply a function of this package to the batches of each partition.
+
+    A batch is held several times over outside the JVM's heap, so unless the session has a limit of
+    its own on their size, it is given a low one.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * CHUNK_BYTES))
     return rows.mapInArrow(function, schema)
 
 
@@ -86,8 +94,9 @@ def text_chunks(batches: Batches, column: int | str) -> Iterator[tuple[pa.Record
         for start, stop in spans(sizes, CHUNK_BYTES):
             chunk = batch.slice(start, stop - start)
             yield chunk, chunk.column(column).cast(pa.string()).fill_null("")
-            # Arrow would otherwise hold on to the largest working set that it ever had.
-            pa.default_memory_pool().release_unused()
+        # Both allocators would otherwise hold on to the largest working set that they ever had.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def regrouped(batches: Batches, rows: int) -> Iterator[pa.Table]:
