@@ -1,6 +1,7 @@
 """Cross-parsing against plain substring search, and its accuracy on unseen made-up languages."""
 
 import itertools
+import math
 import random
 
 import pyarrow as pa
@@ -89,7 +90,9 @@ def test_odd_repeated_and_clashing_rows(spark, model):
 
 def test_a_tie_goes_to_the_first_name_and_no_training_gives_no_language(spark):
     twins = documents(spark, [(1, "same text", "b"), (2, "same text", "a")])
-    for labelled, expected in ((twins, ["a", 0.5]), (twins.limit(0), ["und", 0.0])):
+    # Either twin needs one phrase for these six bytes, and a foreign text is allowed four.
+    shared = pytest.approx(1 / (2 + math.exp(-3)))
+    for labelled, expected in ((twins, ["a", shared]), (twins.limit(0), ["und", 0.0])):
         answer = LanguageModel.fit(labelled).predict(pa.array(["same"]))
         assert [column[0].as_py() for column in answer] == expected
     with pytest.raises(InputError, match="over 1 languages"):
