@@ -1,96 +1,128 @@
-"""Row numbers and predecessors in the order of an integer key, for rows too wide to move twice.
+"""Row numbers, predecessors and sorted parts by an integer key, for rows too wide to move twice.
 
-Quantiles of the key fix the ranges in advance, so a row's range follows from its own values. One
-counting pass then tells what lies before each range, and the rows are shuffled once.
+Quantiles of the key fix the ranges in advance, so a row's range follows from its key. One counting
+pass then tells what lies before each range, and the rows are shuffled once.
 """
 
 import json
 import uuid
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchcast.llm.sampling import unit_interval
 from matchcast.session import shuffle_tasks
-from matchcast.sources.scratch import materialize
+from matchcast.sources.scratch import materialize, materialize_measured
 
-# Ranges are dealt to tasks by hash, which evens out only if each task gets several.
+# Ranges are dealt to tasks whole, which evens out only if each task gets several.
 _RANGES_PER_TASK = 8
 _SMALLEST_KEY = -(2**63)
 
+# The low bits of a range's number are left free for the pieces of a hot key at its end.
+_PIECE_BITS = 32
+
 
 class KeyOrder:
     """Rows ordered by `key`, null first, and within one key by a hash of the `tie_break` columns.
 
-    A key that fills several ranges is spread over them by that hash.
+    A key that fills several ranges is cut into as many pieces, even if all its rows are equal.
+    Tables of ranges have a few rows per task whatever the data, so they are safe to broadcast.
     """
 
     def __init__(self, rows: DataFrame, key: str, *tie_break: Column | str):
         mark = uuid.uuid4().hex[:8]
         self._rank, self._range = f"_rank_{mark}", f"_range_{mark}"
         self._extra = f"_extra_{mark}"
-        value = F.coalesce(F.col(key).cast("long"), F.lit(_SMALLEST_KEY))
-        ranked = rows.withColumn(
-            self._rank, F.struct(value.alias("key"), F.xxhash64(*tie_break).alias("tie"))
-        )
-        bounds = _quantiles(rows, value, _RANGES_PER_TASK * shuffle_tasks(rows.sparkSession))
-        self._rows = ranked.withColumn(self._range, _range_of(F.col(self._rank), bounds))
-        sizes = self._rows.groupBy(self._range).agg(
-            F.count("*").alias("rows"), F.max(self._rank).alias("last")
-        )
-        # One row per range, whatever the data, so it is safe to order in one task and broadcast.
-        self._ranges = materialize(sizes.repartition(1))
+        self._tasks = shuffle_tasks(rows.sparkSession)
         self._all_ranges = Window.orderBy(self._range)
 
+        number = F.col(key).cast("long")
+        value = F.coalesce(number, F.lit(_SMALLEST_KEY))
+        rank = F.struct(
+            number.alias("key"),
+            F.xxhash64(*tie_break).alias("tie"),
+            F.lit(0).cast("long").alias("copy"),
+        )
+        bounds, hot = _bounds(rows, value, _RANGES_PER_TASK * self._tasks)
+        self._rows = rows.withColumns({self._rank: rank, self._range: _range_of(value, bounds)})
+        if hot:
+            is_hot = value.isin(*hot)
+            pieces = _cut_into_pieces(self._rows.where(is_hot), sum(hot.values()))
+            self._rows = self._rows.where(~is_hot).union(pieces)
+
     def numbered(self, name: str) -> tuple[DataFrame, int]:
         """The rows with their number from 0 in column `name`, and how many they are."""
-        earlier = F.sum("rows").over(self._all_ranges) - F.col("rows")
-        bases = self._ranges.select(self._range, earlier.alias(self._extra))
+        rows, total = self._with_earlier_rows()
         within = F.row_number().over(Window.partitionBy(self._range).orderBy(self._rank))
-        rows = self._rows.join(F.broadcast(bases), self._range)
-        rows = rows.withColumn(name, F.col(self._extra) + within - 1)
-        total = self._ranges.agg(F.sum("rows")).first()[0] or 0
-        return rows.drop(self._rank, self._range, self._extra), total
+        return self._bare(rows.withColumn(name, F.col(self._extra) + within - 1)), total
+
+    def in_parts(self) -> DataFrame:
+        """The rows in order, within and across partitions of about equal size."""
+        rows, total = self._with_earlier_rows()
+        task = F.expr(f"int({self._extra} * {self._tasks} div {max(total, 1)})")
+        parts = rows.repartitionById(self._tasks, task)
+        return self._bare(parts.sortWithinPartitions(f"{self._rank}.key", f"{self._rank}.tie"))
 
     def with_previous(self, value: str, name: str) -> DataFrame:
         """The rows with their predecessor's `value` in `name`. The first row follows the last."""
+        lasts = self._rows.groupBy(self._range).agg(F.max(self._rank).alias(self._rank))
         following = F.coalesce(
             F.lead(self._range).over(self._all_ranges), F.first(self._range).over(self._all_ranges)
         )
-        handovers = self._ranges.select(
-            F.col("last").alias(self._rank), following.alias(self._extra)
-        )
+        handovers = materialize(lasts.select(self._rank, following.alias(self._extra)))
         # Each range's last row also visits the following range, where it sorts first.
         visitors = self._rows.join(F.broadcast(handovers), self._rank)
         visitors = visitors.withColumn(self._range, F.col(self._extra))
         both = self._rows.unionByName(visitors, allowMissingColumns=True)
         resident = F.col(self._extra).isNull()
         previous = F.lag(value).over(Window.partitionBy(self._range).orderBy(resident, self._rank))
-        rows = both.withColumn(name, previous).where(resident)
+        return self._bare(both.withColumn(name, previous).where(resident))
+
+    def _with_earlier_rows(self) -> tuple[DataFrame, int]:
+        """The rows with the number of rows in earlier ranges, and their total. Reads keys only."""
+        sizes = self._rows.groupBy(self._range).agg(F.count("*").alias("rows"))
+        earlier = F.sum("rows").over(self._all_ranges) - F.col("rows")
+        bases, measured = materialize_measured(
+            sizes.withColumn(self._extra, earlier), total=F.sum("rows")
+        )
+        return self._rows.join(F.broadcast(bases.drop("rows")), self._range), measured["total"] or 0
+
+    def _bare(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self._rank, self._range, self._extra)
 
 
-def _quantiles(rows: DataFrame, value: Column, ranges: int) -> list[int]:
+def _bounds(rows: DataFrame, value: Column, ranges: int) -> tuple[list[int], dict[int, int]]:
+    """The last key of each range, and how many ranges end in each key that fills a whole one."""
     shares = _constant([step / ranges for step in range(1, ranges)], "double")
-    return rows.agg(F.percentile_approx(value, shares, 10 * ranges)).first()[0] or []
+    bounds, total = rows.agg(F.percentile_approx(value, shares, 10 * ranges), F.count("*")).first()
+    # With fewer rows than ranges, a lone row ends several too.
+    hot = {key: ends for key, ends in Counter(bounds).items() if (ends - 1) * total > ranges}
+    return bounds or [], hot
 
 
-def _range_of(rank: Column, bounds: list[int]) -> Column:
-    if not bounds:
-        return F.lit(0)
+def _range_of(value: Column, bounds: list[int]) -> Column:
+    """A binary search for the number of bounds below the value."""
     listed = _constant(bounds, "bigint")
-    strides = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
+    strides = _constant([2**power for power in reversed(range(len(bounds).bit_length()))], "int")
 
-    def leading(holds) -> Column:
-        def advance(count: Column, stride: Column) -> Column:
-            passed = holds(F.try_element_at(listed, count + stride))
-            return F.when(passed, count + stride).otherwise(count)
+    def advance(count: Column, stride: Column) -> Column:
+        passed = F.try_element_at(listed, count + stride) < value
+        return F.when(passed, count + stride).otherwise(count)
 
-        return F.aggregate(strides, F.lit(0), advance)
+    return F.shiftleft(F.aggregate(strides, F.lit(0), advance).cast("long"), _PIECE_BITS)
 
-    below = leading(lambda bound: bound < rank["key"])
-    through = leading(lambda bound: bound <= rank["key"])
-    return below + F.floor((through - below) * unit_interval(rank["tie"])).cast("int")
+
+def _cut_into_pieces(rows: DataFrame, pieces: int) -> DataFrame:
+    """Tell equal rows apart and give them finer ranges. Rank and range are the last two columns.
+
+    Both steps are stored, because a retried task could number or sample the rows differently.
+    """
+    *_, rank, place = names = [f"_{index}" for index in range(len(rows.columns))]
+    told_apart = F.col(rank).withField("copy", F.monotonically_increasing_id())
+    ranked = materialize(rows.toDF(*names).withColumn(rank, told_apart))
+    finer = F.col(place) + 1 + F.spark_partition_id()
+    cut = ranked.repartitionByRange(pieces, rank).withColumn(place, finer)
+    return materialize(cut).toDF(*rows.columns)
 
 
 def _constant(values: list, kind: str) -> Column:

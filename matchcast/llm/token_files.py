@@ -38,6 +38,7 @@ from matchcast.llm.batches import (
     text_chunks,
     text_or_empty,
 )
+from matchcast.llm.ranges import KeyOrder
 from matchcast.llm.shipping import per_worker
 from matchcast.llm.word_cache import WordCache
 from matchcast.session import shuffle_tasks
@@ -93,9 +94,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), **entry}])
 
     rows = docs.select(F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text"))
-    rows = rows.withColumn("tie", F.xxhash64("text"))
-    ranges = rows.repartitionByRange(shuffle_tasks(spark), "key", "tie")
-    parts = map_batches(ranges.sortWithinPartitions("key", "tie"), write_part, _PART_FIELDS)
+    parts = map_batches(KeyOrder(rows, "key", "text").in_parts(), write_part, _PART_FIELDS)
     # The prefix sum runs over one row per task.
     base = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
     return Outputs(spark, folder).write(MANIFEST, parts.withColumn("base", base))

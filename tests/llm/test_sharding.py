@@ -8,7 +8,7 @@ from matchcast.errors import InputError
 from matchcast.llm.ranges import KeyOrder
 from matchcast.llm.sharding import Permutation, assign_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize("size", [*range(20), 255, 256, 257, 10_000])
@@ -56,6 +56,21 @@ def test_a_key_with_most_rows_is_spread_over_tasks(spark, as_on_a_cluster):
     assert before == dict(zip(placed.value, np.roll(placed.value, 1), strict=True))
 
 
+@pytest.mark.parametrize("hot_key", ["3000", "NULL"])
+def test_one_row_repeated_throughout_is_spread_over_tasks(spark, as_on_a_cluster, hot_key):
+    rows = spark.range(6_000).selectExpr(f"if(id % 10 = 1, id, {hot_key}) AS key", "0 AS value")
+    order = KeyOrder(rows, "key", "value")
+    keys = [key for (key,) in rows_of(rows, "key")]
+    counted, chained = order.numbered("number")[0], order.with_previous("key", "before")
+    assert rows_of(counted, "number", "key") == list(enumerate(keys))
+    pairs = zip(keys, [keys[-1], *keys], strict=False)
+    assert_same_rows(rows_of(chained, "key", "before"), pairs)
+    assert [row.key for row in order.in_parts().collect()] == keys
+    for result in (counted, chained, order.in_parts()):
+        tasks = result.selectExpr("*", "spark_partition_id() AS task").toPandas().task
+        assert tasks.value_counts().max() < 3_000
+
+
 def test_written_shards_are_in_the_order_of_their_slots(spark, tmp_path):
     assigned = assign_shards(numbered(spark, map(str, range(500))), 2)
     assert rows_of(write_shards(assigned, str(tmp_path)), *assigned.columns) == rows_of(assigned)

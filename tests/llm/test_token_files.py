@@ -79,6 +79,19 @@ def test_null_and_repeated_keys_are_all_written(spark, tmp_path, definition):
     ]
 
 
+def test_one_row_repeated_throughout_fills_several_parts(
+    spark, tmp_path, definition, as_on_a_cluster
+):
+    docs = documents(spark, [(9, "b"), *[(5, "a")] * 2_000, (1, "a b")])
+    sizes = write_token_files(docs, str(tmp_path), definition, 1).toPandas().documents
+    assert sizes.max() < 800
+    assert rows_of(read_token_files(spark, str(tmp_path)), "start", "key") == [
+        (0, 1),
+        *((start, 5) for start in range(3, 4_003, 2)),
+        (4_003, 9),
+    ]
+
+
 def test_only_the_latest_manifest_counts(spark, tmp_path, definition):
     for texts in (["a", "b"], ["c"], []):
         write_token_files(numbered(spark, texts), str(tmp_path), definition, 1)
