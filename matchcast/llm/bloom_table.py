@@ -77,6 +77,22 @@ def as_text(table: Column) -> Column:
     return F.array_join(F.transform(table, written), ":")
 
 
+def from_text(text: Column) -> Column:
+    """The table that `as_text` wrote."""
+
+    def cell(written: Column) -> Column:
+        fields = F.split(F.when(written == "", "0.0.0").otherwise(written), r"\.")
+        count, keys, checks = (F.conv(fields[place], 16, -10).cast("long") for place in range(3))
+        return _cell(count, keys, F.shiftright(F.shiftleft(checks, 32), 32)).cast(_CELL)
+
+    return F.transform(F.split(text, ":"), cell)
+
+
+def key_count(table: Column) -> Column:
+    """How many keys a table holds."""
+    return (F.aggregate(table["count"], F.lit(0), lambda a, b: a + b) / SECTIONS).cast("int")
+
+
 def _cell(count: Column, keys: Column, checks: Column) -> Column:
     return F.struct(count.alias("count"), keys.alias("keys"), checks.alias("checks"))
 

@@ -8,6 +8,7 @@ Spark expression on one row, so nothing is shuffled and no Python runs in tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.errors import InputError
 from matchcast.llm import bloom_table
 from matchcast.llm.bloom_table import let
 
@@ -16,16 +17,20 @@ WIDTH = 8
 
 _GROWTH = 4
 _RETRIES = 12
-_COMPARISON = ("likeness", "removed", "added", "cells", "old_fingerprint", "new_fingerprint")
 
 
 def paragraph_digests(text: Column) -> Column:
     """The 64-bit digests of the distinct paragraphs. A null or blank text has none."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    digests = F.transform(lines, lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r"))))
+    digests = F.transform(_lines(text), lambda line: F.xxhash64(line))
     return F.array_except(digests, F.array(F.xxhash64(F.lit(""))))
 
 
+def paragraphs_behind(digests: Column, text: Column) -> Column:
+    """The text's distinct paragraphs that have one of the digests, in the text's order."""
+    listed = F.filter(_lines(text), lambda line: F.array_contains(digests, F.xxhash64(line)))
+    return F.array_distinct(listed)
+
+
 def sketch(text: Column) -> Column:
     """A struct of a text's `table`, and the `digests` from which larger tables can be made."""
     return let(
@@ -60,18 +65,7 @@ def difference(old: Column, new: Column) -> Column:
         return F.when(outcome["listed"].isNull(), peeled).otherwise(outcome)
 
     def summary(outcome: Column) -> Column:
-        def digests(count: int) -> Column:
-            own = F.filter(outcome["listed"], lambda single: single["count"] == count)
-            return F.sort_array(own["keys"])
-
-        removed, added, before = digests(1), digests(-1), F.size(old["digests"])
-        shared, either = before - F.size(removed), before + F.size(added)
-        return F.struct(
-            F.when(either == 0, 1.0).otherwise(shared / either).alias("likeness"),
-            removed.alias("removed"),
-            added.alias("added"),
-            (bloom_table.SECTIONS * outcome["width"]).alias("cells"),
-        )
+        return _summary(outcome["listed"], F.size(old["digests"]), outcome["width"])
 
     widths = F.lit([WIDTH * _GROWTH**step for step in range(_RETRIES + 1)])
     untried = F.lit(None).cast(f"struct<listed:{bloom_table.CELLS},width:int>")
@@ -90,5 +84,63 @@ def compare_versions(rows: DataFrame, old: str, new: str) -> DataFrame:
         return changes.withField("new_fingerprint", fingerprint(sketches[1]))
 
     outcome = F.transform(F.array(F.transform(F.array(old, new), sketch)), compared)
-    replaced = [rows[name] for name in rows.columns if name.lower() in _COMPARISON]
-    return rows.select("*", F.inline(outcome)).drop(*replaced)
+    return _with_fields(rows, outcome)
+
+
+def add_fingerprints(docs: DataFrame, text: str = "text", width: int = WIDTH) -> DataFrame:
+    """Add a `fingerprint` to store, in place of a column of that name. Null is the empty text.
+
+    Two of them reveal up to about twice `width` differing paragraphs, however long the texts are.
+    """
+    if width < 1:
+        raise InputError(f"a fingerprint's width must be at least 1, not {width}")
+    table = bloom_table.table_of(paragraph_digests(F.col(text)), F.lit(width))
+    return docs.withColumn("fingerprint", bloom_table.as_text(table))
+
+
+def compare_fingerprints(rows: DataFrame, old: str, new: str) -> DataFrame:
+    """Add the fields of `difference` from two columns of stored fingerprints, without the texts.
+
+    They are null where a fingerprint is null, the widths differ, or too much has changed for the
+    width. Those rows need wider fingerprints. Columns of these names are replaced.
+    """
+
+    def compared(tables: Column) -> Column:
+        before, after = tables[0], tables[1]
+        width = (F.size(before) / bloom_table.SECTIONS).cast("int")
+
+        def summary(listed: Column) -> Column:
+            found = _summary(listed, bloom_table.key_count(before), width)
+            return F.when(listed.isNotNull(), found)
+
+        peeled = bloom_table.peel(bloom_table.subtract(before, after), width)
+        return F.when(F.array_size(before) == F.array_size(after), let(peeled, summary))
+
+    tables = F.transform(F.array(old, new), bloom_table.from_text)
+    return _with_fields(rows, F.transform(F.array(tables), compared))
+
+
+def _lines(text: Column) -> Column:
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    return F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")))
+
+
+def _summary(listed: Column, old_paragraphs: Column, width: Column) -> Column:
+    def digests(count: int) -> Column:
+        return F.sort_array(F.filter(listed, lambda single: single["count"] == count)["keys"])
+
+    removed, added = digests(1), digests(-1)
+    shared, either = old_paragraphs - F.size(removed), old_paragraphs + F.size(added)
+    return F.struct(
+        F.when(either == 0, 1.0).otherwise(shared / either).alias("likeness"),
+        removed.alias("removed"),
+        added.alias("added"),
+        (bloom_table.SECTIONS * width).alias("cells"),
+    )
+
+
+def _with_fields(rows: DataFrame, outcome: Column) -> DataFrame:
+    """Add the fields of an array's only struct, computed once, in place of their namesakes."""
+    extended = rows.select("*", F.inline(outcome))
+    fields = extended.columns[len(rows.columns) :]
+    return extended.drop(*[rows[name] for name in rows.columns if name.lower() in fields])

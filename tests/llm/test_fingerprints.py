@@ -3,8 +3,15 @@
 import random
 
 import xxhash
-
-from matchcast.llm.fingerprints import compare_versions
+from pyspark.sql import functions as F
+
+from matchcast.llm.fingerprints import (
+    add_fingerprints,
+    compare_fingerprints,
+    compare_versions,
+    paragraphs_behind,
+)
+from matchcast.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.support import plan_of
 
@@ -62,3 +69,38 @@ def test_clashing_columns_are_replaced_without_python_or_a_shuffle(spark, capsys
     assert len({name.lower() for name in compared.columns}) == len(compared.columns)
     plan = plan_of(compared, capsys)
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
+
+
+def compare_stored(spark, pairs, old_width, new_width):
+    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], f"n int, {SCHEMA}")
+    for side, width in (("old", old_width), ("new", new_width)):
+        rows = add_fingerprints(rows, side, width).withColumn(side, F.col("fingerprint"))
+    return compare_fingerprints(materialize(rows), "old", "new").orderBy("n").collect()
+
+
+def test_stored_fingerprints_reveal_the_changes_without_the_texts(spark):
+    pairs = [(old, new) for old in ODD_TEXTS for new in ODD_TEXTS]
+    pairs.append((lines(range(5_000)), lines(range(3, 5_002))))
+    for row, texts in zip(compare_stored(spark, pairs, 32, 32), pairs, strict=True):
+        old, new = map(digests, texts)
+        assert (row.removed, row.added) == (sorted(old - new), sorted(new - old))
+        assert row.likeness == (len(old & new) / len(old | new) if old | new else 1.0)
+
+
+def test_fingerprints_too_narrow_unequal_or_missing_give_no_answer(spark):
+    rewritten = [(lines(range(100)), lines(range(50, 150)))]
+    widths = [(8, 8), (128, 256), (128, 128)]
+    found = [compare_stored(spark, rewritten, *pair)[0].likeness for pair in widths]
+    assert found == [None, None, 1 / 3]
+    missing = spark.createDataFrame([(None, "::"), ("::", None), (None, None)], SCHEMA)
+    compared = compare_fingerprints(missing, "old", "new").collect()
+    assert [row.likeness for row in compared] == [None] * 3
+
+
+def test_digests_lead_back_to_their_paragraphs(spark):
+    versions = spark.createDataFrame([("a\nb\n\nc", "z\r\nc\n y\na\nz")], SCHEMA)
+    changes = compare_versions(versions, "old", "new").select(
+        paragraphs_behind(F.col("removed"), F.col("old")),
+        paragraphs_behind(F.col("added"), F.col("new")),
+    )
+    assert tuple(changes.first()) == (["b"], ["z", "y"])
