@@ -87,7 +87,8 @@ def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each page is allowed, by `URL_RULES` or else by the trust that reaches its host."""
-    judged = judge_urls(tables.read(spark, source, tables.PAGES), rule_table(spark, URL_RULES))
+    pages = tables.read(spark, source, tables.PAGES)
+    judged = judge_urls(pages, rule_table(spark, URL_RULES), key="page_id")
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 

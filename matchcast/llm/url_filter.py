@@ -67,6 +67,7 @@ def judge_urls(
     settings: FilterSettings = FilterSettings(),
     url: str = "url",
     html: str = "html",
+    key: str | None = None,
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `trust` and `distrust` to every page.
 
@@ -75,13 +76,15 @@ def judge_urls(
     most of its pages, and a blocked seed if they block most. A page that no rule fits is blocked if
     enough distrust reaches its host, and else allowed, as is one with a null or malformed url. Null
     html has no links, repeated rows are all judged, and columns of the added names are replaced.
+    A `key` column that tells pages apart lets the visits to one hot url spread over tasks.
     """
+    row_id = key or url
     mark = uuid.uuid4().hex[:8]
     host, path = host_of(F.col(url)), path_of(F.col(url))
-    addresses = pages.select(host.alias("host"), path.alias("path"))
+    addresses = pages.select(host.alias("host"), path.alias("path"), F.col(row_id).alias("page"))
     by_host = Lookup.of(_rules_by_host(addresses.select("host").distinct(), rules))
 
-    ruled = by_host.attach(addresses, {"host": "host"}, "path")
+    ruled = by_host.attach(addresses, {"host": "host"}, "page")
     ruling = _winner(F.col("rules"), F.col("verdicts"), F.col("path"))["verdict"]
     majorities = [
         (2 * F.count_if(ruling == verdict) > F.count("*")).cast("double").alias(signal)
@@ -92,7 +95,7 @@ def judge_urls(
 
     known = by_host.table.join(scores, "host", "full")
     hidden = {name: f"_{name}_{mark}" for name in known.columns if name != "host"}
-    rows = Lookup.of(known).renamed(hidden).attach(pages, {"host": host}, url)
+    rows = Lookup.of(known).renamed(hidden).attach(pages, {"host": host}, row_id)
     winner = _winner(F.col(hidden["rules"]), F.col(hidden["verdicts"]), path)
     trust, distrust = (F.coalesce(hidden[signal], F.lit(0.0)) for signal in SIGNALS)
     by_links = F.when(distrust > F.greatest(trust, F.lit(settings.min_distrust)), BLOCK)

@@ -7,6 +7,7 @@ from matchcast.errors import InputError
 from matchcast.llm.link_graph import SIGNALS, WalkSettings, propagate
 from matchcast.llm.queries import URL_RULES
 from matchcast.llm.url_filter import host_links, judge_urls, rule_table
+from matchcast.sources.scratch import materialize
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -56,6 +57,14 @@ def test_links_decide_where_no_rule_fits(spark):
     assert blocked == [("doorway.test", None), ("feeder.test", None), ("spam.test", "spam.test")]
 
 
+def test_visits_to_one_hot_url_are_spread_over_tasks(spark, as_on_a_cluster):
+    pages = spark.createDataFrame([("http://a.test/", None)], SCHEMA)
+    pages = materialize(pages.selectExpr("*", "explode(sequence(1, 8000)) AS visit"))
+    judged = judge_urls(pages, rule_table(spark, [("block", "a.test/")]), key="visit")
+    rows = judged.selectExpr("verdict", "spark_partition_id() AS task").toPandas()
+    assert rows.verdict.tolist() == ["block"] * 8_000 and rows.task.value_counts().max() < 4_000
+
+
 def test_only_anchors_to_other_hosts_are_links(spark):
     html = """<A class=x HREF='HTTP://One.test/a'><a href=//two.test><a href="/local">
         <a data-href="http://no.test"><img src="http://no.test"><a href="http://own.test/">"""
