@@ -26,9 +26,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def table_of(keys: Column, width: Column) -> Column:
     """The table of distinct keys, with `width` cells in each section."""
-    entries = F.transform(keys, lambda key: _cell(F.lit(1), key, F.hash(key)))
     empty = F.array_repeat(_cell(F.lit(0), F.lit(0), F.lit(0)).cast(_CELL), SECTIONS * width)
-    return let(entries, lambda singles: _combined(empty, singles, width, 1))
+    return let(_singles(keys, 1), lambda singles: _combined(empty, singles, width, 1))
 
 
 def subtract(table: Column, other: Column) -> Column:
@@ -39,15 +38,19 @@ def subtract(table: Column, other: Column) -> Column:
 def peel(table: Column, width: Column) -> Column:
     """List a table's keys as cells with a count of 1 or -1, or give null if it is too full."""
 
-    def is_single(cell: Column) -> Column:
-        return (F.abs(cell["count"]) == 1) & (cell["checks"] == F.hash(cell["keys"]))
+    def lone(cells: Column, count: int) -> Column:
+        def is_single(cell: Column) -> Column:
+            return (cell["count"] == count) & (cell["checks"] == F.hash(cell["keys"]))
+
+        # Spark finds distinct numbers by hashing, but distinct structs by comparing all pairs.
+        return _singles(F.array_distinct(F.filter(cells, is_single)["keys"]), count)
 
     def state(cells: Column, found: Column) -> Column:
         return let(
             cells,
             lambda rest: F.struct(
                 rest.alias("cells"),
-                F.array_distinct(F.filter(rest, is_single)).alias("singles"),
+                F.concat(lone(rest, 1), lone(rest, -1)).alias("singles"),
                 found.alias("found"),
             ),
         )
@@ -97,6 +100,10 @@ def _cell(count: Column, keys: Column, checks: Column) -> Column:
     return F.struct(count.alias("count"), keys.alias("keys"), checks.alias("checks"))
 
 
+def _singles(keys: Column, count: int) -> Column:
+    return F.transform(keys, lambda key: _cell(F.lit(count), key, F.hash(key)))
+
+
 def _plus(cell: Column, part: Column, sign: int) -> Column:
     return _cell(
         cell["count"] + sign * part["count"],
@@ -120,11 +127,12 @@ def _combined(table: Column, singles: Column, width: Column, sign: int) -> Colum
         return F.array(*[F.shiftleft(cell, 32) + place + 1 for cell in cells])
 
     def visited(order: Column, marks: Column) -> Column:
-        def add(cell: Column, visit: Column) -> Column:
-            return _plus(cell, singles[visit.bitwiseAND(_LOW_BITS) - 1], sign)
+        def add(cell: Column, place: Column) -> Column:
+            return _plus(cell, singles[order[place].bitwiseAND(_LOW_BITS) - 1], sign)
 
         def updated(cell: Column, index: Column) -> Column:
-            own = F.slice(order, marks[index] + 2, marks[index + 1] - marks[index] - 1)
+            # A slice would copy the whole of `order` for every cell.
+            own = F.sequence(marks[index] + 1, marks[index + 1] - 1)
             untouched = marks[index + 1] == marks[index] + 1
             return F.when(untouched, cell).otherwise(F.aggregate(own, cell, add))
 
