@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.operators.joins import sparse_join
 from matchcast.sources.schemas import RESULT_COLUMNS
 
 
@@ -36,8 +37,7 @@ def apply_feed(matches: DataFrame, feed: DataFrame) -> DataFrame:
     reported = {name: message[name] for name in RESULT_COLUMNS}
     reported["change"] = F.when(F.col("change").isNull(), "inserted").otherwise("updated")
     return (
-        matches.withColumn("change", F.lit("kept"))
-        .join(messages, "match_id", "full")
+        sparse_join(matches.withColumn("change", F.lit("kept")), messages, ["match_id"], "full")
         .where(~message["withdrawn"].eqNullSafe(True))
         .withColumns({name: F.nvl2(message, new, F.col(name)) for name, new in reported.items()})
         .drop("_message")

@@ -3,6 +3,8 @@
 A `Lookup` is measured and broadcast only if it is small. Otherwise, and in `salted_join`, the rows
 of hot keys are dealt out over several salts and only those keys are copied on the other side.
 
+A `Sieve` keeps the rows that have no partner out of a join's shuffle.
+
 Throughout, `row_id` names a column that tells apart the rows of one key.
 """
 
@@ -16,11 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, IntegerType, StringType
 
+from matchcast.session import shuffle_tasks
 from matchcast.sources.scratch import materialize_measured
 
 BROADCAST_SETTING = "spark.matchcast.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# All the broadcasts of one loop together may be this many times as large as a single one.
+LOOP_BROADCASTS = 4
+
 ROWS_PER_SALT_SETTING = "spark.matchcast.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 20_000
 
@@ -32,6 +38,10 @@ SALT = "_matchcast_salt"
 
 _SAMPLE_ONE_IN = 100
 _ROW_OVERHEAD_BYTES = 32
+_MAX_HASHED_BYTES_PER_TASK = 128 * 1024 * 1024
+
+_SIEVE_WORDS = 2**20
+_SIEVE_BITS_PER_KEY = 3
 
 # The key columns of the joined table, each with the matching column or expression on the rows.
 JoinKeys = Mapping[str, Column | str]
@@ -44,6 +54,7 @@ class Lookup:
     table: DataFrame
     fits_broadcast: bool
     salting: "Salting | None" = None
+    size: float = math.inf
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
@@ -56,8 +67,13 @@ class Lookup:
         fields = [_bytes_of(F.col(field.name), field.dataType) for field in table.schema]
         size = F.sum(sum(fields, F.lit(_ROW_OVERHEAD_BYTES)))
         stored, values = materialize_measured(table, _bytes=size, **measures)
-        fits = (values.pop("_bytes") or 0) <= _broadcast_limit(table.sparkSession)
-        return cls(stored, fits), values
+        size = values.pop("_bytes") or 0
+        return cls(stored, size <= _broadcast_limit(table.sparkSession), size=size), values
+
+    def in_loop(self, steps: int) -> "Lookup":
+        """The table as one of `steps` alike, whose broadcasts count together."""
+        allowed = LOOP_BROADCASTS * _broadcast_limit(self.table.sparkSession)
+        return replace(self, fits_broadcast=self.fits_broadcast and steps * self.size <= allowed)
 
     def renamed(self, names: Mapping[str, str]) -> "Lookup":
         """The same table with other column names."""
@@ -81,8 +97,10 @@ class Lookup:
         if self.fits_broadcast:
             return _join(rows, F.broadcast(self.table), on, how)
         salting = self.salting.by(on) if self.salting else Salting(rows, on, row_id)
-        # Without the hint Spark would go by the compressed size and might still broadcast.
-        return salting.attach(rows, self.table.hint("merge"), how)
+        # Hashing a task's share of the table spares the far more numerous rows a sort and a spill.
+        hashed = self.size <= _MAX_HASHED_BYTES_PER_TASK * shuffle_tasks(rows.sparkSession)
+        # Without a hint Spark would go by the compressed size and might still broadcast.
+        return salting.attach(rows, self.table.hint("shuffle_hash" if hashed else "merge"), how)
 
 
 class Salting:
@@ -144,6 +162,10 @@ class Salting:
         """Whether any key needs more than one salt."""
         return bool(self._salts)
 
+    def is_hot(self) -> Column:
+        """The row's key needs more than one salt."""
+        return self._salts_of(F.xxhash64(*self._on.values())) > 1
+
     def _salts_of(self, key_hash: Column) -> Column:
         if not self._salts:
             return F.lit(1)
@@ -151,6 +173,39 @@ class Salting:
         return F.when(key_hash.isin(*self._salts), F.expr(f"map({pairs})")[key_hash]).otherwise(1)
 
 
+class Sieve:
+    """A Bloom filter of the `key` values of a table, as a broadcast of bounded size.
+
+    Every row with one of these keys passes. So do some others, the more the larger the table is.
+    """
+
+    def __init__(self, table: DataFrame, key: Sequence[str]):
+        # As text, equal numbers hash alike whatever their width.
+        draw = F.xxhash64(*[F.col(name).cast("string") for name in key])
+        self._word = F.pmod(draw, F.lit(_SIEVE_WORDS))
+        self._bits = F.lit(0).cast("long")
+        for number in range(1, _SIEVE_BITS_PER_KEY + 1):
+            place = F.shiftright(draw, 64 - 6 * number).bitwiseAND(63).cast("int")
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+            self._bits = self._bits.bitwiseOR(bit)
+        words = table.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_set"))
+        self._words = F.broadcast(words)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that pass and those that do not. If broadcasts are turned off, all pass."""
+        if _broadcast_limit(rows.sparkSession) < 0:
+            return rows, rows.limit(0)
+        probed = _join(rows, self._words, {"_word": self._word}, "left")
+        passes = F.coalesce("_set", F.lit(0)).bitwiseAND(self._bits) == self._bits
+        return probed.where(passes).drop("_set"), probed.where(~passes).drop("_set")
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, key: list[str], how: str = "left") -> DataFrame:
+    """A left or full join in which few `rows` have a partner. Reads `rows` twice, shuffles few."""
+    candidates, others = Sieve(table, key).split(rows)
+    return candidates.join(table, key, how).unionByName(others, allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: JoinKeys, row_id: str, how: str = "left"
 ) -> DataFrame:

@@ -38,10 +38,10 @@ def merge_result_feed(
     history = KeyedTable(Outputs(spark, output_dir), "match_history", ["match_id"])
     schema = schemas.MATCH_RESULTS.extended(tournament="string")
     listed = inputs.table(schema.whole())
-    merged = apply_feed(listed, inputs.table(schemas.RESULT_FEED))
-    if not history.exists():
+    feed = inputs.table(schemas.RESULT_FEED)
+    if fresh_copy := not history.exists():
         history.merge(listed.withColumn("change", F.lit("kept")))
-    history.make_equal(merged)
+    history.make_equal(apply_feed(listed, feed), among=feed if fresh_copy else None)
     return history.read().select(*schema.columns, "change")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchcast.operators.joins import Sieve
 from matchcast.operators.ordering import last_per_key
 from matchcast.sources import files
 from matchcast.sources.outputs import Outputs, write_table
@@ -126,16 +127,20 @@ class KeyedTable:
                 return
         self._write(changes, version, _CHANGES)
 
-    def make_equal(self, wanted: DataFrame) -> None:
+    def make_equal(self, wanted: DataFrame, among: DataFrame | None = None) -> None:
         """Insert, update and delete just the rows in which the table differs from `wanted`.
 
-        If their columns differ, `wanted` is written whole.
+        If their columns differ, `wanted` is written whole. A caller who knows that only the keys
+        of `among` can differ spares the other rows the comparison.
         """
         if not self.exists() or (stored := self.read()).dtypes != wanted.dtypes:
             version = max(self._versions(), default=-1) + 1
             self._write(wanted.withColumn(DELETED, F.lit(False)), version, _WHOLE)
             return
-        digest = F.md5(F.to_json(F.struct("*"), _EXACT_TIMES))
+        if among is not None:
+            sieve = Sieve(among, self._key)
+            (stored, _), (wanted, _) = sieve.split(stored), sieve.split(wanted)
+        digest = F.unhex(F.md5(F.to_json(F.struct("*"), _EXACT_TIMES)))
         before = stored.select(*self._key, digest.alias("_before"))
         compared = wanted.withColumn("_after", digest).join(before, self._key, "full")
         differing = compared.where(~F.col("_before").eqNullSafe(F.col("_after")))

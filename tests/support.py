@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import random
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date
 from pathlib import Path
 
@@ -36,6 +37,8 @@ CLUSTER_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
 }
 
+NAME_BYTES = 500
+
 day = date.fromisoformat
 
 
@@ -109,6 +112,29 @@ def count_jobs(spark, action) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def shuffled_bytes(spark, action) -> int:
+    """The size of the shuffle files that an action leaves in a local session."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes():
+        found = {}
+        for folder in disks.localDirsString():
+            for file in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
+def long_names(count) -> list[str]:
+    """Made-up names of `NAME_BYTES` each that do not compress, so that they show in a shuffle."""
+    rng = random.Random(count)
+    return [rng.randbytes(NAME_BYTES // 2).hex() for _ in range(count)]
+
+
 def read_text(folder) -> str:
     """The content of a folder of text files, in order."""
     return "".join(part.read_text() for part in sorted(Path(folder).glob("part-*")))
