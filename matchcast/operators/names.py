@@ -27,11 +27,12 @@ _PIECES = MAX_EDITS + 1
 _PIECE_KEY = ["size", "piece_no", "piece"]
 
 
-def nearest_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
+def nearest_names(unknown: DataFrame, known: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """For each distinct `team` in `unknown`, the closest distinct `suggestion` in `known`.
 
     Names are compared in lower case without outer spaces. Ties go to the first spelling in code
-    point order, and `suggestion` and `distance` are null if nothing lies within two edits.
+    point order, and `suggestion` and `distance` are null if nothing lies within `max_edits`, which
+    is two at most. A single edit needs only the variants with one character deleted.
     """
     wanted = unknown.withColumn("text", _comparable("team"))
     offered = known.withColumn("text", _comparable("suggestion"))
@@ -41,12 +42,13 @@ def nearest_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
     by_variant = _sharing_a_variant(
         _short_or_crowded(wanted, wanted_pieces, LONGEST_SHORT_NAME + MAX_EDITS),
         _short_or_crowded(offered, offered_pieces, LONGEST_SHORT_NAME),
+        max_edits,
     )
     distance = F.levenshtein(_comparable("team"), _comparable("suggestion"), MAX_EDITS)
     best = (
         by_piece.unionByName(by_variant)
         .withColumn("distance", distance)
-        .where(F.col("distance") >= 0)
+        .where(F.col("distance").between(0, max_edits))
         .groupBy("team")
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     )
@@ -92,20 +94,20 @@ def _short_or_crowded(names: DataFrame, pieces: DataFrame, longest: int) -> Data
     return chosen.repartition(shuffle_tasks(names.sparkSession), *names.columns).distinct()
 
 
-def _sharing_a_variant(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+def _sharing_a_variant(wanted: DataFrame, offered: DataFrame, max_edits: int) -> DataFrame:
     # Names that differ only at the deleted places are equally far from whatever meets them through
     # that variant. Keeping the first of them bounds a key's partners by the length of a name.
     index = (
-        _deletion_variants(offered)
+        _deletion_variants(offered, max_edits)
         .groupBy("variant", "first_cut", "second_cut")
         .agg(F.min("suggestion").alias("suggestion"))
     )
     # Spark's size estimate does not see how the rows multiply, so rule out a broadcast.
-    pairs = _deletion_variants(wanted).join(index.hint("merge"), "variant")
+    pairs = _deletion_variants(wanted, max_edits).join(index.hint("merge"), "variant")
     return pairs.select("team", "suggestion").distinct()
 
 
-def _deletion_variants(names: DataFrame) -> DataFrame:
+def _deletion_variants(names: DataFrame, max_edits: int) -> DataFrame:
     """A hash of each text without its characters at two places, where place 0 is no cut."""
     text, first, second = F.col("text"), F.col("first_cut"), F.col("second_cut")
     variant = F.concat(
@@ -113,9 +115,10 @@ def _deletion_variants(names: DataFrame) -> DataFrame:
         F.substr(text, first + 1, second - first - 1),
         F.substr(text, second + 1),
     )
+    last_first_cut = F.greatest(second - 1, F.lit(0)) if max_edits > 1 else 0
     return (
         names.withColumn("second_cut", _each_of(0, F.length(text)))
-        .withColumn("first_cut", _each_of(0, F.greatest(second - 1, F.lit(0))))
+        .withColumn("first_cut", _each_of(0, last_first_cut))
         .withColumn("variant", F.xxhash64(variant))
     )
 

@@ -28,9 +28,14 @@ def rank_coverage(spark: SparkSession, source: Source) -> DataFrame:
     The networks silently drop the first kind; the boosted models assume 200 for the second.
     """
     inputs = Inputs(spark, source)
-    matches = _with_both_kinds_of_rank(inputs.matches().where(F.col("date").isNotNull()), inputs)
+    return coverage_by_year(inputs.matches(), inputs)
+
+
+def coverage_by_year(matches: DataFrame, inputs: Inputs, *groups: str) -> DataFrame:
+    """The `rank_coverage` of any matches under the rankings of `inputs`, per year and group."""
+    matches = _with_both_kinds_of_rank(matches.where(F.col("date").isNotNull()), inputs)
     ranked_sides = _count_present(ranks.DAY_RANKS)
-    return matches.groupBy(match_year()).agg(
+    return matches.groupBy(match_year(), *groups).agg(
         F.count("*").alias("matches"),
         F.count_if(ranked_sides == 2).alias("both_ranked"),
         F.count_if(ranked_sides == 1).alias("one_ranked"),
@@ -133,7 +138,7 @@ def _with_both_kinds_of_rank(matches: DataFrame, inputs: Inputs) -> DataFrame:
         lambda: datasets.rank_history(inputs),
         lambda: Lookup.of(ranks.latest_ranks(inputs.rankings())),
     )
-    return ranks.with_latest_ranks(ranks.with_match_day_ranks(matches, history), latest)
+    return ranks.with_match_day_ranks(ranks.with_latest_ranks(matches, latest), history)
 
 
 def _count_present(columns: list[str]) -> Column:

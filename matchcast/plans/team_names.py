@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from matchcast.functions.matches import team_key
 from matchcast.operators import ranks
 from matchcast.operators.joins import Lookup
-from matchcast.operators.names import nearest_names
+from matchcast.operators.names import MAX_EDITS, nearest_names
 from matchcast.operators.renames import rename_links
-from matchcast.plans.diagnostics import rank_coverage
+from matchcast.plans.diagnostics import coverage_by_year
 from matchcast.session import concurrently
 from matchcast.settings import DEFAULT_AS_OF
 from matchcast.sources import schemas
@@ -44,10 +44,7 @@ def team_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
 
     Correcting these names wins back matches that the networks would drop.
     """
-    inputs = Inputs(spark, source)
-    known = materialize(_ranked_names(inputs))
-    unknown = materialize(_name_uses(inputs).select("team").join(known, "team", "left_anti"))
-    return nearest_names(unknown, known.withColumnRenamed("team", "suggestion"))
+    return _suggestions(Inputs(spark, source), MAX_EDITS)
 
 
 def renamed_team_links(
@@ -79,7 +76,7 @@ def repair_team_names(
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     suggestions, links = concurrently(
         spark,
-        lambda: team_name_suggestions(spark, source).where(F.col("distance") <= max_edits),
+        lambda: _suggestions(inputs, max_edits).where(F.col("distance") <= max_edits),
         lambda: renamed_team_links(spark, source, as_of),
     )
     renamed = Lookup.of(links.select("former_name", "current_name").toDF("name", "replacement"))
@@ -93,12 +90,41 @@ def repair_team_names(
         table = inputs.table(schema.whole())
         repaired.write(schema.name, _replace_names(table, columns, changes, schema.position_id))
 
-    def ranked(tables: Source, name: str) -> DataFrame:
-        coverage = rank_coverage(spark, tables)
-        return coverage.select("year", "matches", F.col("both_ranked").alias(name))
+    return _won_back(inputs, Inputs(spark, repaired.folder), changes, renamed)
+
+
+def _suggestions(inputs: Inputs, max_edits: int) -> DataFrame:
+    known = materialize(_ranked_names(inputs))
+    unknown = materialize(_name_uses(inputs).select("team").join(known, "team", "left_anti"))
+    return nearest_names(unknown, known.withColumnRenamed("team", "suggestion"), max_edits)
+
+
+def _won_back(inputs: Inputs, repaired: Inputs, changes: Lookup, renamed: Lookup) -> DataFrame:
+    """Per year, the matches with both teams ranked before and after the `changes`.
 
-    before, after = ranked(source, "ranked_before"), ranked(repaired.folder, "ranked_after")
-    return before.join(after, ["year", "matches"])
+    A match is looked up again only if one of its names was replaced or took over the listings of
+    a former name. A respelled name has no listings to hand on.
+    """
+    names = changes.table.select("name").union(renamed.table.select("replacement")).distinct()
+    affected = Lookup.of(names.withColumn("affected", F.lit(True)))
+    teams = ["home_team", "away_team"]
+    matches = inputs.matches().withColumn("touched", F.lit(False))
+    for team in teams:
+        marked = affected.attach(matches, {"name": team}, "match_id")
+        matches = marked.withColumn("touched", F.coalesce("affected", "touched")).drop("affected")
+
+    before = coverage_by_year(matches, inputs, "touched").select(
+        "year",
+        "matches",
+        F.col("both_ranked").alias("ranked_before"),
+        F.when(~F.col("touched"), F.col("both_ranked")).alias("ranked_after"),
+    )
+    changed = _replace_names(matches.where("touched"), teams, changes, "match_id")
+    after = coverage_by_year(materialize(changed), repaired).select(
+        "year", F.col("both_ranked").alias("ranked_after")
+    )
+    totals = [F.sum(name).alias(name) for name in before.drop("year").columns]
+    return before.unionByName(after, allowMissingColumns=True).groupBy("year").agg(*totals)
 
 
 def _replace_names(rows: DataFrame, columns: list[str], changes: Lookup, row_id: str) -> DataFrame:

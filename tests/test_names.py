@@ -3,7 +3,8 @@
 import random
 from datetime import date, timedelta
 
-from matchcast.operators.names import CROWDED_PIECE, LONGEST_SHORT_NAME
+from matchcast.operators.names import CROWDED_PIECE, LONGEST_SHORT_NAME, nearest_names
+from matchcast.plans.diagnostics import rank_coverage
 from matchcast.plans.team_names import renamed_team_links, repair_team_names, team_name_suggestions
 from matchcast.sources.inputs import Inputs
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
@@ -127,3 +128,23 @@ def test_repair_gives_each_team_one_name_and_wins_matches_back(spark, tmp_path,
     assert rows_of(repaired.fixtures()) == [(1, "Guest", "Brevia"), (2, "Ghost", None)]
     new_hosts = [row[2] for row in rows_of(repaired.matches(city="string"))]
     assert new_hosts == ["Brevia", "Brevia", "Brevia", "Brevland", None]
+
+
+def test_a_search_within_one_edit_equals_a_comparison_of_all_pairs(spark):
+    rng = random.Random(4)
+    lengths = [*range(12)] * 3 + [*range(LONGEST_SHORT_NAME - 2, LONGEST_SHORT_NAME + 4)]
+    known = sorted({"".join(rng.choices(LETTERS, k=length)) for length in lengths})
+    used = sorted({misspell(rng, name) for name in known for _ in range(8)})
+    nearest = [nearest_by_comparing_all(name, known) for name in used]
+    expected = [row if row[2] in (0, 1) else (row[0], None, None) for row in nearest]
+    wanted = spark.createDataFrame(zip(used), "team string")
+    offered = spark.createDataFrame(zip(known), "suggestion string")
+    assert_same_rows(nearest_names(wanted, offered, max_edits=1).collect(), expected)
+
+
+def test_won_back_matches_equal_a_recount_of_the_repaired_tables(spark, sample, tmp_path):
+    won_back = repair_team_names(spark, sample, str(tmp_path)).collect()
+    recounted = rank_coverage(spark, str(tmp_path / "repaired"))
+    after = [(row.year, row.matches, row.ranked_after) for row in won_back]
+    assert sorted(after) == rows_of(recounted, "year", "matches", "both_ranked")
+    assert any(row.ranked_after > row.ranked_before for row in won_back)
