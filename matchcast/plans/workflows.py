@@ -155,22 +155,39 @@ def publish_current_forecast(
 def _one_row_per_match(listings: DataFrame) -> DataFrame:
     """Each match's most trusted listing, with the count of `listings` and if it is `disputed`."""
     home, away = F.col("home_team"), F.col("away_team")
-    goals = F.array("home_score", "away_score")
-    goals_by_name = F.when(home < away, goals).otherwise(F.reverse(goals))
-    trust = F.array_position(F.lit(SOURCES_BY_TRUST), F.col("source")).alias("trust")
-    listing = F.struct(trust, "match_id", "file_id", "line_no", *schemas.RESULT_COLUMNS, "source")
+    swapped = (home > away).alias("swapped")
+    goals_by_name = F.when(home < away, _as_one_number("home_score", "away_score")).otherwise(
+        _as_one_number("away_score", "home_score")
+    )
+    trust = F.array_position(F.lit(SOURCES_BY_TRUST), F.col("source")).cast("int").alias("trust")
+    ids, result = ["match_id", "file_id", "line_no"], ["home_score", "away_score", "neutral"]
+    teams = [F.least(home, away).alias("first"), F.greatest(home, away).alias("second")]
+    # The date and the names travel only in the key, and are put back after the shuffle.
     return (
-        listings.groupBy("date", F.least(home, away), F.greatest(home, away))
+        listings.groupBy("date", *teams)
         .agg(
-            F.min(listing).alias("deciding"),
+            F.min(F.struct(trust, *ids, swapped, *result)).alias("deciding"),
             F.count("*").alias("listings"),
             (F.min(goals_by_name) != F.max(goals_by_name)).alias("disputed"),
         )
-        .select("deciding.*", "listings", "disputed")
-        .drop("trust")
+        .select("*", "deciding.*")
+        .select(
+            *ids,
+            "date",
+            F.when(F.col("swapped"), F.col("second")).otherwise(F.col("first")).alias("home_team"),
+            F.when(F.col("swapped"), F.col("first")).otherwise(F.col("second")).alias("away_team"),
+            *result,
+            F.element_at(F.lit(SOURCES_BY_TRUST), F.col("trust")).alias("source"),
+            "listings",
+            "disputed",
+        )
     )
 
 
+def _as_one_number(first_score: str, second_score: str) -> Column:
+    return F.shiftleft(F.col(first_score).cast("long"), 32) + F.col(second_score)
+
+
 def _with_ids(matches: DataFrame) -> DataFrame:
     """Give the matches that only files know the first free ids from -1 down. Others keep theirs."""
     lacks_id = F.isnull("match_id")
@@ -178,7 +195,8 @@ def _with_ids(matches: DataFrame) -> DataFrame:
         matches, negative=F.count_if(lacks_id | (F.col("match_id") < 0))
     )
     free = matches.sparkSession.range(-measured["negative"], 0).toDF("match_id")
-    free = number_rows(free.join(matches, "match_id", "left_anti"), [F.desc("match_id")], "place")
+    taken = matches.where(F.col("match_id") < 0)
+    free = number_rows(free.join(taken, "match_id", "left_anti"), [F.desc("match_id")], "place")
     waiting = number_rows(matches.where(lacks_id).drop("match_id"), ["file_id", "line_no"], "place")
     return matches.where(~lacks_id).unionByName(waiting.join(free, "place").drop("place"))
 

@@ -50,3 +50,7 @@ def test_a_sparse_join_equals_a_plain_one(spark, monkeypatch, how, words):
     table = spark.range(90).selectExpr("nullif(id % 80 * 7, 14) key", "id value")
     joined = joins.sparse_join(rows, table, ["key"], how)
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
+def test_consolidation_shuffles_each_name_once(spark, history):
+    assert shuffled_by(spark, "consolidate_match_history", history) < 1.5 * ALL_NAME_BYTES
