@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchcast.operators import ranks
 from matchcast.operators.asof import AsOfLookup
 from matchcast.operators.feed import apply_feed
-from matchcast.operators.joins import Lookup
+from matchcast.operators.joins import Lookup, sparse_join
 from matchcast.operators.team_stats import appearances
 from matchcast.plans import datasets
 from matchcast.settings import DEFAULT_AS_OF
@@ -88,7 +88,7 @@ def backfill_match_ranks(
     stored = KeyedTable(outputs, "match_ranks", key)
     sides = appearances(inputs.matches(), "match_id", "date")
     as_published = materialize(_with_rank(sides, datasets.rank_history(inputs)))
-    if not stored.exists():
+    if fresh_copy := not stored.exists():
         stored.merge(as_published)
 
     mentioned = Lookup.of(delivered.select("country_full").distinct())
@@ -107,8 +107,8 @@ def backfill_match_ranks(
     )
     corrections = changes.select(*key, F.struct("new_rank").alias("correction"))
     rank = F.nvl2("correction", F.col("correction.new_rank"), F.col("rank"))
-    current = as_published.join(corrections, key, "left").withColumn("rank", rank)
-    stored.make_equal(current.drop("correction"))
+    current = sparse_join(as_published, corrections, key).withColumn("rank", rank)
+    stored.make_equal(current.drop("correction"), among=changes if fresh_copy else None)
     return changes
 
 

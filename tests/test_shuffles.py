@@ -54,3 +54,7 @@ def test_a_sparse_join_equals_a_plain_one(spark, monkeypatch, how, words):
 
 def test_consolidation_shuffles_each_name_once(spark, history):
     assert shuffled_by(spark, "consolidate_match_history", history) < 1.5 * ALL_NAME_BYTES
+
+
+def test_a_few_corrected_ranks_do_not_shuffle_the_others(spark, history):
+    assert shuffled_by(spark, "backfill_match_ranks", history) < ALL_NAME_BYTES / 10
