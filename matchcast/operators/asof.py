@@ -8,7 +8,7 @@ windowed per key, so a hot key costs no more than any other.
 import copy
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.rows import one_row_each
@@ -27,8 +27,16 @@ class AsOfLookup:
         timeline = F.sort_array(F.collect_list(F.struct(*self._columns))).alias("timeline")
         arrays = [F.col("timeline")[name].alias(_array_of(name)) for name in self._columns]
         packed = events.repartition(key).groupBy(key).agg(timeline).select(key, *arrays)
-        self._timelines, measured = Lookup.measured(packed, longest=F.max(F.size(_array_of(date))))
+        dates = F.col(_array_of(date))
+        self._timelines, measured = Lookup.measured(
+            packed, longest=F.max(F.size(dates)), first_day=F.min(F.unix_date(F.get(dates, 0)))
+        )
         self._search_steps = (measured["longest"] or 0).bit_length()
+        self._first_day = measured["first_day"]
+
+    def has_begun(self, date: str) -> Column:
+        """Some event lies on or before the row's date. Earlier rows can match nothing."""
+        return F.col(date) >= F.date_from_unix_date(F.lit(self._first_day).cast("int"))
 
     def prepared(self, rows: DataFrame, keys: Sequence[str], row_id: str) -> "AsOfLookup":
         """The events, ready to be attached to `rows` by each of several key columns."""

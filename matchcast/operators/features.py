@@ -36,7 +36,7 @@ LEAK_FREE_FEATURES = [*team_stats.STAT_COLUMNS, *ranks.DAY_RANKS]
 
 def ranked_results(matches: DataFrame, history: AsOfLookup, row_id: str = "match_id") -> DataFrame:
     """The matches with both scores and both teams ranked on the day, with those ranks."""
-    scored = matches.where(has_scores())
+    scored = matches.where(has_scores() & history.has_begun("date"))
     ranked = ranks.with_match_day_ranks(scored, history, row_id).where(ranks.both_ranked())
     return ranked.select(*matches.columns, *ranks.DAY_RANKS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions.matches import team_key
 from matchcast.operators.asof import AsOfLookup
-from matchcast.operators.joins import JoinKeys, Lookup
+from matchcast.operators.joins import JoinKeys, Lookup, Salting
 from matchcast.operators.ordering import last_per_key
 from matchcast.settings import DEFAULT_RANK, SIDES
 
@@ -99,6 +99,18 @@ def rank_history(published: DataFrame) -> AsOfLookup:
     return AsOfLookup(published, "country_full", "rank_date")
 
 
+def listed_rank_history(rankings: DataFrame) -> AsOfLookup:
+    """The `rank_history` of all listings.
+
+    One shuffle by name serves both steps, unless a name has so many listings that they must first
+    be reduced by date.
+    """
+    listings = dated_listings(rankings)
+    if not Salting(listings, {"country_full": "country_full"}, "ranking_id").has_hot_keys:
+        listings = listings.repartition("country_full")
+    return rank_history(publications(listings))
+
+
 def with_match_day_ranks(
     matches: DataFrame, history: AsOfLookup, row_id: str = "match_id"
 ) -> DataFrame:

@@ -20,7 +20,7 @@ def recent_matches(inputs: Inputs) -> DataFrame:
 
 def rank_history(inputs: Inputs) -> AsOfLookup:
     """The rankings, prepared for lookups by match day."""
-    return ranks.rank_history(ranks.publications(inputs.rankings()))
+    return ranks.listed_rank_history(inputs.rankings())
 
 
 def ranked_matches(inputs: Inputs, since: date | None = None, **extra: str) -> DataFrame:

@@ -12,8 +12,10 @@ from matchcast.functions.matches import (
 )
 from matchcast.functions.scores import outcome
 from matchcast.models.linear import fit_lines
+from matchcast.operators.features import ranked_results
+from matchcast.operators.joins import Lookup
 from matchcast.operators.ordering import top_per_key
-from matchcast.plans.datasets import ranked_matches
+from matchcast.plans.datasets import rank_history, ranked_matches
 from matchcast.sources.inputs import Inputs, Source
 
 GAP_BAND = 10
@@ -81,10 +83,15 @@ def biggest_upsets(spark: SparkSession, source: Source) -> DataFrame:
 
 def tournament_margin_models(spark: SparkSession, source: Source) -> DataFrame:
     """Per tournament, the line from rank gap to goal margin, to see where ranks predict well."""
-    matches = ranked_matches(Inputs(spark, source), tournament="string")
-    named = matches.where(F.col("tournament").isNotNull())
-    lines = fit_lines(named, "tournament", rank_gap(), goal_difference(), MIN_TOURNAMENT_MATCHES)
-    return lines.withColumnRenamed("rows", "matches")
+    inputs = Inputs(spark, source)
+    named = inputs.matches(tournament="string").where(F.col("tournament").isNotNull())
+    # A number stands in for the name while the rank lookups shuffle the matches.
+    names = named.select("tournament").distinct()
+    numbers = Lookup.of(names.withColumn("number", F.monotonically_increasing_id()))
+    numbered = numbers.attach(named, {"tournament": "tournament"}, "match_id")
+    matches = ranked_results(numbered, rank_history(inputs))
+    lines = fit_lines(matches, "number", rank_gap(), goal_difference(), MIN_TOURNAMENT_MATCHES)
+    return numbers.table.join(lines, "number").drop("number").withColumnRenamed("rows", "matches")
 
 
 def _outcome_counts(matches: Column) -> list[Column]:

@@ -56,5 +56,11 @@ def test_consolidation_shuffles_each_name_once(spark, history):
     assert shuffled_by(spark, "consolidate_match_history", history) < 1.5 * ALL_NAME_BYTES
 
 
+def test_listings_are_shuffled_once_into_their_history(spark, tmp_path):
+    listings = [(i, name, day("2019-01-01"), 5) for i, name in enumerate(NAMES)]
+    inputs = Inputs(spark, write_tables(tmp_path, team_rankings=listings))
+    assert shuffled_bytes(spark, lambda: datasets.rank_history(inputs)) < 1.5 * ALL_NAME_BYTES
+
+
 def test_a_few_corrected_ranks_do_not_shuffle_the_others(spark, history):
     assert shuffled_by(spark, "backfill_match_ranks", history) < ALL_NAME_BYTES / 10
