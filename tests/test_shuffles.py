@@ -38,6 +38,12 @@ def shuffled_by(spark, job, folder):
     return shuffled_bytes(spark, lambda: catalog.JOBS[job](spark, folder).collect())
 
 
+def test_running_records_take_one_shuffle_per_side(spark, history, as_on_a_cluster, capsys):
+    with support.session_settings(spark, {joins.ROWS_PER_SALT_SETTING: "1000"}):
+        plan = support.plan_of(catalog.JOBS["pre_match_team_stats"](spark, history), capsys)
+    assert len(re.findall(r"\) Exchange", plan)) == 2
+
+
 def test_a_small_feed_does_not_shuffle_the_history(spark, history):
     assert shuffled_by(spark, "merge_result_feed", history) < ALL_NAME_BYTES / 10
 
