@@ -6,6 +6,7 @@ often two teams met. The ratings stay in a distributed table throughout.
 
 import logging
 import math
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from matchcast.functions.matches import goal_difference, home_advantage, match_year, time_weight
 from matchcast.functions.rows import one_row_each
 from matchcast.operators.graph import TeamGraph
-from matchcast.operators.joins import Lookup
+from matchcast.operators.joins import Lookup, Salting
 from matchcast.operators.team_stats import appearances, drew, won
 from matchcast.sources.scratch import Iterates, materialize
 
@@ -34,6 +35,9 @@ ELO_GAIN_PER_YEAR = 400.0
 
 _SWEEPS_PER_CHECKPOINT = 4
 
+_BY_TEAM = {"team": "team"}
+_BY_OPPONENT = {"team": "opponent"}
+
 # The home edge is solved for as one more node. The prefix keeps it apart from any team's name.
 _TEAM_PREFIX = "team:"
 _HOME_EDGE = "home edge"
@@ -84,21 +88,28 @@ def elo_by_year(played: DataFrame) -> DataFrame:
     """Each team's Elo rating after every year in which it played.
 
     All of a year's matches are judged against the ratings at its start, so a year is one step that
-    reads only its own partition of the pairings.
+    reads only its own partition of the pairings. A pairing is kept from one team's view only, since
+    its surprise is the opposite of the opponent's.
     """
     points = F.when(won(), 1.0).when(drew(), 0.5).otherwise(0.0)
     pairings = materialize(
         appearances(played, match_year())
+        .where(F.col("team") < F.col("opponent"))
         .groupBy("year", "team", "opponent")
         .agg(F.count("*").alias("matches"), F.sum(points).alias("points"))
         .repartitionByRange("year", "team", "opponent"),
         partition_by="year",
-    )
+    ).withColumn("pairing", F.hash("team", "opponent"))
     nothing = pairings.limit(0).select("team", "year", "matches", F.lit(ELO_START).alias("rating"))
     history = [nothing]
-    ratings = Lookup(nothing, fits_broadcast=True)
-    for (year,) in sorted(pairings.select("year").distinct().collect()):
-        ratings = Lookup.of(_elo_step(ratings, pairings.where(F.col("year") == year)))
+    ratings, salting = Lookup(nothing, fits_broadcast=True), None
+    years = sorted(pairings.select("year").distinct().collect())
+    for (year,) in years:
+        if not ratings.fits_broadcast:
+            salting = salting or Salting(pairings, _BY_TEAM, "pairing", [_BY_OPPONENT])
+            ratings = replace(ratings, salting=salting)
+        stepped = _elo_step(ratings, pairings.where(F.col("year") == year))
+        ratings = Lookup.of(stepped).in_loop(len(years))
         active = ratings.table.where(F.col("matches").isNotNull())
         history.append(active.withColumn("year", F.lit(year)))
     return reduce(DataFrame.unionByName, history)
@@ -107,14 +118,18 @@ def elo_by_year(played: DataFrame) -> DataFrame:
 def _elo_step(ratings: Lookup, pairings: DataFrame) -> DataFrame:
     """All teams' ratings after one year. `matches` is null for a team that was idle."""
     before = ratings.select("team", "rating")
-    rated = before.attach(pairings, {"team": "team"}, "opponent")
-    rated = before.renamed({"rating": "opposing"}).attach(rated, {"team": "opponent"}, "team")
+    rated = before.attach(pairings, _BY_TEAM, "pairing")
+    rated = before.renamed({"rating": "opposing"}).attach(rated, _BY_OPPONENT, "pairing")
     rated = rated.fillna(ELO_START, ["rating", "opposing"])
     expectation = 1 / (1 + F.pow(10.0, (F.col("opposing") - F.col("rating")) / ELO_SCALE))
-    surprise = (F.col("points") - F.col("matches") * expectation).alias("surprise")
+    surprise = F.col("points") - F.col("matches") * expectation
+    views = [
+        {"team": F.col("team"), "rating": F.col("rating"), "surprise": surprise},
+        {"team": F.col("opponent"), "rating": F.col("opposing"), "surprise": -surprise},
+    ]
     gain = F.least(F.lit(ELO_GAIN_PER_MATCH), ELO_GAIN_PER_YEAR / F.sum("matches"))
     return (
-        rated.select("team", "rating", "matches", surprise)
+        rated.select("matches", one_row_each(views))
         .unionByName(before.table, allowMissingColumns=True)
         .groupBy("team")
         .agg(

@@ -44,6 +44,21 @@ def test_running_records_take_one_shuffle_per_side(spark, history, as_on_a_clust
     assert len(re.findall(r"\) Exchange", plan)) == 2
 
 
+def test_yearly_ratings_are_not_broadcast_beyond_a_total(spark, tmp_path, monkeypatch):
+    matches = [(year, day(f"{year}-05-01"), "Fen", "Gorm", 1, 0) for year in range(2010, 2018)]
+    folder = write_tables(tmp_path, match_results=matches)
+    step, routes = ratings._elo_step, []
+
+    def noting(table, pairings):
+        routes.append(table.fits_broadcast)
+        return step(table, pairings)
+
+    monkeypatch.setattr(ratings, "_elo_step", noting)
+    with support.session_settings(spark, {joins.BROADCAST_SETTING: "150"}):
+        assert catalog.JOBS["yearly_elo_ratings"](spark, folder).count() == 16
+    assert routes == [True] + [False] * 7
+
+
 def test_a_small_feed_does_not_shuffle_the_history(spark, history):
     assert shuffled_by(spark, "merge_result_feed", history) < ALL_NAME_BYTES / 10
 
