@@ -62,7 +62,7 @@ def attack_and_defence(played: DataFrame, sweeps: int = STRENGTH_SWEEPS) -> Data
     """Multiplicative strengths, found by updating all attacks and then all defences in turn."""
     totals = [F.sum(name).alias(name) for name in ("matches", "goals_for", "goals_against")]
     sides = appearances(played, F.lit(1).alias("matches"))
-    with TeamGraph(sides.groupBy("team", "opponent").agg(*totals)) as graph:
+    with TeamGraph(sides.groupBy("team", "opponent").agg(*totals), 2 * sweeps) as graph:
         mean_goals = graph.teams.agg(F.sum("goals_for") / F.sum("matches")).first()[0] or 0.0
         expected = mean_goals * F.sum(F.col("matches") * F.col("strength"))
         new_attack, new_defence = (

@@ -1,11 +1,12 @@
 """The graph of who played whom, for computations that pass values along it many times."""
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.operators.joins import SALT, Lookup, Salting
+from matchcast.operators.joins import Lookup
 from matchcast.session import iteration_tasks
 from matchcast.sources.scratch import materialize, materialize_measured
 
@@ -20,24 +21,23 @@ class TeamGraph:
     are replaced by integers, which are much cheaper to join on. `teams` has each `team` with its
     `name` and the sums over its edges.
 
-    If teams are few, their values are broadcast and the edges lie together by team, so summing
-    needs no shuffle. Otherwise the edges lie together by salted opponent, and only the values and
-    the partial sums are shuffled.
+    If teams are few enough to broadcast their values for all the expected `steps`, the edges lie
+    together by team, so summing needs no shuffle. Otherwise they lie in a square grid of cells, by
+    team and by opponent. A value then goes to one column of cells and a sum comes from one row, and
+    a hot team's edges are spread along both.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, steps: int = 1):
         edges, measured = materialize_measured(edges, rows=F.count("*"))
         tasks = iteration_tasks(edges.sparkSession, measured["rows"])
         teams, edges = _with_integer_ids(edges)
         self.teams = teams.table
-        if teams.fits_broadcast:
-            self._salting = None
+        if teams.in_loop(steps).fits_broadcast:
+            self._width = None
             self._edges = edges.repartition(tasks, "team")
         else:
-            edges = materialize(edges)
-            self._salting = Salting(edges, _BY_OPPONENT, "team")
-            salted = self._salting.salt(edges).repartition(tasks, "opponent", SALT)
-            self._edges = salted.sortWithinPartitions("opponent", SALT)
+            self._width = max(2, math.ceil(math.sqrt(tasks)))
+            self._edges = self._in_cells(edges, self._band("team"))
 
     def __enter__(self) -> "TeamGraph":
         # Plans can rely on the partitioning only after the cache has been filled.
@@ -52,12 +52,22 @@ class TeamGraph:
 
         `values` has a `team` and one number for every team.
         """
-        if self._salting:
-            joined = self._salting.join(self._edges, values.hint("merge"), "left")
+        if self._width:
+            every_band = F.explode(F.sequence(F.lit(0), F.lit(self._width - 1)))
+            copies = values.withColumnRenamed("team", "opponent").withColumn("band", every_band)
+            placed = self._in_cells(copies, F.col("band")).drop("band").hint("shuffle_hash")
+            joined = self._edges.join(placed, ["cell", "opponent"], "left")
         else:
             joined = Lookup(values, fits_broadcast=True).attach(self._edges, _BY_OPPONENT, "team")
         return joined.groupBy("team").agg(aggregate)
 
+    def _band(self, end: str) -> Column:
+        return F.pmod(F.hash(end), F.lit(self._width))
+
+    def _in_cells(self, rows: DataFrame, team_band: Column) -> DataFrame:
+        placed = rows.withColumn("cell", team_band * self._width + self._band("opponent"))
+        return placed.repartitionById(self._width**2, "cell")
+
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Give every `team` a `group` label shared by all teams that a chain of edges links it to.

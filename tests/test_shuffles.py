@@ -73,6 +73,19 @@ def test_a_sparse_join_equals_a_plain_one(spark, monkeypatch, how, words):
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+def test_many_steps_move_only_values_and_sums(spark):
+    edges = spark.range(400).selectExpr("id div 20 team", "id % 20 opponent", "id weight")
+    with (
+        support.session_settings(spark, {joins.BROADCAST_SETTING: "2000"}),
+        graph.TeamGraph(edges, steps=40) as played,
+    ):
+        ones = played.teams.select("team", F.lit(1).alias("one"))
+        sums = played.gather(ones, F.sum(F.col("weight") * F.col("one")))
+        plan = sums._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(sums) == rows_of(played.teams, "team", "weight")
+    assert re.search(r"ShuffledHashJoin.*\n.*InMemoryTableScan", plan)
+
+
 def test_consolidation_shuffles_each_name_once(spark, history):
     assert shuffled_by(spark, "consolidate_match_history", history) < 1.5 * ALL_NAME_BYTES
 
