@@ -10,7 +10,7 @@ from dataclasses import replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.matches import goal_difference, home_advantage, match_year, time_weight
@@ -145,33 +145,45 @@ def _normal_equations(played: DataFrame, as_of: date) -> DataFrame:
     `coupling` is the off-diagonal entry. Summed per `team`, `diagonal` and `target` give that
     unknown's diagonal entry (without the penalty) and its right-hand side.
     """
-    weight, margin = time_weight(as_of), goal_difference()
+    home, away = F.col("home_team"), F.col("away_team")
+    # The margin is seen from the team whose name comes first, so that a pair is summed only once.
+    weight, margin = time_weight(as_of), F.when(home < away, 1).otherwise(-1) * goal_difference()
     pairs = played.groupBy(
-        F.concat(F.lit(_TEAM_PREFIX), "home_team").alias("host"),
-        F.concat(F.lit(_TEAM_PREFIX), "away_team").alias("visitor"),
+        F.least(home, away).alias("first"), F.greatest(home, away).alias("second")
     ).agg(
         F.count("*").alias("matches"),
         F.sum(weight).alias("weight"),
         F.sum(weight * margin).alias("margin"),
-        F.sum(weight * home_advantage()).alias("home_weight"),
-        F.sum(weight * home_advantage() * margin).alias("home_margin"),
     )
-    host, visitor, matches, weight, margin, home_weight, home_margin = map(F.col, pairs.columns)
-    edge, zero = F.lit(_HOME_EDGE), F.lit(0)
-    names = ["team", "opponent", "coupling", "diagonal", "target", "matches"]
-    entries = [
-        (host, visitor, -weight, weight, margin, matches),
-        (visitor, host, -weight, weight, -margin, matches),
-        (host, edge, home_weight, zero, zero, zero),
-        (visitor, edge, -home_weight, zero, zero, zero),
-        (edge, host, home_weight, home_weight, home_margin, zero),
-        (edge, visitor, -home_weight, zero, zero, zero),
-    ]
-    return (
-        pairs.select(one_row_each(dict(zip(names, entry, strict=True)) for entry in entries))
-        .groupBy("team", "opponent")
-        .agg(*[F.sum(name).alias(name) for name in names[2:]])
+    first, second = (F.concat(F.lit(_TEAM_PREFIX), end) for end in ("first", "second"))
+    total, matches = F.col("weight"), F.col("matches")
+    between_teams = _entries(
+        (first, second, -total, total, F.col("margin"), matches),
+        (second, first, -total, total, -F.col("margin"), matches),
+    )
+
+    hosting = F.col("side") == "home"
+    at_home = (weight * home_advantage()).alias("weight")
+    venues = (
+        appearances(played, at_home, goal_difference().alias("margin"))
+        .groupBy("team")
+        .agg(
+            F.sum(F.when(hosting, total).otherwise(-total)).alias("coupling"),
+            F.sum(F.when(hosting, total).otherwise(0.0)).alias("weight"),
+            F.sum(F.when(hosting, total * F.col("margin")).otherwise(0.0)).alias("margin"),
+        )
+    )
+    team, edge, zero = F.concat(F.lit(_TEAM_PREFIX), "team"), F.lit(_HOME_EDGE), F.lit(0)
+    with_home_edge = _entries(
+        (team, edge, F.col("coupling"), zero, zero, zero),
+        (edge, team, F.col("coupling"), total, F.col("margin"), zero),
     )
+    return pairs.select(between_teams).union(venues.select(with_home_edge))
+
+
+def _entries(*entries: tuple[Column, ...]) -> Column:
+    names = ["team", "opponent", "coupling", "diagonal", "target", "matches"]
+    return one_row_each(dict(zip(names, entry, strict=True)) for entry in entries)
 
 
 def _solve(system: TeamGraph) -> DataFrame:
@@ -197,7 +209,7 @@ def _solve(system: TeamGraph) -> DataFrame:
     fit, step, states = math.inf, 1.0, Iterates()
     for _ in range(MAX_SOLVER_STEPS):
         pulls = system.gather(state.select("team", guess.alias("guess")), pull)
-        state, sums = states.store(state.join(pulls, "team"), **products)
+        state, sums = states.store(state.join(pulls.hint("shuffle_hash"), "team"), **products)
         logger.info("ratings are within %.6f of their optimum", sums["error"])
         if sums["error"] <= RATING_ACCURACY:
             return state

@@ -96,5 +96,11 @@ def test_listings_are_shuffled_once_into_their_history(spark, tmp_path):
     assert shuffled_bytes(spark, lambda: datasets.rank_history(inputs)) < 1.5 * ALL_NAME_BYTES
 
 
+def test_pairs_are_not_summed_again_for_the_margin_ratings(spark, history, capsys):
+    system = ratings._normal_equations(Inputs(spark, history).matches(), day("2024-06-01"))
+    shuffle_keys = re.findall(r"hashpartitioning\((.*), \d+\)", support.plan_of(system, capsys))
+    assert sorted(keys.count("#") for keys in shuffle_keys) == [1, 2]
+
+
 def test_a_few_corrected_ranks_do_not_shuffle_the_others(spark, history):
     assert shuffled_by(spark, "backfill_match_ranks", history) < ALL_NAME_BYTES / 10
