@@ -10,6 +10,7 @@ another cluster all reach the same networks.
 """
 
 import hashlib
+import io
 import json
 import logging
 import math
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from matchcast.errors import InputError
 from matchcast.models.networks import NetworkPair, same_networks
-from matchcast.models.perceptron import Network, adam_step, random_network
+from matchcast.models.perceptron import Network, adam_step, random_network, with_ones
 from matchcast.operators.features import LABELS, NETWORK_INPUTS
 from matchcast.settings import SEED, SIDES
 from matchcast.sources import files
@@ -36,13 +37,15 @@ PROGRESS = "training_progress"
 # Decimal sums are exact, so an average does not depend on the order in which tasks finish.
 _EXACT = "decimal(38, 18)"
 
+_MAX_SHARDS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """How to train.
 
     A side stops once `patience` epochs in a row have not lowered its loss, half the mean squared
-    error, by `tolerance` each. One task trains on a shard of about `shard_rows` rows or fewer, and
+    error, by `tolerance` each. Each shard of about `shard_rows` rows or fewer trains alone, and
     the shards' weights are averaged and measured every `epochs_per_pass` epochs. Every setting
     applies as given, whatever the number of rows or cores.
     """
@@ -80,6 +83,11 @@ class SideProgress:
         """The lowest training mean squared error so far, which is that of `best`."""
         return min((error for _, error in self.errors), default=math.inf)
 
+    def may_stall(self, settings: NetworkSettings) -> bool:
+        """Whether training ends unless the next measurement shows a gain."""
+        unmeasured = self.epoch - self.errors[-1][0] if self.errors else 0
+        return self.stalled_epochs + unmeasured >= settings.patience
+
     def record(self, error: float, settings: NetworkSettings) -> None:
         """Note the current weights' mean squared error and decide whether to go on."""
         epochs = self.epoch - self.errors[-1][0] if self.errors else 0
@@ -166,27 +174,14 @@ def fit_networks(
         log = _ProgressLog(training.sparkSession, run)
         sides = log.last_saved() or sides
 
-    shard_count = math.ceil(profile.rows / settings.shard_rows)
-    shard = F.pmod(F.xxhash64("match_id"), F.lit(shard_count)).cast("int")
-    shards = (
-        training.select("match_id", *NETWORK_INPUTS, *LABELS)
-        .repartitionById(shard_count, shard)
-        .sortWithinPartitions("match_id")
-        .persist()
-    )
+    shards = _packed_shards(training, math.ceil(profile.rows / settings.shard_rows)).persist()
     try:
         while active := {side: now for side, now in sides.items() if not now.finished}:
             epoch = max(progress.epoch for progress in active.values())
             if epoch >= pause_at_epoch:
                 break
             next_epoch = min(epoch + settings.epochs_per_pass, settings.max_epochs)
-            states = {side: progress.state for side, progress in active.items()}
-            results = _run_pass(shards, profile, settings, states, range(epoch, next_epoch))
-            for side, (error, state) in results.items():
-                logger.info("%s network, epoch %d: training mse %.6f", side, epoch, error)
-                sides[side].record(error, settings)
-                if not sides[side].finished:
-                    sides[side].state, sides[side].epoch = state, next_epoch
+            _advance(shards, profile, settings, active, range(epoch, next_epoch))
             if log:
                 log.save(sides)
     finally:
@@ -224,11 +219,61 @@ def _untrained(
     return sides
 
 
+def _packed_shards(training: DataFrame, shard_count: int) -> DataFrame:
+    """One row per shard, whose `matrix` holds its inputs and scores in the order of their ids.
+
+    A pass then hands a task a few whole matrices instead of converting every match again. Which
+    shards share a task has no effect on the result.
+    """
+    columns = [*NETWORK_INPUTS, *LABELS]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (parts := list(batches)):
+            return
+        order = [("shard", "ascending"), ("match_id", "ascending")]
+        rows = pa.Table.from_batches(parts).combine_chunks().sort_by(order)
+        starts = np.flatnonzero(np.diff(rows["shard"].to_numpy())) + 1
+        for matrix in np.split(np.column_stack([rows[name] for name in columns]), starts):
+            np.save(packed := io.BytesIO(), matrix)
+            yield pa.record_batch({"matrix": [packed.getvalue()]})
+
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shard_count, cores * math.ceil(shard_count / (cores * _MAX_SHARDS_PER_TASK)))
+    shard = F.pmod(F.xxhash64("match_id"), F.lit(shard_count)).cast("int").alias("shard")
+    dealt = training.select(shard, "match_id", *columns).repartitionById(tasks, "shard")
+    return dealt.mapInArrow(pack, "matrix binary")
+
+
+def _advance(
+    shards: DataFrame,
+    profile: Profile,
+    settings: NetworkSettings,
+    sides: dict[str, SideProgress],
+    epochs: range,
+) -> None:
+    """Measure each side, and train those that go on for `epochs`.
+
+    One pass does both, except for a side that may stop now, whose training would be thrown away.
+    """
+    states = {side: progress.state for side, progress in sides.items()}
+    waiting = {side for side, progress in sides.items() if progress.may_stall(settings)}
+    results = _run_pass(shards, profile, settings, states, waiting, epochs)
+    for side, (error, _) in results.items():
+        logger.info("%s network, epoch %d: training mse %.6f", side, epochs.start, error)
+        sides[side].record(error, settings)
+    if going_on := {side: states[side] for side in waiting if not sides[side].finished}:
+        results |= _run_pass(shards, profile, settings, going_on, set(), epochs)
+    for side, (_, state) in results.items():
+        if not sides[side].finished:
+            sides[side].state, sides[side].epoch = state, epochs.stop
+
+
 def _run_pass(
     shards: DataFrame,
     profile: Profile,
     settings: NetworkSettings,
     states: dict[str, np.ndarray],
+    only_measured: set[str],
     epochs: range,
 ) -> dict[str, tuple[float, np.ndarray]]:
     """Per side, the mean squared error of its state and the averaged state after `epochs`."""
@@ -241,26 +286,26 @@ def _run_pass(
         steps = math.ceil(len(labels) / batch_rows)
         for epoch in epochs:
             order = np.random.default_rng([seed, epoch]).permutation(len(labels))
-            for step, batch in enumerate(np.array_split(order, steps), epoch * steps + 1):
-                gradient = Network(state[0]).gradient(inputs[batch], labels[batch], penalty)
+            batches = (np.array_split(part.take(order, axis=0), steps) for part in (inputs, labels))
+            for step, batch in enumerate(zip(*batches, strict=True), epoch * steps + 1):
+                gradient = Network(state[0]).batch_gradient(*batch, penalty)
                 adam_step(state, gradient, step, learning_rate)
         return state
 
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (parts := list(batches)):
-            return
-        shard = pa.Table.from_batches(parts)
-        inputs = (np.column_stack([shard[name] for name in NETWORK_INPUTS]) - centre) / spread
-        for side, state in states.items():
-            labels = shard[f"{side}_score"].to_numpy()
-            error = np.mean((Network(state[0]).predict(inputs) - labels) ** 2)
-            shares = np.append(error, train(state, inputs, labels)) * (len(shard) / all_rows)
-            slots = np.arange(len(shares))
-            yield pa.record_batch({"side": [side] * len(slots), "slot": slots, "share": shares})
+    def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in (matrix for batch in batches for matrix in batch["matrix"]):
+            shard = np.load(io.BytesIO(packed.as_py()))
+            inputs = with_ones((shard[:, : len(NETWORK_INPUTS)] - centre) / spread)
+            for side, state in states.items():
+                labels = shard[:, len(NETWORK_INPUTS) + SIDES.index(side)].astype(np.float64)
+                error = Network(state[0]).mean_squared_error(inputs, labels)
+                trained = state if side in only_measured else train(state, inputs, labels)
+                shares = np.append(error, trained) * (len(shard) / all_rows)
+                slots = np.arange(len(shares))
+                yield pa.record_batch({"side": [side] * len(slots), "slot": slots, "share": shares})
 
     averages = (
-        shards.drop("match_id")
-        .mapInArrow(train_shard, "side string, slot long, share double")
+        shards.mapInArrow(train_shards, "side string, slot long, share double")
         .groupBy("side", "slot")
         .agg(F.sum(F.col("share").cast(_EXACT)).cast("double").alias("value"))
         .collect()

@@ -1,5 +1,6 @@
 """The arithmetic of a one-hidden-layer ReLU regressor, as it runs on one task's rows."""
 
+import math
 import sys
 from typing import NamedTuple
 
@@ -11,6 +12,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 INPUTS = 4
 
+# So few rows keep their hidden layer in the processor's cache.
+_ROWS_PER_PRODUCT = 256
+
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 _MEAN_DECAY = 0.9
 _SQUARE_DECAY = 0.999
@@ -55,16 +59,42 @@ class Network(NamedTuple):
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
         """The gradient of (squared errors + `penalty` * squared weights) / (2 * rows)."""
-        weights, biases, outputs, intercept = self.parts
-        hidden = np.maximum(inputs @ weights.T + biases, 0.0)
-        errors = hidden @ outputs + intercept - labels
-        active = np.sign(hidden).T
-        return Network.of(
-            outputs[:, None] * (active @ (inputs * errors[:, None])) + penalty * weights,
-            outputs * (active @ errors),
-            errors @ hidden + penalty * outputs,
-            errors.sum(),
-        ).values / len(labels)
+        return self.batch_gradient(with_ones(inputs), labels, penalty)
+
+    def batch_gradient(self, rows: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
+        """The `gradient` for `rows` from `with_ones`.
+
+        An active unit is linear, so one product of the errors with the pattern of active units
+        gives the slopes of both layers.
+        """
+        units = self.values[:-1].reshape(-1, INPUTS + 2).T.copy()
+        layer, outputs = units[:-1], units[-1]
+        active = rows @ layer
+        np.copyto(active, active > 0.0)
+        errors = np.einsum("ij,ij->i", active @ (layer * outputs).T, rows)
+        errors += self.values[-1] - labels
+        pulls = (rows.T * errors) @ active
+
+        slopes = penalty * units
+        slopes[INPUTS] = 0.0
+        slopes[:-1] += pulls * outputs
+        slopes[-1] += np.einsum("ij,ij->j", pulls, layer)
+        return np.concatenate([slopes.T.ravel(), [errors.sum()]]) / len(labels)
+
+    def mean_squared_error(self, rows: np.ndarray, labels: np.ndarray) -> float:
+        """The error on `rows` from `with_ones`. A mean can afford the last bit of `predict`."""
+        units = self.values[:-1].reshape(-1, INPUTS + 2).T.copy()
+        errors = self.values[-1] - labels
+        for start in range(0, len(rows), _ROWS_PER_PRODUCT):
+            part = slice(start, start + _ROWS_PER_PRODUCT)
+            hidden = rows[part] @ units[:-1]
+            errors[part] += np.maximum(hidden, 0.0, out=hidden) @ units[-1]
+        return np.mean(errors**2)
+
+
+def with_ones(inputs: np.ndarray) -> np.ndarray:
+    """The inputs and a column of ones, which lets the biases count as weights."""
+    return np.column_stack([inputs, np.ones(len(inputs))])
 
 
 def random_network(units: int, intercept: float, random: np.random.Generator) -> Network:
@@ -83,5 +113,5 @@ def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate:
     values, mean, square = state
     mean += (1 - _MEAN_DECAY) * (gradient - mean)
     square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-    rate = learning_rate * np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
+    rate = learning_rate * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
     values -= rate * mean / (np.sqrt(square) + _EPSILON)
