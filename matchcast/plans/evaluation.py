@@ -90,12 +90,17 @@ def model_comparison(
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     ranked = features.with_match_inputs(datasets.ranked_matches(inputs, RECORDS_SINCE), as_of)
-    described = datasets.boosted_inputs(inputs).attach(ranked, "match_id")
-    split = split_holdout(described.withColumn("weight", time_weight(as_of)))
+    split = split_holdout(ranked)
     training, holdout = split.training, split.holdout
 
+    def boosted() -> DataFrame:
+        prepared = datasets.boosted_inputs(inputs)
+        weighted = prepared.attach(training, "match_id").withColumn("weight", time_weight(as_of))
+        model = fit_boosted(weighted, settings=trees)
+        return score_boosted(model, prepared.attach(holdout, "match_id"))
+
     contenders = {
-        "boosted": lambda: score_boosted(fit_boosted(training, settings=trees), holdout),
+        "boosted": boosted,
         "neural": lambda: score_networks(fit_networks(training, network).networks, holdout),
         "mean": lambda: _score_with_means(training, holdout),
     }

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrameWriter
 
 from matchcast.functions.matches import has_scores
 from matchcast.models.boosted import TreeSettings
+from matchcast.models.network_training import NetworkSettings
 from matchcast.operators import ranks
 from matchcast.operators.features import BOOSTED_FEATURES, BOTH_TEAMS_FEATURES
 from matchcast.plans import boosted_jobs, datasets
+from matchcast.plans.evaluation import model_comparison
 from matchcast.sources.inputs import Inputs
 from tests.support import rows_of
 
@@ -39,3 +41,9 @@ def test_the_usable_matches_are_those_that_get_all_features(spark, awkward, name
 def test_training_stores_no_features_per_match(spark, league, stored_with_features):
     assert boosted_jobs.save_models(spark, league, trees=ONE_TREE).count() == 20
     assert stored_with_features and "match_id" not in stored_with_features
+
+
+def test_comparing_models_stores_no_features_per_match(spark, league, stored_with_features):
+    network = NetworkSettings(max_epochs=1)
+    assert model_comparison(spark, league, trees=ONE_TREE, network=network).count() == 6
+    assert stored_with_features and "match_id" not in stored_with_features
