@@ -11,7 +11,7 @@ from matchcast.operators.features import BOOSTED_FEATURES, BOTH_TEAMS_FEATURES
 from matchcast.plans import boosted_jobs, datasets
 from matchcast.plans.evaluation import model_comparison
 from matchcast.sources.inputs import Inputs
-from tests.support import rows_of
+from tests.support import day, rows_of
 
 ONE_TREE = TreeSettings(trees=1)
 
@@ -47,3 +47,16 @@ def test_comparing_models_stores_no_features_per_match(spark, league, stored_wit
     network = NetworkSettings(max_epochs=1)
     assert model_comparison(spark, league, trees=ONE_TREE, network=network).count() == 6
     assert stored_with_features and "match_id" not in stored_with_features
+
+
+def test_walking_forward_stores_no_features_per_match(spark, league, stored_with_features):
+    assert boosted_jobs.boosted_walk_forward(spark, league, trees=ONE_TREE).count() == 6
+    assert stored_with_features and "match_id" not in stored_with_features
+
+
+def test_one_pass_finds_the_listings_in_force_on_several_days(spark, awkward):
+    rankings = Inputs(spark, awkward).rankings()
+    days = [day("2023-12-31"), day("2005-12-31"), day("2021-12-31"), day("2024-06-01")]
+    each = [rows_of(ranks.listings_in_force(rankings, eve), "ranking_id") for eve in days]
+    found = rows_of(ranks.listings_in_force_on_any(rankings, days), "ranking_id")
+    assert len(found) > len(each[0]) and sorted(found) == sorted(set().union(*each))
