@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from matchcast.errors import InputError
 from matchcast.models.networks import NetworkPair, same_networks
-from matchcast.models.perceptron import Network, adam_step, random_network, with_ones
+from matchcast.models.perceptron import Descent, Network, random_network, with_ones
 from matchcast.operators.features import LABELS, NETWORK_INPUTS
 from matchcast.settings import SEED, SIDES
 from matchcast.sources import files
@@ -35,10 +35,13 @@ logger = logging.getLogger(__name__)
 PROGRESS = "training_progress"
 
 # Decimal sums are exact, so an average does not depend on the order in which tasks finish.
-_EXACT = "decimal(38, 18)"
+_EXACT = pa.decimal128(38, 18)
 
 _MAX_SHARDS_PER_TASK = 16
 
+# So many networks train in step and still keep their hidden layers in the processor's cache.
+_NETWORKS_IN_STEP = 4
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -230,11 +233,13 @@ def _packed_shards(training: DataFrame, shard_count: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (parts := list(batches)):
             return
-        order = [("shard", "ascending"), ("match_id", "ascending")]
-        rows = pa.Table.from_batches(parts).combine_chunks().sort_by(order)
-        starts = np.flatnonzero(np.diff(rows["shard"].to_numpy())) + 1
-        for matrix in np.split(np.column_stack([rows[name] for name in columns]), starts):
-            np.save(packed := io.BytesIO(), matrix)
+        rows = pa.Table.from_batches(parts)
+        shards, ids = rows["shard"].to_numpy(), rows["match_id"].to_numpy()
+        matrix = np.column_stack([rows[name].to_numpy() for name in columns])
+        by_shard = shards.argsort(stable=True)
+        for places in np.split(by_shard, np.flatnonzero(np.diff(shards[by_shard])) + 1):
+            in_order = places[ids[places].argsort(stable=True)]
+            np.save(packed := io.BytesIO(), matrix.take(in_order, axis=0))
             yield pa.record_batch({"matrix": [packed.getvalue()]})
 
     cores = training.sparkSession.sparkContext.defaultParallelism
@@ -278,41 +283,62 @@ def _run_pass(
 ) -> dict[str, tuple[float, np.ndarray]]:
     """Per side, the mean squared error of its state and the averaged state after `epochs`."""
     centre, spread = profile.scaling
-    all_rows, seed, batch_rows = profile.rows, settings.seed, settings.batch_rows
-    penalty, learning_rate = settings.penalty, settings.learning_rate
-
-    def train(state: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        state = state.copy()
-        steps = math.ceil(len(labels) / batch_rows)
-        for epoch in epochs:
-            order = np.random.default_rng([seed, epoch]).permutation(len(labels))
-            batches = (np.array_split(part.take(order, axis=0), steps) for part in (inputs, labels))
-            for step, batch in enumerate(zip(*batches, strict=True), epoch * steps + 1):
-                gradient = Network(state[0]).batch_gradient(*batch, penalty)
-                adam_step(state, gradient, step, learning_rate)
-        return state
+    all_rows = profile.rows
+    label_of = {side: column for column, side in enumerate(SIDES, len(NETWORK_INPUTS))}
+    # Saved networks may differ in their number of units, and then cannot train in step.
+    equally_large: dict[int, list[str]] = {}
+    for side, state in states.items():
+        if side not in only_measured:
+            equally_large.setdefault(state.size, []).append(side)
+    descent = Descent(
+        epochs, settings.batch_rows, settings.learning_rate, settings.penalty, settings.seed
+    )
+
+    def shares(shard: np.ndarray, side: str, error: float, state: np.ndarray) -> pa.RecordBatch:
+        values = pa.array(np.append(error, state) * (len(shard) / all_rows)).cast(_EXACT)
+        slots = np.arange(len(values))
+        return pa.record_batch({"side": [side] * len(slots), "slot": slots, "share": values})
+
+    def train_alike(alike: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        scaled = [with_ones((shard[:, : len(NETWORK_INPUTS)] - centre) / spread) for shard in alike]
+        reached = [dict(states) for _ in alike]
+        for sides in equally_large.values():
+            labels = [shard[:, [label_of[side] for side in sides]] for shard in alike]
+            examples = list(map(np.hstack, zip(scaled, labels, strict=True)))
+            trained = descent.train(np.stack([states[side] for side in sides]), examples)
+            for own, outcome in zip(reached, trained, strict=True):
+                own.update(zip(sides, outcome, strict=True))
+        for shard, inputs, own in zip(alike, scaled, reached, strict=True):
+            for side, state in states.items():
+                error = Network(state[0]).mean_squared_error(inputs, shard[:, label_of[side]])
+                yield shares(shard, side, error, own[side])
 
     def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[tuple[int, int], list[np.ndarray]] = {}
         for packed in (matrix for batch in batches for matrix in batch["matrix"]):
             shard = np.load(io.BytesIO(packed.as_py()))
-            inputs = with_ones((shard[:, : len(NETWORK_INPUTS)] - centre) / spread)
-            for side, state in states.items():
-                labels = shard[:, len(NETWORK_INPUTS) + SIDES.index(side)].astype(np.float64)
-                error = Network(state[0]).mean_squared_error(inputs, labels)
-                trained = state if side in only_measured else train(state, inputs, labels)
-                shares = np.append(error, trained) * (len(shard) / all_rows)
-                slots = np.arange(len(shares))
-                yield pa.record_batch({"side": [side] * len(slots), "slot": slots, "share": shares})
-
-    averages = (
-        shards.mapInArrow(train_shards, "side string, slot long, share double")
+            batching = descent.batching(shard)
+            waiting.setdefault(batching, []).append(shard)
+            if len(waiting[batching]) * len(states) >= _NETWORKS_IN_STEP:
+                yield from train_alike(waiting.pop(batching))
+        for alike in waiting.values():
+            yield from train_alike(alike)
+
+    def task_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(train_shards(batches)):
+            slots = pa.Table.from_batches(parts).group_by(["side", "slot"], use_threads=False)
+            yield from slots.aggregate([("share", "sum")]).to_batches()
+
+    exact = f"decimal({_EXACT.precision}, {_EXACT.scale})"
+    averages = sorted(
+        shards.mapInArrow(task_shares, f"side string, slot long, share_sum {exact}")
         .groupBy("side", "slot")
-        .agg(F.sum(F.col("share").cast(_EXACT)).cast("double").alias("value"))
+        .agg(F.sum("share_sum").cast("double").alias("value"))
         .collect()
     )
     results = {}
     for side, state in states.items():
-        error, *values = (row.value for row in sorted(averages) if row.side == side)
+        error, *values = (row.value for row in averages if row.side == side)
         results[side] = error, np.reshape(values, state.shape)
     return results
 

@@ -15,6 +15,10 @@ INPUTS = 4
 # So few rows keep their hidden layer in the processor's cache.
 _ROWS_PER_PRODUCT = 256
 
+# Times this power of two, a unit's input lies between -1 and 1, so its ceiling is 1 if the unit is
+# active and otherwise 0.
+_SHRINK = 2.0**-100
+
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 _MEAN_DECAY = 0.9
 _SQUARE_DECAY = 0.999
@@ -59,39 +63,66 @@ class Network(NamedTuple):
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
         """The gradient of (squared errors + `penalty` * squared weights) / (2 * rows)."""
-        return self.batch_gradient(with_ones(inputs), labels, penalty)
-
-    def batch_gradient(self, rows: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
-        """The `gradient` for `rows` from `with_ones`.
-
-        An active unit is linear, so one product of the errors with the pattern of active units
-        gives the slopes of both layers.
-        """
-        units = self.values[:-1].reshape(-1, INPUTS + 2).T.copy()
-        layer, outputs = units[:-1], units[-1]
-        active = rows @ layer
-        np.copyto(active, active > 0.0)
-        errors = np.einsum("ij,ij->i", active @ (layer * outputs).T, rows)
-        errors += self.values[-1] - labels
-        pulls = (rows.T * errors) @ active
-
-        slopes = penalty * units
-        slopes[INPUTS] = 0.0
-        slopes[:-1] += pulls * outputs
-        slopes[-1] += np.einsum("ij,ij->j", pulls, layer)
-        return np.concatenate([slopes.T.ravel(), [errors.sum()]]) / len(labels)
+        slopes = gradients(by_role(self.values), with_ones(inputs).T, labels, penalty)
+        return by_unit(slopes)
 
     def mean_squared_error(self, rows: np.ndarray, labels: np.ndarray) -> float:
         """The error on `rows` from `with_ones`. A mean can afford the last bit of `predict`."""
-        units = self.values[:-1].reshape(-1, INPUTS + 2).T.copy()
+        units = _units(by_role(self.values))
         errors = self.values[-1] - labels
+        room = np.empty((_ROWS_PER_PRODUCT, units.shape[1]))
         for start in range(0, len(rows), _ROWS_PER_PRODUCT):
             part = slice(start, start + _ROWS_PER_PRODUCT)
-            hidden = rows[part] @ units[:-1]
+            hidden = np.matmul(rows[part], units[:-1], out=room[: len(rows) - start])
             errors[part] += np.maximum(hidden, 0.0, out=hidden) @ units[-1]
         return np.mean(errors**2)
 
 
+def by_role(values: np.ndarray) -> np.ndarray:
+    """Reorder the last axis: all units' first weights, then their second ones, and so on."""
+    return _transposed(values, (-1, INPUTS + 2))
+
+
+def by_unit(values: np.ndarray) -> np.ndarray:
+    """Undo `by_role`."""
+    return _transposed(values, (INPUTS + 2, -1))
+
+
+def gradients(
+    values: np.ndarray,
+    batch: np.ndarray,
+    labels: np.ndarray,
+    penalty: float,
+    room: np.ndarray | None = None,
+) -> np.ndarray:
+    """`Network.gradient` for parameters `by_role`. Leading axes stack independent networks.
+
+    `batch` has a column per row of `with_ones`; columns of zeros with label 0 do not count. `room`
+    takes the hidden layer. An active unit is linear, so one product of the errors with the pattern
+    of active units gives the slopes of both layers.
+    """
+    units = _units(values)
+    layer, outputs = units[..., :-1, :], units[..., -1:, :]
+    active = np.matmul(batch.mT, layer * _SHRINK, out=room)
+    np.ceil(active, out=active)
+    terms = (layer * outputs) @ active.mT
+    terms[..., INPUTS, :] += values[..., -1:]
+    terms *= batch
+    errors = terms.sum(axis=-2)
+    errors -= labels
+    pulls = np.multiply(batch, errors[..., None, :], out=terms) @ active
+
+    slopes = penalty * values
+    unit_slopes = _units(slopes)
+    unit_slopes[..., INPUTS, :] = 0.0
+    unit_slopes[..., :-1, :] += pulls * outputs
+    pulls *= layer
+    unit_slopes[..., -1, :] += pulls.sum(axis=-2)
+    slopes[..., -1] = errors.sum(axis=-1)
+    slopes *= 1 / batch[..., INPUTS:, :].sum(axis=-1)
+    return slopes
+
+
 def with_ones(inputs: np.ndarray) -> np.ndarray:
     """The inputs and a column of ones, which lets the biases count as weights."""
     return np.column_stack([inputs, np.ones(len(inputs))])
@@ -115,3 +146,58 @@ def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate:
     square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
     rate = learning_rate * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
     values -= rate * mean / (np.sqrt(square) + _EPSILON)
+
+
+class Descent(NamedTuple):
+    """Some epochs of mini-batch Adam on shards, whose rows are `with_ones` and then the labels."""
+
+    epochs: range
+    batch_rows: int
+    learning_rate: float
+    penalty: float
+    seed: int
+
+    def batching(self, shard: np.ndarray) -> tuple[int, int]:
+        """The number of batches in an epoch, and the rows that each has room for."""
+        return math.ceil(len(shard) / self.batch_rows), min(len(shard), self.batch_rows)
+
+    def train(self, states: np.ndarray, shards: list[np.ndarray]) -> np.ndarray:
+        """Per shard, the `states` (one per label) after training on that shard alone.
+
+        The shards have the same `batching` and go in step, because for a single small network
+        starting an array operation costs more than its arithmetic.
+        """
+        steps, width = self.batching(shards[0])
+        state = np.stack([by_role(states).swapaxes(0, 1)] * len(shards), axis=1).copy()
+        room = np.empty((len(shards), len(states), width, _units(states).shape[-1]))
+        batches = np.empty((steps, len(shards), shards[0].shape[1], width))
+        for epoch in self.epochs:
+            for place, shard in enumerate(shards):
+                batches[:, place] = self._shuffled(shard, epoch).mT
+            for step, batch in enumerate(batches, epoch * steps + 1):
+                inputs, labels = batch[:, None, : INPUTS + 1], batch[:, INPUTS + 1 :]
+                gradient = gradients(state[0], inputs, labels, self.penalty, room)
+                adam_step(state, gradient, step, self.learning_rate)
+        return by_unit(np.moveaxis(state, 0, 2))
+
+    def _shuffled(self, shard: np.ndarray, epoch: int) -> np.ndarray:
+        """An epoch's batches, whose sizes differ by one at most, filled up with rows of zeros."""
+        steps, width = self.batching(shard)
+        order = np.random.default_rng([self.seed, epoch]).permutation(len(shard))
+        sizes = len(shard) // steps + (np.arange(steps) < len(shard) % steps)
+        filled = np.arange(width) < sizes[:, None]
+        places = np.zeros(filled.shape, order.dtype)
+        places[filled] = order
+        batches = shard.take(places, axis=0)
+        batches[~filled] = 0.0
+        return batches
+
+
+def _units(values: np.ndarray) -> np.ndarray:
+    """A view of parameters `by_role` with one column per unit."""
+    return values[..., :-1].reshape(*values.shape[:-1], INPUTS + 2, -1)
+
+
+def _transposed(values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    places = np.arange(values.shape[-1] - 1).reshape(shape).T
+    return values.take(np.append(places, -1), axis=-1)
