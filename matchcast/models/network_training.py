@@ -225,28 +225,26 @@ def _untrained(
 def _packed_shards(training: DataFrame, shard_count: int) -> DataFrame:
     """One row per shard, whose `matrix` holds its inputs and scores in the order of their ids.
 
-    A pass then hands a task a few whole matrices instead of converting every match again. Which
-    shards share a task has no effect on the result.
+    A pass then hands a task a few whole matrices instead of converting every match again. They are
+    stored column by column, as they are scaled and shuffled. Which shards share a task has no
+    effect on the result.
     """
     columns = [*NETWORK_INPUTS, *LABELS]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (parts := list(batches)):
-            return
-        rows = pa.Table.from_batches(parts)
-        shards, ids = rows["shard"].to_numpy(), rows["match_id"].to_numpy()
-        matrix = np.column_stack([rows[name].to_numpy() for name in columns])
-        by_shard = shards.argsort(stable=True)
-        for places in np.split(by_shard, np.flatnonzero(np.diff(shards[by_shard])) + 1):
-            in_order = places[ids[places].argsort(stable=True)]
-            np.save(packed := io.BytesIO(), matrix.take(in_order, axis=0))
+        for matches in (shard for batch in batches for shard in batch["matches"]):
+            ids, *values = map(np.asarray, matches.values.flatten())
+            in_order = np.stack(values).take(ids.argsort(stable=True), axis=1)
+            np.save(packed := io.BytesIO(), in_order.T)
             yield pa.record_batch({"matrix": [packed.getvalue()]})
 
     cores = training.sparkSession.sparkContext.defaultParallelism
     tasks = min(shard_count, cores * math.ceil(shard_count / (cores * _MAX_SHARDS_PER_TASK)))
     shard = F.pmod(F.xxhash64("match_id"), F.lit(shard_count)).cast("int").alias("shard")
     dealt = training.select(shard, "match_id", *columns).repartitionById(tasks, "shard")
-    return dealt.mapInArrow(pack, "matrix binary")
+    # One list per shard reaches Python at less than half the cost of a row per match.
+    listed = F.collect_list(F.struct("match_id", *columns)).alias("matches")
+    return dealt.groupBy("shard").agg(listed).mapInArrow(pack, "matrix binary")
 
 
 def _advance(

@@ -2,6 +2,7 @@
 
 import math
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,11 @@ INPUTS = 4
 # So few rows keep their hidden layer in the processor's cache.
 _ROWS_PER_PRODUCT = 256
 
+_CACHE_LINE_BYTES = 64
+
+# The order of axes that turns an array indexed by input, label and shard into a matrix per network.
+_MATRICES = (1, 2, 0, 3)
+
 # Times this power of two, a unit's input lies between -1 and 1, so its ceiling is 1 if the unit is
 # active and otherwise 0.
 _SHRINK = 2.0**-100
@@ -63,12 +69,15 @@ class Network(NamedTuple):
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
         """The gradient of (squared errors + `penalty` * squared weights) / (2 * rows)."""
-        slopes = gradients(by_role(self.values), with_ones(inputs).T, labels, penalty)
-        return by_unit(slopes)
+        stack = _Stack((1, 1, len(self.values)), len(labels), penalty)
+        stack.values[:] = stack.joined(self.values[None, None])
+        stack.batch[:, 0] = np.column_stack([with_ones(inputs), labels]).T
+        stack.count_rows([len(labels)])
+        return stack.apart(stack.gradient())[0, 0]
 
     def mean_squared_error(self, rows: np.ndarray, labels: np.ndarray) -> float:
         """The error on `rows` from `with_ones`. A mean can afford the last bit of `predict`."""
-        units = _units(by_role(self.values))
+        units = self.values[:-1].reshape(-1, INPUTS + 2).T.copy()
         errors = self.values[-1] - labels
         room = np.empty((_ROWS_PER_PRODUCT, units.shape[1]))
         for start in range(0, len(rows), _ROWS_PER_PRODUCT):
@@ -78,49 +87,83 @@ class Network(NamedTuple):
         return np.mean(errors**2)
 
 
-def by_role(values: np.ndarray) -> np.ndarray:
-    """Reorder the last axis: all units' first weights, then their second ones, and so on."""
-    return _transposed(values, (-1, INPUTS + 2))
-
-
-def by_unit(values: np.ndarray) -> np.ndarray:
-    """Undo `by_role`."""
-    return _transposed(values, (INPUTS + 2, -1))
-
+class _Stack:
+    """A network per label and shard, and the arrays in which their gradients are worked out.
 
-def gradients(
-    values: np.ndarray,
-    batch: np.ndarray,
-    labels: np.ndarray,
-    penalty: float,
-    room: np.ndarray | None = None,
-) -> np.ndarray:
-    """`Network.gradient` for parameters `by_role`. Leading axes stack independent networks.
-
-    `batch` has a column per row of `with_ones`; columns of zeros with label 0 do not count. `room`
-    takes the hidden layer. An active unit is linear, so one product of the errors with the pattern
-    of active units gives the slopes of both layers.
+    `values` holds all units' first weights, then their second ones, and so on, and last the
+    intercepts. `batch` is indexed by column, shard and row; rows of zeros do not count. So each
+    operation runs along one long stretch of memory, and all steps use the same arrays.
     """
-    units = _units(values)
-    layer, outputs = units[..., :-1, :], units[..., -1:, :]
-    active = np.matmul(batch.mT, layer * _SHRINK, out=room)
-    np.ceil(active, out=active)
-    terms = (layer * outputs) @ active.mT
-    terms[..., INPUTS, :] += values[..., -1:]
-    terms *= batch
-    errors = terms.sum(axis=-2)
-    errors -= labels
-    pulls = np.multiply(batch, errors[..., None, :], out=terms) @ active
-
-    slopes = penalty * values
-    unit_slopes = _units(slopes)
-    unit_slopes[..., INPUTS, :] = 0.0
-    unit_slopes[..., :-1, :] += pulls * outputs
-    pulls *= layer
-    unit_slopes[..., -1, :] += pulls.sum(axis=-2)
-    slopes[..., -1] = errors.sum(axis=-1)
-    slopes *= 1 / batch[..., INPUTS:, :].sum(axis=-1)
-    return slopes
+
+    def __init__(self, shape: tuple[int, int, int], batch_rows: int, penalty: float):
+        labels, shards, size = shape
+        places = np.arange(math.prod(shape)).reshape(shape)
+        by_role = np.moveaxis(places[..., :-1].reshape(labels, shards, -1, INPUTS + 2), -1, 0)
+        self._shape, self._order = shape, np.append(by_role, places[..., -1])
+
+        def parts(vector: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            units = vector[: by_role.size].reshape(by_role.shape)
+            return units[:-1], units[-1], vector[by_role.size :].reshape(labels, shards)
+
+        self.values, self._slopes, self._penalties, self._shares, self.spare = (
+            _aligned(places.size) for _ in range(5)
+        )
+        self._value_parts, self._slope_parts = parts(self.values), parts(self._slopes)
+        layer_penalties, output_penalties, _ = parts(self._penalties)
+        layer_penalties[:INPUTS] = output_penalties[:] = penalty
+        self._shard_of = self._order // size % shards
+        self.batch = _aligned(INPUTS + 1 + labels, shards, batch_rows)
+        self._errors = _aligned(labels, shards, batch_rows)
+        self._per_row = _aligned(INPUTS + 1, labels, shards, batch_rows)
+        self._per_unit = _aligned(INPUTS + 1, *by_role.shape[1:])
+        self._active = _aligned(*by_role.shape[1:], batch_rows)
+
+    def joined(self, networks: np.ndarray) -> np.ndarray:
+        """One vector per label and shard, all in the order of `values`."""
+        return np.broadcast_to(networks, self._shape).take(self._order)
+
+    def apart(self, vector: np.ndarray) -> np.ndarray:
+        """Undo `joined`."""
+        networks = np.empty(self._shape)
+        networks.put(self._order, vector)
+        return networks
+
+    def count_rows(self, rows: Sequence[int]) -> None:
+        """Set how many rows each shard has in the batches from now on."""
+        self._shares[:] = 1 / np.take(rows, self._shard_of)
+
+    def gradient(self) -> np.ndarray:
+        """Every network's `Network.gradient` on `batch`. The next call overwrites it.
+
+        An active unit is linear, so one product of the errors with the pattern of active units
+        gives the slopes of both layers.
+        """
+        layer, outputs, intercepts = self._value_parts
+        layer_slopes, output_slopes, intercept_slopes = self._slope_parts
+        inputs, labels = self.batch[: INPUTS + 1, None], self.batch[INPUTS + 1 :]
+        per_row, per_unit = self._per_row, self._per_unit
+        active, errors = self._active, self._errors
+        row_matrices, unit_matrices = per_row.transpose(_MATRICES), per_unit.transpose(_MATRICES)
+
+        np.multiply(layer, _SHRINK, out=per_unit)
+        np.matmul(unit_matrices.mT, inputs.transpose(_MATRICES), out=active)
+        np.ceil(active, out=active)
+        np.multiply(layer, outputs, out=per_unit)
+        np.matmul(unit_matrices, active, out=row_matrices)
+        per_row[INPUTS] += intercepts[..., None]
+        per_row *= inputs
+        np.add.reduce(per_row, out=errors)
+        errors -= labels
+
+        np.multiply(inputs, errors, out=per_row)
+        np.matmul(row_matrices, active.mT, out=unit_matrices)
+        np.multiply(per_unit, outputs, out=layer_slopes)
+        per_unit *= layer
+        np.add.reduce(per_unit, out=output_slopes)
+        np.add.reduce(errors, axis=-1, out=intercept_slopes)
+        self._slopes += np.multiply(self._penalties, self.values, out=self.spare)
+        self._slopes *= self._shares
+        return self._slopes
 
 
 def with_ones(inputs: np.ndarray) -> np.ndarray:
@@ -139,13 +182,30 @@ def random_network(units: int, intercept: float, random: np.random.Generator) ->
     )
 
 
-def adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float) -> None:
-    """Update `state` in place. Its rows are the parameters and Adam's two running means."""
+def adam_step(
+    state: Sequence[np.ndarray],
+    gradient: np.ndarray,
+    step: int,
+    learning_rate: float,
+    spare: np.ndarray | None = None,
+) -> None:
+    """Update `state`, the parameters and Adam's two running means, in place.
+
+    `spare` takes the intermediate results.
+    """
     values, mean, square = state
-    mean += (1 - _MEAN_DECAY) * (gradient - mean)
-    square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-    rate = learning_rate * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
-    values -= rate * mean / (np.sqrt(square) + _EPSILON)
+    change = np.subtract(gradient, mean, out=spare)
+    change *= 1 - _MEAN_DECAY
+    mean += change
+    np.multiply(gradient, gradient, out=change)
+    change -= square
+    change *= 1 - _SQUARE_DECAY
+    square += change
+    np.sqrt(square, out=change)
+    change += _EPSILON
+    np.divide(mean, change, out=change)
+    change *= learning_rate * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
+    values -= change
 
 
 class Descent(NamedTuple):
@@ -168,36 +228,36 @@ class Descent(NamedTuple):
         starting an array operation costs more than its arithmetic.
         """
         steps, width = self.batching(shards[0])
-        state = np.stack([by_role(states).swapaxes(0, 1)] * len(shards), axis=1).copy()
-        room = np.empty((len(shards), len(states), width, _units(states).shape[-1]))
-        batches = np.empty((steps, len(shards), shards[0].shape[1], width))
+        stack = _Stack((len(states), len(shards), states.shape[-1]), width, self.penalty)
+        state = [stack.values, _aligned(stack.values.size), _aligned(stack.values.size)]
+        for vector, start in zip(state, states.swapaxes(0, 1), strict=True):
+            vector[:] = stack.joined(start[:, None])
+        batches = np.empty((*stack.batch.shape[:2], steps, width))
+        sizes = [len(shard) // steps + (np.arange(steps) < len(shard) % steps) for shard in shards]
+        resized_at = {0, *(len(shard) % steps for shard in shards)}
         for epoch in self.epochs:
             for place, shard in enumerate(shards):
-                batches[:, place] = self._shuffled(shard, epoch).mT
-            for step, batch in enumerate(batches, epoch * steps + 1):
-                inputs, labels = batch[:, None, : INPUTS + 1], batch[:, INPUTS + 1 :]
-                gradient = gradients(state[0], inputs, labels, self.penalty, room)
-                adam_step(state, gradient, step, self.learning_rate)
-        return by_unit(np.moveaxis(state, 0, 2))
-
-    def _shuffled(self, shard: np.ndarray, epoch: int) -> np.ndarray:
-        """An epoch's batches, whose sizes differ by one at most, filled up with rows of zeros."""
-        steps, width = self.batching(shard)
-        order = np.random.default_rng([self.seed, epoch]).permutation(len(shard))
-        sizes = len(shard) // steps + (np.arange(steps) < len(shard) % steps)
-        filled = np.arange(width) < sizes[:, None]
-        places = np.zeros(filled.shape, order.dtype)
-        places[filled] = order
-        batches = shard.take(places, axis=0)
-        batches[~filled] = 0.0
-        return batches
-
-
-def _units(values: np.ndarray) -> np.ndarray:
-    """A view of parameters `by_role` with one column per unit."""
-    return values[..., :-1].reshape(*values.shape[:-1], INPUTS + 2, -1)
-
-
-def _transposed(values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    places = np.arange(values.shape[-1] - 1).reshape(shape).T
-    return values.take(np.append(places, -1), axis=-1)
+                self._shuffle(shard, epoch, sizes[place], batches[:, place])
+            for step in range(steps):
+                if step in resized_at:
+                    stack.count_rows([rows[step] for rows in sizes])
+                stack.batch[:] = batches[:, :, step]
+                number = epoch * steps + step + 1
+                adam_step(state, stack.gradient(), number, self.learning_rate, stack.spare)
+        return np.stack([stack.apart(vector) for vector in state], axis=2).swapaxes(0, 1)
+
+    def _shuffle(self, shard: np.ndarray, epoch: int, sizes: np.ndarray, out: np.ndarray) -> None:
+        """Deal each column into an epoch's batches of the given `sizes`, filled up with zeros."""
+        filled = np.arange(out.shape[-1]) < sizes[:, None]
+        places = np.zeros(filled.shape, np.intp)
+        places[filled] = np.random.default_rng([self.seed, epoch]).permutation(len(shard))
+        gaps = np.flatnonzero(~filled)
+        for column, batches in zip(shard.T, out, strict=True):
+            # Checking the places would make `take` work on a copy of its output.
+            column.take(places, out=batches, mode="clip").put(gaps, 0.0)
+
+
+def _aligned(*shape: int) -> np.ndarray:
+    """Zeros that start at a cache line, so that no vector instruction straddles two lines."""
+    memory = np.zeros(8 * math.prod(shape) + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, np.float64, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)

@@ -1,6 +1,7 @@
 """Networks that train in step reach what each would reach alone."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -33,6 +34,25 @@ def test_shards_and_sides_in_step_do_not_affect_each_other(sizes):
             assert outcome == pytest.approx(trained_alone(state, shard[:, :4], labels), abs=1e-12)
 
 
+def test_a_step_with_a_spare_array_is_the_same_and_needs_no_other():
+    state, (gradient, spare) = np.split(np.random.default_rng(0).random((5, 50_000)), [3])
+    adam_step(expected := state.copy(), gradient, 3, 0.01)
+    tracemalloc.start()
+    try:
+        adam_step(state, gradient, 3, 0.01, spare)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(state, expected) and peak < gradient.nbytes
+
+
+def test_a_network_without_units_learns_its_intercept():
+    shard = np.ones((30, 6))
+    ((reached,),) = DESCENT.train(np.zeros((1, 3, 1)), [shard])
+    assert reached == pytest.approx(trained_alone(np.zeros((3, 1)), shard[:, :4], shard[:, 5]))
+    assert reached[0, 0] > 0
+
+
 def test_sides_with_different_numbers_of_units_both_learn(spark):
     inputs = ["id % 7 home_team_rank", "id % 5 away_team_rank", "id days_since", "1 home_advantage"]
     scores = ["id % 7 home_score", "id % 5 away_score"]

@@ -9,6 +9,7 @@ from matchcast.models import network_training
 from matchcast.models.network_training import NetworkSettings, SideProgress, fit_networks
 from matchcast.models.networks import same_networks
 from matchcast.models.perceptron import random_network, with_ones
+from tests.support import plan_of
 
 
 @pytest.fixture
@@ -34,6 +35,16 @@ def test_shards_share_tasks_and_keep_every_match_in_order(spark, rows):
     assert sorted(np.concatenate(ids)) == list(range(1_000))
 
 
+def test_shards_are_listed_without_a_second_shuffle_and_stored_by_column(rows, capsys):
+    packed = network_training._packed_shards(rows, 5)
+    plan = plan_of(packed, capsys)
+    assert "collect_list" in plan and plan.count(") Exchange") == 1
+    shards = [np.load(io.BytesIO(matrix)) for (matrix,) in packed.collect()]
+    assert len(shards) == 5 and all(shard.flags.f_contiguous for shard in shards)
+    expected = [[n % 7, n % 5, n, 1, n % 7, n % 5] for n in range(1_000)]
+    assert sorted(np.concatenate(shards).tolist()) == sorted(expected)
+
+
 def test_the_pass_that_ends_training_only_measures(rows, monkeypatch):
     run_pass, trained = network_training._run_pass, []
 
