@@ -18,13 +18,17 @@ from matchcast.operators.joins import Lookup
 class AsOfLookup:
     """Prepared `events`, which must have one row per non-null `key` and `date`.
 
-    With one event per day at most, the calendar bounds the size of a key's arrays.
+    With one event per day at most, the calendar bounds the size of a key's arrays. A caller who
+    knows that no key has many events may leave several on a day, and name in `first_by` the
+    integer ids of which the lowest wins.
     """
 
-    def __init__(self, events: DataFrame, key: str, date: str):
+    def __init__(self, events: DataFrame, key: str, date: str, first_by: Sequence[str] = ()):
         self._key = key
-        self._columns = [date, *events.drop(key, date).columns]
-        timeline = F.sort_array(F.collect_list(F.struct(*self._columns))).alias("timeline")
+        self._columns = [date, *events.drop(key, date, *first_by).columns]
+        # The search ends on a day's last event, so the winner is sorted to the end.
+        event = F.struct(date, *map(F.bitwise_not, first_by), *self._columns[1:])
+        timeline = F.sort_array(F.collect_list(event)).alias("timeline")
         arrays = [F.col("timeline")[name].alias(_array_of(name)) for name in self._columns]
         packed = events.repartition(key).groupBy(key).agg(timeline).select(key, *arrays)
         dates = F.col(_array_of(date))

@@ -110,13 +110,15 @@ def rank_history(published: DataFrame) -> AsOfLookup:
 def listed_rank_history(rankings: DataFrame) -> AsOfLookup:
     """The `rank_history` of all listings.
 
-    One shuffle by name serves both steps, unless a name has so many listings that they must first
-    be reduced by date.
+    One grouping by name puts them in order and settles their ties, unless a name has so many
+    listings that they must first be reduced by date.
     """
     listings = dated_listings(rankings)
-    if not Salting(listings, {"country_full": "country_full"}, "ranking_id").has_hot_keys:
-        listings = listings.repartition("country_full")
-    return rank_history(publications(listings))
+    if Salting(listings, {"country_full": "country_full"}, "ranking_id").has_hot_keys:
+        return rank_history(publications(listings))
+    # As in `publications`, a listing without an id gives no rank.
+    rank = F.when(F.col("ranking_id").isNotNull(), F.col("rank")).alias("rank")
+    return AsOfLookup(listings.select(*LISTING_KEY, *_BY_ID, rank), *LISTING_KEY, first_by=_BY_ID)
 
 
 def with_match_day_ranks(
