@@ -14,7 +14,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 INPUTS = 4
 
 # So few rows keep their hidden layer in the processor's cache.
-_ROWS_PER_PRODUCT = 256
+_ROWS_PER_PRODUCT = 800
 
 _CACHE_LINE_BYTES = 64
 
@@ -77,13 +77,13 @@ class Network(NamedTuple):
 
     def mean_squared_error(self, rows: np.ndarray, labels: np.ndarray) -> float:
         """The error on `rows` from `with_ones`. A mean can afford the last bit of `predict`."""
-        units = self.values[:-1].reshape(-1, INPUTS + 2).T.copy()
-        errors = self.values[-1] - labels
-        room = np.empty((_ROWS_PER_PRODUCT, units.shape[1]))
+        weights, biases, outputs, intercept = self.parts
+        layer, errors = np.column_stack([weights, biases]), intercept - labels
+        room = _aligned(len(layer), _ROWS_PER_PRODUCT)
         for start in range(0, len(rows), _ROWS_PER_PRODUCT):
             part = slice(start, start + _ROWS_PER_PRODUCT)
-            hidden = np.matmul(rows[part], units[:-1], out=room[: len(rows) - start])
-            errors[part] += np.maximum(hidden, 0.0, out=hidden) @ units[-1]
+            hidden = np.matmul(layer, rows[part].T, out=room[:, : len(rows) - start])
+            errors[part] += outputs @ np.maximum(hidden, 0.0, out=hidden)
         return np.mean(errors**2)
 
 

@@ -26,6 +26,21 @@ def test_the_error_by_matrix_products_is_that_of_the_predictions():
     assert network.mean_squared_error(with_ones(inputs), labels) == expected
 
 
+def test_the_error_of_a_shard_takes_few_products_in_aligned_memory(monkeypatch):
+    rng = np.random.default_rng(0)
+    network, inputs, labels = random_network(9, 0.5, rng), rng.random((4, 3001)).T, rng.random(3001)
+    expected = pytest.approx(np.mean((network.predict(inputs) - labels) ** 2), rel=1e-12)
+    matmul, offsets = np.matmul, []
+
+    def noting(left, right, out):
+        offsets.append(out.ctypes.data % 64)
+        return matmul(left, right, out=out)
+
+    monkeypatch.setattr(np, "matmul", noting)
+    assert network.mean_squared_error(with_ones(inputs), labels) == expected
+    assert offsets == [0] * 4
+
+
 def test_shards_share_tasks_and_keep_every_match_in_order(spark, rows):
     cores = spark.sparkContext.defaultParallelism
     packed = network_training._packed_shards(rows, 3 * cores)
