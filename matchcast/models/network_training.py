@@ -15,6 +15,7 @@ import json
 import logging
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -156,8 +157,33 @@ class Training:
         }
 
 
+@dataclass(frozen=True)
+class ShardedRows:
+    """Training rows, measured and packed into shards of about `shard_rows` rows or fewer."""
+
+    profile: Profile
+    shards: DataFrame
+    shard_rows: int
+
+
+@contextmanager
+def sharded(training: DataFrame | ShardedRows, settings: NetworkSettings) -> Iterator[ShardedRows]:
+    """Prepare rows once for any number of fits. They are cached until the outermost block ends."""
+    if isinstance(training, ShardedRows):
+        if training.shard_rows != settings.shard_rows:
+            raise ValueError(f"the rows were packed with shard_rows={training.shard_rows}")
+        yield training
+        return
+    profile = Profile.of(training)
+    shards = _packed_shards(training, math.ceil(profile.rows / settings.shard_rows)).persist()
+    try:
+        yield ShardedRows(profile, shards, settings.shard_rows)
+    finally:
+        shards.unpersist()
+
+
 def fit_networks(
-    training: DataFrame,
+    training: DataFrame | ShardedRows,
     settings: NetworkSettings = NetworkSettings(),
     *,
     start_from: NetworkPair | None = None,
@@ -169,16 +195,15 @@ def fit_networks(
     With `progress_dir`, progress is saved after every pass, and a later call with the same rows,
     settings and start continues from the last save. `pause_at_epoch` ends this call early.
     """
-    profile = Profile.of(training)
-    sides = _untrained(profile, settings, start_from)
-    log = None
-    if progress_dir:
-        run = files.child(progress_dir, _digest([profile, settings]), _digest(sides))
-        log = _ProgressLog(training.sparkSession, run)
-        sides = log.last_saved() or sides
+    with sharded(training, settings) as rows:
+        profile, shards = rows.profile, rows.shards
+        sides = _untrained(profile, settings, start_from)
+        log = None
+        if progress_dir:
+            run = files.child(progress_dir, _digest([profile, settings]), _digest(sides))
+            log = _ProgressLog(shards.sparkSession, run)
+            sides = log.last_saved() or sides
 
-    shards = _packed_shards(training, math.ceil(profile.rows / settings.shard_rows)).persist()
-    try:
         while active := {side: now for side, now in sides.items() if not now.finished}:
             epoch = max(progress.epoch for progress in active.values())
             if epoch >= pause_at_epoch:
@@ -187,8 +212,6 @@ def fit_networks(
             _advance(shards, profile, settings, active, range(epoch, next_epoch))
             if log:
                 log.save(sides)
-    finally:
-        shards.unpersist()
     return Training(profile, sides)
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from matchcast.models.network_training import (
     PROGRESS,
     NetworkSettings,
+    ShardedRows,
     Training,
     finished_training,
     fit_networks,
+    sharded,
 )
 from matchcast.models.networks import (
     NetworkPair,
@@ -136,20 +138,23 @@ def resume_neural_training(
 ) -> DataFrame:
     """A restart drill: compare an unbroken training, epoch by epoch, with one stopped and resumed.
 
-    The resumed run knows only its `training_progress`; its networks go to `saved_networks`.
+    The runs share their input rows and nothing else. The resumed one knows the stopped one only by
+    its `training_progress`; its networks go to `saved_networks`.
     """
     models = Outputs(spark, output_dir)
-    rows = _split(Inputs(spark, source), as_of, SAVED_NETWORKS_SINCE).training
+    split = _split(Inputs(spark, source), as_of, SAVED_NETWORKS_SINCE)
     settings = NetworkSettings(max_epochs=epochs, epochs_per_pass=1, patience=epochs)
 
-    def stop_and_resume() -> Training:
+    def stop_and_resume(rows: ShardedRows) -> Training:
         fit_networks(rows, settings, progress_dir=models.path(PROGRESS), pause_at_epoch=stop_after)
         return _train_into(models, rows, settings)
 
-    # Each run caches its rows, and Spark would share one cache between equal plans.
-    unbroken, resumed = concurrently(
-        spark, lambda: fit_networks(materialize(rows), settings), stop_and_resume
-    )
+    with sharded(split.training, settings) as rows:
+        # Fill the cache first, or both runs would pack the same shards at once.
+        rows.shards.count()
+        unbroken, resumed = concurrently(
+            spark, lambda: fit_networks(rows, settings), lambda: stop_and_resume(rows)
+        )
     comparison = [
         (side, epoch, resumed.profile.rows, epoch > stop_after, unbroken_mse, resumed_mse)
         for side in SIDES
@@ -208,7 +213,9 @@ def _split(inputs: Inputs, as_of: date, since: date) -> Split:
     return split_holdout(datasets.network_matches(inputs, as_of, since))
 
 
-def _train_into(models: Outputs, rows: DataFrame, settings: NetworkSettings) -> Training:
+def _train_into(
+    models: Outputs, rows: DataFrame | ShardedRows, settings: NetworkSettings
+) -> Training:
     training = fit_networks(rows, settings, progress_dir=models.path(PROGRESS))
     save_networks(models.spark, training.networks, models.path(SAVED_NETWORKS.name))
     return training

@@ -9,6 +9,7 @@ from matchcast.models import network_training
 from matchcast.models.network_training import NetworkSettings, SideProgress, fit_networks
 from matchcast.models.networks import same_networks
 from matchcast.models.perceptron import random_network, with_ones
+from matchcast.plans.neural_jobs import resume_neural_training
 from tests.support import plan_of
 
 
@@ -78,3 +79,26 @@ def test_measuring_first_reaches_the_same_networks(rows, monkeypatch):
     at_once = fit_networks(rows, settings).networks
     monkeypatch.setattr(SideProgress, "may_stall", lambda *_: True)
     assert same_networks(fit_networks(rows, settings).networks, at_once)
+
+
+def test_the_restart_drill_packs_its_rows_once(spark, league, monkeypatch):
+    pack, packed = network_training._packed_shards, []
+
+    def noting(*arguments):
+        packed.append(pack(*arguments))
+        return packed[-1]
+
+    monkeypatch.setattr(network_training, "_packed_shards", noting)
+    drill = resume_neural_training(spark, league, epochs=2, stop_after=1).collect()
+    assert len(drill) == 6 and all(row.unbroken_mse == row.resumed_mse for row in drill)
+    assert [shards.is_cached for shards in packed] == [False]
+
+
+def test_sharded_rows_outlast_a_fit_and_give_the_same_networks(rows):
+    settings = NetworkSettings(max_epochs=1, shard_rows=300)
+    alone = fit_networks(rows, settings).networks
+    with network_training.sharded(rows, settings) as shared:
+        assert same_networks(fit_networks(shared, settings).networks, alone)
+        assert shared.shards.is_cached
+        with pytest.raises(ValueError, match="shard_rows=300"):
+            fit_networks(shared, NetworkSettings(shard_rows=50))
