@@ -35,11 +35,19 @@ BOTH_TEAMS_FEATURES = [*BOOSTED_FEATURES, *VISITOR_STATS]
 LEAK_FREE_FEATURES = [*team_stats.STAT_COLUMNS, *ranks.DAY_RANKS]
 
 
-def ranked_results(matches: DataFrame, history: AsOfLookup, row_id: str = "match_id") -> DataFrame:
-    """The matches with both scores and both teams ranked on the day, with those ranks."""
+def ranked_results(
+    matches: DataFrame,
+    history: AsOfLookup,
+    row_id: str = "match_id",
+    teams_like: DataFrame | None = None,
+) -> DataFrame:
+    """The matches with both scores and both teams ranked on the day, with those ranks.
+
+    See `ranks.with_match_day_ranks` for `teams_like`.
+    """
     scored = matches.where(has_scores() & history.has_begun("date"))
-    ranked = ranks.with_match_day_ranks(scored, history, row_id).where(ranks.both_ranked())
-    return ranked.select(*matches.columns, *ranks.DAY_RANKS)
+    ranked = ranks.with_match_day_ranks(scored, history, row_id, teams_like)
+    return ranked.where(ranks.both_ranked()).select(*matches.columns, *ranks.DAY_RANKS)
 
 
 def with_match_inputs(ranked: DataFrame, as_of: date) -> DataFrame:

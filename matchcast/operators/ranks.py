@@ -122,10 +122,18 @@ def listed_rank_history(rankings: DataFrame) -> AsOfLookup:
 
 
 def with_match_day_ranks(
-    matches: DataFrame, history: AsOfLookup, row_id: str = "match_id"
+    matches: DataFrame,
+    history: AsOfLookup,
+    row_id: str = "match_id",
+    teams_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each side's rank on the match day and the date it was published, or nulls."""
-    history = history.prepared(matches, [f"{side}_team" for side in SIDES], row_id)
+    """Add each side's rank on the match day and the date it was published, or nulls.
+
+    `teams_like` is a table with about the same ids and teams that is cheaper to read. Hot teams are
+    then looked for there, so that `matches` is read only once. It has no effect on the result.
+    """
+    sampled = matches if teams_like is None else teams_like
+    history = history.prepared(sampled, [f"{side}_team" for side in SIDES], row_id)
     for side in SIDES:
         names = {"rank": f"{side}_team_rank", "rank_date": f"{side}_rank_date"}
         matches = history.attach(matches, f"{side}_team", "date", row_id, names)

@@ -202,9 +202,10 @@ def _with_ids(matches: DataFrame) -> DataFrame:
 
 
 def _training_and_trial(inputs: Inputs, as_of: date) -> tuple[DataFrame, DataFrame]:
-    history = apply_feed(inputs.matches(), inputs.table(schemas.RESULT_FEED))
-    history = materialize(history.where(dated_since(SAVED_NETWORKS_SINCE) & dated_until(as_of)))
-    ranked = features.ranked_results(history, datasets.rank_history(inputs))
+    stored, feed = inputs.matches(), inputs.table(schemas.RESULT_FEED)
+    history = apply_feed(stored, feed).where(dated_since(SAVED_NETWORKS_SINCE) & dated_until(as_of))
+    listed = stored.unionByName(feed, allowMissingColumns=True)
+    ranked = features.ranked_results(history, datasets.rank_history(inputs), teams_like=listed)
     rows = features.with_match_inputs(ranked, as_of)
     rows = materialize(rows.select("match_id", "date", *features.NETWORK_INPUTS, *features.LABELS))
     in_trial = F.col("date") > F.add_months(F.lit(as_of), -TRIAL_MONTHS)

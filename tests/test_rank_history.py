@@ -1,10 +1,13 @@
-"""The rank history that is built straight from the listings. All names and ranks are made up."""
+"""Building the rank history and joining matches to it. All names and ranks are made up."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from matchcast.operators import joins, ranks
-from tests.support import day, frame, plan_of, rows_of, session_settings
+from matchcast.plans import datasets, workflows
+from matchcast.settings import DEFAULT_AS_OF
+from matchcast.sources.inputs import Inputs
+from tests.support import day, frame, plan_of, rows_of, session_settings, write_tables
 
 TEAMS = ["Fen", "Gorm", "Hale", None]
 DAYS = [day("2020-01-01") + timedelta(days) for days in range(30)]
@@ -38,3 +41,32 @@ def test_listings_are_grouped_by_name_alone(spark, monkeypatch, capsys):
     ranks.listed_rank_history(frame(spark, "team_rankings", [(1, "Fen", DAYS[0], 4)]))
     groupings = [line for line in plans[0].splitlines() if line.startswith("Keys")]
     assert groupings and not any("rank_date" in keys for keys in groupings)
+
+
+def test_where_hot_teams_are_looked_for_changes_no_rank(spark, awkward, as_on_a_cluster):
+    inputs = Inputs(spark, awkward)
+    matches, history = inputs.matches(), datasets.rank_history(inputs)
+    misled = ranks.with_match_day_ranks(matches, history, teams_like=matches.limit(0))
+    assert rows_of(misled) == rows_of(ranks.with_match_day_ranks(matches, history))
+
+
+def test_retraining_spreads_hot_teams_without_storing_the_history(
+    spark, tmp_path, as_on_a_cluster, monkeypatch, capsys
+):
+    result, sent = (DAYS[5], "Fen", "Gorm", 1, 0, False), datetime(2020, 2, 1)
+    folder = write_tables(
+        tmp_path,
+        match_results=[(-1, *result)],
+        result_feed=[(number, number, sent, False, *result) for number in range(1_000)],
+        team_rankings=[(1, "Fen", DAYS[0], 4), (2, "Gorm", DAYS[0], 7)],
+    )
+    store, plans = workflows.materialize, []
+
+    def noting(table):
+        plans.append(plan_of(table, capsys))
+        return store(table)
+
+    monkeypatch.setattr(workflows, "materialize", noting)
+    training, _ = workflows._training_and_trial(Inputs(spark, folder), DEFAULT_AS_OF)
+    assert rows_of(training, *ranks.DAY_RANKS) == [(4, 7)] * 1_001
+    assert [joins.SALT in plan for plan in plans] == [True]
