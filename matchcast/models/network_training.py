@@ -40,8 +40,8 @@ _EXACT = pa.decimal128(38, 18)
 
 _MAX_SHARDS_PER_TASK = 16
 
-# So many networks train in step and still keep their hidden layers in the processor's cache.
-_NETWORKS_IN_STEP = 4
+# So many networks train in step and still keep their weights in the processor's cache.
+_NETWORKS_IN_STEP = 16
 
 
 @dataclass(frozen=True)
@@ -264,9 +264,11 @@ def _packed_shards(training: DataFrame, shard_count: int) -> DataFrame:
     cores = training.sparkSession.sparkContext.defaultParallelism
     tasks = min(shard_count, cores * math.ceil(shard_count / (cores * _MAX_SHARDS_PER_TASK)))
     shard = F.pmod(F.xxhash64("match_id"), F.lit(shard_count)).cast("int").alias("shard")
-    dealt = training.select(shard, "match_id", *columns).repartitionById(tasks, "shard")
+    # A struct made before the shuffle is listed as one block of bytes, not as an object per field.
+    match = F.struct("match_id", *columns).alias("match")
+    dealt = training.select(shard, match).repartitionById(tasks, "shard")
     # One list per shard reaches Python at less than half the cost of a row per match.
-    listed = F.collect_list(F.struct("match_id", *columns)).alias("matches")
+    listed = F.collect_list("match").alias("matches")
     return dealt.groupBy("shard").agg(listed).mapInArrow(pack, "matrix binary")
 
 

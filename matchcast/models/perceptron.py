@@ -18,11 +18,8 @@ _ROWS_PER_PRODUCT = 800
 
 _CACHE_LINE_BYTES = 64
 
-# The order of axes that turns an array indexed by input, label and shard into a matrix per network.
-_MATRICES = (1, 2, 0, 3)
-
-# Times this power of two, a unit's input lies between -1 and 1, so its ceiling is 1 if the unit is
-# active and otherwise 0.
+# Times this power of two, a unit's value lies below 1, so its ceiling is 1 if the unit is active
+# and otherwise 0.
 _SHRINK = 2.0**-100
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
@@ -78,12 +75,14 @@ class Network(NamedTuple):
     def mean_squared_error(self, rows: np.ndarray, labels: np.ndarray) -> float:
         """The error on `rows` from `with_ones`. A mean can afford the last bit of `predict`."""
         weights, biases, outputs, intercept = self.parts
-        layer, errors = np.column_stack([weights, biases]), intercept - labels
+        # max(x, 0) is (x + |x|) / 2, of which only the cheaper |x| must be taken unit by unit.
+        layer, halves = np.column_stack([weights, biases]), outputs / 2
+        errors = rows @ (halves @ layer) + intercept - labels
         room = _aligned(len(layer), _ROWS_PER_PRODUCT)
         for start in range(0, len(rows), _ROWS_PER_PRODUCT):
             part = slice(start, start + _ROWS_PER_PRODUCT)
             hidden = np.matmul(layer, rows[part].T, out=room[:, : len(rows) - start])
-            errors[part] += outputs @ np.maximum(hidden, 0.0, out=hidden)
+            errors[part] += halves @ np.abs(hidden, out=hidden)
         return np.mean(errors**2)
 
 
@@ -92,7 +91,8 @@ class _Stack:
 
     `values` holds all units' first weights, then their second ones, and so on, and last the
     intercepts. `batch` is indexed by column, shard and row; rows of zeros do not count. So each
-    operation runs along one long stretch of memory, and all steps use the same arrays.
+    operation runs along one long stretch of memory, and all steps use the same arrays. The networks
+    take turns in a single hidden layer, which therefore stays in the processor's cache.
     """
 
     def __init__(self, shape: tuple[int, int, int], batch_rows: int, penalty: float):
@@ -114,9 +114,20 @@ class _Stack:
         self._shard_of = self._order // size % shards
         self.batch = _aligned(INPUTS + 1 + labels, shards, batch_rows)
         self._errors = _aligned(labels, shards, batch_rows)
-        self._per_row = _aligned(INPUTS + 1, labels, shards, batch_rows)
+        self._per_row = _aligned(INPUTS + 1, batch_rows)
         self._per_unit = _aligned(INPUTS + 1, *by_role.shape[1:])
-        self._active = _aligned(*by_role.shape[1:], batch_rows)
+        self._grown_outputs = _aligned(*by_role.shape[1:])
+        # `maximum` is much faster against an array of zeros than against the number.
+        self._hidden, self._zeros = (_aligned(by_role.shape[-1], batch_rows) for _ in range(2))
+        self._turns = [
+            (
+                self.batch[: INPUTS + 1, shard],
+                self._per_unit[:, label, shard],
+                self._grown_outputs[label, shard],
+                self._errors[label, shard],
+            )
+            for shard, label in np.ndindex(shards, labels)
+        ]
 
     def joined(self, networks: np.ndarray) -> np.ndarray:
         """One vector per label and shard, all in the order of `values`."""
@@ -140,23 +151,16 @@ class _Stack:
         """
         layer, outputs, intercepts = self._value_parts
         layer_slopes, output_slopes, intercept_slopes = self._slope_parts
-        inputs, labels = self.batch[: INPUTS + 1, None], self.batch[INPUTS + 1 :]
-        per_row, per_unit = self._per_row, self._per_unit
-        active, errors = self._active, self._errors
-        row_matrices, unit_matrices = per_row.transpose(_MATRICES), per_unit.transpose(_MATRICES)
+        ones, labels = self.batch[INPUTS], self.batch[INPUTS + 1 :]
+        per_unit, errors = self._per_unit, self._errors
 
         np.multiply(layer, _SHRINK, out=per_unit)
-        np.matmul(unit_matrices.mT, inputs.transpose(_MATRICES), out=active)
-        np.ceil(active, out=active)
-        np.multiply(layer, outputs, out=per_unit)
-        np.matmul(unit_matrices, active, out=row_matrices)
-        per_row[INPUTS] += intercepts[..., None]
-        per_row *= inputs
-        np.add.reduce(per_row, out=errors)
+        np.multiply(outputs, 1 / _SHRINK, out=self._grown_outputs)
+        np.multiply(intercepts[..., None], ones, out=errors)
         errors -= labels
+        for turn in self._turns:
+            self._propagate(*turn)
 
-        np.multiply(inputs, errors, out=per_row)
-        np.matmul(row_matrices, active.mT, out=unit_matrices)
         np.multiply(per_unit, outputs, out=layer_slopes)
         per_unit *= layer
         np.add.reduce(per_unit, out=output_slopes)
@@ -165,6 +169,21 @@ class _Stack:
         self._slopes *= self._shares
         return self._slopes
 
+    def _propagate(
+        self, inputs: np.ndarray, per_unit: np.ndarray, outputs: np.ndarray, errors: np.ndarray
+    ) -> None:
+        """Add one network's units to its `errors`.
+
+        `per_unit` comes with their shrunk weights, and leaves with the sums of input times error
+        over the rows where each is active.
+        """
+        hidden = np.matmul(per_unit.T, inputs, out=self._hidden)
+        errors += outputs.dot(np.maximum(hidden, self._zeros, out=hidden))
+        active = np.ceil(hidden, out=hidden)
+        per_row = np.multiply(inputs, errors, out=self._per_row)
+        # Products with vectors read `active` where it lies; one with a matrix would copy it first.
+        np.matmul(active, per_row[..., None], out=per_unit[..., None])
+
 
 def with_ones(inputs: np.ndarray) -> np.ndarray:
     """The inputs and a column of ones, which lets the biases count as weights."""

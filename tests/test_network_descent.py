@@ -46,6 +46,32 @@ def test_a_step_with_a_spare_array_is_the_same_and_needs_no_other():
     assert np.array_equal(state, expected) and peak < gradient.nbytes
 
 
+def test_networks_in_step_share_one_hidden_layer():
+    rng, units, rows = np.random.default_rng(0), 100, 1_000
+    states = np.zeros((2, 3, 6 * units + 1))
+    states[:, 0] = [random_network(units, 0.5, rng).values for _ in states]
+    shards = [np.hstack([with_ones(x[:, :4]), x[:, 4:]]) for x in rng.normal(size=(8, rows, 6))]
+    tracemalloc.start()
+    try:
+        DESCENT._replace(batch_rows=rows).train(states, shards)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    a_layer_each = len(states) * len(shards) * units * rows * states.itemsize
+    assert peak < a_layer_each / 2
+
+
+def test_the_gradient_is_that_of_plain_backpropagation():
+    rng = np.random.default_rng(0)
+    network = random_network(100, 0.5, rng)
+    inputs, labels = rng.normal(size=(200, 4)), rng.random(200)
+    weights, biases, outputs, _ = network.parts
+    hidden, errors = np.maximum(inputs @ weights.T + biases, 0), network.predict(inputs) - labels
+    back = np.outer(errors, outputs) * (hidden > 0)
+    slopes = Network.of(back.T @ inputs, back.sum(axis=0), errors @ hidden, errors.sum()).values
+    assert network.gradient(inputs, labels, 0.0) == pytest.approx(slopes / len(labels), abs=1e-14)
+
+
 def test_a_network_without_units_learns_its_intercept():
     shard = np.ones((30, 6))
     ((reached,),) = DESCENT.train(np.zeros((1, 3, 1)), [shard])

@@ -61,6 +61,12 @@ def test_shards_are_listed_without_a_second_shuffle_and_stored_by_column(rows, c
     assert sorted(np.concatenate(shards).tolist()) == sorted(expected)
 
 
+def test_matches_are_made_whole_before_they_are_listed(rows, capsys):
+    plan = plan_of(network_training._packed_shards(rows, 5), capsys)
+    assert plan.index("struct(") < plan.index(") Exchange")
+    assert "collect_list(struct(" not in plan
+
+
 def test_the_pass_that_ends_training_only_measures(rows, monkeypatch):
     run_pass, trained = network_training._run_pass, []
 
