Stop rereading the match history in backfill_match_ranks

Symptom: A first run of backfill_match_ranks read 54.2 million rows for 4 million matches and 2.75 million rankings.
Evidence: The ranked sides were written to scratch and read four times, the fresh match_ranks table was read back for a comparison, and nearly all rankings were grouped a second time to add the delivered ones.
Fix: Write match_ranks directly, look up again only the sides that a delivered ranking can reach, settle their new rank by comparing the published and the delivered date, and update a fresh table from those rows alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1591 -> 887 s, shuffle 5.72 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 1.57 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 310 -> 151 MB; at 6 GB of input CPU 7940 -> 3441 s, shuffle 61.19 -> 22.51 GB, spill 0.00 -> 0.00 GB, read 37.30 -> 10.25 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 285 -> 302 MB; with hot keys, at 1 GB of input CPU 1500 -> 832 s, shuffle 5.76 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 1.56 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 310 -> 151 MB.

@@ -23,6 +23,8 @@ from matchcast.sources.keyed_table import KeyedTable
 from matchcast.sources.outputs import Outputs
 from matchcast.sources.scratch import materialize
 
+_SIDE_COLUMNS = ["match_id", "side", "team", "date"]
+
 
 def merge_result_feed(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -80,38 +82,51 @@ def backfill_match_ranks(
 
     A delivered rank beats a published one of the same name and date. The list, `rank_changes`,
     compares the published ranks with those after all files loaded so far, so neither it nor the
-    stored ranks depend on earlier runs. Only teams that the files mention are looked up twice.
+    stored ranks depend on earlier runs. Only the matches that a team played on or after its first
+    delivered ranking are looked up again.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
     delivered = DeliveryStore(outputs, "rankings").load(inputs.deliveries()).rows()
     key = ["match_id", "side"]
     stored = KeyedTable(outputs, "match_ranks", key)
     sides = appearances(inputs.matches(), "match_id", "date")
-    as_published = materialize(_with_rank(sides, datasets.rank_history(inputs)))
+    published = datasets.rank_history(inputs)
+    as_published = _with_rank(sides, published)
     if fresh_copy := not stored.exists():
         stored.merge(as_published)
 
-    mentioned = Lookup.of(delivered.select("country_full").distinct())
-    published = mentioned.attach(
-        inputs.rankings(), {"country_full": "country_full"}, "ranking_id", "inner"
-    )
-    listings = published.unionByName(delivered, allowMissingColumns=True)
-    delivered_first = F.struct(F.col("file_id").isNull(), "file_id", "line_no", "ranking_id")
-    corrected = ranks.rank_history(ranks.publications(listings, delivered_first))
-
-    affected = mentioned.attach(as_published, {"country_full": "team"}, "match_id", "inner")
-    reranked = _with_rank(affected.withColumnRenamed("rank", "old_rank"), corrected, "old_rank")
-    differing = reranked.where(~F.col("rank").eqNullSafe(F.col("old_rank")))
+    outdated = materialize(_outdated_sides(sides, published, delivered))
     changes = outputs.write(
-        "rank_changes", differing.select(*key, "old_rank", F.col("rank").alias("new_rank"))
+        "rank_changes", outdated.select(*key, F.col("rank").alias("old_rank"), "new_rank")
     )
+    # A fresh copy is right but for the outdated sides. An older one may differ in any row.
+    compared = outdated.drop("new_rank") if fresh_copy else materialize(as_published)
     corrections = changes.select(*key, F.struct("new_rank").alias("correction"))
     rank = F.nvl2("correction", F.col("correction.new_rank"), F.col("rank"))
-    current = sparse_join(as_published, corrections, key).withColumn("rank", rank)
-    stored.make_equal(current.drop("correction"), among=changes if fresh_copy else None)
+    current = sparse_join(compared, corrections, key).withColumn("rank", rank)
+    stored.make_equal(current.drop("correction"), replacing=compared if fresh_copy else None)
     return changes
 
 
+def _outdated_sides(sides: DataFrame, published: AsOfLookup, delivered: DataFrame) -> DataFrame:
+    """The sides whose published `rank` gives way to a different, delivered `new_rank`."""
+    first_dates = delivered.groupBy("country_full").agg(F.min("rank_date").alias("since"))
+    mentioned = Lookup.of(first_dates)
+    backdated = ranks.rank_history(ranks.publications(delivered, F.struct("file_id", "line_no")))
+
+    # The bound for all teams reaches the scan, which can then skip the older matches.
+    recent = sides.where(backdated.has_begun("date"))
+    affected = mentioned.attach(recent, {"country_full": "team"}, "match_id", "inner")
+    affected = affected.where(F.col("date") >= F.col("since")).select(*_SIDE_COLUMNS)
+    names = {"rank": "new_rank", "rank_date": "new_date"}
+    reranked = backdated.attach(affected, "team", "date", "match_id", names)
+    both = _with_rank(reranked, published, "rank_date", *names.values())
+
+    delivered_wins = F.col("rank_date").isNull() | (F.col("new_date") >= F.col("rank_date"))
+    differs = ~F.col("new_rank").eqNullSafe(F.col("rank"))
+    return both.where(delivered_wins & differs).drop("rank_date", "new_date")
+
+
 def _with_rank(sides: DataFrame, history: AsOfLookup, *keep: str) -> DataFrame:
     ranked = history.attach(sides, "team", "date", "match_id", names={})
-    return ranked.select("match_id", "side", "team", "date", "rank", *keep)
+    return ranked.select(*_SIDE_COLUMNS, "rank", *keep)

@@ -127,13 +127,19 @@ class KeyedTable:
                 return
         self._write(changes, version, _CHANGES)
 
-    def make_equal(self, wanted: DataFrame, among: DataFrame | None = None) -> None:
+    def make_equal(
+        self, wanted: DataFrame, among: DataFrame | None = None, replacing: DataFrame | None = None
+    ) -> None:
         """Insert, update and delete just the rows in which the table differs from `wanted`.
 
         If their columns differ, `wanted` is written whole. A caller who knows that only the keys
-        of `among` can differ spares the other rows the comparison.
+        of `among` can differ spares the other rows the comparison. One who has some stored rows at
+        hand can give them as `replacing`: `wanted` then takes the place of those alone, and the
+        table is not read.
         """
-        if not self.exists() or (stored := self.read()).dtypes != wanted.dtypes:
+        if replacing is not None:
+            stored = replacing
+        elif not self.exists() or (stored := self.read()).dtypes != wanted.dtypes:
             version = max(self._versions(), default=-1) + 1
             self._write(wanted.withColumn(DELETED, F.lit(False)), version, _WHOLE)
             return

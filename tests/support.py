@@ -6,13 +6,14 @@ import uuid
 from contextlib import contextmanager, suppress
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from matchcast.operators.joins import ROWS_PER_SALT_SETTING
-from matchcast.sources import schemas
+from matchcast.sources import schemas, scratch
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -129,6 +130,14 @@ def shuffled_bytes(spark, action) -> int:
     return sum(size for file, size in sizes().items() if file not in before)
 
 
+def scratch_rows(spark, action) -> int:
+    """The rows of the intermediate tables that an action leaves in a local session."""
+    folder = Path(urlparse(scratch.run_folder(spark)).path)
+    before = set(folder.rglob("*.parquet"))
+    action()
+    return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
+
+
 def long_names(count) -> list[str]:
     """Made-up names of `NAME_BYTES` each that do not compress, so that they show in a shuffle."""
     rng = random.Random(count)

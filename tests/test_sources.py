@@ -288,6 +288,17 @@ def test_making_a_table_equal_writes_only_the_differences(spark, tmp_path):
     assert rows_of(table.read()) == [(0,)]
 
 
+def test_replacing_some_rows_leaves_the_others(spark, tmp_path):
+    table = KeyedTable(Outputs(spark, str(tmp_path)), "table", ["id"])
+    rows = spark.range(4).withColumn("value", F.lit(0))
+    table.merge(rows)
+    wanted = spark.createDataFrame([(1, 0), (2, 5), (7, 0)], rows.schema)
+    table.make_equal(wanted, replacing=rows.where("id > 0"))
+    assert rows_of(table.read()) == [(0, 0), (1, 0), (2, 5), (7, 0)]
+    written = spark.read.parquet(str(tmp_path / "table" / "0000000001-changes"))
+    assert rows_of(written, "id", "deleted") == [(2, False), (3, True), (7, False)]
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     states = scratch.Iterates()
     first, _ = states.store(spark.range(3), rows=F.count("*"))
