@@ -1,6 +1,8 @@
 """Conditions and measures on a match row."""
 
+import operator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,20 +47,16 @@ def is_played() -> Column:
 
 def match_problems(as_of: date) -> Column:
     """The names of all that is wrong with a match, as seen on `as_of`."""
-    home_team, away_team = F.col("home_team"), F.col("away_team")
-    lowest_score = F.least("home_score", "away_score")
-    checks = {
-        "no_date": F.col("date").isNull(),
-        "no_team": home_team.isNull() | away_team.isNull(),
-        "same_team": home_team == away_team,
-        "no_score": ~has_scores(),
-        "negative_score": lowest_score < 0,
-        "future_result": (F.col("date") > F.lit(as_of)) & lowest_score.isNotNull(),
-        "no_venue_flag": F.col("neutral").isNull(),
-    }
+    checks = _problem_conditions(as_of)
     return F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
 
 
+def has_problem(as_of: date, besides: str) -> Column:
+    """The match has a problem other than `besides`. This is cheaper than `match_problems`."""
+    others = [failed for name, failed in _problem_conditions(as_of).items() if name != besides]
+    return reduce(operator.or_, others)
+
+
 def goal_difference() -> Column:
     """Home score minus away score, as a long so that no freak score can overflow it."""
     return F.col("home_score").cast("long") - F.col("away_score")
@@ -92,3 +90,17 @@ def home_advantage() -> Column:
 def team_key(name: Column | str) -> Column:
     """The key for lookups that ignore case. Spaces and accents still matter."""
     return F.lower(name)
+
+
+def _problem_conditions(as_of: date) -> dict[str, Column]:
+    home_team, away_team = F.col("home_team"), F.col("away_team")
+    lowest_score = F.least("home_score", "away_score")
+    return {
+        "no_date": F.col("date").isNull(),
+        "no_team": home_team.isNull() | away_team.isNull(),
+        "same_team": home_team == away_team,
+        "no_score": ~has_scores(),
+        "negative_score": lowest_score < 0,
+        "future_result": (F.col("date") > F.lit(as_of)) & lowest_score.isNotNull(),
+        "no_venue_flag": F.col("neutral").isNull(),
+    }

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.joins import sparse_join
@@ -25,10 +25,12 @@ def deciding_messages(feed: DataFrame) -> DataFrame:
     )
 
 
-def apply_feed(matches: DataFrame, feed: DataFrame) -> DataFrame:
+def apply_feed(matches: DataFrame, feed: DataFrame, examine: Column | None = None) -> DataFrame:
     """The matches as their deciding messages leave them. Columns that the feed lacks stay.
 
     `change` is 'kept' without a message, 'updated' for a known match and 'inserted' for a new one.
+    With `examine`, `BYPASSED` marks the bulk of the kept matches, none of which meets that
+    condition. The marked rows and the others can each be had for a single read of `matches`.
     """
     messages = deciding_messages(feed).select(
         "match_id", F.struct("withdrawn", *RESULT_COLUMNS).alias("_message")
@@ -36,8 +38,9 @@ def apply_feed(matches: DataFrame, feed: DataFrame) -> DataFrame:
     message = F.col("_message")
     reported = {name: message[name] for name in RESULT_COLUMNS}
     reported["change"] = F.when(F.col("change").isNull(), "inserted").otherwise("updated")
+    kept = matches.withColumn("change", F.lit("kept"))
     return (
-        sparse_join(matches.withColumn("change", F.lit("kept")), messages, ["match_id"], "full")
+        sparse_join(kept, messages, ["match_id"], "full", also=examine)
         .where(~message["withdrawn"].eqNullSafe(True))
         .withColumns({name: F.nvl2(message, new, F.col(name)) for name, new in reported.items()})
         .drop("_message")

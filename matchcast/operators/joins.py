@@ -35,6 +35,7 @@ MAX_HOT_KEYS = 1_000
 MAX_SALTS = 65_536
 
 SALT = "_matchcast_salt"
+BYPASSED = "_matchcast_bypassed"
 
 _SAMPLE_ONE_IN = 100
 _ROW_OVERHEAD_BYTES = 32
@@ -191,19 +192,34 @@ class Sieve:
         words = table.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_set"))
         self._words = F.broadcast(words)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that pass and those that do not. If broadcasts are turned off, all pass."""
+    def split(self, rows: DataFrame, also: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows that pass and those that do not. If broadcasts are turned off, all pass.
+
+        Rows for which `also` is true pass whatever their key.
+        """
         if _broadcast_limit(rows.sparkSession) < 0:
             return rows, rows.limit(0)
         probed = _join(rows, self._words, {"_word": self._word}, "left")
         passes = F.coalesce("_set", F.lit(0)).bitwiseAND(self._bits) == self._bits
+        if also is not None:
+            passes |= also.eqNullSafe(True)
         return probed.where(passes).drop("_set"), probed.where(~passes).drop("_set")
 
 
-def sparse_join(rows: DataFrame, table: DataFrame, key: list[str], how: str = "left") -> DataFrame:
-    """A left or full join in which few `rows` have a partner. Reads `rows` twice, shuffles few."""
-    candidates, others = Sieve(table, key).split(rows)
-    return candidates.join(table, key, how).unionByName(others, allowMissingColumns=True)
+def sparse_join(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str = "left", also: Column | None = None
+) -> DataFrame:
+    """A left or full join in which few `rows` have a partner. Reads `rows` twice, shuffles few.
+
+    Rows for which `also` is true go through the join even without a partner. If it is given, the
+    column `BYPASSED` marks those that did not, and a filter on it leaves just one of the two reads.
+    """
+    candidates, others = Sieve(table, key).split(rows, also)
+    joined = candidates.join(table, key, how)
+    if also is not None:
+        joined = joined.withColumn(BYPASSED, F.lit(False))
+        others = others.withColumn(BYPASSED, F.lit(True))
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def salted_join(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.functions.matches import dated_since, dated_until, match_problems
+from matchcast.functions.matches import dated_since, dated_until, has_problem, match_problems
 from matchcast.functions.statistics import mse
 from matchcast.models.network_training import PROGRESS, NetworkSettings, fit_networks
 from matchcast.models.networks import (
@@ -18,6 +18,7 @@ from matchcast.models.networks import (
 )
 from matchcast.operators import features, ranks
 from matchcast.operators.feed import apply_feed
+from matchcast.operators.joins import BYPASSED
 from matchcast.operators.ordering import number_rows
 from matchcast.operators.predictions import page_texts
 from matchcast.operators.summaries import small_table
@@ -36,6 +37,8 @@ SOURCES_BY_TRUST = ["feed", "stored", "file"]
 
 TRIAL_MONTHS = 12
 
+_HARMLESS_PROBLEM = "no_venue_flag"
+
 _CONTEST_COLUMNS = (
     "model string, model_version int, train_rows long, trial_rows long, "
     "home_mse double, away_mse double, live boolean"
@@ -53,18 +56,23 @@ def consolidate_match_history(
     lines to `results_quarantine`. Other jobs can take the written `match_results` as their input.
     """
     inputs, outputs = Inputs(spark, source), Outputs(spark, output_dir)
-    known = apply_feed(inputs.matches(), inputs.table(schemas.RESULT_FEED))
+    unusable = has_problem(as_of, besides=_HARMLESS_PROBLEM)
+    known = apply_feed(inputs.matches(), inputs.table(schemas.RESULT_FEED), examine=unusable)
     origin = F.when(F.col("change") == "kept", "stored").otherwise("feed")
-    known = known.withColumn("source", origin)
+    known = known.withColumn("source", origin).drop("change")
     filed = DeliveryStore(outputs, "results").load(inputs.deliveries()).rows()
     filed = filed.withColumn("source", F.lit("file"))
-    listings = materialize(
-        known.drop("change")
+    # Most stored matches are sound and have no message. Being needed once, they are not copied.
+    untouched = known.where(F.col(BYPASSED)).drop(BYPASSED)
+    examined = materialize(
+        known.where(~F.col(BYPASSED))
+        .drop(BYPASSED)
         .unionByName(filed, allowMissingColumns=True)
-        .withColumn("problems", F.array_remove(match_problems(as_of), "no_venue_flag"))
+        .withColumn("problems", F.array_remove(match_problems(as_of), _HARMLESS_PROBLEM))
     )
-    outputs.write("quarantined_listings", listings.where(F.size("problems") > 0))
-    matches = _one_row_per_match(listings.where(F.size("problems") == 0))
+    outputs.write("quarantined_listings", examined.where(F.size("problems") > 0))
+    usable = examined.where(F.size("problems") == 0).drop("problems")
+    matches = _one_row_per_match(usable.unionByName(untouched, allowMissingColumns=True))
     history = KeyedTable(outputs, schemas.MATCH_RESULTS.name, ["match_id"])
     history.make_equal(_with_ids(matches).drop("file_id", "line_no"))
     return history.read().drop("match_id")
@@ -162,13 +170,14 @@ def _one_row_per_match(listings: DataFrame) -> DataFrame:
     trust = F.array_position(F.lit(SOURCES_BY_TRUST), F.col("source")).cast("int").alias("trust")
     ids, result = ["match_id", "file_id", "line_no"], ["home_score", "away_score", "neutral"]
     teams = [F.least(home, away).alias("first"), F.greatest(home, away).alias("second")]
-    # The date and the names travel only in the key, and are put back after the shuffle.
+    # The date and the names are sorted and shuffled only in the key, and are put back afterwards.
     return (
-        listings.groupBy("date", *teams)
+        listings.select("date", *teams, trust, *ids, swapped, *result, goals_by_name.alias("goals"))
+        .groupBy("date", "first", "second")
         .agg(
-            F.min(F.struct(trust, *ids, swapped, *result)).alias("deciding"),
+            F.min(F.struct("trust", *ids, "swapped", *result)).alias("deciding"),
             F.count("*").alias("listings"),
-            (F.min(goals_by_name) != F.max(goals_by_name)).alias("disputed"),
+            (F.min("goals") != F.max("goals")).alias("disputed"),
         )
         .select("*", "deciding.*")
         .select(
@@ -190,15 +199,18 @@ def _as_one_number(first_score: str, second_score: str) -> Column:
 
 def _with_ids(matches: DataFrame) -> DataFrame:
     """Give the matches that only files know the first free ids from -1 down. Others keep theirs."""
-    lacks_id = F.isnull("match_id")
-    matches, measured = materialize_measured(
-        matches, negative=F.count_if(lacks_id | (F.col("match_id") < 0))
+    lacks_id, is_negative = F.isnull("match_id"), F.col("match_id") < 0
+    matches, count = materialize_measured(
+        matches, waiting=F.count_if(lacks_id), taken=F.count_if(is_negative)
     )
-    free = matches.sparkSession.range(-measured["negative"], 0).toDF("match_id")
-    taken = matches.where(F.col("match_id") < 0)
-    free = number_rows(free.join(taken, "match_id", "left_anti"), [F.desc("match_id")], "place")
     waiting = number_rows(matches.where(lacks_id).drop("match_id"), ["file_id", "line_no"], "place")
-    return matches.where(~lacks_id).unionByName(waiting.join(free, "place").drop("place"))
+    if count["taken"]:
+        ids = matches.sparkSession.range(-count["waiting"] - count["taken"], 0).toDF("match_id")
+        free = ids.join(matches.where(is_negative), "match_id", "left_anti")
+        numbered = waiting.join(number_rows(free, [F.desc("match_id")], "place"), "place")
+    else:
+        numbered = waiting.withColumn("match_id", -F.col("place"))
+    return matches.where(~lacks_id).unionByName(numbered.drop("place"))
 
 
 def _training_and_trial(inputs: Inputs, as_of: date) -> tuple[DataFrame, DataFrame]:

@@ -73,6 +73,17 @@ def test_a_sparse_join_equals_a_plain_one(spark, monkeypatch, how, words):
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+def test_each_part_of_a_sparse_join_reads_the_rows_once(spark, history, capsys):
+    rows, table = Inputs(spark, history).matches(), spark.range(7, 8).toDF("match_id")
+    also = F.nullif("match_id", F.lit(5)) < 2
+    joined = joins.sparse_join(rows, table, ["match_id"], also=also)
+    bypassed, examined = joined.where(F.col(joins.BYPASSED)), joined.where(~F.col(joins.BYPASSED))
+    assert rows_of(examined, "match_id") == [(0,), (1,), (7,)]
+    assert bypassed.count() == MATCHES - 3
+    for part in (bypassed, examined):
+        assert len(re.findall(r"\) Scan parquet", support.plan_of(part, capsys))) == 1
+
+
 def test_many_steps_move_only_values_and_sums(spark):
     edges = spark.range(400).selectExpr("id div 20 team", "id % 20 opponent", "id weight")
     with (
@@ -90,6 +101,11 @@ def test_consolidation_shuffles_each_name_once(spark, history):
     assert shuffled_by(spark, "consolidate_match_history", history) < 1.5 * ALL_NAME_BYTES
 
 
+def test_consolidation_stores_the_matches_only_once_on_the_way(spark, history):
+    job = catalog.JOBS["consolidate_match_history"]
+    assert support.scratch_rows(spark, lambda: job(spark, history)) < 1.1 * MATCHES
+
+
 def test_listings_are_shuffled_once_into_their_history(spark, tmp_path):
     listings = [(i, name, day("2019-01-01"), 5) for i, name in enumerate(NAMES)]
     inputs = Inputs(spark, write_tables(tmp_path, team_rankings=listings))

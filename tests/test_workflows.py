@@ -60,6 +60,46 @@ def test_history_believes_the_feed_then_the_store_then_the_files(spark, tmp_path
     assert rows_of(as_input, "match_id", "home_team") == [(-1, "C"), (2, "B"), (4, "A")]
 
 
+def test_history_accounts_for_null_repeated_and_negative_listings(spark, tmp_path, either_route):
+    when, sent = day("2024-01-01"), datetime(2024, 2, 1)
+    repeated = [(1, when, "A", "B", 1, 0), (2, when, "C", None, 1, 0), (3, when, "E", "F", 1, 0)]
+    lines = [f"{when},{teams},0,0,true" for teams in ("K,L", "B,A", "M,N")]
+    header = "date,home_team,away_team,home_score,away_score,neutral"
+    source = write_tables(
+        tmp_path / "input",
+        match_results=[
+            *repeated * 2,
+            (-2, when, "G", "H", 1, 0),
+            (4,),
+            (5, None, "I", "J", 1, 0),
+            (6, when, "O", "P", 1, 0),
+        ],
+        result_feed=[
+            (1, 3, sent, False, when, "E", "F", 2, 0),
+            (2, 5, sent, False, when, "I", "J", 1, 0),
+            (3, 6, sent, False, when, "O", "P", None, 0),
+        ],
+        csv_files=[(1, "late.csv", "results", "\n".join([header, *lines])), (2, "", "results")],
+    )
+    history = workflows.consolidate_match_history(spark, source, str(tmp_path))
+    assert rows_of(history, "home_team", "source", "listings", "disputed") == [
+        ("A", "stored", 3, True),
+        ("E", "feed", 2, False),
+        ("G", "stored", 1, False),
+        ("I", "feed", 1, False),
+        ("K", "file", 1, False),
+        ("M", "file", 1, False),
+    ]
+    assert read(spark, tmp_path, "quarantined_listings", "match_id", "source", "problems") == [
+        (2, "stored", ["no_team"]),
+        (2, "stored", ["no_team"]),
+        (4, "stored", ["no_date", "no_team", "no_score"]),
+        (6, "feed", ["no_score"]),
+    ]
+    ids = dict(rows_of(Inputs(spark, str(tmp_path)).matches(), "home_team", "match_id"))
+    assert ids == {"A": 1, "E": 3, "G": -2, "I": 5, "K": -1, "M": -3}
+
+
 def test_forecast_takes_the_freshest_rank_and_follows_its_files(spark, tmp_path):
     today, earlier = day("2024-06-01"), day("2024-01-01")
     tables = {
